@@ -1,0 +1,47 @@
+"""The stored log of connection attempts."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from certfleet.sources import schemas
+from certfleet.sources.tables import ParquetTable
+
+
+class AttemptLog:
+    """Attempts in the layout of ``probe_attempts``, one folder per run, with one writer at a time.
+
+    Probing has side effects, so attempts are saved here first and everything else reads them back.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = ParquetTable(spark, path, schemas.PROBE_ATTEMPTS, "run_id")
+
+    def read(self) -> DataFrame:
+        """All stored attempts."""
+        return self._table.read()
+
+    def adopt(self, attempts: DataFrame) -> None:
+        """Copy in attempts that were logged elsewhere, skipping those that are already here."""
+        self._table.append(self._table.unseen(attempts, "attempt_id"))
+
+    def record(self, probes: DataFrame, run_id: int, above_id: int = 0) -> DataFrame:
+        """Carry out probes, save their attempts under a run and return just those, read back.
+
+        The new ids are greater than ``above_id`` and than every id in the log.
+        """
+        last_id = max(above_id, greatest_attempt_id(self.read()))
+        self._table.append(
+            probes.withColumns(
+                {
+                    "attempt_id": F.monotonically_increasing_id() + (last_id + 1),
+                    "run_id": F.lit(run_id).cast("long"),
+                    "logged_at": F.current_timestamp(),
+                }
+            )
+        )
+        return self.read().where((F.col("run_id") == run_id) & (F.col("attempt_id") > last_id))
+
+
+def greatest_attempt_id(attempts: DataFrame) -> int:
+    """The greatest ``attempt_id``, or 0 without attempts."""
+    return attempts.agg(F.max("attempt_id")).first()[0] or 0
