@@ -85,3 +85,8 @@ def error_template(hostname: Column, error: Column) -> Column:
     own_name = F.coalesce(F.lower(hostname), F.lit(""))
     anonymous = F.replace(F.lower(error), own_name, F.lit("<host>"))
     return F.trim(F.regexp_replace(F.regexp_replace(anonymous, "[0-9]+", "#"), r"[ \t\r\n]+", " "))
+
+
+def template_words(template: Column) -> Column:
+    """The distinct words of an ``error_template``, in any script, without its placeholders."""
+    return F.array_distinct(F.regexp_extract_all(F.replace(template, F.lit("<host>")), F.lit(r"\p{L}+"), 0))

@@ -8,7 +8,7 @@ shuffle partitions, so the summaries are safe to order in one task and to broadc
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from certfleet.sources.workspace import materialize
@@ -68,5 +68,5 @@ def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return materialize(sliced, "slices")
 
 
-def _earlier_slices() -> Window:
+def _earlier_slices() -> WindowSpec:
     return Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

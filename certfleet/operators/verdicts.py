@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from certfleet.functions.certificates import (
     DEFAULT_EXPIRY_THRESHOLD,
+    checked_threshold,
     days_left,
     expiry_status,
     issuer_organization,
@@ -14,6 +15,7 @@ from certfleet.functions.certificates import (
     subject_common_name,
 )
 from certfleet.functions.failures import failure_category, failure_reason, failure_status
+from certfleet.functions.reuse import built_once
 from certfleet.functions.times import as_utc, utc_date_text
 from certfleet.functions.vocabulary import CERT_OK, INVALID_ALERT, NO_ALERT, NOT_AVAILABLE
 from certfleet.operators.skew import first_per_group
@@ -38,6 +40,9 @@ CHECK_COLUMNS = ("run_id", "endpoint_id", "hostname", "port", "observed_at", *VE
 
 UNPARSEABLE_DATE = "unparseable certificate date"
 
+# Columns to add, in steps. A step reads the columns of earlier steps instead of computing them again.
+_Steps = tuple[dict[str, Column], ...]
+
 
 def distinct_attempts(attempts: DataFrame, *columns: Column | str) -> DataFrame:
     """Each ``attempt_id`` once, with the given columns.
@@ -57,14 +62,7 @@ def with_validity(attempts: DataFrame) -> DataFrame:
 
     An attempt succeeds if it raised no exception and both of its certificate's dates can be read.
     """
-    parsed = attempts.withColumns(
-        {
-            "not_before_s": parse_certificate_date(F.col("not_before")),
-            "not_after_s": parse_certificate_date(F.col("not_after")),
-        }
-    )
-    readable = F.col("not_before_s").isNotNull() & F.col("not_after_s").isNotNull()
-    return parsed.withColumn("is_valid", F.col("error").isNull() & readable)
+    return _apply(_validity_steps(), attempts)
 
 
 def grade_attempts(
@@ -75,36 +73,8 @@ def grade_attempts(
     ``is_valid`` and ``alert_type`` only tell whether the fetch worked: a fetched certificate that
     has expired shows in ``cert_status`` alone. Verdict columns that nothing reads cost nothing.
     """
-    fetched, reason = F.col("is_valid"), F.col("reason")
-
-    def either(if_fetched: Column | str, if_failed: Column | str) -> Column:
-        return F.when(fetched, if_fetched).otherwise(if_failed)
-
-    days = days_left(F.col("not_after_s"), F.col("observed_at"))
-    explained = (
-        with_validity(attempts)
-        .withColumn("_error", F.lower("error"))
-        .withColumns(
-            {
-                "reason": F.when(~fetched, failure_reason(F.col("hostname"), F.col("_error"))),
-                "days_to_expiry": F.when(fetched, days),
-            }
-        )
-        .drop("_error")
-    )
-    status = expiry_status(F.col("days_to_expiry"), expiry_threshold)
-    return explained.withColumns(
-        {
-            "cert_issuer": either(issuer_organization(F.col("issuer")), NOT_AVAILABLE),
-            "cert_subject": either(subject_common_name(F.col("subject")), NOT_AVAILABLE),
-            "valid_from": either(utc_date_text(F.col("not_before_s")), NOT_AVAILABLE),
-            "valid_to": either(utc_date_text(F.col("not_after_s")), NOT_AVAILABLE),
-            "cert_status": either(status, failure_status(reason)),
-            "issue_category": either(CERT_OK, failure_category(reason)),
-            "error_message": either("", F.coalesce("error", F.lit(UNPARSEABLE_DATE))),
-            "alert_type": either(NO_ALERT, INVALID_ALERT),
-        }
-    )
+    steps = _grading_steps(checked_threshold(expiry_threshold))
+    return _apply(steps, with_validity(attempts)).drop("_error")
 
 
 def expiry_grades(
@@ -155,11 +125,16 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
-def endpoint_timeline() -> Window:
+def endpoint_timeline() -> WindowSpec:
     """A window over each endpoint's checks, oldest first."""
     return Window.partitionBy("endpoint_id").orderBy(*CHECK_ORDER)
 
 
+def earlier_checks() -> WindowSpec:
+    """A window over the checks of the same endpoint that came before each check."""
+    return endpoint_timeline().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def latest_checks(checks: DataFrame) -> DataFrame:
     """The latest check of each endpoint."""
     return first_per_group(checks, ["endpoint_id"], [F.desc(name) for name in CHECK_ORDER])
@@ -173,3 +148,49 @@ def result_rows(checks: DataFrame) -> DataFrame:
 def stamp_run(rows: DataFrame, run_at: datetime) -> DataFrame:
     """Add one ``run_date`` to all rows, as UTC text that sorts in time order."""
     return rows.withColumn("run_date", F.lit(f"{as_utc(run_at):%Y-%m-%d %H:%M:%S}"))
+
+
+def _apply(steps: _Steps, rows: DataFrame) -> DataFrame:
+    for columns in steps:
+        rows = rows.withColumns(columns)
+    return rows
+
+
+@built_once
+def _validity_steps() -> _Steps:
+    readable = F.col("not_before_s").isNotNull() & F.col("not_after_s").isNotNull()
+    return (
+        {
+            "not_before_s": parse_certificate_date(F.col("not_before")),
+            "not_after_s": parse_certificate_date(F.col("not_after")),
+        },
+        {"is_valid": F.col("error").isNull() & readable},
+    )
+
+
+@built_once
+def _grading_steps(expiry_threshold: float) -> _Steps:
+    fetched, reason = F.col("is_valid"), F.col("reason")
+    days = days_left(F.col("not_after_s"), F.col("observed_at"))
+    status = expiry_status(F.col("days_to_expiry"), expiry_threshold)
+
+    def either(if_fetched: Column | str, if_failed: Column | str) -> Column:
+        return F.when(fetched, if_fetched).otherwise(if_failed)
+
+    return (
+        {"_error": F.lower("error")},
+        {
+            "reason": F.when(~fetched, failure_reason(F.col("hostname"), F.col("_error"))),
+            "days_to_expiry": F.when(fetched, days),
+        },
+        {
+            "cert_issuer": either(issuer_organization(F.col("issuer")), NOT_AVAILABLE),
+            "cert_subject": either(subject_common_name(F.col("subject")), NOT_AVAILABLE),
+            "valid_from": either(utc_date_text(F.col("not_before_s")), NOT_AVAILABLE),
+            "valid_to": either(utc_date_text(F.col("not_after_s")), NOT_AVAILABLE),
+            "cert_status": either(status, failure_status(reason)),
+            "issue_category": either(CERT_OK, failure_category(reason)),
+            "error_message": either("", F.coalesce("error", F.lit(UNPARSEABLE_DATE))),
+            "alert_type": either(NO_ALERT, INVALID_ALERT),
+        },
+    )

@@ -35,11 +35,12 @@ class ExpiryReminderStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream this is the time of the batch, which stays the same if the batch is repeated.
         batch_time = F.current_timestamp()
-        witness = F.struct("observed_at", "attempt_id", "days_to_expiry", batch_time.alias("batch"))
+        witness = F.struct("observed_at", "attempt_id", "days_to_expiry", "batch")
         return (
             grade_attempts(stream.where(F.col("serial_number").isNotNull()))
             .withColumn("stage_days", F.explode(F.lit(self._stages)))
             .where(F.col("days_to_expiry") <= F.col("stage_days"))
+            .withColumn("batch", batch_time)
             .groupBy(*_KEY)
             .agg(F.min(witness).alias("earliest"))
             .where(F.col("earliest.batch") == batch_time)
