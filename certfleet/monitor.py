@@ -22,6 +22,7 @@ class Report:
     """The outcome of a run. Everything is read from the saved results; nothing probes again."""
 
     results: DataFrame
+    location: str
 
     @property
     def buckets(self) -> reports.Buckets:
@@ -60,8 +61,7 @@ class Monitor:
         """Probe every endpoint, replace the results table and publish the day's report."""
         run_at = as_utc(run_at or datetime.now(timezone.utc))
         results = reports.latest_run(self.take_snapshot(run_at))
-        self.reports.publish(results, run_at.date())
-        return Report(results)
+        return Report(results, location=self.reports.publish(results, run_at.date()))
 
     def take_snapshot(self, run_at: datetime) -> DataFrame:
         """Probe every endpoint, replace the results table and return it, read back."""

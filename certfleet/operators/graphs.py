@@ -1,35 +1,31 @@
-"""Graph walks of any depth, in a number of joins that grows with the logarithm of the depth."""
-
-from functools import reduce
+"""Graph walks of any depth, in a number of steps that grows with the logarithm of the depth."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certfleet.operators.skew import lookup
-from certfleet.sources.workspace import materialize
+from certfleet.operators.skew import lookup, rows_per_slice
+from certfleet.sources.workspace import materialize_measured
+
+# With few walks left, saving them costs more than joining them, so a step makes several jumps.
+_JUMPS_WHEN_FEW = 5
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` rows, one per node, to a node that points nowhere.
 
     Returns ``node``, ``root`` and ``hops``. The last two are null where the walk enters a loop.
-    Every step replaces a node's target by that target's target, which doubles the distance covered.
-    A step that ends no walk proves that all remaining walks loop, because a longer path would have
-    had a node at the distance just passed.
+    Every step extends each walk by the walk that starts at its target, which at least doubles the
+    distance covered. All unfinished walks have covered the same distance. If none ended just short
+    of it, then all of them loop: a longer path would have had a node at that very distance.
     """
-    walking = materialize(
-        pointers.select(
-            "node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")
-        ),
-        "pointers",
+    walking, progress = _save_walks(
+        pointers.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)})
     )
     ended = walking.limit(0)
-    before, remaining = None, walking.count()
-    while remaining and remaining != before:
-        advanced = materialize(_jump(walking, walking.unionByName(ended), remaining), "pointers")
+    while progress["walking"] and progress["shortfall"] == 1:
+        advanced, progress = _save_walks(_step(walking, ended, progress["walking"]))
         ended = ended.unionByName(advanced.where("ended"))
         walking = advanced.where(~F.col("ended"))
-        before, remaining = remaining, walking.count()
     return ended.select("node", F.col("target").alias("root"), "hops").unionByName(
         walking.select("node"), allowMissingColumns=True
     )
@@ -42,41 +38,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each node to its smallest neighbour and contracts the resulting trees. A node that joins no tree
     in one pass must join one in the next, so the graph halves at least every second pass.
     """
-    edges = _simplified(edges)
-    contractions = [edges.select(F.col("right").alias("node"), F.col("left").alias("root")).limit(0)]
-    while edge_count := edges.count():
+    edges, size = _save_edges(edges)
+    contracted = edges.toDF("node", "root").limit(0)
+    while size["rows"]:
         hooks = edges.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("target"))
         roots = follow_pointers(hooks).drop("hops")
-        contractions.append(roots)
+        contracted = contracted.unionByName(roots)
         for end in ("left", "right"):
-            edges = _relabel(edges, end, roots, edge_count)
-        edges = _simplified(edges)
-    contracted = reduce(DataFrame.unionByName, contractions).withColumnRenamed("root", "target")
-    return follow_pointers(contracted).select("node", F.col("root").alias("component"))
+            found = lookup(edges, roots.toDF(end, "root"), [end], row_count=size["rows"])
+            edges = found.withColumn(end, F.coalesce("root", end)).drop("root")
+        edges, size = _save_edges(edges)
+    final_roots = follow_pointers(contracted.toDF("node", "target"))
+    return final_roots.select("node", F.col("root").alias("component"))
 
 
-def _jump(walking: DataFrame, all_walks: DataFrame, walking_count: int) -> DataFrame:
-    """Extend each walk by the walk that starts at its target."""
-    onward = all_walks.select(
+def _step(walking: DataFrame, ended: DataFrame, walking_count: int) -> DataFrame:
+    """Extend walks. One whose target starts no walk has ended, and stays as it is."""
+    onward = walking.unionByName(ended).select(
         F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward")
     )
-    return lookup(walking, onward, ["target"], row_count=walking_count).select(
+    extended = [
         "node",
         F.coalesce("onward.target", "target").alias("target"),
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
         F.coalesce("onward.ended", F.lit(True)).alias("ended"),
-    )
+    ]
+    few = walking_count <= rows_per_slice(walking.sparkSession)
+    for _ in range(_JUMPS_WHEN_FEW if few else 1):
+        walking = lookup(walking, onward, ["target"], row_count=walking_count).select(extended)
+    return walking
 
 
-def _relabel(edges: DataFrame, end: str, roots: DataFrame, edge_count: int) -> DataFrame:
-    """Move one end of every edge to the root of its tree."""
-    found = lookup(edges, roots.withColumnRenamed("node", end), [end], row_count=edge_count)
-    return found.withColumn(end, F.coalesce("root", end)).drop("root")
+def _save_walks(walks: DataFrame) -> tuple[DataFrame, dict]:
+    longest_ended = F.max(F.when(F.col("ended"), F.col("hops")).otherwise(0))
+    return materialize_measured(
+        walks,
+        "walks",
+        walking=F.count_if(~F.col("ended")),
+        shortfall=F.max("hops") - longest_ended,
+    )
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each edge once, with its smaller end on the left and without loops."""
+def _save_edges(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """Save each edge once, with its smaller end on the left and without loops."""
     ordered = edges.where(F.col("left") != F.col("right")).select(
         F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     )
-    return materialize(ordered.distinct(), "edges")
+    return materialize_measured(ordered.distinct(), "edges")

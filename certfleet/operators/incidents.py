@@ -1,4 +1,4 @@
-"""Relating attempts that lie close together in time."""
+"""Relating attempts that lie close together in time. Each attempt must be passed only once."""
 
 from datetime import timedelta
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from certfleet.functions.times import floor_div, micros
 from certfleet.operators.ordering import carry_forward
 from certfleet.operators.skew import lookup
-from certfleet.operators.verdicts import CHECK_KEY, distinct_attempts
-from certfleet.sources.workspace import materialize
+from certfleet.operators.verdicts import CHECK_KEY
+from certfleet.sources.workspace import materialize_measured
 
 
 def failure_bursts(failures: DataFrame, gap: timedelta) -> DataFrame:
@@ -20,9 +20,8 @@ def failure_bursts(failures: DataFrame, gap: timedelta) -> DataFrame:
     """
     cell = floor_div(F.unix_micros("observed_at"), micros(gap)).alias("cell")
     extent = [F.min("started_at").alias("started_at"), F.max("last_at").alias("last_at")]
-    per_endpoint = materialize(
-        distinct_attempts(failures, "hostname", "endpoint_id", "observed_at")
-        .groupBy("hostname", cell, "endpoint_id")
+    per_endpoint, size = materialize_measured(
+        failures.groupBy("hostname", cell, "endpoint_id")
         .agg(
             F.min("observed_at").alias("started_at"),
             F.max("observed_at").alias("last_at"),
@@ -41,7 +40,7 @@ def failure_bursts(failures: DataFrame, gap: timedelta) -> DataFrame:
         .select("hostname", "cell", F.max("burst").over(in_order).alias("burst"))
     )
     return (
-        lookup(per_endpoint, burst_of_cell, ["hostname", "cell"], "inner")
+        lookup(per_endpoint, burst_of_cell, ["hostname", "cell"], "inner", size["rows"])
         .groupBy("hostname", "burst")
         .agg(
             *extent,
@@ -59,9 +58,10 @@ def match_retries(tries: DataFrame, within: timedelta) -> DataFrame:
     """
     is_first = F.col("attempt") == 1
     at = F.unix_micros("observed_at")
-    backwards = distinct_attempts(tries, *CHECK_KEY, "attempt", "observed_at", "is_valid").select(
+    backwards = tries.select(
         "attempt_id",
         *CHECK_KEY,
+        "observed_at",
         (-at).alias("age"),
         is_first.alias("is_first"),
         F.bitwise_not("attempt_id").alias("falling_id"),
@@ -76,6 +76,7 @@ def match_retries(tries: DataFrame, within: timedelta) -> DataFrame:
             "attempt_id",
             "run_id",
             "endpoint_id",
+            "observed_at",
             F.when(in_time, F.col("retry.attempt_id")).alias("retry_attempt_id"),
             F.when(in_time, outcome).otherwise("missing").alias("outcome"),
         )

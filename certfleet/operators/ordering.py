@@ -23,7 +23,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     offsets = sliced.groupBy(_SLICE).count().select(_SLICE, rows_before.alias("_offset"))
     within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
     return (
-        sliced.join(F.broadcast(offsets), _SLICE)
+        _one_task_per_slice(sliced)
+        .join(F.broadcast(offsets), _SLICE)
         .withColumn(name, F.col("_offset") + within_slice - 1)
         .select(*rows.columns, name)
     )
@@ -55,7 +56,8 @@ def carry_forward(
     )
     inherited = F.when(F.col("_handed.group") == group, F.col("_handed.value"))
     return (
-        sliced.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+        _one_task_per_slice(sliced)
+        .withColumn(column, F.last(column, ignorenulls=True).over(so_far))
         .join(F.broadcast(handed_on), _SLICE)
         .withColumn(column, F.coalesce(column, inherited))
         .select(*rows.columns)
@@ -68,5 +70,11 @@ def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return materialize(sliced, "slices")
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """The shuffle that a window over slices needs. Hashing would put several into one task."""
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(tasks, _SLICE)
+
+
 def _earlier_slices() -> WindowSpec:
     return Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

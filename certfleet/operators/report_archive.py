@@ -39,10 +39,11 @@ class ReportArchive:
         """The three section headings of each day, with their counts."""
         return self._headings.read()
 
-    def publish(self, results: DataFrame, day: date) -> None:
-        """Make the results of one run the report of a day."""
+    def publish(self, results: DataFrame, day: date) -> str:
+        """Make the results of one run the report of a day, and return the folder of its lines."""
         self._rows.replace_partition(day, report_rows(results))
         self._headings.replace_partition(day, section_headings(summary_counts(results)))
+        return self._rows.subfolder(day)
 
     def publish_runs(self, results: DataFrame) -> None:
         """Publish every run in a table of results, skipping rows without a real ``run_date``.

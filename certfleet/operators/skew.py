@@ -3,16 +3,21 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is hot, and is split into slices of about this size.
-ROWS_PER_SLICE = 25_000
+ROWS_PER_SLICE_SETTING = "spark.certfleet.rowsPerSlice"
+
 # Only the hottest keys are split. Any other key holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
 _MOST_SLICES = 4_096
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """A key with more rows than this is hot, and is split into slices of about this size."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, "25000"))
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -42,24 +47,25 @@ def lookup(
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table with one row per key.
 
-    Rows of hot keys are salted, and only those keys are repeated in the table. The result is that
-    of a plain ``left`` or ``inner`` join. Finding the hot keys reads ``rows`` once, right away, so
-    pass rows that are cheap to read; a known, small ``row_count`` saves that pass.
+    The result is that of a plain ``left`` or ``inner`` join. Rows of hot keys are salted by their
+    content, so drop exact copies first, and only those keys are repeated in the table. Finding them
+    reads ``rows`` once, right away, so pass rows that are cheap to read. A known, small
+    ``row_count`` saves that pass.
     """
-    key_hash = F.xxhash64(*on)
-    too_few = row_count is not None and row_count <= ROWS_PER_SLICE
-    hot = {} if too_few else _hot_keys(rows, key_hash)
+    key_hash, slice_size = F.xxhash64(*on), rows_per_slice(rows.sparkSession)
+    too_few = row_count is not None and row_count <= slice_size
+    hot = {} if too_few else _hot_keys(rows, key_hash, slice_size)
     if not hot:
         return rows.join(table, list(on), how)
 
-    hottest_slices = min(math.ceil(max(hot.values()) / ROWS_PER_SLICE), _MOST_SLICES)
+    hottest_slices = min(math.ceil(max(hot.values()) / slice_size), _MOST_SLICES)
     slices = F.when(key_hash.isin(list(hot)), hottest_slices).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: Column, slice_size: int) -> dict[int, int]:
     """Row counts of the hottest keys by hash. A collision only salts a key that did not need it."""
-    sizes = rows.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SLICE)
+    sizes = rows.groupBy(key_hash).count().where(F.col("count") > slice_size)
     return dict(sizes.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect())

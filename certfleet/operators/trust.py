@@ -8,13 +8,13 @@ names, a table whose size depends on the authorities alone. The fleet is only jo
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certfleet.functions.certificates import parse_certificate_date
 from certfleet.functions.times import instant, utc_date_text
 from certfleet.operators.skew import lookup
-from certfleet.sources.workspace import materialize
+from certfleet.sources.workspace import materialize, materialize_measured
 
 # Names are compared as JSON arrays, so this cannot be mistaken for one.
 _TRUST_STORE = "trust store"
@@ -50,12 +50,12 @@ def authority_routes(authorities: DataFrame) -> DataFrame:
         F.col("not_after_s").alias("lasts_until_s"),
         F.array("ca_id").alias("needs"),
     )
-    routes = _sum_up(links)
-    before, progress = None, _progress(routes)
-    while progress != before:
-        routes = _sum_up(routes.unionByName(_end_to_end(routes)))
-        before, progress = progress, _progress(routes)
-    return routes
+    routes, totals = _sum_up(links)
+    while True:
+        routes, new_totals = _sum_up(routes.unionByName(_end_to_end(routes)))
+        if new_totals == totals:
+            return routes
+        totals = new_totals
 
 
 def trust_chain_expiry(run_checks: DataFrame, ca_certs: DataFrame, now: datetime) -> DataFrame:
@@ -117,22 +117,21 @@ def _end_to_end(routes: DataFrame) -> DataFrame:
     )
 
 
-def _sum_up(routes: DataFrame) -> DataFrame:
-    """Merge the rows of each pair of names. There is at most one per authority certificate."""
+def _sum_up(routes: DataFrame) -> tuple[DataFrame, dict]:
+    """Merge the rows of each pair of names, of which there is at most one per authority.
+
+    Also returns totals that stay the same only if the table does, as each column moves one way.
+    """
     needs_of_each = F.collect_set("needs")
     merged = routes.groupBy("start", "end").agg(
         F.min("length").alias("length"),
         F.max("lasts_until_s").alias("lasts_until_s"),
         F.aggregate(needs_of_each, F.get(needs_of_each, 0), F.array_intersect).alias("needs"),
     )
-    return materialize(merged, "authority-routes")
-
-
-def _progress(routes: DataFrame) -> Row:
-    """Totals that stay the same only if the table does: each column can move in one direction."""
-    return routes.agg(
-        F.count("*").alias("routes"),
-        F.sum("length"),
-        F.sum("lasts_until_s"),
-        F.sum(F.array_size("needs")),
-    ).first()
+    return materialize_measured(
+        merged,
+        "authority-routes",
+        length=F.sum("length"),
+        lasts=F.sum("lasts_until_s"),
+        needs=F.sum(F.array_size("needs")),
+    )

@@ -4,15 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding, this one lets readers skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming and graph jobs build and compile the same plans over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("certfleet").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            **settings,
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("certfleet")
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

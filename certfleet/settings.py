@@ -7,6 +7,23 @@ from pathlib import Path
 from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD, checked_threshold
 
 
+@dataclass(frozen=True)
+class MailSettings:
+    """Where the summary of a run is sent. ``recipients`` are separated by commas.
+
+    The password is never stored in a file: ``password_variable`` names the environment variable
+    that holds it. Without a ``user`` there is no login.
+    """
+
+    server: str
+    sender: str
+    recipients: str
+    port: int = 587
+    subject: str = "TLS certificate report"
+    user: str | None = None
+    password_variable: str = "CERTFLEET_SMTP_PASSWORD"
+
+
 @dataclass(frozen=True)
 class MonitorSettings:
     """What a run reads and writes. A bad threshold is refused here, before anything is probed.
@@ -21,6 +38,7 @@ class MonitorSettings:
         expiry_threshold: A certificate with at most this many whole days left is expiring soon.
         table_format: Format of the results table, and of a host table given by path. A format with
             transactions, such as Delta, makes replacing the results atomic.
+        mail: If given, the command line mails the summary of each run.
     """
 
     hosts_table: str
@@ -29,6 +47,7 @@ class MonitorSettings:
     report_dir: str
     expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
     table_format: str = "parquet"
+    mail: MailSettings | None = None
 
     def __post_init__(self) -> None:
         checked_threshold(self.expiry_threshold)
@@ -36,7 +55,9 @@ class MonitorSettings:
     @classmethod
     def from_file(cls, path: str) -> "MonitorSettings":
         """Read a JSON object whose keys are the attributes' names."""
-        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+        values = json.loads(Path(path).read_text(encoding="utf-8"))
+        mail = values.pop("mail", None)
+        return cls(**values, mail=MailSettings(**mail) if mail else None)
 
     @classmethod
     def in_folder(

@@ -72,13 +72,14 @@ class ParquetTable:
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Replace one subfolder. Unlike ``replace_partitions``, no rows leave it empty."""
-        rows.drop(self.partition_column).write.parquet(self._subfolder(value), mode="overwrite")
+        rows.drop(self.partition_column).write.parquet(self.subfolder(value), mode="overwrite")
 
     def has_partition(self, value: object) -> bool:
         """Whether a subfolder has been written."""
-        return bool(find_paths(self.spark, self._subfolder(value)))
+        return bool(find_paths(self.spark, self.subfolder(value)))
 
-    def _subfolder(self, value: object) -> str:
+    def subfolder(self, value: object) -> str:
+        """Where the rows with one value, a date or a number, are stored."""
         return f"{self.path}/{self.partition_column}={value}"
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:

@@ -10,8 +10,6 @@ from certfleet.operators.skew import first_per_group
 from certfleet.sources.tables import column_names, no_rows
 from certfleet.sources.workspace import find_paths
 
-_FOLD_EVERY = 16
-
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -19,12 +17,12 @@ class UpsertTable:
 
     An upsert writes only its own rows, to a new numbered folder, so its cost does not grow with the
     table. A folder counts once Spark has marked it complete: a write that stops changes nothing.
-    Every 16 folders are folded into one, and so on upwards, which keeps reads short. Folders are
-    named by the range of upserts that they hold, and are never changed or removed.
+    Folders are named by the range of upserts that they hold, and are never changed or removed.
 
     Attributes:
         prefer: Sorts the rows of one key so that the winner comes first. Ties, and all conflicts
             if this is empty, go to the later upsert.
+        fold_every: So many folders are folded into one, and so on upwards, to keep reads short.
     """
 
     spark: SparkSession
@@ -32,11 +30,17 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
     prefer: Sequence[Column] = ()
+    fold_every: int = 16
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, a table of key columns, only the rows it mentions.
 
-    def read(self) -> DataFrame:
-        """The current rows. Spark applies filters and semi-joins on key columns before merging."""
-        winners = self._winners(self._load(self._current_folders()))
-        return winners.where(~F.col("_deleted")).select(column_names(self.schema))
+        These, like the rows that a later filter on key columns keeps, are picked before merging.
+        """
+        rows = self._load(self._current_folders())
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return self._winners(rows).where(~F.col("_deleted")).select(column_names(self.schema))
 
     def upsert(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
         """Merge rows in, and return them as stored. A winning ``deleted`` row hides its key."""
@@ -71,8 +75,8 @@ class UpsertTable:
 
     def _fold_up_to(self, number: int) -> None:
         width = 1
-        while number % (width * _FOLD_EVERY) == 0:
-            width *= _FOLD_EVERY
+        while number % (width * self.fold_every) == 0:
+            width *= self.fold_every
         if width > 1:
             span = range(number - width + 1, number + 1)
             inside = [folder for folder in self._current_folders() if folder[0] in span]

@@ -5,7 +5,8 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,6 +46,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and also return the number of ``rows`` and any further aggregates.
+
+    An ``Observation`` would save the second look, but in Spark 4.1 it leaves the session
+    unserializable, after which MLlib models that have a training summary fail.
+    """
+    stored = materialize(rows, label)
+    named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
+    return stored, stored.agg(*named).first().asDict()
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

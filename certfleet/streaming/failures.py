@@ -9,25 +9,26 @@ from certfleet.functions.counts import failure_counts
 from certfleet.functions.times import micros
 from certfleet.functions.vocabulary import FAILURE_COLUMNS
 from certfleet.operators.incidents import failure_bursts, match_retries
-from certfleet.operators.skew import lookup
-from certfleet.operators.verdicts import CHECK_KEY, grade_attempts, with_validity
-from certfleet.sources.tables import ParquetTable, column_names
+from certfleet.operators.verdicts import grade_attempts, with_validity
+from certfleet.sources.tables import column_names
 from certfleet.sources.upsert_table import UpsertTable
-from certfleet.sources.workspace import materialize
-from certfleet.streaming.job import OUTCOME_COLUMNS, StreamJob
+from certfleet.streaming.job import OUTCOME_COLUMNS, StreamJob, batch_time
 
-_WINDOWS = """
-    window_start timestamp, attempts bigint, input_errors bigint, network_errors bigint,
-    cert_errors bigint, unknown_errors bigint, failure_rate double
+_WINDOW_COUNTS = """
+    window_start timestamp, batch timestamp, attempts bigint, input_errors bigint,
+    network_errors bigint, cert_errors bigint, unknown_errors bigint
 """
 _FAILURES = "attempt_id bigint, endpoint_id bigint, hostname string, observed_at timestamp"
-_BURSTS = "hostname string, started_at timestamp, last_at timestamp, failures bigint, endpoints bigint"
+_BURSTS = """
+    hostname string, started_at timestamp, last_at timestamp, failures bigint, endpoints bigint
+"""
 _TRIES = """
     attempt_id bigint, run_id bigint, endpoint_id bigint, attempt int, observed_at timestamp,
     is_valid boolean
 """
 _RETRIES = """
-    attempt_id bigint, run_id bigint, endpoint_id bigint, retry_attempt_id bigint, outcome string
+    attempt_id bigint, run_id bigint, endpoint_id bigint, observed_at timestamp,
+    retry_attempt_id bigint, outcome string
 """
 
 
@@ -53,38 +54,46 @@ class FailureWindowStream(StreamJob):
         super().__init__(spark, folder)
         self._window = F.window("observed_at", length, slide)
         self._max_lateness = max_lateness
-        self._windows = UpsertTable(spark, f"{folder}/windows", _WINDOWS, ["window_start"])
+        # What each batch added to each window. A repeated batch replaces its own share.
+        self._shares = UpsertTable(
+            spark, f"{folder}/windows", _WINDOW_COUNTS, ["window_start", "batch"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        outcomes = grade_attempts(stream).select("attempt_id", "observed_at", "issue_category")
+        outcomes = grade_attempts(stream).withColumn("batch", batch_time())
         if self._max_lateness:
             outcomes = outcomes.withWatermark("observed_at", self._max_lateness)
-        failures = sum(map(F.col, FAILURE_COLUMNS.values()))
+        # A streaming dropDuplicates would send all copies of an attempt to one task. An aggregate
+        # merges them before the shuffle, and an attempt is new while only one batch has held it.
         return (
-            outcomes.dropDuplicates(["attempt_id", "observed_at"])
-            .groupBy(self._window)
-            .agg(F.count("*").alias("attempts"), *failure_counts())
-            .withColumns(
-                {
-                    "window_start": F.col("window.start"),
-                    "failure_rate": failures / F.col("attempts"),
-                }
-            )
+            outcomes.groupBy("attempt_id", "observed_at", "issue_category")
+            .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("batch"))
+            .where(F.col("first_batch") == F.col("batch"))
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        self._windows.upsert(batch)
+        self._shares.upsert(
+            batch.groupBy(self._window, "batch")
+            .agg(F.count("*").alias("attempts"), *failure_counts())
+            .withColumn("window_start", F.col("window.start"))
+        )
 
     def result(self) -> DataFrame:
-        return self._windows.read()
+        failures = FAILURE_COLUMNS.values()
+        return (
+            self._shares.read()
+            .groupBy("window_start")
+            .agg(*(F.sum(name).alias(name) for name in ("attempts", *failures)))
+            .withColumn("failure_rate", sum(map(F.col, failures)) / F.col("attempts"))
+        )
 
 
 class FailureBurstStream(StreamJob):
     """Each host's closely spaced failures, folded into bursts.
 
     A late failure can join two bursts, which a session window cannot undo once it has emitted them.
-    So each batch reopens the bursts from its earliest failure on, host by host, and rebuilds them
-    from the stored failures of that period.
+    So each batch reopens the bursts that its oldest failure could touch, and all after them, and
+    rebuilds them from the stored failures of that period.
     """
 
     input_columns = OUTCOME_COLUMNS
@@ -99,49 +108,33 @@ class FailureBurstStream(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         self._min_failures = min_failures
-        self._failures = ParquetTable(spark, f"{folder}/failures", _FAILURES)
-        self._bursts = UpsertTable(spark, f"{folder}/bursts", _BURSTS, ["hostname", "started_at"])
+        self._failures = _TimedTable(spark, f"{folder}/failures", _FAILURES)
+        self._bursts = _TimedTable(spark, f"{folder}/bursts", _BURSTS, "hostname", "last_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed = with_validity(stream).where(~F.col("is_valid") & F.col("hostname").isNotNull())
-        return failed.select(
-            "attempt_id", "endpoint_id", F.lower("hostname").alias("hostname"), "observed_at"
-        )
+        return failed.withColumn("hostname", F.lower("hostname")).select(column_names(_FAILURES))
 
     def absorb(self, batch: DataFrame) -> None:
-        self._failures.append(batch)
-        arrivals = materialize(
-            batch.groupBy("hostname").agg(F.min("observed_at").alias("since")), "burst-arrivals"
-        )
-        reopened = (
-            self._bursts.read()
-            .join(arrivals, "hostname")
-            .where(F.unix_micros("since") - F.unix_micros("last_at") <= micros(self._gap))
-        )
-        periods = (
-            arrivals.union(reopened.select("hostname", "started_at"))
-            .groupBy("hostname")
-            .agg(F.min("since").alias("since"))
-        )
-        rebuilt = failure_bursts(self._failures_in(materialize(periods, "burst-periods")), self._gap)
-        self._bursts.revise(before=reopened, after=rebuilt)
+        oldest = self._failures.add(batch.distinct())
+        if oldest is None:
+            return
+        in_reach = oldest - micros(self._gap)
+        reopened = self._bursts.since(in_reach)
+        start = reopened.agg(F.least(F.min(F.unix_micros("started_at")), F.lit(oldest))).first()[0]
+        rebuilt = failure_bursts(self._failures.since(start), self._gap)
+        self._bursts.replace_since(in_reach, rebuilt)
 
     def result(self) -> DataFrame:
         return self._bursts.read().where(F.col("failures") >= self._min_failures)
 
-    def _failures_in(self, periods: DataFrame) -> DataFrame:
-        """Each host's stored failures from its ``since`` on. Older files are skipped unread."""
-        earliest = periods.agg(F.min("since")).scalar()
-        recent = self._failures.read().where(F.col("observed_at") >= earliest)
-        in_period = F.col("observed_at") >= F.col("since")
-        return lookup(recent, periods, ["hostname"], "inner").where(in_period)
-
 
 class MissingRetryStream(StreamJob):
     """Each failed first attempt with its retry: ``recovered``, ``failed_again`` or ``missing``.
 
     An outer join of two streams would have to give up on a retry at its watermark. Here an attempt
-    stands as missing until its retry arrives, however late, and is then corrected.
+    stands as missing until its retry arrives, however late: each batch matches the attempts again
+    that its oldest row could concern, and all after them.
     """
 
     input_columns = OUTCOME_COLUMNS
@@ -149,8 +142,8 @@ class MissingRetryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(seconds=60)):
         super().__init__(spark, folder)
         self._within = within
-        self._tries = ParquetTable(spark, f"{folder}/tries", _TRIES)
-        self._retries = UpsertTable(spark, f"{folder}/retries", _RETRIES, ["attempt_id"])
+        self._tries = _TimedTable(spark, f"{folder}/tries", _TRIES)
+        self._retries = _TimedTable(spark, f"{folder}/retries", _RETRIES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed_first = (F.col("attempt") == 1) & F.col("error").isNotNull()
@@ -158,10 +151,46 @@ class MissingRetryStream(StreamJob):
         return tries.select(column_names(_TRIES))
 
     def absorb(self, batch: DataFrame) -> None:
-        self._tries.append(batch)
-        checks = materialize(batch.select(*CHECK_KEY).distinct(), "retried-checks")
-        recent = self._tries.read().where(F.col("run_id") >= checks.agg(F.min("run_id")).scalar())
-        self._retries.upsert(match_retries(lookup(recent, checks, CHECK_KEY, "inner"), self._within))
+        oldest = self._tries.add(batch.distinct())
+        if oldest is None:
+            return
+        in_reach = oldest - micros(self._within)
+        matched = match_retries(self._tries.since(in_reach), self._within)
+        self._retries.replace_since(in_reach, matched)
 
     def result(self) -> DataFrame:
-        return self._retries.read()
+        return self._retries.read().drop("observed_at")
+
+
+class _TimedTable:
+    """An upsert table keyed by an id and a time, whose recent rows can be read without the rest.
+
+    The time is also stored in microseconds, because Parquet files cannot be skipped by timestamps
+    in the encoding that Spark writes by default.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        id_column: str = "attempt_id",
+        time_column: str = "observed_at",
+    ):
+        self._time = F.unix_micros(time_column)
+        self._table = UpsertTable(spark, path, f"{schema}, micros bigint", [id_column, "micros"])
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("micros")
+
+    def since(self, start: int) -> DataFrame:
+        return self._table.read().where(F.col("micros") >= start)
+
+    def add(self, rows: DataFrame) -> int | None:
+        """Upsert rows, and return the time of the oldest if there are any."""
+        stored = self._table.upsert(rows.withColumn("micros", self._time))
+        return stored.agg(F.min("micros")).first()[0]
+
+    def replace_since(self, start: int, rows: DataFrame) -> None:
+        recent = rows.withColumn("micros", self._time).where(F.col("micros") >= start)
+        self._table.revise(before=self.since(start), after=recent)

@@ -3,7 +3,8 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # The columns of the log that grading an attempt reads, apart from the certificate's names.
@@ -20,6 +21,11 @@ OUTCOME_COLUMNS = (
 )
 
 
+def batch_time() -> Column:
+    """In a streaming plan, the time of the current batch. A repeated batch keeps its time."""
+    return F.current_timestamp()
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its progress in one folder.
 

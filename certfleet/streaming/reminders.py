@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from certfleet.operators.inventory import CERTIFICATE_KEY
 from certfleet.operators.verdicts import grade_attempts
 from certfleet.sources.upsert_table import UpsertTable
-from certfleet.streaming.job import OUTCOME_COLUMNS, StreamJob
+from certfleet.streaming.job import OUTCOME_COLUMNS, StreamJob, batch_time
 
 _REMINDERS = """
     cert_issuer string, serial_number string, stage_days int, attempt_id bigint,
@@ -33,17 +33,15 @@ class ExpiryReminderStream(StreamJob):
         self._reminders = UpsertTable(spark, f"{folder}/reminders", _REMINDERS, _KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the time of the batch, which stays the same if the batch is repeated.
-        batch_time = F.current_timestamp()
         witness = F.struct("observed_at", "attempt_id", "days_to_expiry", "batch")
         return (
             grade_attempts(stream.where(F.col("serial_number").isNotNull()))
             .withColumn("stage_days", F.explode(F.lit(self._stages)))
             .where(F.col("days_to_expiry") <= F.col("stage_days"))
-            .withColumn("batch", batch_time)
+            .withColumn("batch", batch_time())
             .groupBy(*_KEY)
             .agg(F.min(witness).alias("earliest"))
-            .where(F.col("earliest.batch") == batch_time)
+            .where(F.col("earliest.batch") == batch_time())
             .select(*_KEY, "earliest.*")
         )
 

@@ -91,8 +91,8 @@ class StatusAlertStream(_CheckStream):
     def absorb(self, batch: DataFrame) -> None:
         endpoints = self._store_checks(batch)
         self._alerts.revise(
-            before=_of_endpoints(self._alerts, endpoints),
-            after=status_alerts(_of_endpoints(self._checks, endpoints)),
+            before=self._alerts.read(endpoints),
+            after=status_alerts(self._checks.read(endpoints)),
         )
 
     def result(self) -> DataFrame:
@@ -117,7 +117,7 @@ class TeamSummaryStream(_CheckStream):
     def absorb(self, batch: DataFrame) -> None:
         # A revision can move a check back in time, so the latest is sought among all checks.
         endpoints = self._store_checks(batch)
-        self._latest.upsert(latest_checks(_of_endpoints(self._checks, endpoints)))
+        self._latest.upsert(latest_checks(self._checks.read(endpoints)))
         summary = (
             with_team(self._latest.read(), self._hosts)
             .groupBy("team")
@@ -127,7 +127,3 @@ class TeamSummaryStream(_CheckStream):
 
     def result(self) -> DataFrame:
         return self._summary.read()
-
-
-def _of_endpoints(table: UpsertTable, endpoints: DataFrame) -> DataFrame:
-    return table.read().join(endpoints, "endpoint_id", "left_semi")
