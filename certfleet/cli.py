@@ -11,6 +11,7 @@ from certfleet.plans.catalog import all_jobs
 from certfleet.session import build_session
 from certfleet.settings import MonitorSettings
 from certfleet.sources.tables import replace_table
+from certfleet.sources.workspace import tidy_workspace
 
 # Options of the "run" command that are handed to the job, with the type and meaning of each.
 _JOB_OPTIONS = {
@@ -31,7 +32,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _monitor(options: argparse.Namespace) -> None:
     settings = MonitorSettings.from_file(options.settings)
-    report = Monitor(build_session(), settings).run()
+    spark = build_session()
+    with tidy_workspace(spark):
+        report = Monitor(spark, settings).run()
     summary = mail.summary_text(report.headings.collect(), report.location)
     print(summary)
     if settings.mail:
@@ -48,11 +51,13 @@ def _run_job(options: argparse.Namespace) -> None:
     given = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} does not take {', '.join(sorted(unknown))}")
-    result = job(build_session(), options.data_dir, **given)
-    if options.save:
-        replace_table(result, options.save, options.format)
-    else:
-        result.show(truncate=False)
+    spark = build_session()
+    with tidy_workspace(spark):
+        result = job(spark, options.data_dir, **given)
+        if options.save:
+            replace_table(result, options.save, options.format)
+        else:
+            result.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -89,4 +89,5 @@ def error_template(hostname: Column, error: Column) -> Column:
 
 def template_words(template: Column) -> Column:
     """The distinct words of an ``error_template``, in any script, without its placeholders."""
-    return F.array_distinct(F.regexp_extract_all(F.replace(template, F.lit("<host>")), F.lit(r"\p{L}+"), 0))
+    text = F.replace(template, F.lit("<host>"), F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))

@@ -13,8 +13,8 @@ def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Remember the expressions that a function builds, per Spark context and arguments.
 
     Each node of an expression costs several calls into the JVM, which for the grading rules adds up
-    to a third of a second in every job and every micro-batch. Columns are immutable and belong to no
-    table, so they can be shared.
+    to a third of a second in every job and every micro-batch. Columns are immutable and belong to
+    no table, so they can be shared.
     """
 
     @lru_cache(maxsize=32, typed=True)

@@ -26,8 +26,8 @@ def endpoint_anomalies(checks: DataFrame, min_history: int = 3) -> DataFrame:
     learned from its earlier successful checks, of which it must have ``min_history``. ``signals``
     lists what was unusual. An unknown issuer along with any other signal suggests ``interception``.
     A certificate that is older than the last, of another lifetime, or swapped in long before it was
-    due suggests a ``wrong_deployment``. A new issuer or a slow handshake alone is common, and is not
-    reported.
+    due suggests a ``wrong_deployment``. A new issuer or a slow handshake alone is common, and is
+    not reported.
     """
     signals = {
         "new_issuer": F.col("issuer_seen") == 0,

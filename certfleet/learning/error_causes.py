@@ -5,21 +5,26 @@ from datetime import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certfleet.functions.failures import error_template, template_words
 from certfleet.functions.hostnames import is_valid_hostname, is_valid_port
 from certfleet.functions.times import instant
+from certfleet.operators.skew import lookup
 from certfleet.operators.verdicts import distinct_attempts
 from certfleet.sources.workspace import materialize
 
+# All that the model sees of an error: its template, and whether its address could be dialled.
+_DESCRIPTION = ("template", "dialable")
+
 
 def learn_error_cause(attempts: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:
     """Give every attempt with an error a ``predicted_cause`` and its ``role`` in learning.
 
     Labelled attempts before the cutoff ``train`` the model, later ones are held out to ``test`` it,
-    and the rest are ``unlabelled``. Naive Bayes learns in one pass and shrugs off a few wrong labels.
+    and the rest are ``unlabelled``. Errors repeat a lot, so the model is trained on, and asked
+    about, each distinct description only once.
     """
     errors = distinct_attempts(
         attempts.where(F.col("error").isNotNull()), "hostname", "port", "observed_at", "error"
@@ -39,26 +44,32 @@ def learn_error_cause(attempts: DataFrame, labels: DataFrame, cutoff: datetime)
         ),
         "described-errors",
     )
-    cases = described.where(F.col("role") == "train").groupBy("template", "dialable", "cause").count()
-    cases = materialize(cases.withColumn("clues", _clues()), "training-cases")
-    if cases.isEmpty():
-        return described.select("attempt_id", "role", F.col("cause").alias("predicted_cause"))
+    training = described.where(F.col("role") == "train")
+    cases = materialize(training.groupBy(*_DESCRIPTION, "cause").count(), "training-cases")
+    causes = _predict_causes(cases, described.select(*_DESCRIPTION).distinct())
+    return lookup(described, materialize(causes, "causes"), _DESCRIPTION).select(
+        "attempt_id", "role", "predicted_cause"
+    )
 
-    indexer = StringIndexer(inputCol="cause", outputCol="label", stringOrderType="alphabetAsc").fit(cases)
+
+def _predict_causes(cases: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Naive Bayes learns in one pass and shrugs off a few wrong labels."""
+    if cases.isEmpty():
+        return descriptions.withColumn("predicted_cause", F.lit(None).cast("string"))
     model = Pipeline(
         stages=[
+            StringIndexer(inputCol="cause", outputCol="label", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="clues", outputCol="features", numFeatures=2**14),
             NaiveBayes(weightCol="count", smoothing=0.01),
         ]
-    ).fit(indexer.transform(cases))
-    cause = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
-    return model.transform(described.withColumn("clues", _clues())).select(
-        "attempt_id", "role", cause.alias("predicted_cause")
-    )
+    ).fit(_with_clues(cases))
+    cause = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
+    predicted = model.transform(_with_clues(descriptions))
+    return predicted.select(*_DESCRIPTION, cause.alias("predicted_cause"))
 
 
-def _clues() -> Column:
-    """An error's words, its whole template, and whether its address could be dialled at all."""
-    whole = F.concat(F.lit("template="), "template")
-    address = F.concat(F.lit("dialable="), F.col("dialable").cast("string"))
-    return F.concat(template_words(F.col("template")), F.array(whole, address))
+def _with_clues(descriptions: DataFrame) -> DataFrame:
+    """Words carry over to templates that were never labelled; whole templates sharpen the rest."""
+    whole = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in _DESCRIPTION]
+    words = template_words(F.col("template"))
+    return descriptions.withColumn("clues", F.concat(words, F.array(*whole)))

@@ -14,6 +14,7 @@ from certfleet.operators.skew import top_per_group
 from certfleet.sources.workspace import materialize
 
 _KEYWORDS = 3
+_TEMPLATES_PER_TASK = 10_000
 
 
 def error_families(
@@ -22,11 +23,11 @@ def error_families(
     """Cluster the rows of ``unknown_error_templates`` by the words that they use.
 
     Of the ``family_counts``, the one that separates the templates best is taken. Families are
-    numbered from the most frequent, and their ``keywords`` are the words that a rule could look for.
+    numbered from the most frequent, and their ``keywords`` are words that a rule could look for.
     Each template counts once in clustering, so that a flood of one error does not hide rare ones.
     """
-    worded = materialize(templates.withColumn("words", template_words(F.col("template"))), "templates")
-    clustered = _cluster(worded, family_counts, seed)
+    worded = templates.withColumn("words", template_words(F.col("template")))
+    clustered = _cluster(materialize(worded, "templates"), family_counts, seed)
     by_frequency = Window.orderBy(F.desc("family_attempts"), "first_template")
     # One row per family: never more than the largest of family_counts.
     families = (
@@ -53,7 +54,10 @@ def _cluster(worded: DataFrame, family_counts: Sequence[int], seed: int) -> Data
             Normalizer(inputCol="weighted", outputCol="features"),
         ]
     )
-    vectors = vectorizer.fit(worded).transform(worded)
+    # k-means draws its start by position, so a seed only repeats a result on a fixed layout.
+    tasks = wordings // _TEMPLATES_PER_TASK + 1
+    laid_out = worded.repartition(tasks, "template").sortWithinPartitions("template")
+    vectors = vectorizer.fit(worded).transform(laid_out)
     candidates = [
         KMeans(k=k, seed=seed, predictionCol="cluster").fit(vectors).transform(vectors)
         for k in [k for k in family_counts if k < wordings] or [wordings]

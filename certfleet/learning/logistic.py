@@ -35,7 +35,8 @@ def predict_probability(
     """
     label = F.col(outcome).cast("double").alias("label")
     cases = materialize(examples.groupBy(*features, label).count(), "training-cases")
-    yes, no = cases.agg(*(sum_if(F.col("label") == value, F.col("count")) for value in (1, 0))).first()
+    positive, weight = F.col("label") == 1, F.col("count")
+    yes, no = cases.agg(sum_if(positive, weight), sum_if(~positive, weight)).first()
     if not (yes and no):
         return subjects.withColumn(probability, F.lit((yes + 1) / (yes + no + 2)))
 

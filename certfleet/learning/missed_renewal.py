@@ -67,7 +67,8 @@ def _with_renewal_habits(checks: DataFrame) -> DataFrame:
 def _features(horizon: timedelta) -> dict[str, Column]:
     days = days_left(F.col("not_after_s"), F.col("asked_at"))
     ends_in_time = days < horizon.days
-    lifetime_days = F.greatest((F.col("not_after_s") - F.col("not_before_s")) / SECONDS_PER_DAY, F.lit(1))
+    lifetime_s = F.col("not_after_s") - F.col("not_before_s")
+    lifetime_days = F.greatest(lifetime_s / SECONDS_PER_DAY, F.lit(1))
     tenths_left = F.floor(10 * days / lifetime_days)
     later_than_usual = days < F.col("last_lead_days")
     return {

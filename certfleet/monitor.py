@@ -93,9 +93,7 @@ class Monitor:
         if stopped is None:
             return self._verdicts(self.hosts(), attempts, last_kept_id=0).limit(0)
 
-        in_run = F.col("run_id") == stopped.run_id
-        self.attempt_log.adopt(attempts.where(in_run))
-        earlier = self.attempt_log.read().where(in_run)
+        earlier = self.attempt_log.adopt(attempts, stopped.run_id)
         last_kept_id = greatest_attempt_id(attempts.unionByName(earlier))
 
         hosts = self.hosts()

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certfleet.functions.failures import error_template
-from certfleet.functions.vocabulary import UNKNOWN_ERROR
+from certfleet.functions.failures import FETCH_FAILED, error_template
 from certfleet.operators.verdicts import CHECK_KEY, distinct_attempts, grade_attempts
 
 
@@ -39,9 +38,9 @@ def retry_effectiveness(attempts: DataFrame) -> DataFrame:
 
 
 def unknown_error_templates(attempts: DataFrame) -> DataFrame:
-    """The errors that no rule recognises, grouped by ``error_template``, with an example of each."""
+    """The errors that no rule recognises, grouped by ``error_template``, each with an example."""
     unknown = grade_attempts(attempts.where(F.col("error").isNotNull())).where(
-        F.col("issue_category") == UNKNOWN_ERROR
+        F.col("reason") == FETCH_FAILED.reason
     )
     return (
         distinct_attempts(unknown, "endpoint_id", "hostname", "observed_at", "error")

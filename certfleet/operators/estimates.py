@@ -1,7 +1,5 @@
 """Estimates from small summaries that merge, and sampling."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +58,7 @@ class IssuerReach:
 
 
 def expiry_quantiles(checks: DataFrame) -> DataFrame:
-    """Per run and issuer, low, middle and high estimates of the days that certificates have left."""
+    """Per run and issuer, low, middle and high estimates of the days certificates have left."""
     quantiles = {"p05_days": 0.05, "p50_days": 0.5, "p95_days": 0.95}
     return (
         checks.where("is_valid")
@@ -99,7 +97,7 @@ def frequent_errors(attempts: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
     total = counts.agg(F.sum("attempts")).first()[0] or 0
     # At most 1 / min_share texts can each have that share.
-    frequent = counts.where(F.col("attempts") >= math.ceil(round(min_share * total, 6)))
+    frequent = counts.where(F.col("attempts") / max(total, 1) >= min_share)
     return (
         failed.join(F.broadcast(frequent), "fingerprint")
         .select("error", "attempts", F.lit(total).cast("long").alias("total_errors"))

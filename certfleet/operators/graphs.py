@@ -35,20 +35,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes of undirected ``(left, right)`` edges to the smallest node connected to them.
 
     Returns ``node`` and ``component``, leaving out each component's smallest node. Every pass hooks
-    each node to its smallest neighbour and contracts the resulting trees. A node that joins no tree
+    each node to its smallest neighbour and collapses the resulting trees. A node that joins no tree
     in one pass must join one in the next, so the graph halves at least every second pass.
     """
     edges, size = _save_edges(edges)
-    contracted = edges.toDF("node", "root").limit(0)
+    collapsed = edges.toDF("node", "root").limit(0)
     while size["rows"]:
         hooks = edges.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("target"))
         roots = follow_pointers(hooks).drop("hops")
-        contracted = contracted.unionByName(roots)
+        collapsed = collapsed.unionByName(roots)
         for end in ("left", "right"):
             found = lookup(edges, roots.toDF(end, "root"), [end], row_count=size["rows"])
             edges = found.withColumn(end, F.coalesce("root", end)).drop("root")
         edges, size = _save_edges(edges)
-    final_roots = follow_pointers(contracted.toDF("node", "target"))
+    final_roots = follow_pointers(collapsed.toDF("node", "target"))
     return final_roots.select("node", F.col("root").alias("component"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from certfleet.functions.failures import standard_status
 from certfleet.functions.times import parse_date, parse_utc_time, utc_day
 from certfleet.functions.vocabulary import CERT_OK, FAILURE_COLUMNS, NOT_AVAILABLE
+from certfleet.operators.skew import first_per_group
 from certfleet.sources import schemas
 from certfleet.sources.tables import ParquetTable, column_names
 
@@ -24,7 +25,7 @@ def compact_attempt_log(attempts: DataFrame, path: str) -> DataFrame:
     schema = f"{schemas.PROBE_ATTEMPTS}, observed_date date"
     table = ParquetTable(attempts.sparkSession, path, schema, "observed_date")
     day = utc_day("observed_at").alias("observed_date")
-    once_each = attempts.dropDuplicates(["attempt_id"]).select("*", day)
+    once_each = first_per_group(attempts, ["attempt_id"], ["logged_at"]).select("*", day)
     # Without rebalancing, every task would write a small file into every day's folder.
     table.replace_partitions(once_each.hint("rebalance", "observed_date"))
 
@@ -42,7 +43,7 @@ def compact_attempt_log(attempts: DataFrame, path: str) -> DataFrame:
 
 
 def status_wordings(results: DataFrame) -> DataFrame:
-    """Each stored wording of a status, the standard status it stands for, and its number of rows."""
+    """Each stored wording of a status, the standard status it means, and its number of rows."""
     wording = F.col("stored_status")
     return (
         results.groupBy(F.col("cert_status").alias("stored_status"))

@@ -1,5 +1,7 @@
 """Findings by who has to act on them: by team, and by domain."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,15 @@ from certfleet.functions.hostnames import (
     label_count,
     parent_domain,
 )
-from certfleet.functions.vocabulary import EXPIRED, EXPIRING_SOON, STATUS_COLUMNS, VALID
+from certfleet.functions.times import floor_div, micros
+from certfleet.functions.vocabulary import EXPIRED, EXPIRING_SOON, INVALID, STATUS_COLUMNS, VALID
+from certfleet.operators.history import lapse_incidents
+from certfleet.operators.inventory import CERTIFICATE_KEY
+from certfleet.operators.renewals import renewal_events
 from certfleet.operators.skew import top_per_group
+from certfleet.operators.verdicts import CHECK_KEY, CHECK_ORDER
 from certfleet.sources.tables import ParquetTable
+from certfleet.sources.workspace import materialize
 
 UNASSIGNED = "unassigned"
 WHOLE_FLEET = "(all)"
@@ -65,6 +73,31 @@ def team_digest(findings: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def team_renewal_record(checks: DataFrame, hosts: DataFrame, late_days: int = 7) -> DataFrame:
+    """How well each team keeps up: its renewals, how many came late, and its lapses.
+
+    A renewal is a replacement that gained at least a day. It is late if it was first seen with
+    fewer than ``late_days`` left. ``ignored_warnings`` are those that led up to a lapse.
+    """
+    kept = [*CHECK_KEY, *CHECK_ORDER, *CERTIFICATE_KEY, "is_valid", "cert_status", "not_after_s"]
+    telling = materialize(checks.where(F.col("cert_status") != INVALID).select(kept), "history")
+    renewals = renewal_events(telling).where(F.col("extension_days") > 0)
+    events = renewals.unionByName(lapse_incidents(telling), allowMissingColumns=True)
+    slowest_fix = F.max(F.unix_micros("fixed_at") - F.unix_micros("started_at"))
+    return (
+        with_team(events, hosts)
+        .groupBy("team")
+        .agg(
+            F.count("lead_days").alias("renewals"),
+            F.count_if(F.col("lead_days") < late_days).alias("late_renewals"),
+            F.count("started_at").alias("lapses"),
+            (F.count("started_at") - F.count("fixed_at")).alias("open_lapses"),
+            F.coalesce(F.sum("warnings"), F.lit(0)).alias("ignored_warnings"),
+            floor_div(slowest_fix, micros(timedelta(hours=1))).alias("slowest_fix_hours"),
+        )
+    )
+
+
 def domain_rollup(run_checks: DataFrame) -> DataFrame:
     """One run's checks by status under every parent domain, and for the whole fleet.
 

@@ -32,6 +32,7 @@ PROBE_SCHEMA = f"""
     subject {DISTINGUISHED_NAME}, serial_number string, alt_names array<string>, error string
 """
 
+_ENDPOINTS_PER_TASK = 10_000
 _ENDPOINT = ("endpoint_id", "hostname", "port")
 _ADDRESS = ("hostname", "port")
 _CERTIFICATE = ("not_before", "not_after", "issuer", "subject")
@@ -52,9 +53,10 @@ class Network(Protocol):
 class LiveNetwork:
     """The real network, reached from the executors.
 
-    A probe spends its time waiting, so the list is spread over ``tasks`` tasks (by default one per
-    core) whatever its size in bytes, and each keeps ``connections_per_task`` probes in flight.
-    Turn speculative execution off: a task that runs twice connects twice.
+    A probe spends its time waiting, so tasks are sized by endpoints instead of bytes, and each
+    keeps ``connections_per_task`` probes in flight. Unless ``tasks`` is given, every core gets one,
+    or more to keep them short: a lost executor then costs minutes of probing, not hours.
+    Turn speculative execution off, since a task that runs twice connects twice.
     """
 
     timeout_ms: int = TIMEOUT_MS
@@ -72,7 +74,8 @@ class LiveNetwork:
             MAX_ATTEMPTS,
             self.connections_per_task,
         )
-        tasks = self.tasks or hosts.sparkSession.sparkContext.defaultParallelism
+        cores = hosts.sparkSession.sparkContext.defaultParallelism
+        tasks = self.tasks or max(cores, hosts.count() // _ENDPOINTS_PER_TASK)
         spread = hosts.select(*_ENDPOINT).repartition(tasks, "endpoint_id")
         return spread.mapInArrow(dialler.probe_batches, schema)
 

@@ -126,7 +126,7 @@ def summary_counts(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def section_headings(summary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Three rows per row of ``summary_counts``: each section's heading, and a note if it is empty."""
+    """For each row of ``summary_counts``, each section's heading, and a note if it is empty."""
     sections = [
         F.struct(
             F.lit(section.number).alias("section_no"),

@@ -120,7 +120,7 @@ def threshold_sweep(
 
 
 def run_settings(runs: DataFrame) -> DataFrame:
-    """Each run's ``settings_status`` and its ``expiry_threshold``, null if there is no usable one."""
+    """Each run's ``settings_status`` and its ``expiry_threshold``, null without a usable one."""
     settings = F.col("settings")
     given = settings["expiry_threshold"]
     status = (

@@ -74,7 +74,7 @@ def trust_chain_expiry(run_checks: DataFrame, ca_certs: DataFrame, now: datetime
 
 
 def ca_blast_radius(run_checks: DataFrame, ca_certs: DataFrame, now: datetime) -> DataFrame:
-    """Per authority certificate: the checks of one run that reach it, and those that depend on it."""
+    """Per authority certificate: one run's checks that reach it, and those that depend on it."""
     authorities = usable_authorities(ca_certs, now)
     routes = authority_routes(authorities)
     issued = materialize(run_checks.where("is_valid").groupBy(_issuer_name()).count(), "issued")

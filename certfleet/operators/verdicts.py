@@ -40,7 +40,7 @@ CHECK_COLUMNS = ("run_id", "endpoint_id", "hostname", "port", "observed_at", *VE
 
 UNPARSEABLE_DATE = "unparseable certificate date"
 
-# Columns to add, in steps. A step reads the columns of earlier steps instead of computing them again.
+# Columns to add, in steps, so that a later step reads earlier columns without recomputing them.
 _Steps = tuple[dict[str, Column], ...]
 
 
@@ -108,6 +108,13 @@ def assess(attempts: DataFrame, expiry_threshold: float = DEFAULT_EXPIRY_THRESHO
     return first_per_group(grade_attempts(attempts, expiry_threshold), CHECK_KEY, deciding_order())
 
 
+def assess_successes(
+    attempts: DataFrame, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
+    """The successful checks of ``assess``. Errors never outrank a success, so they are not read."""
+    return assess(without_error(attempts), expiry_threshold).where("is_valid")
+
+
 def resolve_attempts(attempts: DataFrame) -> DataFrame:
     """For each check, its deciding attempt, how that ended, and the number of distinct attempts."""
     failure = F.when(~F.col("is_valid"), F.coalesce("error", F.lit(UNPARSEABLE_DATE)))

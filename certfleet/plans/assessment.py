@@ -13,7 +13,7 @@ from certfleet.functions.certificates import (
 from certfleet.functions.times import utc_date_text
 from certfleet.operators import errors, verdicts
 from certfleet.plans.defaults import AS_OF
-from certfleet.plans.inputs import latest_run_checks
+from certfleet.plans.inputs import latest_run_checks, successful_checks
 from certfleet.sources.fleet import Fleet
 
 
@@ -27,7 +27,7 @@ def assess_certificates(
 
 def success_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the checks that fetched a certificate."""
-    return assess_certificates(spark, data_dir).where(F.col("is_valid"))
+    return successful_checks(Fleet(spark, data_dir)).select(*verdicts.CHECK_COLUMNS)
 
 
 def failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from certfleet.functions.times import as_utc
-from certfleet.operators import inventory, renewals, trust
+from certfleet.operators import audits, inventory, renewals, trust
 from certfleet.plans.defaults import AS_OF
-from certfleet.plans.inputs import all_checks, latest_run_checks
+from certfleet.plans.inputs import all_checks, latest_run_checks, successful_checks
 from certfleet.sources.fleet import Fleet
 
 
 def certificate_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every certificate ever sighted, with when and how widely it was served."""
-    return inventory.certificate_inventory(all_checks(Fleet(spark, data_dir)))
+    return inventory.certificate_inventory(successful_checks(Fleet(spark, data_dir)))
 
 
 def expired_last_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,33 +23,33 @@ def expired_last_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_rollouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoints that serve an old certificate while others have a later one for that subject."""
-    return inventory.partial_rollouts(all_checks(Fleet(spark, data_dir)))
+    return inventory.partial_rollouts(successful_checks(Fleet(spark, data_dir)))
 
 
 def expiry_calendar(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """The renewal workload on each of the next 90 days."""
     fleet = Fleet(spark, data_dir)
-    return inventory.expiry_calendar(all_checks(fleet), fleet.hosts(), as_utc(now).date())
+    return inventory.expiry_calendar(successful_checks(fleet), fleet.hosts(), as_utc(now).date())
 
 
 def issuer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run by run, how much of the fleet depends on each issuer."""
-    return inventory.issuer_exposure(all_checks(Fleet(spark, data_dir)))
+    return inventory.issuer_exposure(successful_checks(Fleet(spark, data_dir)))
 
 
 def renewal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every replacement of a certificate, and how long before expiry it was seen."""
-    return renewals.renewal_events(all_checks(Fleet(spark, data_dir)))
+    return renewals.renewal_events(successful_checks(Fleet(spark, data_dir)))
 
 
 def certificate_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each certificate traced back through its renewals to the first one known."""
-    return renewals.certificate_lineage(all_checks(Fleet(spark, data_dir)))
+    return renewals.certificate_lineage(successful_checks(Fleet(spark, data_dir)))
 
 
 def renewal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hostnames that share certificates, directly or not, and are best renewed together."""
-    return renewals.renewal_groups(all_checks(Fleet(spark, data_dir)))
+    return renewals.renewal_groups(successful_checks(Fleet(spark, data_dir)))
 
 
 def renewal_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,11 @@ def replacement_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return renewals.replacement_candidates(latest_run_checks(Fleet(spark, data_dir)))
 
 
+def policy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served certificates that browsers may refuse, though the probe accepted them."""
+    return audits.policy_violations(latest_run_checks(Fleet(spark, data_dir)))
+
+
 def trust_chain_expiry(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """Whether each served certificate chains up to a trusted authority, and for how long."""
     fleet = Fleet(spark, data_dir)

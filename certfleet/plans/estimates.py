@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from certfleet.operators import estimates
-from certfleet.plans.inputs import all_checks, latest_run_checks
+from certfleet.plans.inputs import latest_run_checks, successful_checks
 from certfleet.sources.fleet import Fleet
 from certfleet.sources.workspace import new_folder
 
@@ -19,7 +19,7 @@ def approx_issuer_reach(
 
 def approx_expiry_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and issuer, quantiles of the days that certificates have left."""
-    return estimates.expiry_quantiles(all_checks(Fleet(spark, data_dir)))
+    return estimates.expiry_quantiles(successful_checks(Fleet(spark, data_dir)))
 
 
 def approx_handshake_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def regrade_with_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the periods during which each endpoint's verdict stayed the same, and read them back."""
+    """Write the periods in which each endpoint's verdict stayed the same, and read them back."""
     periods = history.status_history(all_checks(Fleet(spark, data_dir)))
     return replace_table(periods, f"{output_dir or new_folder(spark, 'history')}/periods")
 

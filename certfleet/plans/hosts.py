@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from certfleet.operators import dns, history, host_list, scheduling, typos
+from certfleet.operators import audits, dns, history, host_list, scheduling, typos
 from certfleet.operators.verdicts import grade_attempts
 from certfleet.plans.defaults import AS_OF
-from certfleet.plans.inputs import all_checks
+from certfleet.plans.inputs import all_checks, latest_run_checks
 from certfleet.sources.fleet import Fleet
 from certfleet.sources.tables import replace_table
 from certfleet.sources.workspace import new_folder
@@ -63,6 +63,12 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduling.coverage_gaps(fleet.hosts(), fleet.runs(), fleet.attempts())
 
 
+def unmonitored_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names on the fleet's certificates that are missing from the list, so nobody watches them."""
+    fleet = Fleet(spark, data_dir)
+    return audits.unmonitored_names(latest_run_checks(fleet), fleet.hosts())
+
+
 def endpoints_due(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """The endpoints worth probing now: never checked, failed, expiring or stale."""
     fleet = Fleet(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from certfleet.operators.runs import in_latest_finished_run
-from certfleet.operators.verdicts import assess
+from certfleet.operators.verdicts import assess, assess_successes
 from certfleet.sources.fleet import Fleet
 
 
@@ -12,6 +12,11 @@ def all_checks(fleet: Fleet) -> DataFrame:
     return assess(fleet.attempts())
 
 
+def successful_checks(fleet: Fleet) -> DataFrame:
+    """The checks of every logged run that fetched a certificate."""
+    return assess_successes(fleet.attempts())
+
+
 def latest_run_checks(fleet: Fleet, skip: int = 0) -> DataFrame:
     """The checks of the latest finished run, or of the one ``skip`` finished runs before it."""
     return assess(in_latest_finished_run(fleet.attempts(), fleet.runs(), skip))

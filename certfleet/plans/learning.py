@@ -13,7 +13,7 @@ from certfleet.learning import (
 )
 from certfleet.operators.errors import unknown_error_templates
 from certfleet.plans.defaults import RENEWAL_CUTOFF, TRAINING_CUTOFF
-from certfleet.plans.inputs import all_checks
+from certfleet.plans.inputs import all_checks, successful_checks
 from certfleet.sources.fleet import Fleet
 
 
@@ -46,5 +46,5 @@ def cluster_unknown_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_endpoint_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks that break with an endpoint's habits, hinting at interception or a wrong deployment."""
-    return anomalies.endpoint_anomalies(all_checks(Fleet(spark, data_dir)))
+    """Checks that break an endpoint's habits, hinting at interception or a wrong deployment."""
+    return anomalies.endpoint_anomalies(successful_checks(Fleet(spark, data_dir)))

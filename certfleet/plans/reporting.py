@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from certfleet.operators import ownership, reports
 from certfleet.operators.report_archive import ReportArchive
-from certfleet.plans.inputs import latest_run_checks
+from certfleet.plans.inputs import all_checks, latest_run_checks
 from certfleet.sources.fleet import Fleet
 from certfleet.sources.workspace import new_folder
 
@@ -91,11 +91,19 @@ def invalid_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_digest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write each team its findings of the latest finished run, and return its ten most urgent."""
     fleet = Fleet(spark, data_dir)
-    folder = output_dir or new_folder(spark, "team-findings")
-    findings = ownership.publish_team_findings(latest_run_checks(fleet), fleet.hosts(), folder)
+    folder = output_dir or new_folder(spark, "teams")
+    findings = ownership.publish_team_findings(
+        latest_run_checks(fleet), fleet.hosts(), f"{folder}/findings"
+    )
     return ownership.team_digest(findings)
 
 
+def team_renewal_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team over the whole log: renewals, late renewals, lapses and the warnings it ignored."""
+    fleet = Fleet(spark, data_dir)
+    return ownership.team_renewal_record(all_checks(fleet), fleet.hosts())
+
+
 def domain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest finished run's health under every parent domain, and over the whole fleet."""
     return ownership.domain_rollup(latest_run_checks(Fleet(spark, data_dir)))

@@ -7,7 +7,7 @@ WITH texts AS (
     SELECT text,
         try_strptime(trim(regexp_replace(text[:-4], ' +', ' ', 'g')), '%b %d %H:%M:%S %Y') AS moment
     FROM texts
-    WHERE regexp_full_match(text, '(?i)[a-z]{3} +\d{1,2} +\d{1,2}:\d{1,2}:\d{1,2} +\d{4} +(gmt|utc)')
+    WHERE regexp_full_match(text, '(?i)[a-z]{3} +\d\d? +\d\d?:\d\d?:\d\d? +\d{4} +(gmt|utc)')
 )
 SELECT text, epoch(moment)::BIGINT AS seconds, strftime(moment, '%Y-%m-%d') AS day
 FROM parsed

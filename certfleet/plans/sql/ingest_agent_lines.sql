@@ -1,6 +1,7 @@
 -- The outcome of each agent line, and the fields of those accepted.
 WITH objects AS (
-    SELECT DISTINCT line_id, if(json_type(try_cast(payload AS JSON)) = 'OBJECT', payload, NULL) AS doc
+    SELECT DISTINCT line_id,
+        if(json_type(try_cast(payload AS JSON)) = 'OBJECT', payload, NULL) AS doc
     FROM agent_lines
 ), misfits AS (
     SELECT line_id FROM objects, json_tree(doc) node

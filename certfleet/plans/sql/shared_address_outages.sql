@@ -3,7 +3,8 @@
 WITH placed AS (
     SELECT run_id, first_address AS address, n.hostname, observed_at,
         issue_category = 'NETWORK_ERROR' AS down
-    FROM checks c JOIN resolved_names n ON n.hostname = regexp_replace(lower(c.hostname), '\.\z', '')
+    FROM checks c
+    JOIN resolved_names n ON n.hostname = regexp_replace(lower(c.hostname), '\.\z', '')
     WHERE first_address IS NOT NULL
 )
 SELECT run_id, address, count(*) AS checks, count(*) FILTER (down) AS unreachable,

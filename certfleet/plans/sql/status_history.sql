@@ -5,7 +5,8 @@ WITH stretches AS (
         min(observed_at) AS started_at, count(*) AS checks
     FROM (
         SELECT *, row_number() OVER (PARTITION BY endpoint_id ORDER BY check_no) - row_number()
-            OVER (PARTITION BY endpoint_id, cert_status, issue_category ORDER BY check_no) AS stretch
+            OVER (PARTITION BY endpoint_id, cert_status, issue_category ORDER BY check_no)
+            AS stretch
         FROM checks
     )
     GROUP BY endpoint_id, cert_status, issue_category, stretch

@@ -20,9 +20,12 @@ class AttemptLog:
         """All stored attempts."""
         return self._table.read()
 
-    def adopt(self, attempts: DataFrame) -> None:
-        """Copy in attempts that were logged elsewhere, skipping those that are already here."""
-        self._table.append(self._table.unseen(attempts, "attempt_id"))
+    def adopt(self, attempts: DataFrame, run_id: int) -> DataFrame:
+        """Copy in those of a run's attempts that are not here yet, and return all it has now."""
+        in_run = F.col("run_id") == run_id
+        offered = attempts.where(in_run).dropDuplicates(["attempt_id"])
+        self._table.append(offered.join(self.read().where(in_run), "attempt_id", "left_anti"))
+        return self.read().where(in_run)
 
     def record(self, probes: DataFrame, run_id: int, above_id: int = 0) -> DataFrame:
         """Carry out probes, save their attempts under a run and return just those, read back.

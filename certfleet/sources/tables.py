@@ -15,7 +15,8 @@ def load_table(spark: SparkSession, table: str, table_format: str = "parquet") -
 
 def replace_table(rows: DataFrame, table: str, table_format: str = "parquet") -> DataFrame:
     """Replace the rows and schema of a table, given as for ``load_table``, and read it back."""
-    writer = rows.write.format(table_format).mode("overwrite").option("overwriteSchema", True)
+    writer = rows.write.format(table_format).mode("overwrite")
+    writer = writer.options(overwriteSchema=True, header=True)
     if "/" in table:
         writer.save(table)
     else:

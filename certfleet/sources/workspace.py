@@ -4,12 +4,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -42,7 +47,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -57,8 +63,29 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return stored, stored.agg(*named).first().asDict()
 
 
+@contextmanager
+def tidy_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize`` made inside it, and no others.
+
+    Results are lazy and may still read those tables, so save them before leaving the block.
+    """
+    made_here: list[str] = []
+    outer = _materialized.set(made_here)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in made_here:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

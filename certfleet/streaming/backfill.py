@@ -1,6 +1,7 @@
 """Feeding a stored table through a streaming job, to build up its tables from history."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -14,16 +15,22 @@ def backfill(job: StreamJob, path: str, schema: str, batches: int = 3) -> DataFr
     A batch is made of whole files. A table with enough files is streamed where it lies. Otherwise
     the columns that the job needs are first copied into smaller files in the job's folder, once.
     """
-    spark = job.spark
-    table = spark.read.schema(schema).parquet(path)
+    reader = job.spark.read.schema(schema)
+    table = reader.parquet(path)
     if len(table.inputFiles()) < batches:
-        path = f"{job.folder}/backfill"
-        if not find_paths(spark, f"{path}/_SUCCESS"):
-            files = batches * spark.sparkContext.defaultParallelism
-            writer = table.select(*job.input_columns).write.mode("overwrite")
-            writer.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
+        path = _split_into_files(job, table, batches * job.spark.sparkContext.defaultParallelism)
+        table = reader.parquet(path)
 
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return job.catch_up(reader.parquet(path))
+    stream = job.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return job.catch_up(stream.parquet(path))
+
+
+def _split_into_files(job: StreamJob, table: DataFrame, files: int) -> str:
+    """The job's progress names the files it has read, so a complete copy is always used again."""
+    if complete := find_paths(job.spark, f"{job.folder}/backfill-*/_SUCCESS"):
+        return complete[0].removesuffix("/_SUCCESS")
+    copy = f"{job.folder}/backfill-{uuid.uuid4().hex}"
+    rows_per_file = math.ceil(table.count() / files)
+    table.select(*job.input_columns).write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+    return copy

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from certfleet.sources.workspace import tidy_workspace
+
 # The columns of the log that grading an attempt reads, apart from the certificate's names.
 OUTCOME_COLUMNS = (
     "attempt_id",
@@ -47,7 +49,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _batch_id: self.absorb(batch))
+            .foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -69,3 +71,7 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
+
+    def _take_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with tidy_workspace(self.spark):
+            self.absorb(batch)

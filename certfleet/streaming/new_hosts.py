@@ -54,8 +54,9 @@ class NewHostProbeStream(StreamJob):
             attempts.withColumnRenamed("endpoint_id", "change_id"), self._expiry_threshold
         )
         # A probe stops at its first success, so its last attempt decides.
-        verdicts = first_per_group(graded, ["change_id"], [F.desc("attempt")])
-        self._verdicts.append(changes.join(verdicts.select("change_id", *VERDICT_COLUMNS), "change_id"))
+        deciding = first_per_group(graded, ["change_id"], [F.desc("attempt")])
+        verdicts = deciding.select("change_id", *VERDICT_COLUMNS)
+        self._verdicts.append(changes.join(verdicts, "change_id"))
 
     def result(self) -> DataFrame:
         return self._verdicts.read()

@@ -46,8 +46,8 @@ ERRORS = [
     "",
 ]
 ODD_DATES = [
-    *("Feb 30 00:00:00 2024 GMT", "Feb  1 24:00:00 2024 GMT", "Feb  1 12:00:00 2024 GMT ", "", None),
-    *("feb 9 1:2:3 2024 utc", "MAR  3  11:59:59  2024  GMT", "Dec 31 23:59:59 9999 GMT"),
+    *("Feb 30 00:00:00 2024 GMT", "Feb  1 24:00:00 2024 GMT", "Feb  1 12:00:00 2024 GMT ", ""),
+    *(None, "feb 9 1:2:3 2024 utc", "MAR  3  11:59:59  2024  GMT", "Dec 31 23:59:59 9999 GMT"),
 ]
 # When attempts take place after their run's start: on and around the limits of every time window.
 OFFSETS = [
@@ -82,7 +82,9 @@ def write_odd_fleet(folder: Path, seed: int) -> str:
         host_list=_hosts(random, addresses, runs),
         probe_runs=runs[1:],
         ca_certs=_ca_certs(random),
-        triage_labels=[(row["attempt_id"], random.choice(["dns", "proxy"])) for row in attempts[::3]],
+        triage_labels=[
+            (row["attempt_id"], random.choice(["dns", "proxy"])) for row in attempts[::3]
+        ],
         **{table: _redelivered(random, rows) for table, rows in tables.items()},
     )
 
@@ -130,13 +132,14 @@ def _outcome(random: Random, hostname: str | None, around: datetime) -> dict:
     ends += random.choice([-1, 0, 1]) * SECOND
     odd_names = [None, [], [None, []], [[("x", "y"), ("organizationName", "B")]]]
     covered = ["*.shop.example", "*.EDGE.example", "*.example", "*.", GATEWAY, *HOSTNAMES]
+    shared_serial = str(len(hostname or ""))
     return {
         "not_before": random.choice([certificate_date(NOW - 200 * DAY)] * 80 + ODD_DATES),
         "not_after": random.choice([certificate_date(ends)] * 50 + ODD_DATES),
         "issuer": random.choice(AUTHORITIES * 2 + odd_names),
         "subject": name(commonName=random.choice(["*.shop.example", "*.SHOP.example", hostname])),
-        "serial_number": random.choice([None, f"{len(hostname or '')}", f"{random.randrange(300):X}"]),
-        "alt_names": random.choice([None, random.choices(covered, k=6), random.choices(covered, k=6)]),
+        "serial_number": random.choice([None, shared_serial, f"{random.randrange(300):X}"]),
+        "alt_names": random.choice([None, *(random.choices(covered, k=6) for _ in range(2))]),
     }
 
 
@@ -192,6 +195,7 @@ def _host_changes(random: Random) -> list[dict]:
 
 def _results(random: Random) -> list[dict]:
     dates = ["2024-01-31"] * 9 + ["9999-12-31", "N/A", "2023-02-30", "2024-1-5", "", None]
+    statuses = ["valid", "INVALID", " Expired ", "expiring or expired", "Expiring", "", None]
     choices = {
         "is_valid": [True, False, None],
         "cert_issuer": ["A", "N/A", "n/a", None],
@@ -199,7 +203,7 @@ def _results(random: Random) -> list[dict]:
         "valid_from": dates,
         "valid_to": dates,
         "days_to_expiry": [-1, 12, None],
-        "cert_status": ["valid", "INVALID", " Expired ", "expiring or expired", "Expiring", "", None],
+        "cert_status": statuses,
         "issue_category": ["SSL_CERT_OK", "SSL_CERT_OK", "NETWORK_ERROR", "ssl_cert_ok", None],
         "error_message": ["", TIMED_OUT, None],
         "alert_type": ["NO_ALERT", None],
@@ -281,13 +285,11 @@ def _dns_records(random: Random) -> list[tuple]:
     def spelled(options: list[str]) -> str:
         return random.choice(spellings)(random.choice(options))
 
+    types = ["A", "A", "AAAA", "a", "TXT"]
     addresses = ["10.0.0.1", "10.0.0.10", "10.0.0.2", "2001:DB8::1", None]
     return [
         *((spelled(names[1:]), "CNAME", spelled(relays * 3 + names)) for _ in range(30)),
-        *(
-            (spelled(names), random.choice(["A", "A", "AAAA", "a", "TXT"]), random.choice(addresses))
-            for _ in range(40)
-        ),
+        *((spelled(names), random.choice(types), random.choice(addresses)) for _ in range(40)),
         (GATEWAY, "CNAME", "hop0.example"),
         *((f"hop{hop}.example", "CNAME", f"hop{hop + 1}.example") for hop in range(40)),
         ("hop40.example", "A", "10.0.0.1"),

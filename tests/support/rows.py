@@ -111,7 +111,9 @@ def attempt(attempt_id: int, **columns: object) -> dict:
     return defaults | ({} if columns.get("error") is not None else certificate()) | columns
 
 
-def history(outcomes: Iterable[dict | str], endpoint_id: int = 1, start: datetime = NOW) -> list[dict]:
+def history(
+    outcomes: Iterable[dict | str], endpoint_id: int = 1, start: datetime = NOW
+) -> list[dict]:
     """One attempt per day and run at an endpoint. An outcome is an error text or some columns."""
     return [
         attempt(

@@ -41,12 +41,15 @@ def test_values_are_carried_across_slices_but_not_across_groups(cramped_spark, s
         last[group] = last.get(group) if value is None else value
         expected.append((time, group, last[group]))
 
-    table = frame(cramped_spark, "time int, group string, value int", random.sample(rows, len(rows)))
+    random.shuffle(rows)
+    table = frame(cramped_spark, "time int, group string, value int", rows)
 
     assert tuples(carry_forward(table, ["group"], ["time"], "value")) == expected
 
 
-@pytest.mark.parametrize(("session", "depth"), [("spark", 36), ("spark", 300), ("cramped_spark", 16)])
+@pytest.mark.parametrize(
+    ("session", "depth"), [("spark", 36), ("spark", 300), ("cramped_spark", 16)]
+)
 def test_pointers_are_followed_to_any_depth_and_loops_are_told_apart(request, session, depth):
     chain = {node: node - 1 for node in range(1, depth + 1)}
     star = dict.fromkeys(range(1000, 1030), 2)

@@ -116,7 +116,7 @@ def test_probe_batches_are_balanced_to_within_one_endpoint(cramped_spark, data_d
 
 
 def test_a_sample_depends_on_the_seed_alone_and_favours_nobody(spark):
-    schema = "endpoint_id bigint, hostname string, port int, cert_status string, issue_category string"
+    schema = "endpoint_id int, hostname string, port int, cert_status string, issue_category string"
     rows = [(n, "a.example", 443, "valid", "SSL_CERT_OK") for n in range(4000)]
 
     def drawn(rows: list[tuple], seed: int) -> set[int]:

@@ -15,7 +15,8 @@ VERIFY = "[SSL: CERTIFICATE_VERIFY_FAILED] certificate verify failed: "
 def evaluate(spark, function, values, value_type="string") -> list:
     """What a column function gives for each of some values."""
     table = frame(spark, f"position int, value {value_type}", enumerate(values))
-    return [result for _, result in tuples(table.select("position", function(F.col("value")).alias("r")))]
+    results = table.withColumn("value", function(F.col("value")))
+    return [result for _, result in tuples(results)]
 
 
 def assert_maps(spark, function, cases: dict, value_type="string") -> None:
@@ -188,9 +189,12 @@ def test_names_read_the_first_attribute_of_each_part_and_the_last_match(spark):
 
 def test_stored_dates_and_times_are_read_strictly(spark):
     bad_dates = ["2023-02-30", "2024-2-1", "2024-02-01 ", "2024", "0000-01-01", "N/A", None]
-    assert_maps(spark, times.parse_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(bad_dates))
+    dates = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(bad_dates)
+    assert_maps(spark, times.parse_date, dates)
+
     bad_times = ["2024-02-01 24:00:00", "2024-02-01 12:00:60", "2024-02-01T12:00:00", "2024-02-01"]
-    assert_maps(spark, times.parse_utc_time, {"2024-02-01 12:00:00": NOW} | dict.fromkeys(bad_times))
+    instants = {"2024-02-01 12:00:00": NOW} | dict.fromkeys(bad_times)
+    assert_maps(spark, times.parse_utc_time, instants)
 
 
 def test_calendar_dates_are_in_utc_whatever_the_session_zone(spark):

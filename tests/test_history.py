@@ -42,9 +42,14 @@ def test_alerts_are_raised_changed_and_cleared_but_not_repeated(spark):
 
 
 def test_a_timeout_neither_ends_a_lapse_nor_breaks_its_warnings(spark):
-    outcomes = [EXPIRING, TIMED_OUT, EXPIRING, HAS_EXPIRED, TIMED_OUT, EXPIRING, HEALTHY, HAS_EXPIRED]
+    warned = [EXPIRING, TIMED_OUT, EXPIRING]
+    lapsed = [HAS_EXPIRED, TIMED_OUT, certificate(ends=day(3))]
+    outcomes = [*warned, *lapsed, HEALTHY, HAS_EXPIRED]
     incidents = operators.lapse_incidents(checks_of(spark, history(outcomes)))
-    assert tuples(incidents.drop("endpoint_id")) == [(1, day(3), day(6), 2, 2), (2, day(7), None, 1, 0)]
+    assert tuples(incidents.drop("endpoint_id")) == [
+        (1, day(3), day(6), 2, 2),
+        (2, day(7), None, 1, 0),
+    ]
 
 
 def test_held_time_is_split_between_months_and_ends_after_a_week(spark):

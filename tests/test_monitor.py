@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from certfleet.monitor import Monitor
+from certfleet.operators.probing import UNKNOWN_ENDPOINT
 from certfleet.settings import MonitorSettings
 from certfleet.sources import schemas
 from certfleet.sources.tables import column_names, load_table, replace_table
@@ -59,9 +60,10 @@ def test_a_run_replaces_the_results_and_publishes_the_days_report(spark, setting
         (1, "Expired Certificates", "over.example", 443, "N/A", "N/A", None, None),
         expiring,
         expiring,
-        (3, "Invalid Certificates", "gone.example", 443, None, None, None, "Name or service not known"),
+        (3, "Invalid Certificates", "gone.example", 443, None, None, None, UNKNOWN_ENDPOINT),
     ]
-    assert tuples(report.summary) == [tuple(bucket.count() for bucket in report.buckets)] == [(1, 2, 1)]
+    assert tuples(report.summary) == [(1, 2, 1)]
+    assert [bucket.count() for bucket in report.buckets] == [1, 2, 1]
     assert report.location.endswith("report_date=2024-02-01")
     assert bag(spark.read.parquet(report.location)) == bag(report.rows)
     assert bag(monitor.reports.headings().drop("report_date")) == bag(report.headings)
@@ -72,7 +74,7 @@ def test_a_run_replaces_the_results_and_publishes_the_days_report(spark, setting
     assert network.probed == sorted(NAMES)
 
 
-def test_a_rerun_gives_the_same_report_and_an_empty_one_clears_only_its_day(spark, settings, network):
+def test_a_rerun_repeats_the_report_and_an_empty_one_clears_its_day(spark, settings, network):
     monitor = Monitor(spark, settings, network)
     monitor.run(NOW - DAY)
     first = bag(monitor.run(NOW).rows)

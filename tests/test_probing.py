@@ -34,7 +34,8 @@ def test_the_recording_is_retried_once_and_only_after_a_failure(spark):
         reply("garbled.example", not_after="soon"),
     ]
     names = ["up.example", "up.example", "UP.example", "just.example", "slow.example"]
-    hosts = hosts_of(spark, [(n, name, 443) for n, name in enumerate([*names, "garbled.example", None])])
+    names += ["garbled.example", None]
+    hosts = hosts_of(spark, [(n, name, 443) for n, name in enumerate(names)])
 
     attempts = RecordedNetwork(frame(spark, schemas.ENDPOINT_REPLIES, replies), NOW).probe(hosts)
 
@@ -103,7 +104,8 @@ def test_a_task_waits_for_many_endpoints_at_once(spark):
 
 def test_addresses_that_cannot_be_dialled_fail_without_connecting(spark):
     hosts = hosts_of(spark, [(1, None, 443), (2, "a.invalid", None), (3, "a.invalid", 65_536)])
-    assert tuples(LiveNetwork(tasks=1).probe(hosts).where("attempt = 2"), "endpoint_id", "error") == [
+    attempts = LiveNetwork(tasks=1).probe(hosts)
+    assert tuples(attempts.where("attempt = 2"), "endpoint_id", "error") == [
         (1, "missing hostname"),
         (2, "unusable port None"),
         (3, "unusable port 65536"),
@@ -114,7 +116,8 @@ def test_addresses_that_cannot_be_dialled_fail_without_connecting(spark):
 def test_a_handshake_names_the_host_and_always_closes_its_socket(failure):
     context = mock.MagicMock()
     context.wrap_socket.side_effect = failure
-    context.wrap_socket.return_value.__enter__.return_value.getpeercert.return_value = PEER_CERTIFICATE
+    secured = context.wrap_socket.return_value.__enter__.return_value
+    secured.getpeercert.return_value = PEER_CERTIFICATE
 
     with mock.patch("socket.create_connection") as connect:
         if failure:

@@ -21,7 +21,7 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture(scope="module")
 def wide_spark(spark):
-    """A session that, like one on a cluster, has many tasks and nothing small enough to broadcast."""
+    """A session like one on a cluster: many tasks, and nothing small enough to broadcast."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, "500")
     session.conf.set("spark.sql.shuffle.partitions", "20")

@@ -14,6 +14,7 @@ from certfleet.operators.host_list import HostListStore
 from certfleet.plans.hosts import clean_host_list
 from certfleet.sources import schemas, workspace
 from certfleet.sources.agent_lines import AgentLineStore
+from certfleet.sources.tables import replace_table
 from certfleet.sources.upsert_table import UpsertTable
 from tests.support.rows import (
     DAY,
@@ -56,6 +57,18 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         workspace.shared_root(session_without_checkpoint_dir("yarn"))
 
 
+def test_tidying_removes_only_the_intermediate_tables_of_its_own_block(spark):
+    def is_stored(table) -> bool:
+        return all(workspace.find_paths(spark, file) for file in table.inputFiles())
+
+    before = workspace.materialize(spark.range(3), "before")
+    with workspace.tidy_workspace(spark):
+        inside = workspace.materialize(before, "inside")
+        output = replace_table(inside, workspace.new_folder(spark, "output"))
+
+    assert [is_stored(table) for table in (before, inside, output)] == [True, False, True]
+
+
 def test_an_upsert_that_stops_changes_nothing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(frame(spark, PAIRS, [(1, 10)]))
@@ -72,7 +85,8 @@ def test_revising_writes_only_the_differences(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(frame(spark, PAIRS, [(1, None), (2, 20), (3, 30), (9, 90)]))
 
-    table.revise(table.read().where("key < 9"), frame(spark, PAIRS, [(1, None), (2, None), (4, 40)]))
+    after = frame(spark, PAIRS, [(1, None), (2, None), (4, 40)])
+    table.revise(table.read().where("key < 9"), after)
 
     assert tuples(table.read()) == [(1, None), (2, None), (4, 40), (9, 90)]
     assert tuples(spark.read.parquet(str(max(tmp_path.iterdir()))), "key") == [(2,), (3,), (4,)]
@@ -137,7 +151,8 @@ def test_cleaning_keeps_each_address_once_and_quarantines_rows_as_typed(spark, t
     clean_host_list(spark, write_fleet(tmp_path, host_list=listed), output_dir=str(tmp_path))
 
     columns = ("endpoint_id", "hostname", "port", "team")
-    assert tuples(spark.read.parquet(f"{tmp_path}/hosts"), *columns) == [(3, "a.example", 8443, "web")]
+    cleaned = spark.read.parquet(f"{tmp_path}/hosts")
+    assert tuples(cleaned, *columns) == [(3, "a.example", 8443, "web")]
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), *columns, "outcome") == [
         (*listed[2], "bad_hostname"),
         (*listed[3], "bad_port"),

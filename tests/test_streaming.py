@@ -54,7 +54,7 @@ class Inbox:
         return self._new_job().catch_up(self._stream)
 
     def deliver_with_crash(self, *rows: dict | tuple) -> DataFrame:
-        """The job dies after absorbing the batch but before saving its progress, and is restarted."""
+        """The job dies between absorbing the batch and saving its progress, and is restarted."""
         self._write(rows)
         doomed = self._new_job()
         absorb = doomed.absorb
@@ -82,7 +82,9 @@ def test_a_late_attempt_revises_a_verdict_only_if_it_decides(spark, tmp_path):
     verdicts = inbox.deliver(failure(1), attempt(4, endpoint_id=2, attempt=2))
     assert tuples(verdicts, "endpoint_id", "cert_status") == [(1, "invalid"), (2, "valid")]
 
-    verdicts = inbox.deliver_with_crash(failure(1), attempt(2, attempt=2), failure(3, endpoint_id=2))
+    verdicts = inbox.deliver_with_crash(
+        failure(1), attempt(2, attempt=2), failure(3, endpoint_id=2)
+    )
     assert tuples(verdicts, "endpoint_id", "cert_status") == [(1, "valid"), (2, "valid")]
 
 
@@ -158,7 +160,9 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
 def test_a_retry_counts_whether_it_arrives_early_or_late(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, MissingRetryStream)
     columns = ("attempt_id", "retry_attempt_id", "outcome")
-    retries = inbox.deliver(failure(1), failure(4, endpoint_id=2, attempt=2), failure(5, endpoint_id=3))
+    retries = inbox.deliver(
+        failure(1), failure(4, endpoint_id=2, attempt=2), failure(5, endpoint_id=3)
+    )
     assert tuples(retries, *columns) == [(1, None, "missing"), (5, None, "missing")]
 
     retries = inbox.deliver_with_crash(
@@ -166,7 +170,11 @@ def test_a_retry_counts_whether_it_arrives_early_or_late(spark, tmp_path):
         failure(3, endpoint_id=2),
         attempt(6, endpoint_id=3, attempt=2, observed_at=NOW + MINUTE + MICROSECOND),
     )
-    assert tuples(retries, *columns) == [(1, 2, "recovered"), (3, 4, "failed_again"), (5, None, "missing")]
+    assert tuples(retries, *columns) == [
+        (1, 2, "recovered"),
+        (3, 4, "failed_again"),
+        (5, None, "missing"),
+    ]
 
 
 def test_a_change_with_a_stored_verdict_is_never_probed_again(spark, tmp_path):
@@ -177,7 +185,10 @@ def test_a_change_with_a_stored_verdict_is_never_probed_again(spark, tmp_path):
 
     verdicts = inbox.deliver_with_crash(typo, corrected)
 
-    assert tuples(verdicts, "change_id", "endpoint_id", "cert_status") == [(1, 7, "invalid"), (2, 7, "valid")]
+    assert tuples(verdicts, "change_id", "endpoint_id", "cert_status") == [
+        (1, 7, "invalid"),
+        (2, 7, "valid"),
+    ]
     assert network.probed == ["nwe.example", "new.example"]
 
 

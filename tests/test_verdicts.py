@@ -26,7 +26,9 @@ def test_a_retry_that_succeeds_gives_a_clean_verdict(spark):
 
 
 def test_two_failures_are_explained_by_the_second(spark):
-    checks = checks_of(spark, [attempt(9, error=TIMED_OUT), attempt(2, attempt=2, error=HAS_EXPIRED)])
+    checks = checks_of(
+        spark, [attempt(9, error=TIMED_OUT), attempt(2, attempt=2, error=HAS_EXPIRED)]
+    )
     assert tuples(checks, *verdicts.VERDICT_COLUMNS) == [
         (False, "N/A", "N/A", "N/A", "N/A", None, "expired")
         + ("SSL_CERT_ERROR", HAS_EXPIRED, "INVALID_ALERT")
