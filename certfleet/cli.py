@@ -3,10 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from certfleet import mail
-from certfleet.monitor import Monitor
+from certfleet.monitor import Monitor, Report
 from certfleet.plans.catalog import all_jobs
 from certfleet.session import build_session
 from certfleet.settings import MonitorSettings
@@ -34,7 +34,21 @@ def _monitor(options: argparse.Namespace) -> None:
     settings = MonitorSettings.from_file(options.settings)
     spark = build_session()
     with tidy_workspace(spark):
-        report = Monitor(spark, settings).run()
+        _announce(Monitor(spark, settings).run(), settings)
+
+
+def _resume(options: argparse.Namespace) -> None:
+    settings = MonitorSettings.from_file(options.settings)
+    spark = build_session()
+    monitor, now = Monitor(spark, settings), datetime.now(timezone.utc)
+    with tidy_workspace(spark):
+        if monitor.resume(monitor.log.runs(), monitor.log.attempts(), now).isEmpty():
+            print("There is nothing to resume.")
+        else:
+            _announce(monitor.publish(now), settings)
+
+
+def _announce(report: Report, settings: MonitorSettings) -> None:
     summary = mail.summary_text(report.headings.collect(), report.location)
     print(summary)
     if settings.mail:
@@ -68,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("settings", help="a JSON file of settings")
     monitor.set_defaults(command=_monitor)
 
+    resume = commands.add_parser("resume", help="finish the latest run that stopped early")
+    resume.add_argument("settings", help="a JSON file of settings")
+    resume.set_defaults(command=_resume)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a job over a folder of tables")

@@ -1,18 +1,19 @@
 """A monitoring run from end to end: probe, save, assess, replace the results, report."""
 
+import json
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certfleet.functions.times import as_utc
+from certfleet.functions.times import as_utc, instant
 from certfleet.operators import reports, verdicts
 from certfleet.operators.probing import MAX_ATTEMPTS, LiveNetwork, Network
 from certfleet.operators.report_archive import ReportArchive
-from certfleet.operators.runs import latest_run_id, stopped_runs
+from certfleet.operators.runs import latest_of, stopped_runs
 from certfleet.settings import MonitorSettings
-from certfleet.sources.attempt_log import AttemptLog, greatest_attempt_id
+from certfleet.sources.probe_log import ProbeLog, greatest_attempt_id
 from certfleet.sources.tables import load_table, replace_table
 from certfleet.sources.workspace import materialize
 
@@ -54,59 +55,81 @@ class Monitor:
         self._spark = spark
         self._settings = settings
         self._network = network or LiveNetwork()
-        self.attempt_log = AttemptLog(spark, settings.attempt_log_dir)
+        self.log = ProbeLog(spark, settings.log_dir)
         self.reports = ReportArchive(spark, settings.report_dir)
 
     def run(self, run_at: datetime | None = None) -> Report:
         """Probe every endpoint, replace the results table and publish the day's report."""
-        run_at = as_utc(run_at or datetime.now(timezone.utc))
-        results = reports.latest_run(self.take_snapshot(run_at))
-        return Report(results, location=self.reports.publish(results, run_at.date()))
+        run_at = run_at or datetime.now(timezone.utc)
+        self.take_snapshot(run_at)
+        return self.publish(run_at)
+
+    def probe(self, run_at: datetime) -> DataFrame:
+        """Probe every endpoint and return the logged attempts. The run's id is its Unix time."""
+        run_id, hosts = int(as_utc(run_at).timestamp()), self._hosts()
+        if "endpoint_id" not in hosts.columns:
+            numbered = hosts.withColumn("endpoint_id", F.monotonically_increasing_id())
+            hosts = materialize(numbered, "numbered-hosts")
+
+        self._mark_run(run_id, instant(run_at), finished=False)
+        attempts = self._probe_in_waves(hosts, run_id, greatest_attempt_id(self.log.attempts()))
+        self._mark_run(run_id, instant(run_at), finished=True)
+        return attempts
 
     def take_snapshot(self, run_at: datetime) -> DataFrame:
         """Probe every endpoint, replace the results table and return it, read back."""
         checks = verdicts.assess(self.probe(run_at), self._settings.expiry_threshold)
         return self._replace_results(checks, run_at)
 
-    def probe(self, run_at: datetime) -> DataFrame:
-        """Probe every endpoint and return the logged attempts. The run's id is its Unix time."""
-        run_id = int(as_utc(run_at).timestamp())
-        return self.attempt_log.record(self._network.probe(self.hosts()), run_id)
-
-    def hosts(self) -> DataFrame:
-        """The host table with nulls and repeats kept. Rows without ids get ids for this run."""
-        hosts = load_table(self._spark, self._settings.hosts_table, self._settings.table_format)
-        address = ["hostname", F.col("port").try_cast("int").alias("port")]
-        if "endpoint_id" in hosts.columns:
-            return hosts.select(F.col("endpoint_id").cast("long"), *address)
-        numbered = hosts.select(F.monotonically_increasing_id().alias("endpoint_id"), *address)
-        return materialize(numbered, "numbered-hosts")
+    def publish(self, run_at: datetime) -> Report:
+        """Make the latest run in the results table the report of that UTC day."""
+        stored = load_table(self._spark, self._settings.results_table, self._settings.table_format)
+        results = reports.latest_run(stored)
+        return Report(results, location=self.reports.publish(results, as_utc(run_at).date()))
 
     def resume(self, runs: DataFrame, attempts: DataFrame, run_at: datetime) -> DataFrame:
-        """Finish the latest stopped run, given the tables of runs and of logged attempts.
+        """Finish the latest stopped run, given the runs and attempts of this log or of another.
 
         Returns each listed endpoint's verdict and its ``origin``: ``kept`` if the run had settled
         the endpoint, else ``probed``. New attempts are logged beside the run's earlier ones, so a
         resumed run that stops can be resumed again. Without a stopped run nothing is done.
         """
-        stopped = latest_run_id(stopped_runs(runs)).first()
+        hosts = self._hosts()
+        if "endpoint_id" not in hosts.columns:
+            raise ValueError("resuming needs an endpoint_id in the host table")
+        latest_stopped = latest_of(stopped_runs(runs))
+        stopped = latest_stopped.select("run_id", F.unix_micros("started_at")).first()
         if stopped is None:
-            return self._verdicts(self.hosts(), attempts, last_kept_id=0).limit(0)
+            return self._verdicts(hosts, attempts, last_kept_id=0).limit(0)
+        run_id, started_micros = stopped
 
-        earlier = self.attempt_log.adopt(attempts, stopped.run_id)
-        last_kept_id = greatest_attempt_id(attempts.unionByName(earlier))
-
-        hosts = self.hosts()
+        self.log.adopt(attempts, run_id)
+        earlier = self.log.attempts(run_id)
+        last_kept_id = greatest_attempt_id(attempts.unionByName(self.log.attempts()))
         unsettled = hosts.join(_settled_endpoints(earlier), "endpoint_id", "left_anti")
-        probes = self._network.probe(materialize(unsettled, "unsettled-hosts"))
-        later = self.attempt_log.record(probes, stopped.run_id, above_id=last_kept_id)
+        self._probe_in_waves(materialize(unsettled, "unsettled-hosts"), run_id, last_kept_id)
 
         # The old results are not touched before every verdict is safely stored.
-        complete = self._verdicts(hosts, earlier.unionByName(later), last_kept_id)
+        complete = self._verdicts(hosts, self.log.attempts(run_id), last_kept_id)
         complete = materialize(complete, "resumed-run")
         self._replace_results(complete, run_at)
+        self._mark_run(run_id, F.timestamp_micros(F.lit(started_micros)), finished=True)
         return complete
 
+    def _hosts(self) -> DataFrame:
+        """The addresses in the host table, nulls and repeats kept, and their ids if it has any."""
+        hosts = load_table(self._spark, self._settings.hosts_table, self._settings.table_format)
+        ids = [F.col("endpoint_id").cast("long")] if "endpoint_id" in hosts.columns else []
+        return hosts.select(*ids, "hostname", F.col("port").try_cast("int").alias("port"))
+
+    def _probe_in_waves(self, hosts: DataFrame, run_id: int, last_id: int) -> DataFrame:
+        waves = _split_into_waves(hosts, self._settings.waves)
+        return self.log.record(map(self._network.probe, waves), run_id, last_id)
+
+    def _mark_run(self, run_id: int, started_at: Column, finished: bool) -> None:
+        settings_json = json.dumps({"expiry_threshold": self._settings.expiry_threshold})
+        self.log.mark_run(run_id, started_at, settings_json, finished)
+
     def _verdicts(self, hosts: DataFrame, attempts: DataFrame, last_kept_id: int) -> DataFrame:
         """A new probe ends in a success or a second attempt, so it outranks an unsettled past."""
         checks = verdicts.assess(attempts, self._settings.expiry_threshold)
@@ -119,6 +142,14 @@ class Monitor:
         return replace_table(results, self._settings.results_table, self._settings.table_format)
 
 
+def _split_into_waves(hosts: DataFrame, waves: int) -> list[DataFrame]:
+    """Parts of about equal size that together hold every endpoint once."""
+    if waves == 1:
+        return [hosts]
+    wave = F.pmod(F.xxhash64("endpoint_id"), waves)
+    return [hosts.where(wave == number) for number in range(waves)]
+
+
 def _settled_endpoints(attempts: DataFrame) -> DataFrame:
     """The endpoints that answered, or that used up their attempts."""
     settles = F.col("is_valid") | (F.col("attempt") >= MAX_ATTEMPTS)

@@ -1 +1 @@
-"""Operators that take DataFrames and return DataFrames."""
+"""Operators on DataFrames, and the stored tables that some of them maintain."""

@@ -28,15 +28,15 @@ def stopped_runs(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("finished_at").isNull())
 
 
-def latest_run_id(runs: DataFrame, skip: int = 0) -> DataFrame:
-    """The ``run_id`` of the latest run after skipping some, as a table of at most one row."""
-    newest_first = runs.orderBy(*(F.desc(name) for name in RUN_ORDER))
-    return newest_first.offset(skip).limit(1).select("run_id")
+def latest_of(runs: DataFrame, skip: int = 0) -> DataFrame:
+    """The latest run after skipping some, as a table of at most one row."""
+    return runs.orderBy(*(F.desc(name) for name in RUN_ORDER)).offset(skip).limit(1)
 
 
 def in_latest_finished_run(attempts: DataFrame, runs: DataFrame, skip: int = 0) -> DataFrame:
     """The attempts of the latest finished run. The run's id is pushed into the scan of the log."""
-    return attempts.where(F.col("run_id") == latest_run_id(finished_runs(runs), skip).scalar())
+    run_id = latest_of(finished_runs(runs), skip).select("run_id").scalar()
+    return attempts.where(F.col("run_id") == run_id)
 
 
 def batches_of_runs(attempts: DataFrame, batches: int) -> list[DataFrame]:

@@ -56,6 +56,7 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
             name.alias(side), F.explode(F.array_distinct(F.concat(*kinds))).alias("pattern")
         )
 
+    # Spark does not foresee how much the patterns outweigh the names, and might broadcast them.
     return (
         patterns(left, right, "left", hole_over, hole_between, shortened)
         .join(patterns(right, left, "right", hole_over, whole).hint("merge"), "pattern")

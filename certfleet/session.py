@@ -10,6 +10,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default encoding, this one lets readers skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps the state of streams on disk instead of in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streaming and graph jobs build and compile the same plans over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -26,31 +26,36 @@ class MailSettings:
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """What a run reads and writes. A bad threshold is refused here, before anything is probed.
+    """What a run reads and writes. Bad values are refused here, before anything is probed.
 
     The two tables are names in the catalog, or paths if they contain a slash.
 
     Attributes:
-        hosts_table: The endpoints: ``hostname``, ``port`` and, optionally, ``endpoint_id``.
+        hosts_table: The endpoints: ``hostname``, ``port`` and perhaps a unique ``endpoint_id``.
         results_table: Replaced by every run.
-        attempt_log_dir: Every run adds its attempts here.
+        log_dir: Every run is added to the tables ``probe_runs`` and ``probe_attempts`` here.
         report_dir: Holds one report per day.
         expiry_threshold: A certificate with at most this many whole days left is expiring soon.
         table_format: Format of the results table, and of a host table given by path. A format with
             transactions, such as Delta, makes replacing the results atomic.
+        waves: The list is probed in this many parts, each saved before the next begins. A run that
+            stops keeps its finished waves, and can be resumed.
         mail: If given, the command line mails the summary of each run.
     """
 
     hosts_table: str
     results_table: str
-    attempt_log_dir: str
+    log_dir: str
     report_dir: str
     expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
     table_format: str = "parquet"
+    waves: int = 1
     mail: MailSettings | None = None
 
     def __post_init__(self) -> None:
         checked_threshold(self.expiry_threshold)
+        if not isinstance(self.waves, int) or self.waves < 1:
+            raise ValueError(f"waves must be a positive whole number, not {self.waves!r}")
 
     @classmethod
     def from_file(cls, path: str) -> "MonitorSettings":
@@ -67,7 +72,7 @@ class MonitorSettings:
         return cls(
             hosts_table=hosts_table,
             results_table=f"{folder}/results",
-            attempt_log_dir=f"{folder}/attempts",
+            log_dir=folder,
             report_dir=f"{folder}/reports",
             expiry_threshold=expiry_threshold,
         )

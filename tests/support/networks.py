@@ -1,5 +1,7 @@
 """Networks for tests of who gets probed."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from certfleet.operators.probing import RecordedNetwork
@@ -13,10 +15,11 @@ class WatchedNetwork:
     def __init__(self, spark: SparkSession, replies: list[dict]):
         self._recording = RecordedNetwork(frame(spark, schemas.ENDPOINT_REPLIES, replies), NOW)
         self.probed: list[str] = []
-        self.is_down = False
+        self.calls_until_down = math.inf
 
     def probe(self, hosts: DataFrame) -> DataFrame:
-        if self.is_down:
+        if self.calls_until_down == 0:
             raise ConnectionError("the network is down")
+        self.calls_until_down -= 1
         self.probed += [hostname for (hostname,) in tuples(hosts, "hostname")]
         return self._recording.probe(hosts)

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from certfleet import cli
+from certfleet.operators.probing import LiveNetwork
 from certfleet.plans.catalog import all_jobs
 from tests.support.rows import DAY, NOW, attempt, certificate, tuples, write_fleet
 
@@ -21,7 +22,7 @@ def settings_file(tmp_path, **more: object) -> str:
     settings = {
         "hosts_table": f"{tmp_path}/host_list.parquet",
         "results_table": f"{tmp_path}/results",
-        "attempt_log_dir": f"{tmp_path}/attempts",
+        "log_dir": f"{tmp_path}/log",
         "report_dir": f"{tmp_path}/reports",
     }
     (tmp_path / "settings.json").write_text(json.dumps(settings | more))
@@ -47,10 +48,21 @@ def test_monitor_prints_and_mails_the_summary(tmp_path, capsys, monkeypatch):
     assert (message["To"], message.get_content()) == ("ops@mail.invalid", printed)
 
 
+def test_resume_finishes_a_stopped_run_once(tmp_path, capsys):
+    settings = settings_file(tmp_path)
+    with mock.patch.object(LiveNetwork, "probe", side_effect=OSError), pytest.raises(OSError):
+        cli.main(["monitor", settings])
+
+    cli.main(["resume", settings])
+    assert "Invalid Certificates (Count: 1)" in capsys.readouterr().out
+    cli.main(["resume", settings])
+    assert capsys.readouterr().out == "There is nothing to resume.\n"
+
+
 def test_a_threshold_in_quotes_is_refused_before_anything_is_probed(tmp_path):
     with pytest.raises(ValueError, match="expiry_threshold"):
         cli.main(["monitor", settings_file(tmp_path, expiry_threshold="30")])
-    assert not (tmp_path / "attempts").exists()
+    assert not (tmp_path / "log").exists()
 
 
 def test_a_job_takes_its_options_and_saves_its_result(spark, tmp_path):

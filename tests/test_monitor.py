@@ -7,6 +7,7 @@ import pytest
 
 from certfleet.monitor import Monitor
 from certfleet.operators.probing import UNKNOWN_ENDPOINT
+from certfleet.plans.health import regrade_with_run_settings, run_trend
 from certfleet.settings import MonitorSettings
 from certfleet.sources import schemas
 from certfleet.sources.tables import column_names, load_table, replace_table
@@ -90,7 +91,7 @@ def test_a_rerun_repeats_the_report_and_an_empty_one_clears_its_day(spark, setti
         ("Invalid Certificates (Count: 0)", "No invalid certificates."),
     ]
     assert tuples(monitor.reports.rows(), "report_date") == [(date(2024, 1, 31),)] * first.total()
-    logged_ids = tuples(monitor.attempt_log.read(), "attempt_id")
+    logged_ids = tuples(monitor.log.attempts(), "attempt_id")
     assert len(set(logged_ids)) == len(logged_ids) == 3 * 7
 
 
@@ -137,7 +138,7 @@ def test_resuming_probes_only_what_the_run_had_not_settled(spark, settings, netw
         (4, "gone.example", "kept", "valid"),
     ]
     assert load_table(spark, settings.results_table).count() == len(NAMES)
-    ids = [attempt_id for (attempt_id,) in tuples(monitor.attempt_log.read(), "attempt_id")]
+    ids = [attempt_id for (attempt_id,) in tuples(monitor.log.attempts(), "attempt_id")]
     assert ids[:4] == [10, 11, 12, 13] and len(ids) == 8 and min(ids[4:]) > 500
 
     again = monitor.resume(runs, logged, NOW)
@@ -147,10 +148,32 @@ def test_resuming_probes_only_what_the_run_had_not_settled(spark, settings, netw
     assert network.probed == ["over.example", "soon.example", "soon.example"]
 
 
+def test_a_run_that_stops_keeps_its_finished_waves(spark, settings, network):
+    names = NAMES * 10
+    hosts = hosts_of(spark, [(n, name, 443) for n, name in enumerate(names)])
+    replace_table(hosts, settings.hosts_table)
+    monitor = Monitor(spark, replace(settings, waves=3, expiry_threshold=2), network)
+    network.calls_until_down = 2
+    with pytest.raises(ConnectionError):
+        monitor.run(NOW)
+    assert 0 < len(network.probed) < len(names)
+    assert run_trend(spark, settings.log_dir).isEmpty()
+
+    network.calls_until_down = 3
+    monitor.resume(monitor.log.runs(), monitor.log.attempts(), NOW)
+
+    assert sorted(network.probed) == sorted(names)
+    assert len(set(tuples(monitor.log.attempts(), "attempt_id"))) == 70
+    assert tuples(monitor.log.runs(), "started_at") == [(NOW,)]
+    assert tuples(run_trend(spark, settings.log_dir), "checks") == [(len(names),)]
+    regraded = regrade_with_run_settings(spark, settings.log_dir)
+    assert tuples(regraded.drop("run_id")) == [("given", 2, 30, 0, 10, 10)]
+
+
 def test_the_results_stay_if_there_is_nothing_to_resume_or_resuming_fails(spark, settings, network):
     replace_table(spark.range(3), settings.results_table)
     monitor, logged = Monitor(spark, settings, network), attempts_of(spark, [attempt(1)])
-    network.is_down = True
+    network.calls_until_down = 0
 
     assert monitor.resume(frame(spark, schemas.PROBE_RUNS, [(1, NOW, NOW)]), logged, NOW).isEmpty()
     with pytest.raises(ConnectionError):
