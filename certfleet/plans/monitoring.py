@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.monitor import Monitor
 from certfleet.operators.probing import LiveNetwork, Network, RecordedNetwork
+from certfleet.operators.verdicts import VERDICT_COLUMNS, grade_attempts
 from certfleet.plans.defaults import AS_OF
 from certfleet.settings import MonitorSettings
 from certfleet.sources.fleet import Fleet
@@ -70,11 +71,22 @@ def probe_endpoints_live(
     spark: SparkSession,
     data_dir: str,
     *,
-    network: Network = LiveNetwork(),
+    network: Network | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fetch every listed endpoint's certificate over real TLS, and log the attempts."""
-    return _monitor(Fleet(spark, data_dir), network, output_dir).probe(datetime.now(timezone.utc))
+    """Fetch every listed endpoint's certificate over real TLS; log and grade each attempt."""
+    monitor = _monitor(Fleet(spark, data_dir), network or LiveNetwork(), output_dir)
+    graded = grade_attempts(monitor.probe(datetime.now(timezone.utc)))
+    return graded.select(
+        "endpoint_id",
+        "attempt",
+        "hostname",
+        "port",
+        "observed_at",
+        "elapsed_ms",
+        "serial_number",
+        *VERDICT_COLUMNS,
+    )
 
 
 def _monitor(

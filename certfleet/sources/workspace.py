@@ -3,8 +3,9 @@
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -86,6 +87,14 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
+    """Give files rising modification times, where the file system allows it."""
+    now_ms = time.time_ns() // 1_000_000
+    for position, file in enumerate(files):
+        file_system, path = _locate(spark, file)
+        file_system.setTimes(path, now_ms - len(files) + position, -1)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

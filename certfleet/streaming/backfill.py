@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from certfleet.sources.workspace import find_paths
+from certfleet.sources.workspace import date_in_order, find_paths
 from certfleet.streaming.job import StreamJob
 
 
@@ -33,4 +33,6 @@ def _split_into_files(job: StreamJob, table: DataFrame, files: int) -> str:
     copy = f"{job.folder}/backfill-{uuid.uuid4().hex}"
     rows_per_file = math.ceil(table.count() / files)
     table.select(*job.input_columns).write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+    # A stream takes the oldest files first. In the table's own order, batches revise far less.
+    date_in_order(job.spark, sorted(find_paths(job.spark, f"{copy}/part-*")))
     return copy

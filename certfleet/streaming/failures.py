@@ -116,7 +116,7 @@ class FailureBurstStream(StreamJob):
         return failed.withColumn("hostname", F.lower("hostname")).select(column_names(_FAILURES))
 
     def absorb(self, batch: DataFrame) -> None:
-        oldest = self._failures.add(batch.distinct())
+        oldest = self._failures.add(batch)
         if oldest is None:
             return
         in_reach = oldest - micros(self._gap)
@@ -151,7 +151,7 @@ class MissingRetryStream(StreamJob):
         return tries.select(column_names(_TRIES))
 
     def absorb(self, batch: DataFrame) -> None:
-        oldest = self._tries.add(batch.distinct())
+        oldest = self._tries.add(batch)
         if oldest is None:
             return
         in_reach = oldest - micros(self._within)

@@ -11,6 +11,7 @@ from certfleet.operators.probing import LiveNetwork, RecordedNetwork
 from certfleet.operators.verdicts import assess
 from certfleet.plans.monitoring import probe_endpoints_live
 from certfleet.sources import schemas, tls
+from certfleet.sources.fleet import Fleet
 from tests.support.rows import NOW, frame, hosts_of, reply, tuples, write_fleet
 
 # Made up for the tests, in the shape that the ssl module gives a peer's certificate.
@@ -73,9 +74,11 @@ def test_live_probes_turn_every_outcome_into_a_row_and_dial_only_once(spark, tmp
 
     names = ["up.example", "flaky.example", "down.example", "garbled.example"]
     data_dir = write_fleet(tmp_path, host_list=[(n, name, 443) for n, name in enumerate(names)])
+    network = LiveNetwork(tasks=2, fetch=fetch)
 
-    attempts = probe_endpoints_live(spark, data_dir, network=LiveNetwork(tasks=2, fetch=fetch))
+    graded = probe_endpoints_live(spark, data_dir, network=network, output_dir=f"{tmp_path}/out")
 
+    attempts = Fleet(spark, f"{tmp_path}/out").attempts()
     assert tuples(assess(attempts), "hostname", "attempt", "issue_category", "cert_issuer") == [
         ("down.example", 2, "NETWORK_ERROR", "N/A"),
         ("flaky.example", 2, "SSL_CERT_OK", "Acme"),
@@ -85,7 +88,7 @@ def test_live_probes_turn_every_outcome_into_a_row_and_dial_only_once(spark, tmp
     assert tuples(attempts.where("endpoint_id = 0"), "serial_number", "alt_names") == [
         ("0A1B", ["up.example"])
     ]
-    assert len(dialled.read_text().splitlines()) == attempts.count() == 7
+    assert len(dialled.read_text().splitlines()) == graded.count() == attempts.count() == 7
 
 
 def test_a_task_waits_for_many_endpoints_at_once(spark):

@@ -192,11 +192,16 @@ def test_a_change_with_a_stored_verdict_is_never_probed_again(spark, tmp_path):
     assert network.probed == ["nwe.example", "new.example"]
 
 
-def test_a_backfill_takes_several_batches_and_does_not_repeat_them(spark, tmp_path):
+def test_a_backfill_takes_its_batches_in_order_and_does_not_repeat_them(spark, tmp_path):
     log = tmp_path / "log.parquet"
     pq.write_table(arrow_table(schemas.PROBE_ATTEMPTS, history([{}] * 6)), log)
 
     for _ in range(2):
         job = VerdictStream(spark, str(tmp_path / "job"))
         assert backfill(job, str(log), schemas.PROBE_ATTEMPTS, batches=3).count() == 6
-        assert len(list(tmp_path.glob("job/checks/*"))) == 3
+        batches = [spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("job/checks/*"))]
+        assert [tuples(batch, "run_id") for batch in batches] == [
+            [(0,), (1,)],
+            [(2,), (3,)],
+            [(4,), (5,)],
+        ]
