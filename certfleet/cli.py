@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from certfleet import mail
 from certfleet.monitor import Monitor, Report
+from certfleet.operators.runs import latest_of
 from certfleet.plans.catalog import all_jobs
 from certfleet.session import build_session
 from certfleet.settings import MonitorSettings
@@ -42,7 +43,8 @@ def _resume(options: argparse.Namespace) -> None:
     spark = build_session()
     monitor, now = Monitor(spark, settings), datetime.now(timezone.utc)
     with tidy_workspace(spark):
-        if monitor.resume(monitor.log.runs(), monitor.log.attempts(), now).isEmpty():
+        # An earlier run is not resumed, because its results would replace newer ones.
+        if monitor.resume(latest_of(monitor.log.runs()), monitor.log.attempts(), now).isEmpty():
             print("There is nothing to resume.")
         else:
             _announce(monitor.publish(now), settings)
@@ -82,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("settings", help="a JSON file of settings")
     monitor.set_defaults(command=_monitor)
 
-    resume = commands.add_parser("resume", help="finish the latest run that stopped early")
+    resume = commands.add_parser("resume", help="finish the latest run, if it stopped early")
     resume.add_argument("settings", help="a JSON file of settings")
     resume.set_defaults(command=_resume)
 

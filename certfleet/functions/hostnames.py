@@ -24,7 +24,8 @@ def is_valid_port(port: Column) -> Column:
 
 def dns_name(name: Column) -> Column:
     """A name as the DNS compares it: in lower case and without its final dot."""
-    return F.regexp_replace(F.lower(name), r"\.\z", "")
+    without_dot = F.substring(name, 1, F.length(name) - 1)
+    return F.lower(F.when(name.endswith("."), without_dot).otherwise(name))
 
 
 def parent_domain(name: Column) -> Column:

@@ -1,13 +1,15 @@
-"""Graph walks of any depth, in a number of steps that grows with the logarithm of the depth."""
+"""Graph walks of any depth. Each saves its progress in the shared workspace as it goes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certfleet.operators.skew import lookup, rows_per_slice
 from certfleet.sources.workspace import materialize_measured
 
-# With few walks left, saving them costs more than joining them, so a step makes several jumps.
-_JUMPS_WHEN_FEW = 5
+# Saving a small table costs more than joining it, so it takes several steps between two saves.
+_STEPS_WHEN_SMALL = 5
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -52,6 +54,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final_roots.select("node", F.col("root").alias("component"))
 
 
+def until_stable(
+    table: DataFrame, step: Callable[[DataFrame], DataFrame], **totals: Column
+) -> DataFrame:
+    """Apply a step to a small table until it changes nothing.
+
+    Changes are noticed by the number of rows and by the given aggregates, so a step may only add
+    rows and move each aggregated value in one direction.
+    """
+    before = None
+    while True:
+        for _ in range(_STEPS_WHEN_SMALL):
+            table = step(table)
+        table, after = materialize_measured(table, "until-stable", **totals)
+        if after == before:
+            return table
+        before = after
+
+
 def _step(walking: DataFrame, ended: DataFrame, walking_count: int) -> DataFrame:
     """Extend walks. One whose target starts no walk has ended, and stays as it is."""
     onward = walking.unionByName(ended).select(
@@ -64,7 +84,7 @@ def _step(walking: DataFrame, ended: DataFrame, walking_count: int) -> DataFrame
         F.coalesce("onward.ended", F.lit(True)).alias("ended"),
     ]
     few = walking_count <= rows_per_slice(walking.sparkSession)
-    for _ in range(_JUMPS_WHEN_FEW if few else 1):
+    for _ in range(_STEPS_WHEN_SMALL if few else 1):
         walking = lookup(walking, onward, ["target"], row_count=walking_count).select(extended)
     return walking
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certfleet.functions.hostnames import is_valid_hostname, is_valid_port
+from certfleet.functions.hostnames import dns_name, is_valid_hostname, is_valid_port
 from certfleet.operators.skew import first_per_group, lookup
 from certfleet.sources import schemas
 from certfleet.sources.tables import ParquetTable
@@ -13,8 +13,8 @@ from certfleet.sources.workspace import materialize
 UPSERT = "upsert"
 DELETE = "delete"
 
-_PADDING = r"\A[ \t\r\n]+|(?<![ \t\r\n])[ \t\r\n]++\z"
-_NAME_AND_PORT = r"\A([^:]*):([0-9]{1,5})\z"
+_PADDING = " \t\r\n"
+_NAME_AND_PORT = r"\A[^:]*:[0-9]{1,5}\z"
 _STORED_LIST = """
     endpoint_id bigint, hostname string, port int, team string, environment string,
     changed_at timestamp, change_id bigint
@@ -29,18 +29,14 @@ def audit_hostnames(hosts: DataFrame) -> DataFrame:
 
 def repair_addresses(hosts: DataFrame) -> DataFrame:
     """Add ``clean_hostname`` and ``clean_port``: the address within a padded name or pasted URL."""
-    pasted = F.lower(F.regexp_replace("hostname", _PADDING, ""))
-    address = F.substring_index(F.regexp_replace(pasted, r"\Ahttps?://", ""), "/", 1)
-    name = F.regexp_replace("_address", _NAME_AND_PORT, "$1")
-    port = F.regexp_extract("_address", _NAME_AND_PORT, 2).try_cast("int")
+    pasted = F.regexp_replace(F.lower(F.btrim("hostname", F.lit(_PADDING))), r"\Ahttps?://", "")
+    address = F.col("_address")
+    has_port = address.contains(":") & address.rlike(_NAME_AND_PORT)
+    name = F.when(has_port, F.substring_index(address, ":", 1)).otherwise(address)
+    port = F.when(has_port, F.substring_index(address, ":", -1).try_cast("int"))
     return (
-        hosts.withColumn("_address", address)
-        .withColumns(
-            {
-                "clean_hostname": F.regexp_replace(name, r"\.\z", ""),
-                "clean_port": F.coalesce(port, "port"),
-            }
-        )
+        hosts.withColumn("_address", F.substring_index(pasted, "/", 1))
+        .withColumns({"clean_hostname": dns_name(name), "clean_port": F.coalesce(port, "port")})
         .drop("_address")
     )
 

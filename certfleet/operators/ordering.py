@@ -2,7 +2,7 @@
 
 A window function puts each group into a single task. Here the sort order is instead cut into
 ranges of equal size, called slices, whatever the groups are. Each slice is processed alone, and
-one summary row per slice hands the running state on to the next. There are never more slices than
+one summary row per slice hands the running state on to the next. There are as many slices as
 shuffle partitions, so the summaries are safe to order in one task and to broadcast.
 """
 
@@ -66,14 +66,17 @@ def carry_forward(
 
 def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Label rows with their slice. The cuts are sampled, so the labels are fixed by saving them."""
-    sliced = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    return materialize(sliced, "slices")
+    ranges = rows.repartitionByRange(_slice_count(rows), *order)
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
 def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """The shuffle that a window over slices needs. Hashing would put several into one task."""
-    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(tasks, _SLICE)
+    return sliced.repartitionById(_slice_count(sliced), _SLICE)
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _earlier_slices() -> WindowSpec:

@@ -1,9 +1,9 @@
 """Chains of trust from served certificates up to the trust store.
 
-Authority certificates form a graph over distinguished names: each is a link from its subject to its
-issuer, and a trusted one also links its subject to the trust store. The graph has cycles and
-parallel links, so chains are never listed one by one. They are summed up per pair of connected
-names, a table whose size depends on the authorities alone. The fleet is only joined to the result.
+Authority certificates form a graph over distinguished names: each links its subject to its issuer.
+The graph has cycles and parallel links, so chains can be countless, and they are never listed.
+Instead one summary per name is handed down from the trusted certificates. That work depends on the
+authorities alone; the fleet is only joined to its result.
 """
 
 from datetime import datetime
@@ -13,58 +13,76 @@ from pyspark.sql import functions as F
 
 from certfleet.functions.certificates import parse_certificate_date
 from certfleet.functions.times import instant, utc_date_text
+from certfleet.operators.graphs import until_stable
 from certfleet.operators.skew import lookup
-from certfleet.sources.workspace import materialize, materialize_measured
-
-# Names are compared as JSON arrays, so this cannot be mistaken for one.
-_TRUST_STORE = "trust store"
+from certfleet.sources.workspace import materialize
 
 
 def usable_authorities(ca_certs: DataFrame, now: datetime) -> DataFrame:
     """The authority certificates that are valid now, with their names as comparable text."""
     now_s = F.unix_seconds(instant(now))
     not_after_s = parse_certificate_date(F.col("not_after"))
-    return ca_certs.where(
-        now_s.between(parse_certificate_date(F.col("not_before")), not_after_s)
-    ).select(
-        "ca_id",
-        F.to_json("subject").alias("subject"),
-        F.to_json("issuer").alias("issuer"),
-        not_after_s.alias("not_after_s"),
-        "in_trust_store",
+    usable = ca_certs.where(now_s.between(parse_certificate_date(F.col("not_before")), not_after_s))
+    return materialize(
+        usable.select(
+            "ca_id",
+            F.to_json("subject").alias("subject"),
+            F.to_json("issuer").alias("issuer"),
+            not_after_s.alias("not_after_s"),
+            "in_trust_store",
+        ),
+        "authorities",
     )
 
 
-def authority_routes(authorities: DataFrame) -> DataFrame:
-    """One row for each ``start`` name and each ``end`` that it leads to, summing up all routes.
+def chain_summaries(authorities: DataFrame) -> DataFrame:
+    """One row for each ``subject`` that has a chain to the trust store, summing up all its chains.
 
-    ``length`` is the fewest links of any route, ``lasts_until_s`` the expiry of the route that
-    lasts longest, and ``needs`` the ``ca_id``s that lie on every route. Joining the table to itself
-    doubles the length of the routes that it covers, until nothing changes.
+    ``length`` is the fewest certificates in any chain, ``lasts_until_s`` the expiry of the chain
+    that lasts longest, and ``needs`` the ``ca_id``s that are in every chain.
     """
-    ends = F.array_compact(F.array("issuer", F.when(F.col("in_trust_store"), _TRUST_STORE)))
-    links = authorities.select(
-        F.col("subject").alias("start"),
-        F.explode(ends).alias("end"),
+    # Going on past a trusted certificate never makes a chain better.
+    trusted = authorities.where("in_trust_store").select(
+        "subject",
         F.lit(1).alias("length"),
         F.col("not_after_s").alias("lasts_until_s"),
         F.array("ca_id").alias("needs"),
     )
-    routes, totals = _sum_up(links)
-    while True:
-        routes, new_totals = _sum_up(routes.unionByName(_end_to_end(routes)))
-        if new_totals == totals:
-            return routes
-        totals = new_totals
+    untrusted = authorities.where(~F.col("in_trust_store"))
+    one_longer = [
+        "subject",
+        (F.col("length") + 1).alias("length"),
+        F.least("lasts_until_s", "not_after_s").alias("lasts_until_s"),
+        F.array_union("needs", F.array("ca_id")).alias("needs"),
+    ]
+    # One short array for each certificate that was issued to the subject.
+    needs_of_each = F.collect_list("needs")
+    summary = [
+        F.min("length").alias("length"),
+        F.max("lasts_until_s").alias("lasts_until_s"),
+        F.aggregate(needs_of_each, F.get(needs_of_each, 0), F.array_intersect).alias("needs"),
+    ]
+
+    def hand_down(summaries: DataFrame) -> DataFrame:
+        signed = untrusted.join(summaries.withColumnRenamed("subject", "issuer"), "issuer")
+        return trusted.union(signed.select(one_longer)).groupBy("subject").agg(*summary)
+
+    return until_stable(
+        trusted.groupBy("subject").agg(*summary),
+        hand_down,
+        length=F.sum("length"),
+        lasts=F.sum("lasts_until_s"),
+        needs=F.sum(F.array_size("needs")),
+    )
 
 
 def trust_chain_expiry(run_checks: DataFrame, ca_certs: DataFrame, now: datetime) -> DataFrame:
     """For one run's fetched certificates: is there a chain, and does it outlast the certificate?"""
-    chains = authority_routes(usable_authorities(ca_certs, now)).where(F.col("end") == _TRUST_STORE)
+    chains = chain_summaries(usable_authorities(ca_certs, now))
     served = materialize(
-        run_checks.where("is_valid").select("endpoint_id", _issuer_name(), "not_after_s"), "served"
+        run_checks.where("is_valid").select("endpoint_id", _signer(), "not_after_s"), "served"
     )
-    return lookup(served, chains, ["start"]).select(
+    return lookup(served, chains, ["subject"]).select(
         "endpoint_id",
         F.col("length").isNotNull().alias("has_chain"),
         F.col("length").alias("chain_length"),
@@ -76,62 +94,39 @@ def trust_chain_expiry(run_checks: DataFrame, ca_certs: DataFrame, now: datetime
 def ca_blast_radius(run_checks: DataFrame, ca_certs: DataFrame, now: datetime) -> DataFrame:
     """Per authority certificate: one run's checks that reach it, and those that depend on it."""
     authorities = usable_authorities(ca_certs, now)
-    routes = authority_routes(authorities)
-    issued = materialize(run_checks.where("is_valid").groupBy(_issuer_name()).count(), "issued")
-    weighted_routes = lookup(routes, issued, ["start"], "inner")
-
-    arrivals = (
-        weighted_routes.where(F.col("start") != F.col("end"))
-        .select(F.col("end").alias("subject"), "count")
-        .unionByName(issued.withColumnRenamed("start", "subject"))
+    signers = materialize(run_checks.where("is_valid").groupBy(_signer()).count(), "signers")
+    reached = (
+        _names_above(signers, authorities)
         .groupBy("subject")
         .agg(F.sum("count").alias("reached_by"))
+        .join(authorities, "subject")
     )
     stranded = (
-        weighted_routes.where(F.col("end") == _TRUST_STORE)
+        signers.join(chain_summaries(authorities), "subject")
         .withColumn("ca_id", F.explode("needs"))
         .groupBy("ca_id")
         .agg(F.sum("count").alias("stranded"))
     )
     return (
         ca_certs.select("ca_id")
-        .join(authorities.join(arrivals, "subject").select("ca_id", "reached_by"), "ca_id", "left")
+        .join(reached.select("ca_id", "reached_by"), "ca_id", "left")
         .join(stranded, "ca_id", "left")
         .fillna(0)
     )
 
 
-def _issuer_name() -> Column:
-    return F.to_json("issuer").alias("start")
+def _signer() -> Column:
+    """The subject that the first certificate of a check's chain must have."""
+    return F.to_json("issuer").alias("subject")
 
 
-def _end_to_end(routes: DataFrame) -> DataFrame:
-    """Continue each route with each route that starts where it ends."""
-    onward = routes.select(F.col("start").alias("end"), F.struct("*").alias("onward"))
-    return routes.join(onward, "end").select(
-        "start",
-        "onward.end",
-        (F.col("length") + F.col("onward.length")).alias("length"),
-        F.least("lasts_until_s", "onward.lasts_until_s").alias("lasts_until_s"),
-        F.array_union("needs", "onward.needs").alias("needs"),
-    )
+def _names_above(signers: DataFrame, authorities: DataFrame) -> DataFrame:
+    """Each signer's row once for its own name, and once for every name that it leads up to."""
+    upward = authorities.select("subject", "issuer").distinct()
+    here_and_above = F.explode(F.array("subject", F.coalesce("issuer", "subject"))).alias("subject")
 
+    def climb(reached: DataFrame) -> DataFrame:
+        linked = reached.join(upward, "subject", "left")
+        return linked.select(here_and_above, "count", "signer").distinct()
 
-def _sum_up(routes: DataFrame) -> tuple[DataFrame, dict]:
-    """Merge the rows of each pair of names, of which there is at most one per authority.
-
-    Also returns totals that stay the same only if the table does, as each column moves one way.
-    """
-    needs_of_each = F.collect_set("needs")
-    merged = routes.groupBy("start", "end").agg(
-        F.min("length").alias("length"),
-        F.max("lasts_until_s").alias("lasts_until_s"),
-        F.aggregate(needs_of_each, F.get(needs_of_each, 0), F.array_intersect).alias("needs"),
-    )
-    return materialize_measured(
-        merged,
-        "authority-routes",
-        length=F.sum("length"),
-        lasts=F.sum("lasts_until_s"),
-        needs=F.sum(F.array_size("needs")),
-    )
+    return until_stable(signers.withColumn("signer", F.col("subject")), climb)

@@ -32,40 +32,49 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Names are joined on patterns: a name with a one-character hole in it, or a whole name. Two names
     share a pattern only if they are at most one edit apart, so the join yields about as many rows
-    as there are matches, however alike the names are. Patterns travel as hashes, and every match is
+    as there are matches, however alike the names are. Only hashes are shuffled, and every match is
     verified. The right side emits a third as many patterns, so it should be the larger one.
     """
-    name, length = F.col("name"), F.length("name")
+    # With four bytes to every character, a name can be cut anywhere without reading up to there.
+    code_points, length = F.col("code_points"), F.length("name")
 
     def before(position: Column) -> Column:
-        return F.substring(name, 1, position - 1)
+        return F.substring(code_points, 1, 4 * position)
 
     def onward(position: Column) -> Column:
-        return F.substr(name, position)
+        return F.substr(code_points, 4 * position + 1)
 
-    def at_each(last: Column, pattern: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(1), last), pattern)
+    def at_each(positions: Column, pattern: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), positions - 1), pattern)
 
     hole_over = at_each(length, lambda at: F.xxhash64(at, before(at), onward(at + 1)))
     hole_between = at_each(length + 1, lambda at: F.xxhash64(at, before(at), onward(at)))
     shortened = at_each(length, lambda at: F.xxhash64(F.concat(before(at), onward(at + 1))))
-    whole = F.array(F.xxhash64(name))
-
-    def patterns(names: DataFrame, others: DataFrame, side: str, *kinds: Column) -> DataFrame:
-        return _of_similar_length(names, others).select(
-            name.alias(side), F.explode(F.array_distinct(F.concat(*kinds))).alias("pattern")
-        )
+    whole = F.array(F.xxhash64(code_points))
 
+    left_patterns = _patterns(left, right, "left_hash", hole_over, hole_between, shortened)
+    right_patterns = _patterns(right, left, "right_hash", hole_over, whole)
     # Spark does not foresee how much the patterns outweigh the names, and might broadcast them.
     return (
-        patterns(left, right, "left", hole_over, hole_between, shortened)
-        .join(patterns(right, left, "right", hole_over, whole).hint("merge"), "pattern")
+        left_patterns.join(right_patterns.hint("merge"), "pattern")
+        .join(left.toDF("left"), F.col("left_hash") == F.xxhash64("left"))
+        .join(right.toDF("right"), F.col("right_hash") == F.xxhash64("right"))
         .where(F.levenshtein("left", "right", 1) == 1)
         .select("left", "right")
         .distinct()
     )
 
 
+def _patterns(names: DataFrame, others: DataFrame, name_hash: str, *kinds: Column) -> DataFrame:
+    """One row for each name, as a hash, and each of its patterns."""
+    pattern = F.explode(F.array_distinct(F.concat(*kinds)))
+    return (
+        _of_similar_length(names, others)
+        .withColumn("code_points", F.encode("name", "UTF-32"))
+        .select(F.xxhash64("name").alias(name_hash), pattern.alias("pattern"))
+    )
+
+
 def _of_similar_length(names: DataFrame, others: DataFrame) -> DataFrame:
     """Skip names that cannot match by length alone; pasted junk is long, and costly to expand."""
     length = F.length("name")

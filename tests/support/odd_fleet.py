@@ -132,6 +132,7 @@ def _outcome(random: Random, hostname: str | None, around: datetime) -> dict:
     ends += random.choice([-1, 0, 1]) * SECOND
     odd_names = [None, [], [None, []], [[("x", "y"), ("organizationName", "B")]]]
     covered = ["*.shop.example", "*.EDGE.example", "*.example", "*.", GATEWAY, *HOSTNAMES]
+    covered += ["unlisted.example", "Unlisted.Example."]
     shared_serial = str(len(hostname or ""))
     return {
         "not_before": random.choice([certificate_date(NOW - 200 * DAY)] * 80 + ODD_DATES),
