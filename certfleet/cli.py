@@ -58,8 +58,8 @@ def _announce(report: Report, settings: MonitorSettings) -> None:
 
 
 def _list_jobs(_options: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("".join(f"{name:28}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _run_job(options: argparse.Namespace) -> None:

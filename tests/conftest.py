@@ -18,7 +18,8 @@ _TIME_ZONE = "Pacific/Chatham"
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that is lost gets another try.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": _TIME_ZONE,

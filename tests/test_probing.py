@@ -1,8 +1,8 @@
 """Probing on the recorded network, and on the live one with its sockets replaced."""
 
+import os
 import ssl
 import time
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -64,11 +64,11 @@ def test_live_probes_turn_every_outcome_into_a_row_and_dial_only_once(spark, tmp
     def fetch(context, hostname, port, timeout_s):
         assert (context.check_hostname, context.verify_mode) == (True, ssl.CERT_REQUIRED)
         assert (port, timeout_s) == (443, 5)
-        with Path(dialled).open("a") as log:
+        with dialled.open("a") as log:
             log.write(f"{hostname}\n")
         if hostname == "down.example":
             raise ConnectionRefusedError(111, "Connection refused")
-        if hostname == "flaky.example" and Path(dialled).read_text().count(hostname) == 1:
+        if hostname == "flaky.example" and dialled.read_text().count(hostname) == 1:
             raise TimeoutError("timed out")
         return peer | ({"notAfter": "soon"} if hostname == "garbled.example" else {})
 
@@ -91,6 +91,22 @@ def test_live_probes_turn_every_outcome_into_a_row_and_dial_only_once(spark, tmp
     assert len(dialled.read_text().splitlines()) == graded.count() == attempts.count() == 7
 
 
+def test_a_task_that_is_lost_halfway_leaves_each_attempt_in_the_log_once(spark, tmp_path):
+    has_died, peer = tmp_path / "has-died", PEER_CERTIFICATE
+
+    def die_once(context, hostname, port, timeout_s):
+        if port == 25 and not has_died.exists():
+            has_died.touch()
+            os._exit(1)
+        return peer
+
+    data_dir = write_fleet(tmp_path, host_list=[(port, "up.example", port) for port in range(50)])
+    attempts = probe_endpoints_live(spark, data_dir, network=LiveNetwork(tasks=2, fetch=die_once))
+
+    assert has_died.exists()
+    assert tuples(attempts, "endpoint_id", "is_valid") == [(port, True) for port in range(50)]
+
+
 def test_a_task_waits_for_many_endpoints_at_once(spark):
     def stay_silent(context, hostname, port, timeout_s):
         time.sleep(timeout_s)

@@ -24,6 +24,7 @@ from tests.support.rows import (
     TIMED_OUT,
     arrow_table,
     attempt,
+    attempts_of,
     certificate,
     history,
     hosts_of,
@@ -192,6 +193,22 @@ def test_a_change_with_a_stored_verdict_is_never_probed_again(spark, tmp_path):
     assert network.probed == ["nwe.example", "new.example"]
 
 
+def test_a_job_on_an_interval_keeps_absorbing_what_arrives(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    attempts_of(spark, [failure(1)]).write.parquet(inbox)
+    job = VerdictStream(spark, str(tmp_path / "job"))
+
+    query = job.start(spark.readStream.schema(schemas.PROBE_ATTEMPTS).parquet(inbox), "1 second")
+    try:
+        query.processAllAvailable()
+        assert tuples(job.result(), "cert_status") == [("invalid",)]
+        attempts_of(spark, [attempt(2, attempt=2)]).write.parquet(inbox, mode="append")
+        query.processAllAvailable()
+        assert tuples(job.result(), "cert_status") == [("valid",)]
+    finally:
+        query.stop()
+
+
 def test_a_backfill_takes_its_batches_in_order_and_does_not_repeat_them(spark, tmp_path):
     log = tmp_path / "log.parquet"
     pq.write_table(arrow_table(schemas.PROBE_ATTEMPTS, history([{}] * 6)), log)
