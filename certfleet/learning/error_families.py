@@ -1,85 +1,89 @@
 """Finding families of similar errors, as candidates for new rules."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certfleet.functions.failures import template_words
-from certfleet.operators.skew import top_per_group
+from certfleet.operators.graphs import follow_pointers
+from certfleet.operators.skew import first_per_group, lookup, top_per_group
 from certfleet.sources.workspace import materialize
 
 _KEYWORDS = 3
-_TEMPLATES_PER_TASK = 10_000
+# Shorter words, such as "to" and "of", tie unrelated errors together.
+_SHORTEST_WORD = 3
 
 
-def error_families(
-    templates: DataFrame, family_counts: Sequence[int] = (4, 8, 16, 32), seed: int = 0
-) -> DataFrame:
+def error_families(templates: DataFrame, min_similarity: float = 0.25) -> DataFrame:
     """Cluster the rows of ``unknown_error_templates`` by the words that they use.
 
-    Of the ``family_counts``, the one that separates the templates best is taken. Families are
-    numbered from the most frequent, and their ``keywords`` are words that a rule could look for.
-    Each template counts once in clustering, so that a flood of one error does not hide rare ones.
+    This is mode seeking, so the number of families is learned as well. Each word is represented by
+    the most frequent template that uses it. A template moves to the most similar representative of
+    its words, by cosine, if that reaches ``min_similarity``. Moves lead to ever more frequent
+    templates, and the one where they end names the ``family``. Its ``keywords`` are words that a
+    rule could look for.
     """
-    worded = templates.withColumn("words", template_words(F.col("template")))
-    clustered = _cluster(materialize(worded, "templates"), family_counts, seed)
-    by_frequency = Window.orderBy(F.desc("family_attempts"), "first_template")
-    # One row per family: never more than the largest of family_counts.
+    words = F.filter(template_words(F.col("template")), lambda w: F.length(w) >= _SHORTEST_WORD)
+    # A template can be pages long, so it goes by its digest wherever it is repeated for each word.
+    worded = materialize(
+        templates.withColumns({"node": F.sha2("template", 256), "words": words}), "templates"
+    )
+    members = materialize(
+        worded.join(follow_pointers(_moves(worded, min_similarity)), "node", "left").withColumn(
+            "root", F.coalesce("root", "node")
+        ),
+        "family-members",
+    )
     families = (
-        clustered.groupBy("cluster")
-        .agg(F.sum("attempts").alias("family_attempts"), F.min("template").alias("first_template"))
-        .select("cluster", "family_attempts", F.row_number().over(by_frequency).alias("family_no"))
-        .join(_keywords(clustered), "cluster", "left")
+        members.groupBy("root")
+        .agg(
+            F.max_by("template", F.col("node") == F.col("root")).alias("family"),
+            F.count("*").alias("family_templates"),
+            F.sum("attempts").alias("family_attempts"),
+        )
+        .join(_keywords(members), "root", "left")
     )
-    return clustered.join(F.broadcast(families), "cluster").select(
-        "family_no", "keywords", "family_attempts", *templates.columns
+    return lookup(members, families, ["root"]).select(
+        "family", "keywords", "family_templates", "family_attempts", *templates.columns
     )
 
 
-def _cluster(worded: DataFrame, family_counts: Sequence[int], seed: int) -> DataFrame:
-    """Add a ``cluster`` by k-means on unit TF-IDF vectors, choosing k by silhouette."""
-    wordings = worded.select(F.array_sort("words")).distinct().count()
-    if wordings < 2:
-        return worded.withColumn("cluster", F.lit(0))
-
-    vectorizer = Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="present", numFeatures=2**12),
-            IDF(inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
+def _moves(worded: DataFrame, min_similarity: float) -> DataFrame:
+    """Where each template moves. It meets one other template per word, never all that share it."""
+    uses = worded.select("node", "attempts", F.explode("words").alias("word"))
+    representatives = uses.groupBy("word").agg(
+        F.max_by("node", F.struct("attempts", "node")).alias("target")
+    )
+    pairs = (
+        lookup(uses, representatives, ["word"], "inner")
+        .where(F.col("node") != F.col("target"))
+        .select("node", "target")
+        .distinct()
+    )
+    wordings = worded.select("node", "words")
+    shared = F.array_size(F.array_intersect("words", "target_words"))
+    cosine = shared / F.sqrt(F.array_size("words").cast("long") * F.array_size("target_words"))
+    similar = (
+        lookup(materialize(pairs, "pairs"), wordings.toDF("target", "target_words"), ["target"])
+        .join(wordings, "node")
+        .select("node", "target", cosine.alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
     )
-    # k-means draws its start by position, so a seed only repeats a result on a fixed layout.
-    tasks = wordings // _TEMPLATES_PER_TASK + 1
-    laid_out = worded.repartition(tasks, "template").sortWithinPartitions("template")
-    vectors = vectorizer.fit(worded).transform(laid_out)
-    candidates = [
-        KMeans(k=k, seed=seed, predictionCol="cluster").fit(vectors).transform(vectors)
-        for k in [k for k in family_counts if k < wordings] or [wordings]
-    ]
-    silhouette = ClusteringEvaluator(predictionCol="cluster").evaluate
-    best = max(candidates, key=silhouette) if len(candidates) > 1 else candidates[0]
-    return materialize(best.select(*worded.columns, "cluster"), "clustered-templates")
+    return first_per_group(similar, ["node"], [F.desc("similarity"), "target"]).drop("similarity")
 
 
-def _keywords(clustered: DataFrame) -> DataFrame:
-    """Per cluster, the words that the most of its attempts use and the fewest others do."""
-    uses = (
-        clustered.withColumn("word", F.explode("words"))
-        .groupBy("cluster", "word")
+def _keywords(members: DataFrame) -> DataFrame:
+    """Per family, the words that the most of its attempts use and the fewest others do."""
+    inside = (
+        members.withColumn("word", F.explode("words"))
+        .groupBy("root", "word")
         .agg(F.sum("attempts").alias("inside"))
     )
-    precision = F.col("inside") / F.sum("inside").over(Window.partitionBy("word"))
-    telling = uses.withColumn("merit", F.col("inside") * precision)
-    order = [F.desc("merit"), F.length("word").desc(), "word"]
+    overall = inside.groupBy("word").agg(F.sum("inside").alias("overall"))
+    merit = F.col("inside") * (F.col("inside") / F.col("overall"))
+    order = [merit.desc(), F.length("word").desc(), "word"]
     in_order = F.array_sort(F.collect_list(F.struct("rank", "word")))["word"]
     return (
-        top_per_group(telling, ["cluster"], order, _KEYWORDS, "rank")
-        .groupBy("cluster")
+        top_per_group(lookup(inside, overall, ["word"]), ["root"], order, _KEYWORDS, "rank")
+        .groupBy("root")
         .agg(F.array_join(in_order, " ").alias("keywords"))
     )

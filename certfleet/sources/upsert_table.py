@@ -107,3 +107,40 @@ class UpsertTable:
         if not spans:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self._location, spans))
+
+
+class TimedTable:
+    """An upsert table keyed by an id and a time, whose recent rows can be read without the rest.
+
+    Times are passed as microseconds since 1970, and are stored in that form as well, because
+    Parquet files cannot be skipped by timestamps in the encoding that Spark writes by default.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        id_column: str = "attempt_id",
+        time_column: str = "observed_at",
+    ):
+        self._time = F.unix_micros(time_column)
+        self._table = UpsertTable(spark, path, f"{schema}, micros bigint", [id_column, "micros"])
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        return self._table.read().drop("micros")
+
+    def since(self, start: int) -> DataFrame:
+        """The current rows from a time on."""
+        return self._table.read().where(F.col("micros") >= start)
+
+    def add(self, rows: DataFrame) -> int | None:
+        """Upsert rows, and return the time of the oldest if there are any."""
+        stored = self._table.upsert(rows.withColumn("micros", self._time))
+        return stored.agg(F.min("micros")).first()[0]
+
+    def replace_since(self, start: int, rows: DataFrame) -> None:
+        """From a time on, make the table equal to the given rows. Earlier rows are ignored."""
+        recent = rows.withColumn("micros", self._time).where(F.col("micros") >= start)
+        self._table.revise(before=self.since(start), after=recent)

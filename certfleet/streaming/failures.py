@@ -11,7 +11,7 @@ from certfleet.functions.vocabulary import FAILURE_COLUMNS
 from certfleet.operators.incidents import failure_bursts, match_retries
 from certfleet.operators.verdicts import grade_attempts, with_validity
 from certfleet.sources.tables import column_names
-from certfleet.sources.upsert_table import UpsertTable
+from certfleet.sources.upsert_table import TimedTable, UpsertTable
 from certfleet.streaming.job import OUTCOME_COLUMNS, StreamJob, batch_time
 
 _WINDOW_COUNTS = """
@@ -108,8 +108,8 @@ class FailureBurstStream(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         self._min_failures = min_failures
-        self._failures = _TimedTable(spark, f"{folder}/failures", _FAILURES)
-        self._bursts = _TimedTable(spark, f"{folder}/bursts", _BURSTS, "hostname", "last_at")
+        self._failures = TimedTable(spark, f"{folder}/failures", _FAILURES)
+        self._bursts = TimedTable(spark, f"{folder}/bursts", _BURSTS, "hostname", "last_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed = with_validity(stream).where(~F.col("is_valid") & F.col("hostname").isNotNull())
@@ -142,8 +142,8 @@ class MissingRetryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(seconds=60)):
         super().__init__(spark, folder)
         self._within = within
-        self._tries = _TimedTable(spark, f"{folder}/tries", _TRIES)
-        self._retries = _TimedTable(spark, f"{folder}/retries", _RETRIES)
+        self._tries = TimedTable(spark, f"{folder}/tries", _TRIES)
+        self._retries = TimedTable(spark, f"{folder}/retries", _RETRIES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed_first = (F.col("attempt") == 1) & F.col("error").isNotNull()
@@ -160,37 +160,3 @@ class MissingRetryStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self._retries.read().drop("observed_at")
-
-
-class _TimedTable:
-    """An upsert table keyed by an id and a time, whose recent rows can be read without the rest.
-
-    The time is also stored in microseconds, because Parquet files cannot be skipped by timestamps
-    in the encoding that Spark writes by default.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        id_column: str = "attempt_id",
-        time_column: str = "observed_at",
-    ):
-        self._time = F.unix_micros(time_column)
-        self._table = UpsertTable(spark, path, f"{schema}, micros bigint", [id_column, "micros"])
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("micros")
-
-    def since(self, start: int) -> DataFrame:
-        return self._table.read().where(F.col("micros") >= start)
-
-    def add(self, rows: DataFrame) -> int | None:
-        """Upsert rows, and return the time of the oldest if there are any."""
-        stored = self._table.upsert(rows.withColumn("micros", self._time))
-        return stored.agg(F.min("micros")).first()[0]
-
-    def replace_since(self, start: int, rows: DataFrame) -> None:
-        recent = rows.withColumn("micros", self._time).where(F.col("micros") >= start)
-        self._table.revise(before=self.since(start), after=recent)

@@ -2,7 +2,6 @@
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from certfleet.learning.anomalies import endpoint_anomalies
 from certfleet.learning.check_failure import predict_check_failure
@@ -145,18 +144,17 @@ def test_planted_families_of_errors_are_recovered(spark):
         "resolver has too many lookups",
         "échange interrompu à cette étape",
     ]
-    templates = [
-        (f"{stem} {tail}", 10 - rank)
-        for rank, stem in enumerate(stems)
-        for tail in ("#", "(north)", "(south)", "again", "today")
-    ]
+    tails = {"#": 50, "(north)": 5, "(south)": 5, "again": 1, "today": 1}
+    templates = [(f"{stem} {tail}", count) for stem in stems for tail, count in tails.items()]
+    table = frame(spark, "template string, attempts bigint", [*templates, ("", 7)])
 
-    families = error_families(frame(spark, "template string, attempts bigint", templates))
+    families = error_families(table)
 
-    members = families.groupBy("family_no", "keywords").agg(F.collect_list("template").alias("all"))
-    for stem, (_, keywords, found) in zip(stems, tuples(members), strict=True):
-        assert len(found) == 5 and all(template.startswith(stem) for template in found)
-        assert set(keywords.split()) < set(stem.split())
+    assert tuples(families, "template", "family", "family_attempts") == sorted(
+        [(f"{stem} {tail}", f"{stem} #", 62) for stem in stems for tail in tails] + [("", "", 7)]
+    )
+    for family, keywords in set(tuples(families.where("family <> ''"), "family", "keywords")):
+        assert len(set(keywords.split()) & set(family.split())) == 3
 
 
 def test_planted_anomalies_are_flagged_and_routine_changes_are_not(spark):
