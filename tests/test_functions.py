@@ -1,13 +1,14 @@
 """The rules for hostnames, errors, dates and names, case by case."""
 
 from datetime import date, datetime, timezone
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from certfleet.functions import certificates, failures, hostnames, strict_json, times
 from certfleet.sources.schemas import DISTINGUISHED_NAME
-from tests.support.rows import DAY, MICROSECOND, NOW, SECOND, frame, tuples
+from tests.support.rows import DAY, MICROSECOND, NOW, SECOND, certificate_date, frame, tuples
 
 VERIFY = "[SSL: CERTIFICATE_VERIFY_FAILED] certificate verify failed: "
 
@@ -131,6 +132,26 @@ def test_certificate_dates(spark):
     assert_maps(spark, certificates.parse_certificate_date, readable | dict.fromkeys(unreadable))
 
 
+def test_damaged_dates_are_read_exactly_as_the_standard_library_reads_them(spark):
+    random = Random(1)
+
+    def damaged() -> str:
+        """A date that is made up for this test, with a character inserted, dropped or changed."""
+        text = certificate_date(NOW + random.randrange(-(10**9), 10**9) * SECOND)
+        at = random.randrange(len(text))
+        inserted, dropped = random.choice(["", *"0123569  :T+-.a"]), random.randrange(2)
+        return text[:at] + inserted + text[at + dropped :]
+
+    def read(text: str) -> int | None:
+        try:
+            return unix_time(*datetime.strptime(text, "%b %d %H:%M:%S %Y GMT").timetuple()[:6])
+        except ValueError:
+            return None
+
+    texts = [damaged() for _ in range(5000)]
+    assert_maps(spark, certificates.parse_certificate_date, {text: read(text) for text in texts})
+
+
 @pytest.mark.parametrize(
     ("threshold", "cases"),
     [

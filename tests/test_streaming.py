@@ -222,3 +222,13 @@ def test_a_backfill_takes_its_batches_in_order_and_does_not_repeat_them(spark, t
             [(2,), (3,)],
             [(4,), (5,)],
         ]
+
+
+def test_a_log_with_a_folder_per_run_is_streamed_where_it_lies(spark, tmp_path):
+    log = str(tmp_path / "log")
+    attempts_of(spark, history([{}] * 6)).write.partitionBy("run_id").parquet(log)
+
+    verdicts = backfill(VerdictStream(spark, str(tmp_path / "job")), log, schemas.PROBE_ATTEMPTS)
+
+    assert tuples(verdicts, "run_id") == [(run_id,) for run_id in range(6)]
+    assert sorted(path.name for path in tmp_path.glob("job/*")) == ["checks", "progress"]
