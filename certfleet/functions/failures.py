@@ -1,5 +1,6 @@
 """Explaining failed attempts from their error texts."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -55,11 +56,16 @@ def failure_reason(hostname: Column, lowered_error: Column) -> Column:
     """Why an attempt failed. A malformed hostname outranks whatever the error text says."""
     reason = F.when(~is_valid_hostname(hostname), INVALID_HOSTNAME.reason)
     for kind in _RECOGNISED_BY_PHRASE:
-        mentioned = reduce(or_, map(lowered_error.contains, kind.phrases))
-        reason = reason.when(mentioned, kind.reason)
+        reason = reason.when(_mentions(lowered_error, kind.phrases), kind.reason)
     return reason.otherwise(FETCH_FAILED.reason)
 
 
+def is_unexplained(hostname: Column, error: Column) -> Column:
+    """Whether there is an error text and no rule explains it: cheaper than finding the reason."""
+    phrases = [phrase for kind in _RECOGNISED_BY_PHRASE for phrase in kind.phrases]
+    return ~_mentions(F.lower(error), phrases) & is_valid_hostname(hostname)
+
+
 def failure_category(reason: Column) -> Column:
     """The issue category of a ``failure_reason``."""
     category = F.when(reason == INVALID_HOSTNAME.reason, INVALID_HOSTNAME.category)
@@ -91,3 +97,7 @@ def template_words(template: Column) -> Column:
     """The distinct words of an ``error_template``, in any script, without its placeholders."""
     text = F.replace(template, F.lit("<host>"), F.lit(" "))
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+
+
+def _mentions(text: Column, phrases: Sequence[str]) -> Column:
+    return reduce(or_, map(text.contains, phrases))

@@ -7,6 +7,7 @@ from certfleet.functions.hostnames import covering_wildcard, dns_name, is_valid_
 from certfleet.functions.times import SECONDS_PER_DAY, utc_date_text
 from certfleet.operators.host_list import repair_addresses
 from certfleet.operators.inventory import CERTIFICATE_KEY, sightings
+from certfleet.sources.workspace import materialize
 
 
 def policy_violations(run_checks: DataFrame, max_lifetime_days: int = 398) -> DataFrame:
@@ -42,7 +43,9 @@ def unmonitored_names(run_checks: DataFrame, hosts: DataFrame) -> DataFrame:
 
     Someone asked for each of these names, so it is probably in use and can expire unnoticed.
     """
-    listed = repair_addresses(hosts).select(F.col("clean_hostname").alias("hostname")).distinct()
+    repaired = repair_addresses(hosts).select(F.col("clean_hostname").alias("hostname"))
+    # Saved, or Spark would copy the hostname check to this side and repair each name again for it.
+    listed = materialize(repaired.distinct(), "listed-names")
     return (
         sightings(run_checks)
         .select(*CERTIFICATE_KEY, "not_after_s", "alt_names")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certfleet.functions.failures import FETCH_FAILED, error_template
+from certfleet.functions.failures import error_template, is_unexplained
 from certfleet.operators.verdicts import CHECK_KEY, distinct_attempts, grade_attempts
 
 
@@ -39,9 +39,7 @@ def retry_effectiveness(attempts: DataFrame) -> DataFrame:
 
 def unknown_error_templates(attempts: DataFrame) -> DataFrame:
     """The errors that no rule recognises, grouped by ``error_template``, each with an example."""
-    unknown = grade_attempts(attempts.where(F.col("error").isNotNull())).where(
-        F.col("reason") == FETCH_FAILED.reason
-    )
+    unknown = attempts.where(is_unexplained(F.col("hostname"), F.col("error")))
     return (
         distinct_attempts(unknown, "endpoint_id", "hostname", "observed_at", "error")
         .groupBy(error_template(F.col("hostname"), F.col("error")).alias("template"))

@@ -33,11 +33,11 @@ class ExpiryReminderStream(StreamJob):
         self._reminders = UpsertTable(spark, f"{folder}/reminders", _REMINDERS, _KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        stages_met = F.filter(F.lit(self._stages), lambda stage: F.col("days_to_expiry") <= stage)
         witness = F.struct("observed_at", "attempt_id", "days_to_expiry", "batch")
         return (
             grade_attempts(stream.where(F.col("serial_number").isNotNull()))
-            .withColumn("stage_days", F.explode(F.lit(self._stages)))
-            .where(F.col("days_to_expiry") <= F.col("stage_days"))
+            .withColumn("stage_days", F.explode(stages_met))
             .withColumn("batch", batch_time())
             .groupBy(*_KEY)
             .agg(F.min(witness).alias("earliest"))
