@@ -34,7 +34,9 @@ def predict_probability(
     nothing to tell apart, and every subject gets their smoothed share.
     """
     label = F.col(outcome).cast("double").alias("label")
-    cases = materialize(examples.groupBy(*features, label).count(), "training-cases")
+    # Sorted, so that rounding errors in training do not depend on the order of the log.
+    cases = examples.groupBy(*features, label).count().sortWithinPartitions(*features, "label")
+    cases = materialize(cases, "training-cases")
     positive, weight = F.col("label") == 1, F.col("count")
     yes, no = cases.agg(sum_if(positive, weight), sum_if(~positive, weight)).first()
     if not (yes and no):

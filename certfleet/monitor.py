@@ -84,8 +84,11 @@ class Monitor:
     def publish(self, run_at: datetime) -> Report:
         """Make the latest run in the results table the report of that UTC day."""
         stored = load_table(self._spark, self._settings.results_table, self._settings.table_format)
-        results = reports.latest_run(stored)
-        return Report(results, location=self.reports.publish(results, as_utc(run_at).date()))
+        results, day = reports.latest_run(stored), as_utc(run_at).date()
+        location = self.reports.publish(results, day)
+        if self._settings.csv_report:
+            location = self.reports.publish_csv(results, day)
+        return Report(results, location)
 
     def resume(self, runs: DataFrame, attempts: DataFrame, run_at: datetime) -> DataFrame:
         """Finish the latest stopped run, given the runs and attempts of this log or of another.

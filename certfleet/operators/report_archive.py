@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certfleet.functions.times import parse_utc_time, utc_day
@@ -19,6 +19,16 @@ _HEADINGS = """
     report_date date, section_no int, title string, n bigint, heading string, empty_note string
 """
 
+# Column headings for readers.
+_LABELS = {
+    "hostname": "Hostname",
+    "port": "Port",
+    "cert_issuer": "Issuer",
+    "valid_to": "Expiry Date",
+    "days_to_expiry": "Days Left",
+    "error_message": "Error Message",
+}
+
 
 class ReportArchive:
     """Report lines under ``rows/`` and section headings under ``headings/``.
@@ -28,6 +38,7 @@ class ReportArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._path = path
         self._rows = ParquetTable(spark, f"{path}/rows", _ROWS, "report_date")
         self._headings = ParquetTable(spark, f"{path}/headings", _HEADINGS, "report_date")
 
@@ -45,6 +56,25 @@ class ReportArchive:
         self._headings.replace_partition(day, section_headings(summary_counts(results)))
         return self._rows.subfolder(day)
 
+    def publish_csv(self, results: DataFrame, day: date) -> str:
+        """Write a day's report for people, as CSV per section, and return its folder.
+
+        Lines are sorted by expiry date and address, so the first file holds the most urgent.
+        """
+        folder = f"{self._path}/csv/{day}"
+        for section in SECTIONS:
+            lines = section.results(results).orderBy("valid_to", "hostname", "port")
+            cells = [_inert(F.col(name)).alias(_LABELS[name]) for name in section.columns]
+            lines.select(cells).write.csv(
+                f"{folder}/{section.bucket}",
+                mode="overwrite",
+                header=True,
+                escape='"',
+                ignoreLeadingWhiteSpace=False,
+                ignoreTrailingWhiteSpace=False,
+            )
+        return folder
+
     def publish_runs(self, results: DataFrame) -> None:
         """Publish every run in a table of results, skipping rows without a real ``run_date``.
 
@@ -64,6 +94,11 @@ class ReportArchive:
         self._headings.replace_partitions(section_headings(days, keep=["report_date"]))
 
 
+def _inert(value: Column) -> Column:
+    """A value as text that no spreadsheet takes for a formula. Strangers choose some of it."""
+    return F.regexp_replace(value.cast("string"), r"\A(?=[-+=@\t\r])", "'")
+
+
 def _last_run_per_day(results: DataFrame) -> DataFrame:
     """The ``run_date`` and summary counts of the last run of each ``report_date``."""
     runs = (

@@ -40,6 +40,7 @@ class MonitorSettings:
             transactions, such as Delta, makes replacing the results atomic.
         waves: The list is probed in this many parts, each saved before the next begins. A run that
             stops keeps its finished waves, and can be resumed.
+        csv_report: Whether each report is also written as CSV, for people to open.
         mail: If given, the command line mails the summary of each run.
     """
 
@@ -50,6 +51,7 @@ class MonitorSettings:
     expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
     table_format: str = "parquet"
     waves: int = 1
+    csv_report: bool = False
     mail: MailSettings | None = None
 
     def __post_init__(self) -> None:

@@ -22,7 +22,8 @@ class UpsertTable:
     Attributes:
         prefer: Sorts the rows of one key so that the winner comes first. Ties, and all conflicts
             if this is empty, go to the later upsert.
-        fold_every: So many folders are folded into one, and so on upwards, to keep reads short.
+        fold_every: So many folders, two or more, are folded into one, and so on upwards, to keep
+            reads short.
     """
 
     spark: SparkSession

@@ -1,7 +1,9 @@
 """Whole monitoring runs: what they probe, store and report."""
 
+import csv
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -95,6 +97,22 @@ def test_a_rerun_repeats_the_report_and_an_empty_one_clears_its_day(spark, setti
     assert len(set(logged_ids)) == len(logged_ids) == 3 * 7
 
 
+def test_the_csv_report_has_a_file_per_section_that_is_safe_to_open(spark, settings, network):
+    names = ["soon.example", '=1+1,"x"', " padded.example"]
+    hosts = hosts_of(spark, [(n, name, 443) for n, name in enumerate(names)])
+    replace_table(hosts, settings.hosts_table)
+
+    report = Monitor(spark, replace(settings, csv_report=True), network).run(NOW)
+
+    def lines(section: str) -> list[list[str]]:
+        (file,) = Path(report.location, section).glob("*.csv")
+        return list(csv.reader(file.read_text().splitlines()))
+
+    assert lines("expired") == [["Hostname", "Port", "Issuer", "Expiry Date"]]
+    assert lines("expiring")[1:] == [["soon.example", "443", "Acme", "2024-02-04", "3"]]
+    assert [line[0] for line in lines("invalid")[1:]] == [" padded.example", "'" + names[1]]
+
+
 def test_catalog_tables_work_and_hosts_need_no_ids(spark, settings, network, tmp_path):
     spark.sql(f"CREATE DATABASE monitoring LOCATION '{tmp_path / 'warehouse'}'")
     hosts = frame(spark, "hostname string, port bigint", [("soon.example", 443)] * 2)
