@@ -11,6 +11,8 @@ from certfleet.sources.workspace import materialize_measured
 # Saving a small table costs more than joining it, so it takes several steps between two saves.
 _STEPS_WHEN_SMALL = 5
 
+_ENDS = ("left", "right")
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` rows, one per node, to a node that points nowhere.
@@ -46,10 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("target"))
         roots = follow_pointers(hooks).drop("hops")
         collapsed = collapsed.unionByName(roots)
-        for end in ("left", "right"):
-            found = lookup(edges, roots.toDF(end, "root"), [end], row_count=size["rows"])
-            edges = found.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges, size = _save_edges(edges)
+        for end in _ENDS:
+            edges = lookup(edges, roots.toDF(end, f"{end}_root"), [end], row_count=size["rows"])
+        moved = edges.withColumns({end: F.coalesce(f"{end}_root", end) for end in _ENDS})
+        edges, size = _save_edges(moved)
     final_roots = follow_pointers(collapsed.toDF("node", "target"))
     return final_roots.select("node", F.col("root").alias("component"))
 

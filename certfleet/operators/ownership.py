@@ -45,9 +45,9 @@ def publish_team_findings(run_checks: DataFrame, hosts: DataFrame, path: str) ->
     """Write one run's checks that are not valid, one folder per team, and return them read back."""
     findings = with_team(run_checks.where(F.col("cert_status") != VALID), hosts)
     table = ParquetTable(run_checks.sparkSession, path, _FINDINGS, "team_folder")
-    # Rebalancing gives small teams one file each and splits large teams over many tasks.
+    # Ranges give a small team one file, and split a large team over many tasks.
     in_folders = findings.withColumn("team_folder", _folder_name(F.col("team")))
-    table.replace(in_folders.hint("rebalance", "team_folder"))
+    table.replace(in_folders.repartitionByRange("team_folder", "endpoint_id"))
     return table.read().drop("team_folder")
 
 

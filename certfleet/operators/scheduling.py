@@ -11,6 +11,7 @@ from certfleet.functions.vocabulary import VALID
 from certfleet.operators.ordering import carry_forward, number_rows
 from certfleet.operators.probing import MAX_ATTEMPTS, TIMEOUT_MS
 from certfleet.operators.runs import finished_runs
+from certfleet.operators.skew import lookup_narrow
 from certfleet.operators.verdicts import CHECK_KEY, distinct_attempts, latest_checks
 
 
@@ -72,11 +73,9 @@ def coverage_gaps(hosts: DataFrame, runs: DataFrame, attempts: DataFrame) -> Dat
     """Listed endpoints that finished runs missed, and probed endpoints that are not listed."""
     finished = finished_runs(runs).select("run_id", "started_at")
     was_expected = F.col("started_at") >= F.coalesce("added_at", "started_at")
-    # The runs are few and read straight from their file, so Spark broadcasts them by their size.
+    visits = attempts.groupBy(*CHECK_KEY).agg(F.max("observed_at").alias("last_attempt_at"))
     probed = (
-        attempts.groupBy(*CHECK_KEY)
-        .agg(F.max("observed_at").alias("last_attempt_at"))
-        .join(finished, "run_id", "left")
+        lookup_narrow(visits, finished, ["run_id"])
         .join(hosts.select("endpoint_id", "added_at"), "endpoint_id", "left")
         .groupBy("endpoint_id")
         .agg(

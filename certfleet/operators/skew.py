@@ -65,6 +65,13 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in a table of a few numbers per row, broadcast if it fits in one slice."""
+    if table.count() <= rows_per_slice(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(on), "left")
+    return lookup(rows, table, on)
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column, slice_size: int) -> dict[int, int]:
     """Row counts of the hottest keys by hash. A collision only salts a key that did not need it."""
     sizes = rows.groupBy(key_hash).count().where(F.col("count") > slice_size)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from certfleet.operators.graphs import connected_components, follow_pointers
 from certfleet.operators.ordering import carry_forward, number_rows
-from certfleet.operators.skew import lookup
+from certfleet.operators.skew import lookup, lookup_narrow
 from certfleet.operators.typos import one_edit_apart
 from tests.support.rows import bag, frame, tuples
 
@@ -21,6 +21,13 @@ def test_a_salted_lookup_equals_a_plain_join(cramped_spark, how):
     assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("table_rows", [3, 30])
+def test_a_narrow_lookup_is_the_same_whether_or_not_it_can_broadcast(cramped_spark, table_rows):
+    rows = frame(cramped_spark, "id int, key int", enumerate([1] * 40 + [2, 25, 99, None]))
+    table = frame(cramped_spark, "key int, value int", [(key, -key) for key in range(table_rows)])
+    assert bag(lookup_narrow(rows, table, ["key"])) == bag(rows.join(table, "key", "left"))
+
+
 def test_rows_are_numbered_across_slices(cramped_spark):
     values = Random(1).sample(range(1000), 200)
     rows = frame(cramped_spark, "value int", zip(values))
