@@ -52,17 +52,20 @@ def lookup(
     reads ``rows`` once, right away, so pass rows that are cheap to read. A known, small
     ``row_count`` saves that pass.
     """
-    key_hash, slice_size = F.xxhash64(*on), rows_per_slice(rows.sparkSession)
-    too_few = row_count is not None and row_count <= slice_size
-    hot = {} if too_few else _hot_keys(rows, key_hash, slice_size)
-    if not hot:
-        return rows.join(table, list(on), how)
+    too_few = row_count is not None and row_count <= rows_per_slice(rows.sparkSession)
+    hot = {} if too_few else _slices_of_hot_keys(rows.groupBy(F.xxhash64(*on)).count())
+    return _salted_join(rows, table, on, how, hot)
 
-    hottest_slices = min(math.ceil(max(hot.values()) / slice_size), _MOST_SLICES)
-    slices = F.when(key_hash.isin(list(hot)), hottest_slices).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], count: str, how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` in a stored table whose column ``count`` says how many rows each key has.
+
+    The hot keys are read from the table, so there is no extra pass over ``rows``.
+    """
+    hot = _slices_of_hot_keys(table.select(F.xxhash64(*on), F.col(count).alias("count")))
+    return _salted_join(rows, table, on, how, hot)
 
 
 def lookup_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -72,7 +75,22 @@ def lookup_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
     return lookup(rows, table, on)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column, slice_size: int) -> dict[int, int]:
-    """Row counts of the hottest keys by hash. A collision only salts a key that did not need it."""
-    sizes = rows.groupBy(key_hash).count().where(F.col("count") > slice_size)
-    return dict(sizes.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect())
+def _slices_of_hot_keys(sizes: DataFrame) -> dict[int, int]:
+    """Slices of the hottest keys, by hash. A collision only salts a key that did not need it."""
+    slice_size = rows_per_slice(sizes.sparkSession)
+    hot = sizes.where(F.col("count") > slice_size).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    return {key: min(math.ceil(count / slice_size), _MOST_SLICES) for key, count in hot.collect()}
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: dict[int, int]
+) -> DataFrame:
+    if not hot:
+        return rows.join(table, list(on), how)
+    key_hash = F.xxhash64(*on)
+    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    # A map is searched entry by entry, so the quick test for membership comes first.
+    slices = F.when(key_hash.isin(list(hot)), by_key[key_hash]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
@@ -44,11 +45,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into the shared folder, and read them back without their lineage.
 
     Unlike ``checkpoint()``, a Parquet table lets later steps prune columns and tells the planner
-    the true size of the rows.
+    the true size of the rows. The shuffle files behind the table are released once it is written.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path, mode="errorifexists")
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path, mode="errorifexists")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
     _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
