@@ -58,7 +58,7 @@ def article_slots(page: Pattern) -> list[Pattern]:
 
 
 def template_texts(slots: list[Pattern]) -> list[dict[str, int]]:
-    """For each slot, the texts that every page has there. There are none if the pages are copies."""
+    """For each slot, the texts that every page has there; none if the pages are copies."""
     known = [slot.constants if slot.pages >= _PAGES_FOR_A_CONSTANT else {} for slot in slots]
     shared = sum(slot.pages * sum(texts.values()) for slot, texts in zip(slots, known))
     return known if 2 * shared < sum(slot.chars for slot in slots) else [{} for _ in slots]

@@ -59,7 +59,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 class _Verifier:
-    """Turns candidate pairs into links. Texts are fetched only for pairs that pass a cheap bound."""
+    """Turns candidate pairs into links, fetching texts only for those that pass a cheap bound."""
 
     def __init__(self, texts: DataFrame, sketches: DataFrame, similarity: Similarity):
         self.texts, self._similarity = texts, similarity
@@ -121,7 +121,9 @@ def _unsettled(others: DataFrame, classes: DataFrame) -> DataFrame:
     return found.select("doc_id", "class_id").distinct()
 
 
-def _rare_shingle_pairs(texts: DataFrame, unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+def _rare_shingle_pairs(
+    texts: DataFrame, unsettled: DataFrame, similarity: Similarity
+) -> DataFrame:
     """All pairs from different classes that could overlap enough, by exact prefix filtering.
 
     With shingles ordered rarest first, a pair overlaps by no more than what ``remains`` of either

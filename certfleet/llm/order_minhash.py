@@ -27,10 +27,10 @@ class Similarity:
     """When two texts are near copies, and how hard to look for them.
 
     Words are split at white space and compared in lower case. Two texts are linked if both reach
-    ``threshold``: the Jaccard similarity of their bags of shingles, and their edit similarity, which
-    is one minus the word edits between them per word of the longer. Each of the ``sketches`` holds
-    ``minima`` shingles. By default, three in 100,000 pairs right at the threshold share no sketch;
-    for texts of under twenty words, up to one in a hundred.
+    ``threshold``: the Jaccard similarity of their bags of shingles, and their edit similarity,
+    which is one minus the word edits between them per word of the longer. Each of the ``sketches``
+    holds ``minima`` shingles. By default, three in 100,000 pairs right at the threshold share no
+    sketch; for texts of under twenty words, up to one in a hundred.
     """
 
     threshold: float = 0.8

@@ -70,12 +70,13 @@ def pack(
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    end_to_end = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            end_to_end.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

@@ -32,7 +32,8 @@ def cut_repeated_passages(
 
     Words are split at ASCII white space and compared by hash, case included. Returns the rows with
     what is left of their ``text``, and adds ``spans``, the removed ranges of words as ``start`` and
-    ``stop`` from 0, and ``removed_words``. Other columns pass through, unless they have those names.
+    ``stop`` from 0, and ``removed_words``. Other columns pass through, unless they have those
+    names.
 
     The first document keeps its passage, and repeats within one document stay. Texts that lose
     nothing, null ones too, are unchanged; a whole copy becomes empty. Rows without an id take no
@@ -81,7 +82,8 @@ def _repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    claims = lookup_counted(claims, materialize(firsts, "first-claims"), ["window"], "count", "inner")
+    firsts = materialize(firsts, "first-claims")
+    claims = lookup_counted(claims, firsts, ["window"], "count", "inner")
     beaten = claims.where(F.col("doc_id") > F.col("first_id")).select(*matches.columns)
     return matches.where(F.col("window").isNull()).union(beaten)
 

@@ -55,7 +55,7 @@ class Lattice:
         return segmented
 
     def _pieces_ending(self, text: str) -> tuple[str, list[tuple[str, float]]]:
-        """The longest end of a text that begins a piece, and the pieces that end it, longest first."""
+        """A text's longest end that begins a piece, and the pieces that end it, longest first."""
         ends = [text[start:] for start in range(len(text) + 1)]
         endings = [(end, self._scores[end]) for end in ends if len(end) > 1 and end in self._scores]
         endings.append((text[-1], self._scores.get(text[-1], self._unknown_score)))
@@ -103,7 +103,7 @@ class MergeLattice(Lattice):
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Replay both pieces' merges in order, and see that none across their border comes first."""
+        """Replay both pieces' merges in order, to see that none across the border comes first."""
         if self._history(right)[-1][1] != right:
             return False
         if not left:

@@ -91,7 +91,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A word starts at a line break or at the first of a run of marks."""
-        data, text_bounds = flat_bytes(pa.array(map(self._normalize, texts.to_pylist()), pa.string()))
+        marked = pa.array(map(self._normalize, texts.to_pylist()), pa.string())
+        data, text_bounds = flat_bytes(marked)
         first, second, third = _SPACE_MARK.encode()
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         first_marks = marks[np.diff(marks, prepend=-4) > 3]

@@ -9,9 +9,9 @@ from certfleet.llm.words import mix, split_words
 
 # A suffix carries the 32-bit hashes of just the words that lie in its anchor's windows: those from
 # the anchor on, and those before it, nearest first.
-SUFFIXES = (
-    "anchor long, slices long, doc_id long, version int, position long, suffix binary, before binary"
-)
+SUFFIXES = """
+    anchor long, slices long, doc_id long, version int, position long, suffix binary, before binary
+"""
 
 # A range of words that repeats for certain, or with a window's hash, one that may.
 MATCHES = "doc_id long, version int, start long, stop long, window long"
@@ -69,7 +69,8 @@ def match_neighbours(block: pa.RecordBatch, min_words: int, anchor_words: int) -
     also agree on the rest of a window, to the left, hold the same window, and all but the first
     document's are repeats. Where an anchor may go on in another block, first windows are reported.
     """
-    anchors, doc_ids, positions = (block[key].to_numpy() for key in ("anchor", "doc_id", "position"))
+    anchors, doc_ids = block["anchor"].to_numpy(), block["doc_id"].to_numpy()
+    positions = block["position"].to_numpy()
     ahead, ahead_lengths = _word_matrix(block["suffix"], min_words + 1)
     behind, behind_lengths = _word_matrix(block["before"], min_words - anchor_words + 1)
     common = _common_prefix_lengths(ahead, ahead_lengths)
@@ -83,15 +84,14 @@ def match_neighbours(block: pa.RecordBatch, min_words: int, anchor_words: int) -
         right = min_words - left
         runs = np.cumsum(common < right)
         rows = by_document[((behind_lengths >= left) & (ahead_lengths >= right))[by_document]]
-        windows = pa.array(mix(left_hashes[rows], runs[rows])).dictionary_encode().indices.to_numpy()
-        first_ids = doc_ids[rows[run_starts(np.maximum.accumulate(windows))]]
-        repeats = doc_ids[rows] > first_ids[windows]
+        repeats = doc_ids[rows] > doc_ids[rows[_first_equal(mix(left_hashes[rows], runs[rows]))]]
 
         repeated, claiming = rows[repeats], rows[~repeats & goes_on[rows]]
         start[repeated] = positions[repeated] - left
         stop[repeated] = np.maximum(stop[repeated], positions[repeated] + right)
         right_hashes = mix(ahead[claiming, :right], np.arange(right)).sum(axis=1)
-        claims.append((claiming, positions[claiming] - left, mix(left_hashes[claiming]) + right_hashes))
+        window_hashes = (mix(left_hashes[claiming]) + right_hashes).view(np.int64)
+        claims.append((claiming, positions[claiming] - left, window_hashes))
         left_hashes = mix(left_hashes + behind[:, left])
 
     certain = np.flatnonzero(stop > start)
@@ -102,10 +102,16 @@ def match_neighbours(block: pa.RecordBatch, min_words: int, anchor_words: int) -
         "version": block["version"].take(rows),
         "start": np.concatenate([start[certain], claim_starts]),
         "stop": np.concatenate([stop[certain], claim_starts + min_words]),
-        "window": pa.concat_arrays([pa.nulls(len(certain), "int64"), pa.array(hashes.view("int64"))]),
+        "window": pa.concat_arrays([pa.nulls(len(certain), "int64"), pa.array(hashes)]),
     }
 
 
+def _first_equal(values: np.ndarray) -> np.ndarray:
+    """For each value, the place where it first occurs."""
+    numbers = pa.array(values).dictionary_encode().indices.to_numpy()
+    return np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))[numbers]
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of ``width`` values from each position on, by doubling."""
     covered = 1

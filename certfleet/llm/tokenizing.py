@@ -29,7 +29,7 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Latin letters whose UTF-8 bytes, once in lower case, stand for themselves in a byte-level alphabet.
+# Latin letters whose lower-case UTF-8 bytes stand for themselves in a byte-level alphabet.
 _PLAIN_WORD = re.compile(r"[ \n]?([A-Za-zÁ-ÌÎ-ÖØ-Þá-ìî-öø-ÿ]+)")
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
@@ -93,10 +93,11 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
 
 
 def _works_word_by_word(definition: dict) -> bool:
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         definition["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
         and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
-        and all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in definition["added_tokens"])
+        and all(re.fullmatch(r"<\|\w+\|>", token) for token in added)
     )
 
 

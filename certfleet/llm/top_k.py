@@ -116,7 +116,8 @@ def _deal(rows: DataFrame, own_blocks: int, other_blocks: int) -> DataFrame:
 def _search_blocks(query_block: pa.Table, candidate_block: pa.Table, k: int) -> Iterator[dict]:
     if not query_block.num_rows or not candidate_block.num_rows:
         return
-    (query_ids, queries), (ids, vectors) = _distinct_rows(query_block), _distinct_rows(candidate_block)
+    query_ids, queries = _distinct_rows(query_block)
+    ids, vectors = _distinct_rows(candidate_block)
     width = min(queries.shape[1], vectors.shape[1])
     queries, vectors = queries[:, :width], vectors[:, :width]
 

@@ -1,9 +1,9 @@
 """Filtering pages by URL: explicit rules first, then a classifier over the words in the address.
 
-Host names run their words together, as in ``cheappills``. A unigram model of the pages' own language
-splits them with the Viterbi algorithm. Multinomial naive Bayes then scores the words of host and
-path. It learns from the pages themselves, taking those with a seed word in their host as examples to
-block, and so picks up the other words that such sites use.
+Host names run their words together, as in ``cheappills``. A unigram model of the pages' own
+language splits them with the Viterbi algorithm. Multinomial naive Bayes then scores the words of
+host and path. It learns from the pages themselves, taking those with a seed word in their host as
+examples to block, and so picks up the other words that such sites use.
 """
 
 import math
@@ -149,8 +149,8 @@ def _block_log_odds(worded: DataFrame) -> Column:
     occurrences = worded.select("seeded", F.explode(buckets).alias("bucket"))
     counts = occurrences.groupBy("bucket").agg(*by_class).toArrow()
     block, allow = (counts[label].to_numpy() + _SMOOTHING for label in ("block", "allow"))
-    ratios = np.zeros(_WORD_BUCKETS)
-    ratios[counts["bucket"].to_numpy()] = np.log(block / allow * math.fsum(allow) / math.fsum(block))
+    ratios, used = np.zeros(_WORD_BUCKETS), counts["bucket"].to_numpy()
+    ratios[used] = np.log(block / math.fsum(block)) - np.log(allow / math.fsum(allow))
     model = worded.sparkSession.sparkContext.broadcast(ratios)
 
     @F.arrow_udf("double")
@@ -167,7 +167,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

@@ -1,8 +1,8 @@
 """Wrappers: union-free regular expressions over token streams, inferred by alignment.
 
-Streams are aligned one after another. Where their tags disagree, a part becomes optional or a run of
-parts becomes a repeated group. Where their texts disagree, the text is data, and where they always
-agree it belongs to the template. See Crescenzi, Mecca and Merialdo, "RoadRunner" (2001).
+Streams are aligned one after another. Where their tags disagree, a part becomes optional or a run
+of parts becomes a repeated group. Where their texts disagree, the text is data, and where they
+always agree it belongs to the template. See Crescenzi, Mecca and Merialdo, "RoadRunner" (2001).
 """
 
 import json
@@ -177,7 +177,8 @@ def from_json(text: str) -> Pattern:
 def _alike(one: Pattern, other: Pattern) -> bool:
     if one.label != other.label or one.label not in _ANONYMOUS:
         return one.label == other.label
-    ours, theirs = ({inner.label for inner in side.walk()} - {TEXT, one.label} for side in (one, other))
+    plain = {TEXT, one.label}
+    ours, theirs = ({inner.label for inner in side.walk()} - plain for side in (one, other))
     return ours == theirs or 2 * len(ours & theirs) > len(ours | theirs)
 
 

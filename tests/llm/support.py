@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 def prose(seed: int, length: int) -> list[str]:
     """Random words from a vocabulary so large that two texts share no run of them."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnopqrstuvwé", k=draw.randint(2, 11))) for _ in range(length)]
+    draw, letters = random.Random(seed), "abcdefghijklmnopqrstuvwé"
+    return ["".join(draw.choices(letters, k=draw.randint(2, 11))) for _ in range(length)]
 
 
 def text(*parts: Iterable[str]) -> str:

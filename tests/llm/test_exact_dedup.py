@@ -42,18 +42,22 @@ def test_odd_rows_and_a_hot_group(cramped_spark):
     expected += [(100 + copy, 100, 40) for copy in range(40)]
     assert sorted(row[:3] for row in result) == sorted(expected)
     assert all(row.kept == (row.doc_id == row.keep_id) for row in result)
-    assert {row.text_sha256 for row in result if row.keep_id == 3} == {hashlib.sha256(b"a b").hexdigest()}
+    actual = {row.text_sha256 for row in result if row.keep_id == 3}
+    assert actual == {hashlib.sha256(b"a b").hexdigest()}
 
 
 def test_a_stored_index_removes_repeats_and_strangers_group_apart(spark, tmp_path):
     history = documents(spark, [(1000 + number, f"old {number % 200}") for number in range(300)])
     build_digest_index(history, slots_per_shard=20).write.parquet(str(tmp_path / "index"))
     arrivals = [(1, "old  7"), *((2 + number, f"new {number // 2}") for number in range(200))]
-    found = by_id(find_repeats(documents(spark, arrivals), spark.read.parquet(str(tmp_path / "index"))))
+    found = by_id(
+        find_repeats(documents(spark, arrivals), spark.read.parquet(str(tmp_path / "index")))
+    )
 
     known = found.pop(1)
     assert (known.keep_id, known.kept, known.in_history) == (1007, False, True)
-    assert {row.doc_id: row.keep_id for row in found.values()} == {n: n // 2 * 2 for n in range(2, 202)}
+    actual = {row.doc_id: row.keep_id for row in found.values()}
+    assert actual == {n: n // 2 * 2 for n in range(2, 202)}
     assert not any(row.in_history for row in found.values())
 
 

@@ -16,26 +16,32 @@ from tests.llm.support import by_id, prose, text, with_clashing_columns
 
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul>"
 LAYOUTS = {
-    "semantic": (
-        "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>"
-        "<p>By {word}</p></header>{body}<div class=share>{noise}</div></article><section id=comments>"
-        "<article><p>{long_noise}</p></article></section></main><aside><p>{noise}</aside>"
-    ),
-    "named": (
-        "<form><div class='page has-sidebar'><div id=cookieBanner>{noise}</div><div class=post-{page}>"
-        "<h1 class=title>{title}</h1><div class=entry-content>{body}<div class=ad>{noise}</div></div>"
-        "</div><div class=sidebar><p>{long_noise}</div></div></form>"
-    ),
-    "nameless": (
-        "<div class=x1>{menu}</div><div class=x2><p>{notice}</div><div class=x3><h1>{title}</h1>{body}"
-        "<p>Sign up for more.</p><div class=x4>{comments}</div></div><div class=x7>{noise}</div>"
-    ),
-    "tables": (
-        "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>All rights reserved</table>"
-    ),
+    "semantic": """
+        <header><h1>Site</h1></header><nav>{menu}</nav>
+        <main><article><header><h1>{title}</h1><p>By {word}</p></header>{body}
+        <div class=share>{noise}</div></article>
+        <section id=comments><article><p>{long_noise}</p></article></section></main>
+        <aside><p>{noise}</aside>
+    """,
+    "named": """
+        <form><div class='page has-sidebar'><div id=cookieBanner>{noise}</div>
+        <div class=post-{page}><h1 class=title>{title}</h1>
+        <div class=entry-content>{body}<div class=ad>{noise}</div></div></div>
+        <div class=sidebar><p>{long_noise}</div></div></form>
+    """,
+    "nameless": """
+        <div class=x1>{menu}</div><div class=x2><p>{notice}</div>
+        <div class=x3><h1>{title}</h1>{body}<p>Sign up for more.</p>
+        <div class=x4>{comments}</div></div><div class=x7>{noise}</div>
+    """,
+    "tables": """
+        <table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}
+        <tr><td>All rights reserved</table>
+    """,
     "breaks": "<div>{menu}</div><div id=t><h1>{title}</h1>{lines}</div><div id=z>{noise}</div>",
-    "sections": "<div class=a>{menu}</div><div class=b><h1>{title}</h1>{sections}</div><div>{noise}</div>",
+    "sections": "<div>{menu}</div><div class=b><h1>{title}</h1>{sections}</div><div>{noise}</div>",
 }
+FRAGMENTS = "x <p>x <h2>x</h2> <pre>x</pre> <div> </div> <ul> <li>x </ul> <br>".split()
 
 
 def pages(spark, rows):
@@ -43,12 +49,16 @@ def pages(spark, rows):
 
 
 def wrapper_of(*sources: str) -> Pattern:
-    return reduce(Pattern.absorb, (pattern_of(Tokenizer().read(source).tokens) for source in sources))
+    return reduce(
+        Pattern.absorb, (pattern_of(Tokenizer().read(source).tokens) for source in sources)
+    )
 
 
 def filled(layout: str, page: int) -> tuple[str, str]:
     """A page in some layout, and the text of its article."""
-    title, *paragraphs = [text(prose(100 * page + at, 30 if at else 4)) for at in range(2 + page % 4)]
+    title, *paragraphs = [
+        text(prose(100 * page + at, 30 if at else 4)) for at in range(2 + page % 4)
+    ]
     comment = "<div class=x5><div class=x6>{}</div><p>{}</p></div>"
     source = layout.format(
         page=page,
@@ -61,7 +71,9 @@ def filled(layout: str, page: int) -> tuple[str, str]:
         noise=text(prose(-page - 9000, 12)),
         long_noise=text(prose(-page - 8000, 300)),
         notice=text(prose(7777, 200)),
-        comments="".join(comment.format(at, text(prose(page * 31 + at + 5000, 25))) for at in range(6)),
+        comments="".join(
+            comment.format(at, text(prose(page * 31 + at + 5000, 25))) for at in range(6)
+        ),
     )
     return source, "\n".join([title, *paragraphs])
 
@@ -78,18 +90,13 @@ def test_mismatches_become_optional_parts_and_repeated_groups():
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(
-    st.lists(
-        st.lists(st.sampled_from("x <p>x <h2>x</h2> <pre>x</pre> <div> </div> <ul> <li>x </ul> <br>".split()), max_size=14),
-        min_size=1,
-        max_size=4,
-    )
-)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14), min_size=1, max_size=4))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(soups):
     sources = ["".join(soup) for soup in soups]
     expression = wrapper_of(*sources).expression()
     for source in sources:
-        spelled = ({TEXT: TEXT, CLOSE: "</>"}.get(token, f"<{token}>") for token in Tokenizer().read(source).tokens)
+        tokens = Tokenizer().read(source).tokens
+        spelled = ({TEXT: TEXT, CLOSE: "</>"}.get(token, f"<{token}>") for token in tokens)
         assert re.fullmatch(expression, f"<body>{''.join(spelled)}</>")
 
 
@@ -107,9 +114,11 @@ def test_wrappers_ignore_partitioning_and_serve_later_pages(spark):
     rows = [(page, "http://a.test/", filled(LAYOUTS["nameless"], page)[0]) for page in range(12)]
     wrappers = infer_wrappers(pages(spark, rows))
     assert infer_wrappers(pages(spark, rows[::-1]).coalesce(1)).collect() == wrappers.collect()
-    (known, known_text), (new, new_text) = filled(LAYOUTS["nameless"], 50), filled(LAYOUTS["named"], 51)
+    known, known_text = filled(LAYOUTS["nameless"], 50)
+    new, new_text = filled(LAYOUTS["named"], 51)
     later = pages(spark, [(1, "http://A.test/x", known), (2, "http://b.test/", new)])
-    assert [row.text for row in sorted(extract_main_text(later, wrappers).collect())] == [known_text, new_text]
+    actual = [row.text for row in sorted(extract_main_text(later, wrappers).collect())]
+    assert actual == [known_text, new_text]
 
 
 def test_the_sample_pages(spark, data_root):
@@ -120,7 +129,9 @@ def test_the_sample_pages(spark, data_root):
 
     for size in ("sf0.001", "sf0.1"):
         data_dir = str(data_root / size)
-        expected = {row.page_id: article(row.html) for row in read_table(spark, data_dir, "pages").collect()}
+        expected = {
+            row.page_id: article(row.html) for row in read_table(spark, data_dir, "pages").collect()
+        }
         extracted = by_id(queries.page_texts(spark, data_dir), "page_id")
         assert {key: row.text for key, row in extracted.items()} == expected
         assert all(row.n_chars == len(row.text) for row in extracted.values())
@@ -133,8 +144,14 @@ def test_odd_pages(spark):
         ("", ""),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         (f"<nav>{MENU}</nav><footer>bye</footer>", ""),
-        ("<P title='a>b'>caf&eacute;  &lt;b&gt;\n&#x1F600;<B>bo</B>ld<script>'</p>'</script>!", "café <b> 😀bold!"),
-        ("<p>a<!-- <p>b --><span hidden>c<span>d</span>e</span> <a href=x>link</a> text<svg/>!", "a link text!"),
+        (
+            "<P title='a>b'>caf&eacute;  &lt;b&gt;\n&#x1F600;<B>bo</B>ld<script>'</p>'</script>!",
+            "café <b> 😀bold!",
+        ),
+        (
+            "<p>a<!-- <p>b --><span hidden>c<span>d</span>e</span> <a href=x>link</a> text<svg/>!",
+            "a link text!",
+        ),
         (f"<p>big &#{'9' * 5000}; <b class='cut off", "big \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article><p>" + "<p>".join(long), "\n".join(long)),
@@ -142,6 +159,8 @@ def test_odd_pages(spark):
     rows = [(at, f"http://{at}.test/", source) for at, (source, _) in enumerate(cases)]
     copies = [(None, None, "<nav>menu</nav><p>The same page</p>")] * 5
     table = with_clashing_columns(pages(spark, rows + copies), "host", "wrapper", "text", "pages")
-    extracted = sorted(extract_main_text(table).collect(), key=lambda row: (row.url is None, row.page_id))
+    extracted = sorted(
+        extract_main_text(table).collect(), key=lambda row: (row.url is None, row.page_id)
+    )
     assert [row.text for row in extracted] == [body for _, body in cases] + ["The same page"] * 5
     assert extract_main_text(pages(spark, [])).count() == 0

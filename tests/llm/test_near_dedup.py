@@ -85,7 +85,9 @@ def test_a_link_is_found_behind_a_pivot_that_resembles_neither_end(spark):
     similarity, passage = Similarity(sketches=1, minima=1), prose(0, 100)
     options = [text(passage, prose(seed, 40)) for seed in range(1, 30)]
     sketches = ShingledTexts(pa.array([text(passage), *options]), similarity).buckets().to_pylist()
-    pivot, other, twin = [body for body, key in zip(options, sketches[1:]) if key == sketches[0]][:3]
+    pivot, other, twin = [
+        body for body, key in zip(options, sketches[1:]) if key == sketches[0]
+    ][:3]
     docs = documents(spark, [(1, pivot), (2, other), (3, twin), (4, twin.rpartition(" ")[0])])
     assert classes_of(docs, similarity) == {1: 1, 2: 2, 3: 3, 4: 3}
 
@@ -93,10 +95,13 @@ def test_a_link_is_found_behind_a_pivot_that_resembles_neither_end(spark):
 def test_odd_rows(spark):
     long, head, tail = prose(1, 60_000), prose(2, 200), prose(3, 200)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (6, "two more")]
-    rows += [(7, text(long)), (8, text(edited(long, 200, random.Random(1)))), (9, text(long[:30_000]))]
+    rows += [
+        (7, text(long)), (8, text(edited(long, 200, random.Random(1)))), (9, text(long[:30_000]))
+    ]
     rows += [(10, text(head, tail)), (10, text(head, tail)), (11, text(tail, head)), (None, "x")]
     docs = with_clashing_columns(documents(spark, rows), "bucket", "class_id", "size", "left")
-    assert classes_of(docs) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 7, 9: 9, 10: 10, 11: 11}
+    expected = {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 7, 9: 9, 10: 10, 11: 11}
+    assert classes_of(docs) == expected
 
 
 def test_an_empty_table(spark):

@@ -21,18 +21,21 @@ from certfleet.llm.packing import Capacity, assemble, best_fit, pack
 from certfleet.llm.tokenizing import cut_into_pieces, text_encoder, tokenizer_file
 from tests.llm.support import documents, prose, text, with_clashing_columns
 
-FRAGMENTS = [*"aZéÉíÍàÀß×İΣ字7 \n\t\x1c\x85'.,!?<|>$\u0301\u0338", "'s", "'RE", "the", "<|endoftext|>"]
+FRAGMENTS = [
+    *"aZéÉíÍàÀß×İΣ字7 \n\t\x1c\x85'.,!?<|>$\u0301\u0338", "'s", "'RE", "the", "<|endoftext|>"
+]
 
 
 @cache
 def encoders(name: str = queries.PACKING_TOKENIZER):
     definition = Path(tokenizer_file(name)).read_text("utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    return text_encoder(definition), lambda body: tokenizer.encode(body, add_special_tokens=False).ids
+    encode = Tokenizer.from_str(definition).encode
+    return text_encoder(definition), lambda body: encode(body, add_special_tokens=False).ids
 
 
 def plain_best_fit(lengths: list[int], capacity: Capacity) -> list[int]:
-    full, spare, chosen = np.array([capacity.tokens, capacity.documents, capacity.attention]), [], []
+    full = np.array([capacity.tokens, capacity.documents, capacity.attention])
+    spare, chosen = [], []
     for length in lengths:
         demand = np.array([length, 1, length**2])
         norms = [
@@ -47,7 +50,9 @@ def plain_best_fit(lengths: list[int], capacity: Capacity) -> list[int]:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4)
+)
 def test_encoding_by_words_gives_the_tokenizers_own_ids(texts):
     ours, theirs = encoders()
     assert ours(pa.array(texts)).to_pylist() == [theirs(body) for body in texts]
@@ -62,7 +67,9 @@ def test_every_latin_letter_with_each_kind_of_tokenizer(name):
 
 def test_best_fit_heeds_all_three_capacities():
     capacity, draw = Capacity(128, 4, 8192, (1.0, 0.5, 0.25)), random.Random(5)
-    lengths = sorted((draw.choice([draw.randint(1, 9), draw.randint(1, 90)]) for _ in range(300)))[::-1]
+    lengths = sorted(
+        (draw.choice([draw.randint(1, 9), draw.randint(1, 90)]) for _ in range(300))
+    )[::-1]
     sequences, _ = best_fit(np.array(lengths), capacity)
     assert sequences.tolist() == plain_best_fit(lengths, capacity)
     assert best_fit(np.array([90, 30]), capacity)[0].tolist() == [0, 1]

@@ -28,10 +28,14 @@ def data_dir(spark, tmp_path_factory) -> str:
     docs = documents(spark, [*CLEAN.items(), *PLANTED]).withColumns(
         {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
     )
-    docs = with_clashing_columns(docs, "kept", "predicted", "others", "spans", "removed_words", "row")
+    docs = with_clashing_columns(
+        docs, "kept", "predicted", "others", "spans", "removed_words", "row"
+    )
     docs.write.parquet(f"{folder}/documents.parquet")
     marks = [(key, int(key < 100)) for key in (*range(60), *range(100, 120))]
-    spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(
+        marks, "doc_id long, quality int"
+    ).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -51,8 +55,13 @@ def test_the_whole_run_packs_what_is_left(spark, data_dir):
     assert by_id(corpus_pipeline.run(spark, data_dir)).keys() == {*CLEAN, 202}
 
 
-@pytest.mark.parametrize(("rows", "counts"), [([], [0] * 5), ([(1, None), (2, "")], [2, 1, 1, 2, 2])])
+@pytest.mark.parametrize(
+    ("rows", "counts"), [([], [0] * 5), ([(1, None), (2, "")], [2, 1, 1, 2, 2])]
+)
 def test_each_stage_on_no_rows_and_on_empty_texts(spark, tmp_path, rows, counts):
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(
+        [], "doc_id long, quality int"
+    ).write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
-    assert [stage(spark, docs, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES] == counts
+    actual = [stage(spark, docs, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES]
+    assert actual == counts

@@ -20,7 +20,9 @@ def labels(spark, rows):
 def model(spark):
     # Made-up junk for this test: one word over and over.
     rows = [(key, text(prose(key, 80) if key % 4 else prose(key, 1) * 80)) for key in range(200)]
-    marks = [(key, int(key % 4 > 0)) for key in range(200)] + [(0, 1), (1, None), (None, 0), (999, 0)]
+    marks = [
+        (key, int(key % 4 > 0)) for key in range(200)
+    ] + [(0, 1), (1, None), (None, 0), (999, 0)]
     return fit_quality_model(documents(spark, rows + rows[:5]), labels(spark, marks), 40)
 
 
@@ -29,7 +31,9 @@ def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     features = draw.normal(size=(500, 3))
     one, other = draw.integers(0, 500, (2, 20_000))
     wins = draw.logistic(size=20_000) < (features[one] - features[other]) @ truth
-    fitted = fit_bradley_terry(features, np.where(wins, one, other), np.where(wins, other, one), 0.1)
+    fitted = fit_bradley_terry(
+        features, np.where(wins, one, other), np.where(wins, other, one), 0.1
+    )
     assert fitted == pytest.approx(truth, abs=0.1)
 
 
@@ -40,16 +44,21 @@ def test_held_out_accuracy(spark, data_root):
     for doc_id, row in scores.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    tested = [row for row in read_table(spark, data_dir, "labels").collect() if scores[row.doc_id].held_out]
+    marks = read_table(spark, data_dir, "labels").collect()
+    tested = [row for row in marks if scores[row.doc_id].held_out]
     for label in (0, 1):
         hits = [scores[row.doc_id].predicted == label for row in tested if row.quality == label]
         assert np.mean(hits) > 0.95
 
 
 def test_scores_depend_on_neither_held_out_labels_nor_partitioning(spark, data_root):
-    docs, marks = (read_table(spark, str(data_root / "sf0.001"), name) for name in ("documents", "labels"))
+    docs, marks = (
+        read_table(spark, str(data_root / "sf0.001"), name) for name in ("documents", "labels")
+    )
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    flipped = marks.withColumn("quality", F.when(held_out, 1 - marks.quality).otherwise(marks.quality))
+    flipped = marks.withColumn(
+        "quality", F.when(held_out, 1 - marks.quality).otherwise(marks.quality)
+    )
     expected = by_id(queries.score_with_holdout(docs, marks))
     assert by_id(queries.score_with_holdout(docs.repartition(5), flipped)) == expected
 
@@ -57,7 +66,8 @@ def test_scores_depend_on_neither_held_out_labels_nor_partitioning(spark, data_r
 def test_the_quantile_decides_and_a_clean_corpus_loses_nothing(spark, model):
     clean = documents(spark, [(key, text(prose(key, 80))) for key in range(1000, 1100)])
     assert score_quality(clean, model).where("predicted = 0").count() == 0
-    assert score_quality(clean, model, 0.3).where("predicted = 0").count() == pytest.approx(30, abs=3)
+    actual = score_quality(clean, model, 0.3).where("predicted = 0").count()
+    assert actual == pytest.approx(30, abs=3)
 
 
 def test_odd_rows(spark, model):

@@ -29,7 +29,9 @@ def codecs(override: bytes = b"") -> tuple[PieceCodec, SentencePieceProcessor]:
 
 
 def best_score(word: str) -> float:
-    options = (SCORES[piece] + best_score(word[len(piece) :]) for piece in SCORES if word.startswith(piece))
+    options = (
+        SCORES[piece] + best_score(word[len(piece) :]) for piece in SCORES if word.startswith(piece)
+    )
     return max(options, default=0.0)
 
 
@@ -55,7 +57,9 @@ def test_each_node_of_the_trie_is_scored_once():
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4)
+)
 def test_ids_and_texts_are_the_librarys(texts):
     ours, theirs = codecs()
     ids = ours.encode(pa.array(texts))
@@ -66,7 +70,8 @@ def test_ids_and_texts_are_the_librarys(texts):
 def test_a_unigram_model_is_segmented_by_its_scores():
     ours, theirs = codecs(AS_UNIGRAM)
     words = prose(1, 300)
-    assert ours.encode(pa.array(words)).to_pylist() == theirs.encode(words) != codecs()[1].encode(words)
+    actual = ours.encode(pa.array(words)).to_pylist()
+    assert actual == theirs.encode(words) != codecs()[1].encode(words)
 
 
 def test_the_sample_corpus(spark, data_root):

@@ -30,7 +30,9 @@ def assert_gapless(rows) -> None:
 
 
 def test_shards_fill_by_weight_in_any_order_of_the_tree(spark):
-    tree = [Shard(0, "a", "x", 1), Shard(7, "a", "x", 2), Shard(2, "a", "y", 3), Shard(3, "b", "x", 4)]
+    tree = [
+        Shard(0, "a", "x", 1), Shard(7, "a", "x", 2), Shard(2, "a", "y", 3), Shard(3, "b", "x", 4)
+    ]
     tree.append(Shard(4, "c", "x", 0))
     shares = {pair: count / KEYS for pair, count in moves(spark, tree, tree[::-1]).items()}
     assert shares == pytest.approx({(0, 0): 0.1, (7, 7): 0.2, (2, 2): 0.3, (3, 3): 0.4}, abs=0.01)
@@ -40,7 +42,9 @@ def test_each_added_shard_takes_rows_only_into_itself(spark):
     tree = regular_tree(40)
     for number in (40, 41):
         before, tree = tree, with_one_more_shard(tree)
-        moved = {pair: count for pair, count in moves(spark, before, tree).items() if pair[0] != pair[1]}
+        moved = {
+            pair: count for pair, count in moves(spark, before, tree).items() if pair[0] != pair[1]
+        }
         assert {new for _, new in moved} == {number}
         assert sum(moved.values()) == pytest.approx(KEYS / (number + 1), rel=0.1)
 
@@ -84,7 +88,9 @@ def test_odd_rows(spark):
     assert assign_shards(documents(spark, []), regular_tree(2)).count() == 0
 
 
-@pytest.mark.parametrize("tree", [[], [Shard(0, "a", "x", 0)], [Shard(0, "a", "x"), Shard(0, "b", "x")]])
+@pytest.mark.parametrize(
+    "tree", [[], [Shard(0, "a", "x", 0)], [Shard(0, "a", "x"), Shard(0, "b", "x")]]
+)
 def test_unusable_trees_are_refused(spark, tree):
     with pytest.raises(ValueError):
         shard_of(F.col("id"), tree)

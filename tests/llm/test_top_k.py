@@ -18,8 +18,12 @@ def vectors(spark, rows):
 def brute_force(asked, rows, k) -> list[tuple]:
     found = []
     for query_id, query in asked:
-        scored = [(-sum(a * b for a, b in zip(query, own)), key) for key, own in rows if key != query_id]
-        found += [(query_id, rank, key, -low) for rank, (low, key) in enumerate(sorted(scored)[:k], 1)]
+        scored = [
+            (-sum(a * b for a, b in zip(query, own)), key) for key, own in rows if key != query_id
+        ]
+        found += [
+            (query_id, rank, key, -low) for rank, (low, key) in enumerate(sorted(scored)[:k], 1)
+        ]
     return sorted(found)
 
 
@@ -59,5 +63,6 @@ def test_quantizing_floors_and_leaves_out_broken_embeddings(spark):
 
 def test_few_or_no_rows_and_scores_beyond_64_bits(spark):
     two, none = vectors(spark, [(1, [2**40]), (2, [2**40])]), vectors(spark, [])
-    assert sorted(top_k_inner_product(two, two).collect()) == [(1, 1, 2, 2**63 - 1), (2, 1, 1, 2**63 - 1)]
+    actual = sorted(top_k_inner_product(two, two).collect())
+    assert actual == [(1, 1, 2, 2**63 - 1), (2, 1, 1, 2**63 - 1)]
     assert top_k_inner_product(two, none).count() == top_k_inner_product(none, two).count() == 0

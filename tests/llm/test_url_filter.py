@@ -22,7 +22,9 @@ def test_viterbi_finds_the_cheapest_split(name):
     segmenter = Segmenter({"a": 50, "ab": 30, "bc": 20, "abc": 1, "cab": 9})
 
     def cheapest(rest: str) -> float:
-        costs = (segmenter.cost(rest[: at + 1]) + cheapest(rest[at + 1 :]) for at in range(len(rest)))
+        costs = (
+            segmenter.cost(rest[: at + 1]) + cheapest(rest[at + 1 :]) for at in range(len(rest))
+        )
         return min(costs, default=0.0)
 
     words = segmenter.split(name)
@@ -32,7 +34,7 @@ def test_viterbi_finds_the_cheapest_split(name):
 
 def test_rules_and_odd_urls(spark):
     cases = [
-        ("https://WWW.Example.com/en/a?x=/b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("h://WWW.Example.com/en/a?/b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("http://m.example.com/en/#top", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -44,7 +46,9 @@ def test_rules_and_odd_urls(spark):
         ("", "", "", None, "allow"),
         *[(None, "", "", None, "allow")] * 2,
     ]
-    rows = with_clashing_columns(pages(spark, [(None, url, None) for url, *_ in cases]), "host", "rule", "words")
+    rows = with_clashing_columns(
+        pages(spark, [(None, url, None) for url, *_ in cases]), "host", "rule", "words"
+    )
     judged = filter_urls(rows, queries.URL_RULES).collect()
     assert Counter(row[1:5] for row in judged) == Counter(case[1:] for case in cases)
     assert filter_urls(pages(spark, [])).count() == 0
@@ -55,7 +59,9 @@ def test_the_classifier_is_naive_bayes_and_reaches_beyond_its_seeds(spark):
     seeded = ["luckycasinowinner.test/bonus", "cheappills.test/bonus", "luckypokerwinner.test/"] * 3
     others = ["luckywinner.test/bonus", *["gardennews.test/roses", "cheaprecipes.test/soup"] * 20]
     urls = list(enumerate(seeded + others))
-    judged = by_id(filter_urls(pages(spark, [(key, f"http://{url}", title) for key, url in urls])), "page_id")
+    judged = by_id(
+        filter_urls(pages(spark, [(key, f"http://{url}", title) for key, url in urls])), "page_id"
+    )
     assert judged[0].words == ["lucky", "casino", "winner", "test", "bonus"]
     assert [key for key, row in sorted(judged.items()) if row.verdict == "block"] == list(range(10))
 

@@ -9,7 +9,7 @@ from certfleet.llm.words import split_words
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aaaaaaab\x00é \t\n\x0b\N{NO-BREAK SPACE}", max_size=60), min_size=2, max_size=6))
+@given(st.lists(st.text("aaaaaaab\x00é \t\n\x0b\xa0", max_size=60), min_size=2, max_size=6))
 def test_words_and_hashes_agree_with_a_plain_split(texts):
     words = split_words(pa.array(texts).slice(1))
     expected = [text.encode().split() for text in texts[1:]]
