@@ -17,8 +17,8 @@ from certfleet.sources.workspace import tidy_workspace
 # Options of the "run" command that are handed to the job, with the type and meaning of each.
 _JOB_OPTIONS = {
     "output_dir": (str, "where the job keeps the tables that it writes"),
-    "now": (datetime.fromisoformat, "the present, such as 2024-02-01T12:00:00+00:00"),
-    "cutoff": (datetime.fromisoformat, "the time up to which a model learns"),
+    "now": (datetime.fromisoformat, "the present, as in 2024-02-01T12:00:00Z; else the clock's"),
+    "cutoff": (datetime.fromisoformat, "the time up to which a model learns, or checks retire"),
     "expiry_threshold": (float, "days left at which a certificate is expiring soon"),
     "batches": (int, "how many batches to make"),
     "seed": (int, "seed of a random sample"),
@@ -47,7 +47,7 @@ def _resume(options: argparse.Namespace) -> None:
         if monitor.resume(latest_of(monitor.log.runs()), monitor.log.attempts(), now).isEmpty():
             print("There is nothing to resume.")
         else:
-            _announce(monitor.publish(now), settings)
+            _announce(monitor.report(now), settings)
 
 
 def _announce(report: Report, settings: MonitorSettings) -> None:
@@ -65,8 +65,11 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     given = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS}
-    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+    taken = inspect.signature(job).parameters.keys()
+    if unknown := given.keys() - taken:
         raise SystemExit(f"{options.job} does not take {', '.join(sorted(unknown))}")
+    if "now" in taken:
+        given.setdefault("now", datetime.now(timezone.utc))
     spark = build_session()
     with tidy_workspace(spark):
         result = job(spark, options.data_dir, **given)

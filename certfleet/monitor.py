@@ -1,6 +1,8 @@
 """A monitoring run from end to end: probe, save, assess, replace the results, report."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -9,12 +11,13 @@ from pyspark.sql import functions as F
 
 from certfleet.functions.times import as_utc, instant
 from certfleet.operators import reports, verdicts
+from certfleet.operators.endpoint_ids import EndpointRegistry
 from certfleet.operators.probing import MAX_ATTEMPTS, LiveNetwork, Network
 from certfleet.operators.report_archive import ReportArchive
 from certfleet.operators.runs import latest_of, stopped_runs
 from certfleet.settings import MonitorSettings
-from certfleet.sources.probe_log import ProbeLog, greatest_attempt_id
-from certfleet.sources.tables import load_table, replace_table
+from certfleet.sources.probe_log import ProbeLog
+from certfleet.sources.tables import load_table, swap_table
 from certfleet.sources.workspace import materialize
 
 
@@ -46,8 +49,19 @@ class Report:
         return reports.report_rows(self.results)
 
 
+def read_hosts(spark: SparkSession, table: str, table_format: str = "parquet") -> DataFrame:
+    """The addresses in a host table, nulls and repeats kept, and their ids if it has any."""
+    hosts = load_table(spark, table, table_format)
+    ids = [F.col("endpoint_id").cast("long")] if "endpoint_id" in hosts.columns else []
+    return hosts.select(*ids, "hostname", F.col("port").try_cast("int").alias("port"))
+
+
 class Monitor:
-    """Monitors the endpoints of a host table, by default over the real network."""
+    """Monitors the endpoints of a host table, by default over the real network.
+
+    A run is marked finished only when all that it writes is stored. Wherever it stops before that,
+    the earlier results stay readable and ``resume`` completes it.
+    """
 
     def __init__(
         self, spark: SparkSession, settings: MonitorSettings, network: Network | None = None
@@ -61,45 +75,43 @@ class Monitor:
     def run(self, run_at: datetime | None = None) -> Report:
         """Probe every endpoint, replace the results table and publish the day's report."""
         run_at = run_at or datetime.now(timezone.utc)
-        self.take_snapshot(run_at)
-        return self.publish(run_at)
+        with self._new_run(run_at) as attempts:
+            self._replace_results(self._assess(attempts), run_at)
+            return self.publish(run_at)
 
     def probe(self, run_at: datetime) -> DataFrame:
-        """Probe every endpoint and return the logged attempts. The run's id is its Unix time."""
-        run_id, hosts = int(as_utc(run_at).timestamp()), self._hosts()
-        if "endpoint_id" not in hosts.columns:
-            numbered = hosts.withColumn("endpoint_id", F.monotonically_increasing_id())
-            hosts = materialize(numbered, "numbered-hosts")
-
-        self._mark_run(run_id, instant(run_at), finished=False)
-        attempts = self._probe_in_waves(hosts, run_id, greatest_attempt_id(self.log.attempts()))
-        self._mark_run(run_id, instant(run_at), finished=True)
-        return attempts
+        """Probe every endpoint and return the logged attempts."""
+        with self._new_run(run_at) as attempts:
+            return attempts
 
     def take_snapshot(self, run_at: datetime) -> DataFrame:
         """Probe every endpoint, replace the results table and return it, read back."""
-        checks = verdicts.assess(self.probe(run_at), self._settings.expiry_threshold)
-        return self._replace_results(checks, run_at)
+        with self._new_run(run_at) as attempts:
+            return self._replace_results(self._assess(attempts), run_at)
+
+    def report(self, run_at: datetime) -> Report:
+        """The latest run in the results table, and where that UTC day's report is kept."""
+        stored = load_table(self._spark, self._settings.results_table, self._settings.table_format)
+        location = self.reports.location(as_utc(run_at).date(), self._settings.csv_report)
+        return Report(reports.latest_run(stored), location)
 
     def publish(self, run_at: datetime) -> Report:
         """Make the latest run in the results table the report of that UTC day."""
-        stored = load_table(self._spark, self._settings.results_table, self._settings.table_format)
-        results, day = reports.latest_run(stored), as_utc(run_at).date()
-        location = self.reports.publish(results, day)
+        report, day = self.report(run_at), as_utc(run_at).date()
+        self.reports.publish(report.results, day)
         if self._settings.csv_report:
-            location = self.reports.publish_csv(results, day)
-        return Report(results, location)
+            self.reports.publish_csv(report.results, day)
+        return report
 
     def resume(self, runs: DataFrame, attempts: DataFrame, run_at: datetime) -> DataFrame:
         """Finish the latest stopped run, given the runs and attempts of this log or of another.
 
-        Returns each listed endpoint's verdict and its ``origin``: ``kept`` if the run had settled
-        the endpoint, else ``probed``. New attempts are logged beside the run's earlier ones, so a
-        resumed run that stops can be resumed again. Without a stopped run nothing is done.
+        Replaces the results and publishes the report, as ``run`` does. Returns each listed
+        endpoint's verdict and its ``origin``: ``kept`` if the run had settled the endpoint, else
+        ``probed``. New attempts are logged beside the run's earlier ones, so a resumed run that
+        stops can be resumed again. Without a stopped run nothing is done.
         """
         hosts = self._hosts()
-        if "endpoint_id" not in hosts.columns:
-            raise ValueError("resuming needs an endpoint_id in the host table")
         latest_stopped = latest_of(stopped_runs(runs))
         stopped = latest_stopped.select("run_id", F.unix_micros("started_at")).first()
         if stopped is None:
@@ -107,27 +119,40 @@ class Monitor:
         run_id, started_micros = stopped
 
         self.log.adopt(attempts, run_id)
-        earlier = self.log.attempts(run_id)
-        last_kept_id = greatest_attempt_id(attempts.unionByName(self.log.attempts()))
+        earlier, last_kept_id = self.log.attempts(run_id), self.log.highest_id()
         unsettled = hosts.join(_settled_endpoints(earlier), "endpoint_id", "left_anti")
-        self._probe_in_waves(materialize(unsettled, "unsettled-hosts"), run_id, last_kept_id)
+        self._probe_in_waves(materialize(unsettled, "unsettled-hosts"), run_id)
 
         # The old results are not touched before every verdict is safely stored.
         complete = self._verdicts(hosts, self.log.attempts(run_id), last_kept_id)
         complete = materialize(complete, "resumed-run")
         self._replace_results(complete, run_at)
+        self.publish(run_at)
         self._mark_run(run_id, F.timestamp_micros(F.lit(started_micros)), finished=True)
         return complete
 
-    def _hosts(self) -> DataFrame:
-        """The addresses in the host table, nulls and repeats kept, and their ids if it has any."""
-        hosts = load_table(self._spark, self._settings.hosts_table, self._settings.table_format)
-        ids = [F.col("endpoint_id").cast("long")] if "endpoint_id" in hosts.columns else []
-        return hosts.select(*ids, "hostname", F.col("port").try_cast("int").alias("port"))
+    @contextmanager
+    def _new_run(self, run_at: datetime) -> Iterator[DataFrame]:
+        """Probe every endpoint. The run, named by its Unix time, finishes if the block does."""
+        run_id, hosts = int(as_utc(run_at).timestamp()), self._hosts()
+        self._mark_run(run_id, instant(run_at), finished=False)
+        yield self._probe_in_waves(hosts, run_id)
+        self._mark_run(run_id, instant(run_at), finished=True)
 
-    def _probe_in_waves(self, hosts: DataFrame, run_id: int, last_id: int) -> DataFrame:
+    def _hosts(self) -> DataFrame:
+        """The host table, with lasting ids from the log's registry if it has none of its own."""
+        hosts = read_hosts(self._spark, self._settings.hosts_table, self._settings.table_format)
+        if "endpoint_id" in hosts.columns:
+            return hosts
+        registry = EndpointRegistry(self._spark, f"{self._settings.log_dir}/endpoint_ids")
+        return materialize(registry.identify(hosts), "identified-hosts")
+
+    def _probe_in_waves(self, hosts: DataFrame, run_id: int) -> DataFrame:
         waves = _split_into_waves(hosts, self._settings.waves)
-        return self.log.record(map(self._network.probe, waves), run_id, last_id)
+        return self.log.record(map(self._network.probe, waves), run_id)
+
+    def _assess(self, attempts: DataFrame) -> DataFrame:
+        return verdicts.assess(attempts, self._settings.expiry_threshold)
 
     def _mark_run(self, run_id: int, started_at: Column, finished: bool) -> None:
         settings_json = json.dumps({"expiry_threshold": self._settings.expiry_threshold})
@@ -135,14 +160,14 @@ class Monitor:
 
     def _verdicts(self, hosts: DataFrame, attempts: DataFrame, last_kept_id: int) -> DataFrame:
         """A new probe ends in a success or a second attempt, so it outranks an unsettled past."""
-        checks = verdicts.assess(attempts, self._settings.expiry_threshold)
+        checks = self._assess(attempts)
         origin = F.when(F.col("attempt_id") <= last_kept_id, "kept").otherwise("probed")
         decided = checks.select("endpoint_id", origin.alias("origin"), *verdicts.VERDICT_COLUMNS)
         return hosts.join(decided, "endpoint_id")
 
     def _replace_results(self, checks: DataFrame, run_at: datetime) -> DataFrame:
         results = verdicts.stamp_run(verdicts.result_rows(checks), run_at)
-        return replace_table(results, self._settings.results_table, self._settings.table_format)
+        return swap_table(results, self._settings.results_table, self._settings.table_format)
 
 
 def _split_into_waves(hosts: DataFrame, waves: int) -> list[DataFrame]:

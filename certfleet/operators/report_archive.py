@@ -50,18 +50,21 @@ class ReportArchive:
         """The three section headings of each day, with their counts."""
         return self._headings.read()
 
-    def publish(self, results: DataFrame, day: date) -> str:
-        """Make the results of one run the report of a day, and return the folder of its lines."""
+    def location(self, day: date, csv: bool = False) -> str:
+        """The folder with a day's report lines, or with their copy as CSV."""
+        return f"{self._path}/csv/{day}" if csv else self._rows.subfolder(day)
+
+    def publish(self, results: DataFrame, day: date) -> None:
+        """Make the results of one run the report of a day."""
         self._rows.replace_partition(day, report_rows(results))
         self._headings.replace_partition(day, section_headings(summary_counts(results)))
-        return self._rows.subfolder(day)
 
-    def publish_csv(self, results: DataFrame, day: date) -> str:
-        """Write a day's report for people, as CSV per section, and return its folder.
+    def publish_csv(self, results: DataFrame, day: date) -> None:
+        """Write a day's report for people, as CSV per section.
 
         Lines are sorted by expiry date and address, so the first file holds the most urgent.
         """
-        folder = f"{self._path}/csv/{day}"
+        folder = self.location(day, csv=True)
         for section in SECTIONS:
             lines = section.results(results).orderBy("valid_to", "hostname", "port")
             cells = [_inert(F.col(name)).alias(_LABELS[name]) for name in section.columns]
@@ -73,7 +76,6 @@ class ReportArchive:
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
             )
-        return folder
 
     def publish_runs(self, results: DataFrame) -> None:
         """Publish every run in a table of results, skipping rows without a real ``run_date``.
@@ -81,7 +83,16 @@ class ReportArchive:
         The outcome is that of publishing the runs one by one in time order. Since only each day's
         last run would survive, only those are written, and all in one pass.
         """
-        days = materialize(_last_run_per_day(results), "report-days")
+        self._publish_counted(results, _last_run_per_day(results))
+
+    def publish_days(self, results: DataFrame, days: DataFrame) -> None:
+        """Make each ``run_date`` of ``days`` the report of its ``report_date``, results or none."""
+        counts = summary_counts(results, by=["run_date"])
+        counted = days.select("run_date", "report_date").join(counts, "run_date", "left")
+        self._publish_counted(results, counted.fillna(0))
+
+    def _publish_counted(self, results: DataFrame, days: DataFrame) -> None:
+        days = materialize(days, "report-days")
         # At most one short row per calendar day.
         day_of_run = F.broadcast(days.select("run_date", "report_date"))
         lines = report_rows(results.join(day_of_run, "run_date"), keep=["report_date"])

@@ -32,12 +32,12 @@ class MonitorSettings:
 
     Attributes:
         hosts_table: The endpoints: ``hostname``, ``port`` and perhaps a unique ``endpoint_id``.
-        results_table: Replaced by every run.
+            Without that column, rows get lasting ids from a registry in ``log_dir``.
+        results_table: Replaced by every run, all or nothing. Read a path with ``load_table``.
         log_dir: Every run is added to the tables ``probe_runs`` and ``probe_attempts`` here.
         report_dir: Holds one report per day.
         expiry_threshold: A certificate with at most this many whole days left is expiring soon.
-        table_format: Format of the results table, and of a host table given by path. A format with
-            transactions, such as Delta, makes replacing the results atomic.
+        table_format: Format of the results table, and of a host table given by path.
         waves: The list is probed in this many parts, each saved before the next begins. A run that
             stops keeps its finished waves, and can be resumed.
         csv_report: Whether each report is also written as CSV, for people to open.

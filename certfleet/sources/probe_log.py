@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from certfleet.sources import schemas
 from certfleet.sources.fleet import Fleet
+from certfleet.sources.journal import Journal
 from certfleet.sources.tables import ParquetTable
 
+# Ids are given out above this, far from those of other writers, who count up from zero.
+_LOWEST_ID = 1 << 48
+
 
 class ProbeLog:
     """The tables ``probe_runs`` and ``probe_attempts`` of a fleet, with one writer at a time.
 
     Probing has side effects, so attempts are saved here first and everything else reads them back.
-    Both tables have a folder per run.
+    Both tables have a folder per run. A journal beside them holds the highest ``attempt_id``, so
+    that a run reads no attempts but its own.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         path = Fleet(spark, data_dir).path
         self._spark = spark
+        self._id_journal = Journal(spark, f"{data_dir}/attempt_ids")
         self._runs = ParquetTable(spark, path("probe_runs"), schemas.PROBE_RUNS, "run_id")
         self._attempts = ParquetTable(
             spark, path("probe_attempts"), schemas.PROBE_ATTEMPTS, "run_id"
@@ -31,8 +37,7 @@ class ProbeLog:
 
     def attempts(self, run_id: int | None = None) -> DataFrame:
         """The logged attempts of all runs, or of one."""
-        attempts = self._attempts.read()
-        return attempts if run_id is None else attempts.where(F.col("run_id") == run_id)
+        return self._attempts.read() if run_id is None else self._attempts.read_partition(run_id)
 
     def mark_run(self, run_id: int, started_at: Column, settings_json: str, finished: bool) -> None:
         """Note that a run is under way, or has just finished."""
@@ -43,31 +48,45 @@ class ProbeLog:
         )
         self._runs.replace_partition(run_id, run)
 
-    def adopt(self, attempts: DataFrame, run_id: int) -> None:
-        """Copy in those of a run's attempts that were logged elsewhere and are not here yet."""
-        offered = attempts.where(F.col("run_id") == run_id).distinct()
-        self._attempts.append(offered.join(self.attempts(run_id), "attempt_id", "left_anti"))
-
-    def record(self, waves: Iterable[DataFrame], run_id: int, last_id: int) -> DataFrame:
-        """Carry out probes wave by wave, saving each, and return their attempts, read back.
+    def highest_id(self) -> int:
+        """An ``attempt_id`` that none in the log exceeds.
 
-        New attempts get ids above ``last_id``, which must be the greatest id in use.
+        The journal says so. If its writer stopped midway, it also names the one run that may have
+        higher ids. Only a log that has no journal yet is read whole.
         """
+        note = self._id_journal.latest()
+        if note is None:
+            return _greatest_id(self.attempts(), _LOWEST_ID)
+        highest, _, open_run = note.partition("_writing_")
+        if open_run:
+            return _greatest_id(self.attempts(int(open_run)), int(highest))
+        return int(highest)
 
-        def recorded() -> DataFrame:
-            return self.attempts(run_id).where(F.col("attempt_id") > last_id)
+    def adopt(self, attempts: DataFrame, run_id: int) -> None:
+        """Copy in those of a run's attempts that were logged elsewhere and are not here yet."""
+        offered = attempts.where(F.col("run_id") == run_id).distinct()
+        missing = offered.join(self.attempts(run_id), "attempt_id", "left_anti")
+        self._append(missing, run_id, self.highest_id())
 
-        for earlier_waves, probes in enumerate(waves):
-            taken = greatest_attempt_id(recorded(), last_id) if earlier_waves else last_id
+    def record(self, waves: Iterable[DataFrame], run_id: int) -> DataFrame:
+        """Carry out probes wave by wave, saving each, and return their attempts, read back."""
+        before = highest = self.highest_id()
+        for probes in waves:
             entry = {
-                "attempt_id": F.monotonically_increasing_id() + (taken + 1),
+                "attempt_id": F.monotonically_increasing_id() + (highest + 1),
                 "run_id": F.lit(run_id).cast("long"),
                 "logged_at": F.greatest(F.current_timestamp(), "observed_at"),
             }
-            self._attempts.append(probes.withColumns(entry))
-        return recorded()
+            highest = self._append(probes.withColumns(entry), run_id, highest)
+        return self.attempts(run_id).where(F.col("attempt_id") > before)
+
+    def _append(self, attempts: DataFrame, run_id: int, highest: int) -> int:
+        self._id_journal.add(f"{highest}_writing_{run_id}")
+        self._attempts.append(attempts)
+        highest = _greatest_id(self.attempts(run_id), highest)
+        self._id_journal.add(str(highest))
+        return highest
 
 
-def greatest_attempt_id(attempts: DataFrame, default: int = 0) -> int:
-    """The greatest ``attempt_id``, or the default if there are no attempts."""
-    return attempts.agg(F.coalesce(F.max("attempt_id"), F.lit(default))).first()[0]
+def _greatest_id(attempts: DataFrame, at_least: int) -> int:
+    return attempts.agg(F.greatest(F.max("attempt_id"), F.lit(at_least))).first()[0]

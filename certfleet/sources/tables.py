@@ -2,15 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from certfleet.sources.journal import Journal
 from certfleet.sources.workspace import find_paths
 
+# Formats whose own overwrite is a transaction.
+_TRANSACTIONAL_FORMATS = ("delta", "hudi", "iceberg")
+
 
 def load_table(spark: SparkSession, table: str, table_format: str = "parquet") -> DataFrame:
     """Read a table given by its name in the catalog or, if it contains a slash, by its path."""
-    return spark.read.load(table, table_format) if "/" in table else spark.table(table)
+    if "/" not in table:
+        return spark.table(table)
+    side = Journal(spark, table).latest()
+    return spark.read.load(f"{table}/{side}" if side else table, table_format)
 
 
 def replace_table(rows: DataFrame, table: str, table_format: str = "parquet") -> DataFrame:
@@ -24,6 +32,38 @@ def replace_table(rows: DataFrame, table: str, table_format: str = "parquet") ->
     return load_table(rows.sparkSession, table, table_format)
 
 
+def swap_table(rows: DataFrame, table: str, table_format: str = "parquet") -> DataFrame:
+    """``replace_table``, such that readers see all of the old rows or all of the new.
+
+    The table has two sides. The rows are written to the one not in use, and a single step then
+    makes it current, so a write that fails changes nothing. By path, the sides are subfolders, and
+    ``load_table`` finds the current one. In the catalog, the table's name is a view of it.
+    """
+    if table_format in _TRANSACTIONAL_FORMATS:
+        return replace_table(rows, table, table_format)
+    if "/" in table:
+        journal = Journal(rows.sparkSession, table)
+        side = "side_b" if journal.latest() == "side_a" else "side_a"
+        stored = replace_table(rows, f"{table}/{side}", table_format)
+        journal.add(side)
+        return stored
+    return _swap_in_catalog(rows, table, table_format)
+
+
+def _swap_in_catalog(rows: DataFrame, table: str, table_format: str) -> DataFrame:
+    spark, side, other = rows.sparkSession, f"{table}_side_a", f"{table}_side_b"
+    exists = spark.catalog.tableExists(table)
+    is_view = exists and spark.catalog.getTable(table).tableType == "VIEW"
+    if is_view and spark.sql(f"SHOW CREATE TABLE {table}").first()[0].rstrip().endswith("_side_a"):
+        side, other = other, side
+    replace_table(rows, side, table_format)
+    if exists and not is_view:
+        # A plain table of that name becomes the other side, once the new rows are safe.
+        spark.sql(f"ALTER TABLE {table} RENAME TO {other}")
+    spark.sql(f"{'ALTER' if is_view else 'CREATE'} VIEW {table} AS SELECT * FROM {side}")
+    return spark.table(table)
+
+
 def column_names(schema: str) -> list[str]:
     """The columns of a schema written in DDL."""
     return StructType.fromDDL(schema).names
@@ -48,18 +88,23 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The stored rows, with columns in the declared order."""
-        if not find_paths(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.select(column_names(self.schema))
+        return self._read_folder(self.path)
+
+    def read_partition(self, value: object) -> DataFrame:
+        """The rows of one subfolder, without so much as listing the others."""
+        return self._read_folder(self.subfolder(value))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._writer(rows, "append").parquet(self.path)
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """One row for each key that is not stored yet. Appending only these is safe to repeat."""
-        return rows.dropDuplicates([key]).join(self.read().select(key), key, "left_anti")
+    def unseen(self, rows: DataFrame, key: str, among: Column | bool = True) -> DataFrame:
+        """One row for each key that is not stored yet. Appending only these is safe to repeat.
+
+        ``among`` may narrow the search to those stored rows that could have one of the keys.
+        """
+        stored = self.read().where(F.lit(among)).select(key)
+        return rows.dropDuplicates([key]).join(stored, key, "left_anti")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
@@ -83,6 +128,12 @@ class ParquetTable:
         """Where the rows with one value, a date or a number, are stored."""
         return f"{self.path}/{self.partition_column}={value}"
 
+    def _read_folder(self, folder: str) -> DataFrame:
+        if not find_paths(self.spark, folder):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(folder).select(column_names(self.schema))
+
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         writer = rows.select(column_names(self.schema)).write.mode(mode)
         return writer.partitionBy(self.partition_column) if self.partition_column else writer

@@ -83,8 +83,19 @@ def tidy_workspace(spark: SparkSession) -> Iterator[None]:
     finally:
         _materialized.reset(outer)
         for folder in made_here:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+            remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Callers pass only those that they have created themselves, in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
+def create_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a file and the folders above it. Fails if the file exists."""
+    file_system, path = _locate(spark, location)
+    file_system.create(path, False).close()
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -93,6 +104,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes in each file that matches a glob."""
+    file_system, path = _locate(spark, pattern)
+    return {file.getPath().toString(): file.getLen() for file in file_system.globStatus(path) or ()}
+
+
 def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
     """Give files rising modification times, where the file system allows it."""
     now_ms = time.time_ns() // 1_000_000

@@ -8,7 +8,7 @@ import pytest
 from certfleet import cli
 from certfleet.operators.probing import LiveNetwork
 from certfleet.plans.catalog import all_jobs
-from tests.support.rows import DAY, NOW, attempt, certificate, tuples, write_fleet
+from tests.support.rows import DAY, NOW, SECOND, attempt, certificate, tuples, write_fleet
 
 
 @pytest.fixture(autouse=True)
@@ -74,6 +74,24 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, tmp_path):
     assert tuples(spark.read.parquet(saved)) == [(1, 45, "expiring soon")]
 
 
+def test_the_report_takes_its_threshold_up_to_the_last_second(spark, tmp_path):
+    ends = {1: NOW + 15 * DAY - SECOND, 2: NOW + 15 * DAY}
+    attempts = [attempt(key, endpoint_id=key, **certificate(end)) for key, end in ends.items()]
+    data_dir = write_fleet(tmp_path, probe_runs=[(1, NOW, NOW)], probe_attempts=attempts)
+    saved = f"{tmp_path}/saved"
+
+    cli.main(["run", "expiring_report", data_dir, "--expiry-threshold", "14", "--save", saved])
+
+    assert tuples(spark.read.parquet(saved), "days_to_expiry") == [(14,)]
+
+
+@pytest.mark.parametrize(("options", "due"), [([], 1), (["--now", NOW.isoformat()], 0)])
+def test_the_present_is_the_clocks_unless_it_is_given(spark, tmp_path, options, due):
+    data_dir = write_fleet(tmp_path, host_list=[(1, "a.example", 443)], probe_attempts=[attempt(1)])
+    cli.main(["run", "endpoints_due", data_dir, "--save", f"{tmp_path}/due", *options])
+    assert spark.read.parquet(f"{tmp_path}/due").count() == due
+
+
 def test_an_option_that_the_job_lacks_is_refused(tmp_path):
     with pytest.raises(SystemExit, match="run_diff does not take seed"):
         cli.main(["run", "run_diff", str(tmp_path), "--seed", "1"])
