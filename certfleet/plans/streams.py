@@ -1,12 +1,14 @@
 """The streaming jobs, each fed a stored table in several batches until it has caught up.
 
-Given the same ``output_dir`` again, a job resumes from its saved progress.
+Given the same ``output_dir`` again, a job resumes from its saved progress and takes in the files
+that the table has gained since.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.operators.probing import RecordedNetwork
 from certfleet.plans.defaults import AS_OF
 from certfleet.sources import schemas
@@ -21,25 +23,40 @@ from certfleet.streaming.verdicts import StatusAlertStream, TeamSummaryStream, V
 
 
 def stream_assess_attempts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep a table of verdicts up to date as attempts arrive."""
-    return _follow_log(VerdictStream(spark, _folder(spark, output_dir)), data_dir)
+    job = VerdictStream(spark, _folder(spark, output_dir), expiry_threshold)
+    return _follow_log(job, data_dir)
 
 
 def stream_status_alerts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Raise, change and clear alerts only when an endpoint's status changes."""
-    return _follow_log(StatusAlertStream(spark, _folder(spark, output_dir)), data_dir)
+    job = StatusAlertStream(spark, _folder(spark, output_dir), expiry_threshold)
+    return _follow_log(job, data_dir)
 
 
 def stream_team_summary(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each team's counts current as its endpoints move from one status to another."""
     hosts = Fleet(spark, data_dir).hosts()
-    return _follow_log(TeamSummaryStream(spark, _folder(spark, output_dir), hosts), data_dir)
+    job = TeamSummaryStream(spark, _folder(spark, output_dir), hosts, expiry_threshold)
+    return _follow_log(job, data_dir)
 
 
 def stream_expiry_reminders(
@@ -71,12 +88,17 @@ def stream_missing_retries(
 
 
 def stream_probe_new_hosts(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    now: datetime = AS_OF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Probe each added or edited endpoint as its change arrives, on the recorded network."""
     fleet = Fleet(spark, data_dir)
     network = RecordedNetwork(fleet.replies(), now)
-    job = NewHostProbeStream(spark, _folder(spark, output_dir), network)
+    job = NewHostProbeStream(spark, _folder(spark, output_dir), network, expiry_threshold)
     return backfill(job, fleet.path("host_changes"), schemas.HOST_CHANGES)
 
 

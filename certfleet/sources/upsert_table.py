@@ -1,14 +1,15 @@
 """Upserts on plain Parquet, for clusters without a table format that has ``MERGE``."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certfleet.operators.skew import first_per_group
+from certfleet.sources.pruning import covering
 from certfleet.sources.tables import column_names, no_rows
-from certfleet.sources.workspace import find_paths
+from certfleet.sources.workspace import find_paths, remove_own_folder
 
 
 @dataclass(frozen=True)
@@ -17,9 +18,11 @@ class UpsertTable:
 
     An upsert writes only its own rows, to a new numbered folder, so its cost does not grow with the
     table. A folder counts once Spark has marked it complete: a write that stops changes nothing.
-    Folders are named by the range of upserts that they hold, and are never changed or removed.
+    Folders are named by the range of upserts that they hold, and are never changed. A writer
+    removes those that it wrote itself once they have been folded and another fold has followed.
 
     Attributes:
+        key: Files are sorted by these columns, so put first the one that reads will ask for.
         prefer: Sorts the rows of one key so that the winner comes first. Ties, and all conflicts
             if this is empty, go to the later upsert.
         fold_every: So many folders, two or more, are folded into one, and so on upwards, to keep
@@ -32,15 +35,17 @@ class UpsertTable:
     key: Sequence[str]
     prefer: Sequence[Column] = ()
     fold_every: int = 16
+    _written: set[range] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a table of key columns, only the rows it mentions.
+        """The current rows; with ``matching``, a table of numeric key columns, only those it names.
 
-        These, like the rows that a later filter on key columns keeps, are picked before merging.
+        These, like the rows that a later filter on key columns keeps, are picked before merging,
+        and the files and pages that cannot hold any are not read.
         """
         rows = self._load(self._current_folders())
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.where(covering(matching)).join(matching, matching.columns, "left_semi")
         return self._winners(rows).where(~F.col("_deleted")).select(column_names(self.schema))
 
     def upsert(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
@@ -80,8 +85,12 @@ class UpsertTable:
             width *= self.fold_every
         if width > 1:
             span = range(number - width + 1, number + 1)
-            inside = [folder for folder in self._current_folders() if folder[0] in span]
-            self._write(self._winners(self._load(inside)), span)
+            current = self._current_folders()
+            inside = self._load([folder for folder in current if folder[0] in span])
+            self._write(self._winners(inside.repartitionByRange(*self.key)), span)
+            for folded_earlier in self._written - {span, *current}:
+                remove_own_folder(self.spark, self._location(folded_earlier))
+                self._written.remove(folded_earlier)
 
     def _current_folders(self) -> list[range]:
         """The complete folders that have not been folded into another."""
@@ -100,48 +109,13 @@ class UpsertTable:
         return f"{self.path}/upserts-{span[0]:09d}-{span[-1]:09d}"
 
     def _write(self, rows: DataFrame, span: range) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.sortWithinPartitions(*self.key).write.mode("errorifexists")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._location(span))
+        self._written.add(span)
 
     def _load(self, spans: Sequence[range]) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _upsert bigint"
         if not spans:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self._location, spans))
-
-
-class TimedTable:
-    """An upsert table keyed by an id and a time, whose recent rows can be read without the rest.
-
-    Times are passed as microseconds since 1970, and are stored in that form as well, because
-    Parquet files cannot be skipped by timestamps in the encoding that Spark writes by default.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        id_column: str = "attempt_id",
-        time_column: str = "observed_at",
-    ):
-        self._time = F.unix_micros(time_column)
-        self._table = UpsertTable(spark, path, f"{schema}, micros bigint", [id_column, "micros"])
-
-    def read(self) -> DataFrame:
-        """All current rows."""
-        return self._table.read().drop("micros")
-
-    def since(self, start: int) -> DataFrame:
-        """The current rows from a time on."""
-        return self._table.read().where(F.col("micros") >= start)
-
-    def add(self, rows: DataFrame) -> int | None:
-        """Upsert rows, and return the time of the oldest if there are any."""
-        stored = self._table.upsert(rows.withColumn("micros", self._time))
-        return stored.agg(F.min("micros")).first()[0]
-
-    def replace_since(self, start: int, rows: DataFrame) -> None:
-        """From a time on, make the table equal to the given rows. Earlier rows are ignored."""
-        recent = rows.withColumn("micros", self._time).where(F.col("micros") >= start)
-        self._table.revise(before=self.since(start), after=recent)

@@ -1,38 +1,69 @@
-"""Feeding a stored table through a streaming job, to build up its tables from history."""
+"""Feeding a stored table through a streaming job, to build up its tables and keep them current."""
 
 import math
-import uuid
 
 from pyspark.sql import DataFrame
 
-from certfleet.sources.workspace import date_in_order, find_paths
+from certfleet.sources.tables import ParquetTable
+from certfleet.sources.workspace import (
+    date_in_order,
+    file_sizes,
+    find_paths,
+    materialize,
+    tidy_workspace,
+)
 from certfleet.streaming.job import StreamJob
 
+_SOURCE_FILES = "path string, length bigint, modificationTime timestamp"
+_MOST_ROWS_PER_FILE = 2_000_000
 
-def backfill(job: StreamJob, path: str, schema: str, batches: int = 3) -> DataFrame:
-    """Stream a Parquet table through a job in about ``batches`` batches, and return its result.
 
-    A batch is made of whole files. A table with enough files is streamed where it lies. Otherwise
-    the columns that the job needs are first copied into smaller files in the job's folder, once.
+def backfill(
+    job: StreamJob, path: str, schema: str, batches: int = 3, batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """Stream what is new in a Parquet table through a job, and return the job's result.
+
+    The columns that the job needs are copied from each file not seen before into the job's inbox,
+    which is all that the stream reads. The new rows arrive in about ``batches`` batches, or in more
+    to keep each within ``batch_bytes``, which bounds the work that a failure repeats.
     """
-    reader = job.spark.read.schema(schema)
-    table = reader.parquet(path)
-    if len(table.inputFiles()) < batches:
-        path = _split_into_files(job, table, batches * job.spark.sparkContext.defaultParallelism)
-        table = reader.parquet(path)
+    inbox = f"{job.folder}/inbox"
+    with tidy_workspace(job.spark):
+        new_files = _stage(job, path, schema, inbox, batches)
 
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    sizes = file_sizes(job.spark, f"{inbox}/part-*")
+    files_per_batch = min(
+        math.ceil((new_files or len(sizes)) / batches), max(batch_bytes // max(sizes.values()), 1)
+    )
     stream = job.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return job.catch_up(stream.parquet(path))
+    return job.catch_up(stream.parquet(inbox))
+
 
+def _stage(job: StreamJob, path: str, schema: str, inbox: str, batches: int) -> int:
+    """Copy the files that are new or have changed, and return how many files that made.
+
+    Files are noted only once they are copied. A stop in between copies them again, and redelivered
+    rows change no job's result.
+    """
+    spark, in_inbox = job.spark, f"{inbox}/part-*"
+    staged = ParquetTable(spark, f"{job.folder}/staged", _SOURCE_FILES)
+    known = staged.read()
+    listed = spark.read.load(path, "binaryFile").select(*known.columns)
+    fresh = materialize(listed.join(known, known.columns, "left_anti"), "fresh-files")
+    # One short row per file, like the listing that Spark itself keeps for any scan.
+    paths, before = sorted(row.path for row in fresh.collect()), file_sizes(spark, in_inbox)
+    if before and not paths:
+        return 0
 
-def _split_into_files(job: StreamJob, table: DataFrame, files: int) -> str:
-    """The job's progress names the files it has read, so a complete copy is always used again."""
-    if complete := find_paths(job.spark, f"{job.folder}/backfill-*/_SUCCESS"):
-        return complete[0].removesuffix("/_SUCCESS")
-    copy = f"{job.folder}/backfill-{uuid.uuid4().hex}"
-    rows_per_file = math.ceil(table.count() / files)
-    table.select(*job.input_columns).write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+    # In a table that is a folder, the names of subfolders may hold columns.
+    base = {"basePath": path} if find_paths(spark, f"{path}/*=*") else {}
+    rows = spark.read.schema(schema).options(**base).parquet(*paths)
+    files = batches * spark.sparkContext.defaultParallelism
+    rows_per_file = min(math.ceil(rows.count() / files), _MOST_ROWS_PER_FILE)
+    writer = rows.select(*job.input_columns).write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(inbox, mode="append")
     # A stream takes the oldest files first. In the table's own order, batches revise far less.
-    date_in_order(job.spark, sorted(find_paths(job.spark, f"{copy}/part-*")))
-    return copy
+    copies = sorted(file_sizes(spark, in_inbox).keys() - before.keys())
+    date_in_order(spark, copies)
+    staged.append(fresh)
+    return len(copies)

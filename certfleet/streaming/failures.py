@@ -1,23 +1,29 @@
 """Watching failures as they arrive: their rates, their bursts and their retries."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certfleet.functions.counts import failure_counts
-from certfleet.functions.times import micros
+from certfleet.functions.times import floor_div, micros
 from certfleet.functions.vocabulary import FAILURE_COLUMNS
 from certfleet.operators.incidents import failure_bursts, match_retries
+from certfleet.operators.skew import lookup
 from certfleet.operators.verdicts import grade_attempts, with_validity
 from certfleet.sources.tables import column_names
-from certfleet.sources.upsert_table import TimedTable, UpsertTable
-from certfleet.streaming.job import OUTCOME_COLUMNS, StreamJob, batch_time
-
-_WINDOW_COUNTS = """
-    window_start timestamp, batch timestamp, attempts bigint, input_errors bigint,
-    network_errors bigint, cert_errors bigint, unknown_errors bigint
+from certfleet.sources.upsert_table import UpsertTable
+from certfleet.sources.workspace import materialize, materialize_measured
+from certfleet.streaming.job import OUTCOME_COLUMNS, StreamJob
+
+_SEEN = "cell bigint, attempt_id bigint, issue_category string"
+_CELL_COUNTS = """
+    cell bigint, attempts bigint, input_errors bigint, network_errors bigint, cert_errors bigint,
+    unknown_errors bigint
 """
+# Parquet can skip files by these two numbers: a hash of the hostname, and a time in microseconds.
+_HOST_AND_TIME = "host bigint, micros bigint"
 _FAILURES = "attempt_id bigint, endpoint_id bigint, hostname string, observed_at timestamp"
 _BURSTS = """
     hostname string, started_at timestamp, last_at timestamp, failures bigint, endpoints bigint
@@ -27,64 +33,50 @@ _TRIES = """
     is_valid boolean
 """
 _RETRIES = """
-    attempt_id bigint, run_id bigint, endpoint_id bigint, observed_at timestamp,
-    retry_attempt_id bigint, outcome string
+    attempt_id bigint, run_id bigint, endpoint_id bigint, retry_attempt_id bigint, outcome string
 """
 
 
 class FailureWindowStream(StreamJob):
     """Attempts and failures by category, over sliding windows of the time they were observed.
 
-    By default every attempt counts once, however late or often it arrives, for which the state
-    store keeps every attempt's id. With a ``max_lateness`` such as ``"7 days"`` a watermark bounds
-    the state, and attempts later than that are ignored.
+    Time is cut into cells, of which every window is a whole number. Attempts are stored by cell,
+    and a batch recounts just the cells that it touches. So each attempt counts once, however late
+    or often it arrives, and the stream itself holds no state.
     """
 
     input_columns = OUTCOME_COLUMNS
-    output_mode = "update"
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        length: str = "30 minutes",
-        slide: str = "10 minutes",
-        max_lateness: str | None = None,
+        length: timedelta = timedelta(minutes=30),
+        slide: timedelta = timedelta(minutes=10),
     ):
         super().__init__(spark, folder)
-        self._window = F.window("observed_at", length, slide)
-        self._max_lateness = max_lateness
-        # What each batch added to each window. A repeated batch replaces its own share.
-        self._shares = UpsertTable(
-            spark, f"{folder}/windows", _WINDOW_COUNTS, ["window_start", "batch"]
-        )
+        self._spans = [f"{micros(span)} microseconds" for span in (length, slide)]
+        self._cell_micros = math.gcd(micros(length), micros(slide))
+        self._seen = UpsertTable(spark, f"{folder}/seen", _SEEN, ["cell", "attempt_id"])
+        self._counts = UpsertTable(spark, f"{folder}/counts", _CELL_COUNTS, ["cell"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        outcomes = grade_attempts(stream).withColumn("batch", batch_time())
-        if self._max_lateness:
-            outcomes = outcomes.withWatermark("observed_at", self._max_lateness)
-        # A streaming dropDuplicates would send all copies of an attempt to one task. An aggregate
-        # merges them before the shuffle, and an attempt is new while only one batch has held it.
-        return (
-            outcomes.groupBy("attempt_id", "observed_at", "issue_category")
-            .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("batch"))
-            .where(F.col("first_batch") == F.col("batch"))
-        )
+        cell = floor_div(F.unix_micros("observed_at"), self._cell_micros)
+        return grade_attempts(stream).withColumn("cell", cell).select(column_names(_SEEN))
 
     def absorb(self, batch: DataFrame) -> None:
-        self._shares.upsert(
-            batch.groupBy(self._window, "batch")
-            .agg(F.count("*").alias("attempts"), *failure_counts())
-            .withColumn("window_start", F.col("window.start"))
-        )
+        cells = self._seen.upsert(batch.distinct()).select("cell").distinct()
+        attempts = self._seen.read(cells).groupBy("cell")
+        self._counts.upsert(attempts.agg(F.count("*").alias("attempts"), *failure_counts()))
 
     def result(self) -> DataFrame:
-        failures = FAILURE_COLUMNS.values()
+        counted = ["attempts", *FAILURE_COLUMNS.values()]
         return (
-            self._shares.read()
-            .groupBy("window_start")
-            .agg(*(F.sum(name).alias(name) for name in ("attempts", *failures)))
-            .withColumn("failure_rate", sum(map(F.col, failures)) / F.col("attempts"))
+            self._counts.read()
+            .groupBy(F.window(F.timestamp_micros(F.col("cell") * self._cell_micros), *self._spans))
+            .agg(*(F.sum(name).alias(name) for name in counted))
+            .select(F.col("window.start").alias("window_start"), *counted)
+            .withColumn("failure_rate", sum(map(F.col, counted[1:])) / F.col("attempts"))
         )
 
 
@@ -92,8 +84,8 @@ class FailureBurstStream(StreamJob):
     """Each host's closely spaced failures, folded into bursts.
 
     A late failure can join two bursts, which a session window cannot undo once it has emitted them.
-    So each batch reopens the bursts that its oldest failure could touch, and all after them, and
-    rebuilds them from the stored failures of that period.
+    So a batch reopens, for each of its own hosts, the bursts in reach of that host's new failures,
+    and rebuilds them from the host's stored failures of that period.
     """
 
     input_columns = OUTCOME_COLUMNS
@@ -108,33 +100,39 @@ class FailureBurstStream(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         self._min_failures = min_failures
-        self._failures = TimedTable(spark, f"{folder}/failures", _FAILURES)
-        self._bursts = TimedTable(spark, f"{folder}/bursts", _BURSTS, "hostname", "last_at")
+        self._failures, self._bursts = (
+            UpsertTable(spark, f"{folder}/{name}", f"{schema}, {_HOST_AND_TIME}", key)
+            for name, schema, key in (
+                ("failures", _FAILURES, ["host", "micros", "attempt_id"]),
+                ("bursts", _BURSTS, ["host", "micros", "hostname"]),
+            )
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed = with_validity(stream).where(~F.col("is_valid") & F.col("hostname").isNotNull())
-        return failed.withColumn("hostname", F.lower("hostname")).select(column_names(_FAILURES))
+        failed = failed.withColumn("hostname", F.lower("hostname")).select(column_names(_FAILURES))
+        return failed.withColumns(_host_and_time("observed_at"))
 
     def absorb(self, batch: DataFrame) -> None:
-        oldest = self._failures.add(batch)
-        if oldest is None:
-            return
-        in_reach = oldest - micros(self._gap)
-        reopened = self._bursts.since(in_reach)
-        start = reopened.agg(F.least(F.min(F.unix_micros("started_at")), F.lit(oldest))).first()[0]
-        rebuilt = failure_bursts(self._failures.since(start), self._gap)
-        self._bursts.replace_since(in_reach, rebuilt)
+        at, gap, started = F.col("micros"), micros(self._gap), F.unix_micros("started_at")
+        arrived = self._failures.upsert(batch.distinct())
+        reach = arrived.select("host", (at - gap).alias("since"), (at + gap).alias("until"))
+        reopened = materialize(_during(self._bursts, reach, started), "reopened-bursts")
+        failures = _during(self._failures, reach.union(reopened.select("host", started, at)), at)
+        rebuilt = failure_bursts(failures, self._gap).withColumns(_host_and_time("last_at"))
+        self._bursts.revise(before=reopened, after=rebuilt)
 
     def result(self) -> DataFrame:
-        return self._bursts.read().where(F.col("failures") >= self._min_failures)
+        bursts = self._bursts.read().select(column_names(_BURSTS))
+        return bursts.where(F.col("failures") >= self._min_failures)
 
 
 class MissingRetryStream(StreamJob):
     """Each failed first attempt with its retry: ``recovered``, ``failed_again`` or ``missing``.
 
     An outer join of two streams would have to give up on a retry at its watermark. Here an attempt
-    stands as missing until its retry arrives, however late: each batch matches the attempts again
-    that its oldest row could concern, and all after them.
+    stands as missing until its retry arrives, however late: each batch matches the attempts of
+    its own checks again.
     """
 
     input_columns = OUTCOME_COLUMNS
@@ -142,8 +140,9 @@ class MissingRetryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(seconds=60)):
         super().__init__(spark, folder)
         self._within = within
-        self._tries = TimedTable(spark, f"{folder}/tries", _TRIES)
-        self._retries = TimedTable(spark, f"{folder}/retries", _RETRIES)
+        key = ["run_id", "endpoint_id", "attempt_id"]
+        self._tries = UpsertTable(spark, f"{folder}/tries", _TRIES, key)
+        self._retries = UpsertTable(spark, f"{folder}/retries", _RETRIES, key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed_first = (F.col("attempt") == 1) & F.col("error").isNotNull()
@@ -151,12 +150,24 @@ class MissingRetryStream(StreamJob):
         return tries.select(column_names(_TRIES))
 
     def absorb(self, batch: DataFrame) -> None:
-        oldest = self._tries.add(batch)
-        if oldest is None:
-            return
-        in_reach = oldest - micros(self._within)
-        matched = match_retries(self._tries.since(in_reach), self._within)
-        self._retries.replace_since(in_reach, matched)
+        checks = self._tries.upsert(batch.distinct()).select("run_id", "endpoint_id").distinct()
+        self._retries.upsert(match_retries(self._tries.read(checks), self._within))
 
     def result(self) -> DataFrame:
-        return self._retries.read().drop("observed_at")
+        return self._retries.read()
+
+
+def _host_and_time(time: str) -> dict[str, Column]:
+    return {"host": F.xxhash64("hostname"), "micros": F.unix_micros(time)}
+
+
+def _during(table: UpsertTable, periods: DataFrame, start: Column) -> DataFrame:
+    """The rows, lasting from ``start`` to ``micros``, within reach of their host's periods."""
+    spans, overall = materialize_measured(
+        periods.groupBy("host").agg(F.min("since").alias("since"), F.max("until").alias("until")),
+        "host-spans",
+        since=F.min("since"),
+    )
+    rows = table.read(spans.select("host")).where(F.col("micros") >= F.lit(overall["since"]))
+    in_span = (F.col("micros") >= F.col("since")) & (start <= F.col("until"))
+    return lookup(rows, spans, ["host"], "inner").where(in_span).drop("since", "until")

@@ -8,6 +8,7 @@ from certfleet.operators.host_list import UPSERT, change_kind
 from certfleet.operators.probing import Network
 from certfleet.operators.skew import first_per_group
 from certfleet.operators.verdicts import VERDICT_COLUMNS, grade_attempts
+from certfleet.sources.pruning import covering
 from certfleet.sources.tables import ParquetTable
 from certfleet.sources.workspace import materialize
 from certfleet.streaming.job import StreamJob
@@ -46,7 +47,8 @@ class NewHostProbeStream(StreamJob):
         return upserts.select("change_id", "endpoint_id", "hostname", "port")
 
     def absorb(self, batch: DataFrame) -> None:
-        changes = materialize(self._verdicts.unseen(batch, "change_id"), "new-hosts")
+        unseen = self._verdicts.unseen(batch, "change_id", covering(batch.select("change_id")))
+        changes = materialize(unseen, "new-hosts")
         # One endpoint can change twice in a batch, so each change is probed under its own id.
         targets = changes.withColumn("endpoint_id", F.col("change_id"))
         attempts = materialize(self._network.probe(targets), "new-host-attempts")

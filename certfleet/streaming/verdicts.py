@@ -4,22 +4,29 @@ An attempt may arrive days late and still overturn a verdict, so no watermark co
 state of these jobs. They keep it in tables instead, where old checks cost storage but no memory.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.functions.counts import status_counts
+from certfleet.functions.vocabulary import STATUS_COLUMNS
 from certfleet.operators.history import status_alerts
 from certfleet.operators.ownership import with_team
 from certfleet.operators.skew import first_per_group
 from certfleet.operators.verdicts import (
     CHECK_COLUMNS,
     CHECK_KEY,
+    CHECK_ORDER,
     deciding_order,
     grade_attempts,
     latest_checks,
 )
+from certfleet.sources.pruning import covering
+from certfleet.sources.tables import column_names
 from certfleet.sources.upsert_table import UpsertTable
+from certfleet.sources.workspace import materialize
 from certfleet.streaming.job import OUTCOME_COLUMNS, StreamJob
 
 _STATUSES = """
@@ -35,12 +42,19 @@ _ALERTS = """
     endpoint_id bigint, run_id bigint, observed_at timestamp, old_status string, new_status string,
     alert string
 """
-_LATEST = "endpoint_id bigint, observed_at timestamp, cert_status string"
+_TAILS = f"""
+    endpoint_id bigint, checks array<struct<{_STATUSES}>>, settled_run bigint,
+    settled_order struct<observed_at: timestamp, attempt_id: bigint>
+"""
+_LATEST = "bucket int, endpoint_id bigint, team string, observed_at timestamp, cert_status string"
 _SUMMARY = """
     team string, valid bigint, expiring_soon bigint, expired bigint, invalid bigint,
     updated_at timestamp
 """
 
+_TAIL_CHECKS = 4
+_SUMMARY_BUCKETS = 4096
+
 
 class _CheckStream(StreamJob):
     """Keeps a table of checks in which each check's deciding attempt wins, whenever it arrives."""
@@ -61,9 +75,8 @@ class _CheckStream(StreamJob):
         return grade_attempts(stream, self._expiry_threshold)
 
     def _store_checks(self, graded: DataFrame) -> DataFrame:
-        """Upsert a batch's best attempt for each check, and return the endpoints concerned."""
-        stored = self._checks.upsert(first_per_group(graded, CHECK_KEY, deciding_order()))
-        return stored.select("endpoint_id")
+        """Upsert a batch's best attempt for each check, and return those attempts."""
+        return self._checks.upsert(first_per_group(graded, CHECK_KEY, deciding_order()))
 
 
 class VerdictStream(_CheckStream):
@@ -79,28 +92,71 @@ class VerdictStream(_CheckStream):
         return self._checks.read().select(*CHECK_COLUMNS)
 
 
-class StatusAlertStream(_CheckStream):
-    """An alert for each change of status. Late attempts correct or withdraw earlier alerts."""
+class _TimelineStream(_CheckStream):
+    """Hands on the stretch of each endpoint's checks that a batch may have changed.
+
+    Each endpoint's last few checks, its tail, are kept apart. The oldest check of a full tail, and
+    all before it, count as settled. Attempts that come after those need only the tail, so the work
+    does not grow with the history. Only an attempt that is later still has its endpoint's whole
+    history read.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
     ):
         super().__init__(spark, folder, expiry_threshold)
-        self._alerts = UpsertTable(spark, f"{folder}/alerts", _ALERTS, CHECK_KEY)
+        self._tails = UpsertTable(spark, f"{folder}/tails", _TAILS, ["endpoint_id"])
 
     def absorb(self, batch: DataFrame) -> None:
-        endpoints = self._store_checks(batch)
+        stretches = materialize(self._stretches(self._store_checks(batch)), "stretches")
+        self.follow(stretches)
+        self._tails.upsert(_tails_of(stretches))
+
+    @abstractmethod
+    def follow(self, stretches: DataFrame) -> None:
+        """Update the job's tables. A stretch starts with a ``settled`` check or with the first."""
+
+    def _stretches(self, arrived: DataFrame) -> DataFrame:
+        reach = arrived.groupBy("endpoint_id").agg(
+            F.min("run_id").alias("run"), F.min(F.struct(*CHECK_ORDER)).alias("order")
+        )
+        settled_run, settled_order = F.col("settled_run"), F.col("settled_order")
+        is_late = (F.col("run") <= settled_run) | (F.col("order") <= settled_order)
+        tails = self._tails.read(arrived.select("endpoint_id")).join(reach, "endpoint_id")
+        tails = materialize(tails.withColumn("late", is_late.eqNullSafe(True)), "tails")
+
+        recent = tails.where(~F.col("late")).select(F.inline("checks"), settled_run, settled_order)
+        whole = self._checks.read(tails.where("late").select("endpoint_id"))
+        known = recent.unionByName(arrived.unionByName(whole), allowMissingColumns=True)
+        settled = F.col("attempt_id").eqNullSafe(settled_order["attempt_id"])
+        return first_per_group(known, CHECK_KEY, deciding_order()).withColumn("settled", settled)
+
+
+class StatusAlertStream(_TimelineStream):
+    """An alert for each change of status. Late attempts correct or withdraw earlier alerts."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+    ):
+        super().__init__(spark, folder, expiry_threshold)
+        self._alerts = UpsertTable(spark, f"{folder}/alerts", _ALERTS, ["run_id", "endpoint_id"])
+
+    def follow(self, stretches: DataFrame) -> None:
+        open_checks = stretches.where(~F.col("settled")).select("run_id", "endpoint_id")
         self._alerts.revise(
-            before=self._alerts.read(endpoints),
-            after=status_alerts(self._checks.read(endpoints)),
+            before=self._alerts.read(open_checks),
+            after=status_alerts(stretches).join(open_checks, open_checks.columns, "left_semi"),
         )
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-class TeamSummaryStream(_CheckStream):
-    """Each team's endpoints, counted by the status of their latest check."""
+class TeamSummaryStream(_TimelineStream):
+    """Each team's endpoints, counted by the status of their latest check.
+
+    Counts are kept per bucket of endpoints, and a batch recounts only the buckets that it touches.
+    """
 
     def __init__(
         self,
@@ -111,19 +167,44 @@ class TeamSummaryStream(_CheckStream):
     ):
         super().__init__(spark, folder, expiry_threshold)
         self._hosts = hosts
-        self._latest = UpsertTable(spark, f"{folder}/latest", _LATEST, ["endpoint_id"])
+        self._latest = UpsertTable(spark, f"{folder}/latest", _LATEST, ["bucket", "endpoint_id"])
+        self._counts = UpsertTable(
+            spark, f"{folder}/counts", f"bucket int, {_SUMMARY}", ["bucket", "team"]
+        )
         self._summary = UpsertTable(spark, f"{folder}/summary", _SUMMARY, ["team"])
 
-    def absorb(self, batch: DataFrame) -> None:
-        # A revision can move a check back in time, so the latest is sought among all checks.
-        endpoints = self._store_checks(batch)
-        self._latest.upsert(latest_checks(self._checks.read(endpoints)))
-        summary = (
-            with_team(self._latest.read(), self._hosts)
-            .groupBy("team")
+    def follow(self, stretches: DataFrame) -> None:
+        owners = self._hosts.where(covering(stretches.select("endpoint_id")))
+        bucket = F.pmod(F.hash("endpoint_id"), F.lit(_SUMMARY_BUCKETS))
+        latest = with_team(latest_checks(stretches), owners).withColumn("bucket", bucket)
+        buckets = self._latest.upsert(latest).select("bucket").distinct()
+
+        recounted = (
+            self._latest.read(buckets)
+            .groupBy("bucket", "team")
             .agg(*status_counts(), F.max("observed_at").alias("updated_at"))
         )
+        self._counts.revise(before=self._counts.read(buckets), after=recounted)
+        totals = [F.sum(name).alias(name) for name in STATUS_COLUMNS.values()]
+        teams = self._counts.read().groupBy("team")
+        summary = teams.agg(*totals, F.max("updated_at").alias("updated_at"))
         self._summary.revise(before=self._summary.read(), after=summary)
 
     def result(self) -> DataFrame:
         return self._summary.read()
+
+
+def _tails_of(stretches: DataFrame) -> DataFrame:
+    """Each endpoint's last checks, and the greatest run and check order among its settled ones."""
+    latest_first = Window.partitionBy("endpoint_id").orderBy(*map(F.desc, CHECK_ORDER))
+    age, check = F.col("age"), F.struct(*column_names(_STATUSES))
+    settled_run = F.greatest("run_id", "settled_run")
+    return (
+        stretches.withColumn("age", F.row_number().over(latest_first))
+        .groupBy("endpoint_id")
+        .agg(
+            F.collect_list(F.when(age <= _TAIL_CHECKS, check)).alias("checks"),
+            F.max(F.when(age >= _TAIL_CHECKS, settled_run)).alias("settled_run"),
+            F.max(F.when(age >= _TAIL_CHECKS, F.struct(*CHECK_ORDER))).alias("settled_order"),
+        )
+    )

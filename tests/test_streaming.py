@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from certfleet.sources import schemas
+from certfleet.streaming import failures
+from certfleet.streaming import verdicts as verdict_streams
 from certfleet.streaming.backfill import backfill
 from certfleet.streaming.failures import FailureBurstStream, FailureWindowStream, MissingRetryStream
 from certfleet.streaming.job import StreamJob
@@ -78,6 +81,18 @@ def failure(attempt_id: int, minutes: int = 0, **columns: object) -> dict:
     return attempt(attempt_id, error=TIMED_OUT, observed_at=NOW + minutes * MINUTE, **columns)
 
 
+def watch(monkeypatch: pytest.MonkeyPatch, module: ModuleType, operator: str) -> list[int]:
+    """Collects the ids of the attempts that a stream hands to one of its operators."""
+    seen, original = [], getattr(module, operator)
+
+    def watched(rows: DataFrame, *arguments: object) -> DataFrame:
+        seen.extend(attempt_id for (attempt_id,) in tuples(rows, "attempt_id"))
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(module, operator, watched)
+    return seen
+
+
 def test_a_late_attempt_revises_a_verdict_only_if_it_decides(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, VerdictStream)
     verdicts = inbox.deliver(failure(1), attempt(4, endpoint_id=2, attempt=2))
@@ -138,11 +153,56 @@ def test_an_attempt_counts_once_in_each_of_its_windows_however_late(spark, tmp_p
     ]
 
 
-def test_a_watermark_gives_up_only_on_attempts_beyond_the_allowed_lateness(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, FailureWindowStream, slide="30 minutes", max_lateness="7 days")
-    inbox.deliver(attempt(1))
-    windows = inbox.deliver(*(attempt(days, observed_at=NOW - days * DAY) for days in (6, 8)))
-    assert tuples(windows, "window_start", "attempts") == [(NOW - 6 * DAY, 1), (NOW, 1)]
+def test_one_late_attempt_recounts_only_its_own_windows_and_no_state_is_kept(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, FailureWindowStream, slide=30 * MINUTE)
+    inbox.deliver(*(attempt(days, observed_at=NOW - days * DAY) for days in (0, 6, 8)))
+
+    windows = inbox.deliver(attempt(9, observed_at=NOW - 8 * DAY))
+
+    expected = [(NOW - 8 * DAY, 2), (NOW - 6 * DAY, 1), (NOW, 1)]
+    assert tuples(windows, "window_start", "attempts") == expected
+    last_upsert = spark.read.parquet(str(max(tmp_path.glob("job/counts/*"))))
+    assert tuples(last_upsert, "attempts") == [(2,)]
+    assert not list(tmp_path.glob("job/progress/state"))
+
+
+def test_one_late_failure_rebuilds_only_its_hosts_bursts_nearby(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, FailureBurstStream)
+    inbox.deliver(
+        failure(1), failure(2, minutes=4), failure(3, minutes=600), failure(4, hostname="b")
+    )
+    rebuilt = watch(monkeypatch, failures, "failure_bursts")
+
+    actual = tuples(inbox.deliver(failure(5, minutes=8)), "hostname", "failures")
+    assert actual == [("a.example", 3)]
+    assert rebuilt == [1, 2, 5]
+
+
+def test_one_late_retry_rematches_only_its_own_check(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, MissingRetryStream)
+    inbox.deliver(failure(1), failure(2, endpoint_id=2), failure(3, minutes=600, run_id=2))
+    rematched = watch(monkeypatch, failures, "match_retries")
+
+    assert inbox.deliver(attempt(4, attempt=2)).where("outcome = 'missing'").count() == 2
+    assert rematched == [1, 4]
+
+
+def test_alerts_read_an_endpoints_history_only_for_a_very_late_attempt(
+    spark, tmp_path, monkeypatch
+):
+    inbox = Inbox(spark, tmp_path, StatusAlertStream)
+    *past, newest = history([{}] + [TIMED_OUT] * 7 + [{}])
+    inbox.deliver(*past, *history([{}] * 8, endpoint_id=2))
+    read = watch(monkeypatch, verdict_streams, "status_alerts")
+
+    assert tuples(inbox.deliver(newest), "run_id", "alert") == [(1, "raised"), (8, "cleared")]
+    assert read == list(range(1004, 1009))
+
+    read.clear()
+    resumed = attempt(5000, run_id=1, attempt=2, observed_at=NOW + 6.5 * DAY)
+    expected = [(1, "cleared"), (2, "raised"), (7, "raised"), (8, "cleared")]
+    assert tuples(inbox.deliver(resumed), "run_id", "alert") == expected
+    assert read == [1000, *range(1002, 1009), 5000]
 
 
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
@@ -224,11 +284,11 @@ def test_a_backfill_takes_its_batches_in_order_and_does_not_repeat_them(spark, t
         ]
 
 
-def test_a_log_with_a_folder_per_run_is_streamed_where_it_lies(spark, tmp_path):
-    log = str(tmp_path / "log")
+def test_a_log_with_a_folder_per_run_is_streamed_in_batches_of_bounded_size(spark, tmp_path):
+    log, job = str(tmp_path / "log"), VerdictStream(spark, str(tmp_path / "job"))
     attempts_of(spark, history([{}] * 6)).write.partitionBy("run_id").parquet(log)
 
-    verdicts = backfill(VerdictStream(spark, str(tmp_path / "job")), log, schemas.PROBE_ATTEMPTS)
+    verdicts = backfill(job, log, schemas.PROBE_ATTEMPTS, batch_bytes=1)
 
     assert tuples(verdicts, "run_id") == [(run_id,) for run_id in range(6)]
-    assert sorted(path.name for path in tmp_path.glob("job/*")) == ["checks", "progress"]
+    assert len(list(tmp_path.glob("job/checks/*"))) == 6
