@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from certfleet.functions.hostnames import dns_name
 from certfleet.functions.times import instant
 from certfleet.operators.skew import lookup
 from certfleet.operators.verdicts import with_validity
@@ -57,10 +58,14 @@ class LiveNetwork:
     keeps ``connections_per_task`` probes in flight. Unless ``tasks`` is given, every core gets one,
     or more to keep them short: a lost executor then costs minutes of probing, not hours.
     Turn speculative execution off, since a task that runs twice connects twice.
+
+    The endpoints of a hostname are dealt into ``connections_per_host`` lanes. A lane belongs to one
+    task and is dialled in sequence, so no cluster, however large, floods a shared gateway.
     """
 
     timeout_ms: int = TIMEOUT_MS
     connections_per_task: int = 128
+    connections_per_host: int = 64
     tasks: int | None = None
     fetch: tls.Fetch = tls.fetch_certificate
 
@@ -76,7 +81,9 @@ class LiveNetwork:
         )
         cores = hosts.sparkSession.sparkContext.defaultParallelism
         tasks = self.tasks or max(cores, hosts.count() // _ENDPOINTS_PER_TASK)
-        spread = hosts.select(*_ENDPOINT).repartition(tasks, "endpoint_id")
+        lane_no = F.pmod(F.xxhash64("endpoint_id"), F.lit(self.connections_per_host))
+        lane = F.xxhash64(dns_name(F.col("hostname")), lane_no).alias("lane")
+        spread = hosts.select(*_ENDPOINT, lane).repartition(tasks, "lane")
         return spread.mapInArrow(dialler.probe_batches, schema)
 
 
@@ -84,7 +91,7 @@ class LiveNetwork:
 class RecordedNetwork:
     """A table of replies by hostname, port and attempt number, as they were at ``recorded_at``.
 
-    Probing is a single join: the attempts of each address are worked out once, however often the
+    Probing is a join: the attempts of each address are worked out once, however often the
     address is listed.
     """
 
@@ -94,7 +101,7 @@ class RecordedNetwork:
 
     def probe(self, hosts: DataFrame) -> DataFrame:
         """See ``Network.probe``."""
-        found = lookup(hosts.select(*_ENDPOINT), self._conversations(), _ADDRESS)
+        found = lookup(hosts.select(*_ENDPOINT), self._conversations(hosts), _ADDRESS)
         attempts_made = F.when(F.col("first.is_valid"), 1).otherwise(MAX_ATTEMPTS)
         attempts = found.withColumn("attempt", F.explode(F.sequence(F.lit(1), attempts_made)))
 
@@ -114,10 +121,11 @@ class RecordedNetwork:
             }
         ).select(column_names(PROBE_SCHEMA))
 
-    def _conversations(self) -> DataFrame:
-        """One row per address, with what its first and its second attempt would receive."""
+    def _conversations(self, hosts: DataFrame) -> DataFrame:
+        """One row per address asked for, with what its first and second attempt would receive."""
+        asked = self.replies.join(hosts.select(*_ADDRESS).distinct(), list(_ADDRESS), "left_semi")
         in_time = F.col("delay_ms") <= self.timeout_ms
-        received = self.replies.withColumns(
+        received = asked.withColumns(
             {
                 **{name: F.when(in_time, F.col(name)) for name in _CERTIFICATE},
                 "error": F.when(in_time, F.col("error")).otherwise(TIMED_OUT),

@@ -1,4 +1,4 @@
-"""Real TLS connections: the only Python that runs on executors.
+"""Real TLS connections: the only Python that monitoring runs on executors.
 
 The module uses nothing else from the package and is sent to executors by value, so the package
 need not be installed on them.
@@ -7,6 +7,7 @@ need not be installed on them.
 import socket
 import ssl
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -44,12 +45,19 @@ class Dialler:
     connections: int
 
     def probe_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Probe one partition. The default context checks both the chain and the hostname."""
+        """Probe one partition, taking the endpoints of each ``lane`` one after another."""
+        # The default context checks both the chain and the hostname.
         context = ssl.create_default_context()
+
+        def probe_lane(endpoints: list[dict]) -> list[dict]:
+            return [attempt for endpoint in endpoints for attempt in self._probe(context, endpoint)]
+
         with ThreadPoolExecutor(self.connections) as pool:
             for batch in batches:
-                probes = pool.map(lambda row: list(self._probe(context, row)), batch.to_pylist())
-                attempts = [attempt for probe in probes for attempt in probe]
+                lanes = defaultdict(list)
+                for endpoint in batch.to_pylist():
+                    lanes[endpoint.pop("lane")].append(endpoint)
+                attempts = [row for lane in pool.map(probe_lane, lanes.values()) for row in lane]
                 yield pa.RecordBatch.from_pylist(attempts, self.schema)
 
     def _probe(self, context: ssl.SSLContext, endpoint: dict) -> Iterator[dict]:

@@ -121,6 +121,21 @@ def test_a_task_waits_for_many_endpoints_at_once(spark):
     assert (times[-1] - times[0]).total_seconds() < one_after_another_s / 5
 
 
+def test_no_host_gets_more_connections_than_allowed_from_all_tasks_together(spark):
+    def note_the_time(context, hostname, port, timeout_s):
+        opened = time.time()
+        time.sleep(0.02)
+        raise TimeoutError(f"{opened} {time.time()}")
+
+    names = ["gateway.example", "GATEWAY.example."]
+    hosts = hosts_of(spark, [(n, names[n % 2], 443 + n % 3) for n in range(60)])
+    attempts = LiveNetwork(connections_per_host=3, tasks=4, fetch=note_the_time).probe(hosts)
+
+    spans = [tuple(map(float, error.split())) for (error,) in tuples(attempts, "error")]
+    assert len(spans) == 120
+    assert max(sum(opened <= at < closed for opened, closed in spans) for at, _ in spans) <= 3
+
+
 def test_addresses_that_cannot_be_dialled_fail_without_connecting(spark):
     hosts = hosts_of(spark, [(1, None, 443), (2, "a.invalid", None), (3, "a.invalid", 65_536)])
     attempts = LiveNetwork(tasks=1).probe(hosts)
