@@ -4,19 +4,17 @@
 value. Validation needs to see all of that, so fields are read as variants, which keep their type.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_text"
+UNREADABLE = "_unreadable"
 
 
-def parse_object(text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named fields as variants; null unless the text is exactly one JSON object.
+def is_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object.
 
-    A missing field is null, while a field that holds JSON ``null`` is a variant of type ``VOID``.
     The text is parsed as the first of two array elements. The second carries the text's hash, so
     it is only found in its place if the parser consumed the whole text as one value.
     """
@@ -24,14 +22,21 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     sealed = F.concat(
         F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), seal.cast("string"), F.lit("}]")
     )
-    members = ", ".join(f"`{name}`: variant" for name in fields)
-    parsed = F.from_json(sealed, f"array<struct<{members}, {_END_MARK}: bigint>>", _STRICT_SYNTAX)
+    parsed = F.from_json(sealed, f"array<struct<{_END_MARK}: string>>", _STRICT_SYNTAX)
+    is_whole = F.get(parsed, 1)[_END_MARK].eqNullSafe(seal.cast("string"))
+    return is_whole & text.rlike(r"\A\s*\{")
+
 
-    def first_if_sealed(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)[_END_MARK] == seal, F.get(elements, 0))
+def read_fields(text: Column, schema: str) -> Column:
+    """A struct of an object's declared fields, which are variants or structs of variants.
 
-    # As a lambda's argument the text is parsed once, not once per use.
-    return F.transform(F.array(parsed), first_if_sealed)[0]
+    A missing field is null, while a variant that holds JSON ``null`` has the type ``VOID``. Fields
+    that are not declared are skipped, whatever they hold. The extra field ``UNREADABLE`` is null
+    unless a declared field is present but could not be read: a struct that is no object, or a
+    variant with an object inside that repeats a key.
+    """
+    options = _STRICT_SYNTAX | {"columnNameOfCorruptRecord": UNREADABLE}
+    return F.from_json(text, f"{schema}, {UNREADABLE} string", options)
 
 
 def json_type(value: Column) -> Column:

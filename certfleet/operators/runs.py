@@ -125,7 +125,8 @@ def run_settings(runs: DataFrame) -> DataFrame:
     given = settings["expiry_threshold"]
     status = (
         F.when(F.col("settings_json").isNull(), "missing")
-        .when(settings.isNull(), "malformed")
+        .when(~strict_json.is_object(F.col("settings_json")), "malformed")
+        .when(settings[strict_json.UNREADABLE].isNotNull(), "not_numeric")
         .when(given.isNull(), "default")
         .when(strict_json.is_number(given), "given")
         .otherwise("not_numeric")
@@ -133,7 +134,7 @@ def run_settings(runs: DataFrame) -> DataFrame:
     threshold = F.when(status == "default", DEFAULT_EXPIRY_THRESHOLD).when(
         status == "given", given.try_cast("double")
     )
-    parsed = strict_json.parse_object(F.col("settings_json"), ["expiry_threshold"])
+    parsed = strict_json.read_fields(F.col("settings_json"), "expiry_threshold variant")
     return runs.withColumn("settings", parsed).select(
         "run_id", status.alias("settings_status"), threshold.alias("expiry_threshold")
     )

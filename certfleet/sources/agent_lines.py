@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certfleet.functions.certificates import issuer_organization, subject_common_name
-from certfleet.functions.strict_json import is_null_or, json_type, parse_object
+from certfleet.functions.strict_json import (
+    UNREADABLE,
+    is_null_or,
+    is_object,
+    json_type,
+    read_fields,
+)
 from certfleet.functions.times import parse_iso_instant
 from certfleet.sources.schemas import DISTINGUISHED_NAME
 from certfleet.sources.tables import ParquetTable
@@ -20,7 +26,6 @@ _LINE_FIELDS = {
     "port": "BIGINT",
     "observed_at": "STRING",
     "error": "STRING",
-    "cert": "OBJECT<.*>",
 }
 _CERT_FIELDS = {
     "notBefore": "STRING",
@@ -28,6 +33,8 @@ _CERT_FIELDS = {
     "issuer": _NAME_TYPE,
     "subject": _NAME_TYPE,
 }
+_CERT_SCHEMA = f"cert struct<{', '.join(f'{name}: variant' for name in _CERT_FIELDS)}>"
+_LINE_SCHEMA = ", ".join([*(f"{name} variant" for name in _LINE_FIELDS), _CERT_SCHEMA])
 
 _ATTEMPTS = f"""
     line_id bigint, agent string, hostname string, port int, observed_at timestamp,
@@ -44,18 +51,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     a real ``observed_at`` or if a declared field has the wrong type. Otherwise it is ``accepted``,
     and only then do its typed fields mean anything. Undeclared fields are ignored.
     """
-    cert = F.col("line.cert")
-    fields = {name: F.col("line")[name] for name in _LINE_FIELDS} | {
-        name: F.try_variant_get(cert, f"$.{name}", "variant") for name in _CERT_FIELDS
-    }
+    line, cert = F.col("line"), F.col("line.cert")
+    fields = {name: line[name] for name in _LINE_FIELDS}
+    fields |= {name: cert[name] for name in _CERT_FIELDS}
     pairs = "array<array<array<string>>>"
-    typed = lines.withColumn("line", parse_object(F.col("payload"), _LINE_FIELDS)).withColumns(
+    typed = lines.withColumn("line", read_fields(F.col("payload"), _LINE_SCHEMA)).withColumns(
         {
             "hostname": fields["hostname"].try_cast("string"),
             "port": fields["port"].try_cast("int"),
             "observed_at": parse_iso_instant(fields["observed_at"].try_cast("string")),
             "error": fields["error"].try_cast("string"),
-            "has_certificate": json_type(cert) != "VOID",
+            "has_certificate": cert.isNotNull(),
             "not_before": fields["notBefore"].try_cast("string"),
             "not_after": fields["notAfter"].try_cast("string"),
             "issuer": fields["issuer"].try_cast(pairs),
@@ -64,12 +70,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
     port_fits = F.col("port").isNotNull() | (json_type(fields["port"]) == "VOID")
-    sound = F.col("observed_at").isNotNull() & port_fits
+    sound = line[UNREADABLE].isNull() & F.col("observed_at").isNotNull() & port_fits
     for name, json_types in (_LINE_FIELDS | _CERT_FIELDS).items():
         sound &= is_null_or(fields[name], json_types)
     sound &= _holds_only_pairs(F.col("issuer")) & _holds_only_pairs(F.col("subject"))
 
-    outcome = F.when(F.col("line").isNull(), "malformed").when(sound, ACCEPTED)
+    outcome = F.when(~is_object(F.col("payload")), "malformed").when(sound, ACCEPTED)
     return typed.withColumns(
         {
             "outcome": outcome.otherwise("bad_field"),
@@ -79,6 +85,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).drop("line")
 
 
+def accepted_attempts(lines: DataFrame) -> DataFrame:
+    """Each accepted line once, as a typed attempt."""
+    parsed = parse_lines(lines.dropDuplicates(["line_id"])).drop("payload")
+    # Saved, or Spark would parse each line again for every field that the filter looks at.
+    return materialize(parsed, "agent-lines").where(F.col("outcome") == ACCEPTED).drop("outcome")
+
+
 class AgentLineStore:
     """Accepted lines as typed attempts under ``attempts/``, and the rest under ``quarantine/``."""
 
