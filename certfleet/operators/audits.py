@@ -7,11 +7,14 @@ from certfleet.functions.hostnames import covering_wildcard, dns_name, is_valid_
 from certfleet.functions.times import SECONDS_PER_DAY, utc_date_text
 from certfleet.operators.host_list import repair_addresses
 from certfleet.operators.inventory import CERTIFICATE_KEY, sightings
+from certfleet.operators.verdicts import latest_checks
 from certfleet.sources.workspace import materialize
 
 
-def policy_violations(run_checks: DataFrame, max_lifetime_days: int = 398) -> DataFrame:
-    """One row for each rule that a fetched certificate of one run breaks.
+def policy_violations(
+    checks: DataFrame, hosts: DataFrame, max_lifetime_days: int = 398
+) -> DataFrame:
+    """Each rule that a listed endpoint's last known certificate breaks, and when that was seen.
 
     The probe's own client may accept what browsers refuse: a certificate that is ``not_yet_valid``,
     ``too_long_lived`` or ``self_issued``, that has ``no_alt_names``, or that leaves the
@@ -27,7 +30,7 @@ def policy_violations(run_checks: DataFrame, max_lifetime_days: int = 398) -> Da
         "host_not_covered": has_alt_names & ~_covers_own_host(),
     }
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    return run_checks.where("is_valid").select(
+    return _last_known(checks.where("is_valid"), hosts).select(
         "endpoint_id",
         F.explode(broken).alias("violation"),
         "hostname",
@@ -35,11 +38,12 @@ def policy_violations(run_checks: DataFrame, max_lifetime_days: int = 398) -> Da
         *CERTIFICATE_KEY,
         "valid_from",
         "valid_to",
+        F.col("observed_at").alias("last_seen"),
     )
 
 
-def unmonitored_names(run_checks: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Hostnames that one run's certificates were issued for, but that the host list lacks.
+def unmonitored_names(checks: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Hostnames on the listed endpoints' last known certificates that the host list lacks.
 
     Someone asked for each of these names, so it is probably in use and can expire unnoticed.
     """
@@ -47,20 +51,26 @@ def unmonitored_names(run_checks: DataFrame, hosts: DataFrame) -> DataFrame:
     # Saved, or Spark would copy the hostname check to this side and repair each name again for it.
     listed = materialize(repaired.distinct(), "listed-names")
     return (
-        sightings(run_checks)
-        .select(*CERTIFICATE_KEY, "not_after_s", "alt_names")
-        .distinct()
+        _last_known(sightings(checks), hosts)
+        .groupBy(*CERTIFICATE_KEY, "not_after_s", "alt_names")
+        .agg(F.max("observed_at").alias("last_seen"))
         .withColumn("name", F.explode("alt_names"))
         .groupBy(dns_name(F.col("name")).alias("hostname"))
         .agg(
             F.count_distinct(*CERTIFICATE_KEY).alias("certificates"),
             utc_date_text(F.min("not_after_s")).alias("earliest_valid_to"),
+            F.max("last_seen").alias("last_seen"),
         )
         .where(is_valid_hostname(F.col("hostname")))
         .join(listed, "hostname", "left_anti")
     )
 
 
+def _last_known(checks: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each listed endpoint's latest of these checks, in whichever run it was."""
+    return latest_checks(checks).join(hosts, "endpoint_id", "left_semi")
+
+
 def _covers_own_host() -> Column:
     host = dns_name(F.col("hostname"))
     offered = F.transform("alt_names", lambda name: F.lower(name))
