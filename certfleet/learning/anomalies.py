@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certfleet.functions.times import SECONDS_PER_DAY
-from certfleet.operators.verdicts import CHECK_ORDER, earlier_checks, endpoint_timeline
+from certfleet.functions.vocabulary import NOT_AVAILABLE
+from certfleet.operators.skew import lookup_counted
+from certfleet.operators.verdicts import CHECK_KEY, CHECK_ORDER, earlier_checks, endpoint_timeline
+from certfleet.sources.workspace import materialize, materialize_measured
 
 # How many standard deviations from the habit make a measure unusual.
 _UNUSUAL = 3.0
@@ -19,18 +22,32 @@ _LEAST_RHYTHM_SPREAD = 0.12
 _COMMON_RENEWAL_POINT = 2 / 3
 
 
-def endpoint_anomalies(checks: DataFrame, min_history: int = 3) -> DataFrame:
+def endpoint_anomalies(
+    checks: DataFrame, min_history: int = 3, rare_issuer_share: float = 0.01
+) -> DataFrame:
     """The successful checks that do not fit what the endpoint showed before, and why.
 
     Each endpoint's usual issuer, certificate lifetime, point of renewal and handshake time are
     learned from its earlier successful checks, of which it must have ``min_history``. ``signals``
-    lists what was unusual. An unknown issuer along with any other signal suggests ``interception``.
+    lists what was unusual. A new issuer along with any other signal suggests ``interception``, but
+    only if the issuer is rare: seen on one endpoint, or on at most ``rare_issuer_share`` of them.
     A certificate that is older than the last, of another lifetime, or swapped in long before it was
     due suggests a ``wrong_deployment``. A new issuer or a slow handshake alone is common, and is
-    not reported.
+    not reported. An issuer without a name is unknown, not new.
     """
+    served = ("hostname", "port", "cert_issuer", "not_before_s", "not_after_s", "elapsed_ms")
+    fetched, fleet = materialize_measured(
+        checks.where("is_valid").select(*CHECK_KEY, *CHECK_ORDER, *served),
+        "fetched",
+        endpoints=F.count_distinct("endpoint_id"),
+    )
+    fetched = fetched.withColumn("issuer", F.lower("cert_issuer"))
+    reach = fetched.groupBy("issuer").agg(F.count_distinct("endpoint_id").alias("issuer_endpoints"))
+    is_rare = F.col("issuer_endpoints") <= max(rare_issuer_share * fleet["endpoints"], 1)
+    is_named = ~F.trim("cert_issuer").isin(NOT_AVAILABLE, "")
+
     signals = {
-        "new_issuer": F.col("issuer_seen") == 0,
+        "new_issuer": is_named & (F.col("issuer_seen") == 0),
         "unusual_lifetime": F.col("replaced") & (F.abs("lifetime_z") >= _UNUSUAL),
         "early_replacement": F.col("rhythm_z") <= -_UNUSUAL,
         "older_certificate": F.col("not_before_s") < F.col("previous.not_before_s"),
@@ -40,12 +57,14 @@ def endpoint_anomalies(checks: DataFrame, min_history: int = 3) -> DataFrame:
     odd_certificate = (
         signals["unusual_lifetime"] | signals["early_replacement"] | signals["older_certificate"]
     )
-    suspicion = F.when(signals["new_issuer"] & (F.array_size(raised) > 1), "interception").when(
-        odd_certificate, "wrong_deployment"
+    intercepted = signals["new_issuer"] & is_rare & (F.array_size(raised) > 1)
+    suspicion = F.when(intercepted, "interception").when(odd_certificate, "wrong_deployment")
+    unusual = _compared_with_habits(fetched).where(
+        (F.col("history") >= min_history) & (signals["new_issuer"] | odd_certificate)
     )
     return (
-        _compared_with_habits(checks.where("is_valid"))
-        .where((F.col("history") >= min_history) & suspicion.isNotNull())
+        lookup_counted(unusual, materialize(reach, "issuer-reach"), ["issuer"], "issuer_endpoints")
+        .where(suspicion.isNotNull())
         .select(
             "run_id",
             "endpoint_id",
@@ -55,6 +74,7 @@ def endpoint_anomalies(checks: DataFrame, min_history: int = 3) -> DataFrame:
             suspicion.alias("suspicion"),
             F.array_join(raised, ",").alias("signals"),
             "cert_issuer",
+            "issuer_endpoints",
             "usual_issuer",
             F.round(F.exp("lifetime"), 1).alias("lifetime_days"),
             F.round(F.exp("usual_lifetime"), 1).alias("usual_lifetime_days"),
@@ -67,7 +87,7 @@ def endpoint_anomalies(checks: DataFrame, min_history: int = 3) -> DataFrame:
 def _compared_with_habits(fetched: DataFrame) -> DataFrame:
     """Add each check's measures, their usual values, and how far the two lie apart."""
     timeline, earlier = endpoint_timeline(), earlier_checks()
-    same_issuer = Window.partitionBy("endpoint_id", F.lower("cert_issuer")).orderBy(*CHECK_ORDER)
+    same_issuer = Window.partitionBy("endpoint_id", "issuer").orderBy(*CHECK_ORDER)
 
     served = F.struct("cert_issuer", "not_before_s", "not_after_s")
     previous = F.col("previous")

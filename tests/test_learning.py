@@ -169,6 +169,9 @@ def test_planted_anomalies_are_flagged_and_routine_changes_are_not(spark):
         3: (due, issued(-5)),
         4: (due, issued(-5, issuer="Other")),
         5: (due, due | {"elapsed_ms": 900}),
+        6: (issued(55, issuer="Small"), issued(-5) | {"elapsed_ms": 900}),
+        7: (due, issued(-5, issuer="") | {"elapsed_ms": 900}),
+        8: (due, issued(-5) | {"issuer": [], "elapsed_ms": 900}),
     }
     attempts = [
         row
