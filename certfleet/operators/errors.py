@@ -3,14 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certfleet.functions.failures import error_template, is_unexplained
-from certfleet.operators.verdicts import CHECK_KEY, distinct_attempts, grade_attempts
+from certfleet.functions.failures import (
+    error_template,
+    failure_category,
+    failure_reason,
+    failure_status,
+    is_unexplained,
+)
+from certfleet.operators.verdicts import CHECK_KEY, distinct_attempts, grade_attempts, with_validity
 
 
 def classified_failures(attempts: DataFrame) -> DataFrame:
     """Each failed attempt once, with its category, reason and status."""
-    failures = grade_attempts(attempts).where(~F.col("is_valid"))
-    return distinct_attempts(failures, "issue_category", "reason", "cert_status")
+    # Past the filter nothing asks again whether the attempt failed, so dates are parsed only there.
+    failed = with_validity(attempts).where(~F.col("is_valid")).withColumn("error", F.lower("error"))
+    reason = F.col("reason")
+    return distinct_attempts(
+        failed, failure_reason(F.col("hostname"), F.col("error")).alias("reason")
+    ).select(
+        "attempt_id",
+        failure_category(reason).alias("issue_category"),
+        reason,
+        failure_status(reason).alias("cert_status"),
+    )
 
 
 def retry_effectiveness(attempts: DataFrame) -> DataFrame:

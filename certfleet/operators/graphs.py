@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from certfleet.operators.skew import lookup, rows_per_slice
+from certfleet.operators.skew import lookup
 from certfleet.sources.workspace import materialize_measured
 
-# Saving a small table costs more than joining it, so it takes several steps between two saves.
-_STEPS_WHEN_SMALL = 5
+# Saving a small table costs more than joining it, so ``until_stable`` saves only this often.
+_STEPS_PER_SAVE = 5
 
 _ENDS = ("left", "right")
 
@@ -18,7 +18,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` rows, one per node, to a node that points nowhere.
 
     Returns ``node``, ``root`` and ``hops``. The last two are null where the walk enters a loop.
-    Every step extends each walk by the walk that starts at its target, which at least doubles the
+    Every step extends each walk by the walk that starts at its target, which doubles the
     distance covered. All unfinished walks have covered the same distance. If none ended just short
     of it, then all of them loop: a longer path would have had a node at that very distance.
     """
@@ -43,17 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in one pass must join one in the next, so the graph halves at least every second pass.
     """
     edges, size = _save_edges(edges)
-    collapsed = edges.toDF("node", "root").limit(0)
+    collapsed, passes = edges.toDF("node", "root").limit(0), 0
     while size["rows"]:
         hooks = edges.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("target"))
         roots = follow_pointers(hooks).drop("hops")
-        collapsed = collapsed.unionByName(roots)
+        collapsed, passes = collapsed.unionByName(roots), passes + 1
         for end in _ENDS:
             edges = lookup(edges, roots.toDF(end, f"{end}_root"), [end], row_count=size["rows"])
         moved = edges.withColumns({end: F.coalesce(f"{end}_root", end) for end in _ENDS})
         edges, size = _save_edges(moved)
-    final_roots = follow_pointers(collapsed.toDF("node", "target"))
-    return final_roots.select("node", F.col("root").alias("component"))
+    if passes > 1:
+        # The root of an earlier pass may have joined a tree in a later one.
+        collapsed = follow_pointers(collapsed.toDF("node", "target"))
+    return collapsed.select("node", F.col("root").alias("component"))
 
 
 def until_stable(
@@ -66,7 +68,7 @@ def until_stable(
     """
     before = None
     while True:
-        for _ in range(_STEPS_WHEN_SMALL):
+        for _ in range(_STEPS_PER_SAVE):
             table = step(table)
         table, after = materialize_measured(table, "until-stable", **totals)
         if after == before:
@@ -85,10 +87,7 @@ def _step(walking: DataFrame, ended: DataFrame, walking_count: int) -> DataFrame
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
         F.coalesce("onward.ended", F.lit(True)).alias("ended"),
     ]
-    few = walking_count <= rows_per_slice(walking.sparkSession)
-    for _ in range(_STEPS_WHEN_SMALL if few else 1):
-        walking = lookup(walking, onward, ["target"], row_count=walking_count).select(extended)
-    return walking
+    return lookup(walking, onward, ["target"], row_count=walking_count).select(extended)
 
 
 def _save_walks(walks: DataFrame) -> tuple[DataFrame, dict]:

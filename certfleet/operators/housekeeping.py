@@ -9,7 +9,9 @@ from certfleet.functions.vocabulary import CERT_OK, FAILURE_COLUMNS, NOT_AVAILAB
 from certfleet.operators.skew import first_per_group
 from certfleet.sources import schemas
 from certfleet.sources.tables import ParquetTable, column_names
+from certfleet.sources.workspace import materialize
 
+_ROWS_PER_FILE = 2_000_000
 _TYPED_RESULTS = """
     hostname string, port int, is_valid boolean, cert_issuer string, cert_subject string,
     valid_from date, valid_to date, days_to_expiry int, cert_status string, issue_category string,
@@ -25,9 +27,17 @@ def compact_attempt_log(attempts: DataFrame, path: str) -> DataFrame:
     schema = f"{schemas.PROBE_ATTEMPTS}, observed_date date"
     table = ParquetTable(attempts.sparkSession, path, schema, "observed_date")
     day = utc_day("observed_at").alias("observed_date")
-    once_each = first_per_group(attempts, ["attempt_id"], ["logged_at"]).select("*", day)
-    # Without rebalancing, every task would write a small file into every day's folder.
-    table.replace_partitions(once_each.hint("rebalance", "observed_date"))
+    # A day goes to as many tasks as it needs, so that its files are neither tiny nor huge.
+    raw = attempts.groupBy(day).agg(F.count("*").alias("raw_rows"))
+    raw = F.broadcast(materialize(raw, "rows-per-day"))
+    files = F.ceil(F.col("raw_rows") / _ROWS_PER_FILE)
+    dealt = attempts.select("*", day).join(raw, "observed_date")
+    dealt = dealt.withColumn("file", F.pmod(F.xxhash64("attempt_id"), files))
+    place = ["observed_date", "file"]
+    # Copies share their day and file, so dropping them takes no shuffle of its own.
+    table.replace_partitions(
+        first_per_group(dealt.repartition(*place), [*place, "attempt_id"], ["logged_at"])
+    )
 
     probes = F.count_distinct("run_id", "endpoint_id", "attempt")
     stored = (
@@ -39,7 +49,7 @@ def compact_attempt_log(attempts: DataFrame, path: str) -> DataFrame:
             (F.count("*") - probes).alias("repeated_probes"),
         )
     )
-    return attempts.groupBy(day).agg(F.count("*").alias("raw_rows")).join(stored, "observed_date")
+    return raw.join(stored, "observed_date")
 
 
 def status_wordings(results: DataFrame) -> DataFrame:

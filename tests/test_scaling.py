@@ -3,6 +3,7 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from certfleet.operators.ordering import carry_forward
 from certfleet.operators.skew import ROWS_PER_SLICE_SETTING, lookup
-from certfleet.plans import assessment, certificates, health, reporting
+from certfleet.plans import assessment, certificates, health, reporting, storage
+from certfleet.sources.pruning import covering
+from certfleet.sources.tables import ParquetTable
 from certfleet.sources.upsert_table import UpsertTable
 
 
@@ -95,6 +98,27 @@ def test_an_upsert_table_is_narrowed_before_it_is_merged(spark, tmp_path):
     assert "GreaterThan(id,1)" in plan_of(narrowed)
 
 
+def test_keys_are_covered_by_ranges_that_reach_the_scan(spark, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "table"))
+    keys = spark.range(99_000, 99_100).union(spark.range(7, 8))
+
+    covered = spark.read.parquet(str(tmp_path / "table")).where(covering(keys))
+
+    assert covered.count() == 101
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,99000\)", plan_of(covered))
+
+
+def test_failures_are_classified_with_one_parse_of_their_dates(spark, data_dir):
+    plan = plan_of(assessment.classify_errors(spark, data_dir))
+    assert [step.split()[1] for step in plan.split("\n\n") if "find_in_set" in step] == ["Filter"]
+
+
+def test_compaction_shuffles_the_whole_log_once(spark, data_dir):
+    with mock.patch.object(ParquetTable, "replace_partitions") as write:
+        storage.compact_attempt_log(spark, data_dir)
+    assert steps_of(write.call_args.args[0]).count("Exchange") == 1
+
+
 def test_a_lookup_spreads_a_key_with_half_of_the_rows(wide_spark):
     rows = half_on_one_key(wide_spark)
     table = wide_spark.range(60_000).select(F.col("id").alias("key"), F.col("id").alias("value"))
