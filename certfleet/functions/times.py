@@ -46,6 +46,13 @@ def utc_date_text(epoch_seconds: Column) -> Column:
     return utc_date(epoch_seconds).cast("string")
 
 
+def utc_time_text(timestamp: Column) -> Column:
+    """A timestamp in UTC as ``yyyy-MM-dd HH:mm:ss``, without its fraction of a second."""
+    seconds, units = F.unix_seconds(timestamp), ((3600, 24), (60, 60), (1, 60))
+    clock = (F.pmod(floor_div(seconds, length), count) for length, count in units)
+    return F.format_string("%s %02d:%02d:%02d", utc_date_text(seconds), *clock)
+
+
 def utc_day(timestamp: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
     return utc_date(F.unix_seconds(timestamp))

@@ -6,7 +6,7 @@ All windows here run over one endpoint's checks, of which there is at most one p
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certfleet.functions.counts import sum_if
@@ -21,6 +21,15 @@ from certfleet.functions.vocabulary import (
 )
 from certfleet.operators.verdicts import CHECK_ORDER, endpoint_timeline
 
+# The columns whose every change starts a period of an endpoint's status history.
+VERDICT_STATE = ("cert_status", "issue_category")
+
+
+def starts_period(state: Sequence[str]) -> Column:
+    """Whether a check is its endpoint's first, or differs from the one before in these columns."""
+    current = F.struct(*state)
+    return ~current.eqNullSafe(F.lag(current).over(endpoint_timeline()))
+
 
 def periods(checks: DataFrame, state: Sequence[str]) -> DataFrame:
     """One row per longest stretch of an endpoint's checks that agree in the ``state`` columns.
@@ -30,12 +39,11 @@ def periods(checks: DataFrame, state: Sequence[str]) -> DataFrame:
     """
     timeline = endpoint_timeline()
     whole_history = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    current = F.struct(*state)
     starts = checks.withColumns(
         {
             "position": F.row_number().over(timeline),
             "past_the_end": F.count("*").over(whole_history) + 1,
-            "starts_period": ~current.eqNullSafe(F.lag(current).over(timeline)),
+            "starts_period": starts_period(state),
         }
     ).where("starts_period")
     next_position = F.coalesce(F.lead("position").over(timeline), "past_the_end")
@@ -51,7 +59,7 @@ def periods(checks: DataFrame, state: Sequence[str]) -> DataFrame:
 
 def status_history(checks: DataFrame) -> DataFrame:
     """The periods during which an endpoint's status and issue category stayed the same."""
-    return periods(checks, ["cert_status", "issue_category"])
+    return periods(checks, VERDICT_STATE)
 
 
 def status_alerts(checks: DataFrame) -> DataFrame:

@@ -25,9 +25,12 @@ def assess_certificates(
     return checks.select(*verdicts.CHECK_COLUMNS)
 
 
-def success_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_rows(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """The verdicts of the checks that fetched a certificate."""
-    return successful_checks(Fleet(spark, data_dir)).select(*verdicts.CHECK_COLUMNS)
+    checks = successful_checks(Fleet(spark, data_dir), expiry_threshold)
+    return checks.select(*verdicts.CHECK_COLUMNS)
 
 
 def failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +38,24 @@ def failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_certificates(spark, data_dir).where(~F.col("is_valid"))
 
 
-def flatten_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_details(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """The latest finished run as flat results: each address beside the fields of its verdict."""
-    return verdicts.result_rows(latest_run_checks(Fleet(spark, data_dir)))
+    checks = latest_run_checks(Fleet(spark, data_dir), expiry_threshold)
+    return verdicts.result_rows(checks)
 
 
-def stamp_run(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def stamp_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    now: datetime = AS_OF,
+) -> DataFrame:
     """A results table rebuilt from the log: the latest finished run, under one ``run_date``."""
-    return verdicts.stamp_run(flatten_details(spark, data_dir), now)
+    results = flatten_details(spark, data_dir, expiry_threshold=expiry_threshold)
+    return verdicts.stamp_run(results, now)
 
 
 def resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

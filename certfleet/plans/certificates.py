@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.functions.times import as_utc
 from certfleet.operators import audits, inventory, renewals, trust
 from certfleet.plans.defaults import AS_OF
@@ -32,9 +33,12 @@ def expiry_calendar(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF
     return inventory.expiry_calendar(successful_checks(fleet), fleet.hosts(), as_utc(now).date())
 
 
-def issuer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def issuer_exposure(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """Run by run, how much of the fleet depends on each issuer."""
-    return inventory.issuer_exposure(successful_checks(Fleet(spark, data_dir)))
+    checks = successful_checks(Fleet(spark, data_dir), expiry_threshold)
+    return inventory.issuer_exposure(checks)
 
 
 def renewal_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +56,26 @@ def renewal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return renewals.renewal_groups(successful_checks(Fleet(spark, data_dir)))
 
 
-def renewal_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewal_priorities(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """The hundred expiring or expired certificates that the most endpoints depend on."""
     fleet = Fleet(spark, data_dir)
-    return renewals.renewal_priorities(latest_run_checks(fleet), fleet.hosts())
+    return renewals.renewal_priorities(latest_run_checks(fleet, expiry_threshold), fleet.hosts())
 
 
-def replacement_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def replacement_candidates(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """For endpoints that need a certificate, the healthy ones that already cover their name."""
-    return renewals.replacement_candidates(latest_run_checks(Fleet(spark, data_dir)))
+    checks = latest_run_checks(Fleet(spark, data_dir), expiry_threshold)
+    return renewals.replacement_candidates(checks)
 
 
 def policy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served certificates that browsers may refuse, though the probe accepted them."""
-    return audits.policy_violations(latest_run_checks(Fleet(spark, data_dir)))
+    fleet = Fleet(spark, data_dir)
+    return audits.policy_violations(successful_checks(fleet), fleet.hosts())
 
 
 def trust_chain_expiry(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:

@@ -1,7 +1,8 @@
 """Default times of the jobs.
 
 Jobs over stored tables do not read the clock, so that running one again gives the same result. Each
-takes its times as keyword arguments, and these are used where none is given.
+takes its times as keyword arguments, and these are used where none is given. The command line
+passes the clock's time as ``now``.
 """
 
 from datetime import datetime, timezone
@@ -11,3 +12,6 @@ AS_OF = datetime(2024, 2, 1, 12, tzinfo=timezone.utc)
 # Models learn from what was observed before these times, and are measured on the rest.
 TRAINING_CUTOFF = datetime(2024, 1, 15, tzinfo=timezone.utc)
 RENEWAL_CUTOFF = datetime(2024, 1, 12, tzinfo=timezone.utc)
+
+# Checks from before this time may leave the log for the archive.
+RETENTION_CUTOFF = datetime(2024, 1, 2, 12, tzinfo=timezone.utc)

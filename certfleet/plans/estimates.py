@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.operators import estimates
 from certfleet.plans.inputs import latest_run_checks, successful_checks
 from certfleet.sources.fleet import Fleet
@@ -32,6 +33,13 @@ def approx_frequent_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_errors(Fleet(spark, data_dir).attempts())
 
 
-def recheck_sample(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def recheck_sample(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    seed: int = 0,
+) -> DataFrame:
     """Twenty checks of each kind of verdict from the latest finished run, to verify by hand."""
-    return estimates.recheck_sample(latest_run_checks(Fleet(spark, data_dir)), seed=seed)
+    checks = latest_run_checks(Fleet(spark, data_dir), expiry_threshold)
+    return estimates.recheck_sample(checks, seed=seed)

@@ -4,24 +4,32 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from certfleet.operators import dns, errors, history, runs
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
+from certfleet.operators import dns, errors, history, reconciliation, runs
+from certfleet.operators.verdicts import grade_attempts
 from certfleet.plans.defaults import AS_OF
 from certfleet.plans.inputs import all_checks, latest_run_checks
+from certfleet.sources.agent_lines import accepted_attempts
 from certfleet.sources.fleet import Fleet
 from certfleet.sources.tables import replace_table
 from certfleet.sources.workspace import new_folder
 
 
-def run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_trend(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """The fleet's health in each finished run, by status and failure category."""
     fleet = Fleet(spark, data_dir)
-    return runs.run_trend(all_checks(fleet), fleet.runs())
+    return runs.run_trend(all_checks(fleet, expiry_threshold), fleet.runs())
 
 
-def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_diff(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """What changed between the last two finished runs."""
     fleet = Fleet(spark, data_dir)
-    return runs.run_diff(latest_run_checks(fleet, skip=1), latest_run_checks(fleet))
+    older, newer = (latest_run_checks(fleet, expiry_threshold, skip) for skip in (1, 0))
+    return runs.run_diff(older, newer)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +44,24 @@ def regrade_with_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_history(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write the periods in which each endpoint's verdict stayed the same, and read them back."""
-    periods = history.status_history(all_checks(Fleet(spark, data_dir)))
+    checks = all_checks(Fleet(spark, data_dir), expiry_threshold)
+    periods = history.status_history(checks)
     return replace_table(periods, f"{output_dir or new_folder(spark, 'history')}/periods")
 
 
-def lapse_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_incidents(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """Each time an endpoint served an expired certificate, and the warnings that went before."""
-    return history.lapse_incidents(all_checks(Fleet(spark, data_dir)))
+    checks = all_checks(Fleet(spark, data_dir), expiry_threshold)
+    return history.lapse_incidents(checks)
 
 
 def endpoint_availability(
@@ -66,6 +82,15 @@ def shared_address_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dns.shared_address_outages(all_checks(fleet), fleet.dns_records())
 
 
+def reconcile_agent_checks(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
+    """Compare what each agent line saw with the nearest central check of the same address."""
+    fleet = Fleet(spark, data_dir)
+    agent_checks = grade_attempts(accepted_attempts(fleet.agent_lines()), expiry_threshold)
+    return reconciliation.reconcile(agent_checks, all_checks(fleet, expiry_threshold))
+
+
 def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of failure, how often a retry helped and how much waiting it cost."""
     return errors.retry_effectiveness(Fleet(spark, data_dir).attempts())

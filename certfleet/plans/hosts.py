@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from certfleet.operators import audits, dns, history, host_list, scheduling, typos
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
+from certfleet.operators import audits, dns, endpoint_ids, history, host_list, scheduling, typos
 from certfleet.operators.verdicts import grade_attempts
 from certfleet.plans.defaults import AS_OF
-from certfleet.plans.inputs import all_checks, latest_run_checks
+from certfleet.plans.inputs import all_checks, successful_checks
 from certfleet.sources.fleet import Fleet
 from certfleet.sources.tables import replace_table
 from certfleet.sources.workspace import new_folder
@@ -40,6 +41,15 @@ def apply_host_changes(
     return store.read()
 
 
+def assign_endpoint_ids(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Give lasting ids to the addresses of every stored run and of the present list."""
+    fleet = Fleet(spark, data_dir)
+    lists = endpoint_ids.successive_lists(fleet.result_archive(), fleet.hosts())
+    return endpoint_ids.store_identified_lists(lists, output_dir or new_folder(spark, "host-ids"))
+
+
 def hostname_typo_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Working hostnames that are one keystroke away from names that never resolved."""
     return typos.typo_suggestions(grade_attempts(Fleet(spark, data_dir).attempts()))
@@ -66,13 +76,19 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmonitored_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on the fleet's certificates that are missing from the list, so nobody watches them."""
     fleet = Fleet(spark, data_dir)
-    return audits.unmonitored_names(latest_run_checks(fleet), fleet.hosts())
+    return audits.unmonitored_names(successful_checks(fleet), fleet.hosts())
 
 
-def endpoints_due(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def endpoints_due(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    now: datetime = AS_OF,
+) -> DataFrame:
     """The endpoints worth probing now: never checked, failed, expiring or stale."""
     fleet = Fleet(spark, data_dir)
-    return scheduling.endpoints_due(fleet.hosts(), all_checks(fleet), now)
+    return scheduling.endpoints_due(fleet.hosts(), all_checks(fleet, expiry_threshold), now)
 
 
 def plan_probe_batches(spark: SparkSession, data_dir: str, *, batches: int = 32) -> DataFrame:

@@ -2,21 +2,26 @@
 
 from pyspark.sql import DataFrame
 
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.operators.runs import in_latest_finished_run
 from certfleet.operators.verdicts import assess, assess_successes
 from certfleet.sources.fleet import Fleet
 
 
-def all_checks(fleet: Fleet) -> DataFrame:
+def all_checks(fleet: Fleet, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD) -> DataFrame:
     """The checks of every logged run."""
-    return assess(fleet.attempts())
+    return assess(fleet.attempts(), expiry_threshold)
 
 
-def successful_checks(fleet: Fleet) -> DataFrame:
+def successful_checks(
+    fleet: Fleet, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """The checks of every logged run that fetched a certificate."""
-    return assess_successes(fleet.attempts())
+    return assess_successes(fleet.attempts(), expiry_threshold)
 
 
-def latest_run_checks(fleet: Fleet, skip: int = 0) -> DataFrame:
+def latest_run_checks(
+    fleet: Fleet, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD, skip: int = 0
+) -> DataFrame:
     """The checks of the latest finished run, or of the one ``skip`` finished runs before it."""
-    return assess(in_latest_finished_run(fleet.attempts(), fleet.runs(), skip))
+    return assess(in_latest_finished_run(fleet.attempts(), fleet.runs(), skip), expiry_threshold)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.learning import (
     anomalies,
     check_failure,
@@ -25,11 +26,16 @@ def predict_check_failure(
 
 
 def predict_missed_renewal(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = RENEWAL_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    cutoff: datetime = RENEWAL_CUTOFF,
 ) -> DataFrame:
     """How likely each certificate that is expiring at the cutoff is to lapse within 18 days."""
     fleet = Fleet(spark, data_dir)
-    return missed_renewal.predict_missed_renewal(all_checks(fleet), fleet.hosts(), cutoff)
+    checks = all_checks(fleet, expiry_threshold)
+    return missed_renewal.predict_missed_renewal(checks, fleet.hosts(), cutoff)
 
 
 def learn_error_cause(

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
-from certfleet.monitor import Monitor
+from certfleet.monitor import Monitor, read_hosts
 from certfleet.operators.probing import LiveNetwork, Network, RecordedNetwork
 from certfleet.operators.verdicts import VERDICT_COLUMNS, grade_attempts
 from certfleet.plans.defaults import AS_OF
@@ -43,17 +43,22 @@ def snapshot_results(
 
 
 def resume_stopped_run(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    now: datetime = AS_OF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Finish the latest run that stopped early, probing only the endpoints it had not settled."""
     fleet = Fleet(spark, data_dir)
-    monitor = _monitor(fleet, RecordedNetwork(fleet.replies(), now), output_dir)
+    monitor = _monitor(fleet, RecordedNetwork(fleet.replies(), now), output_dir, expiry_threshold)
     return monitor.resume(fleet.runs(), fleet.attempts(), now)
 
 
 def scan_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that a run would dial, exactly as listed, with nulls and repeats."""
-    return Fleet(spark, data_dir).hosts().select("hostname", "port")
+    return read_hosts(spark, Fleet(spark, data_dir).path("host_list")).select("hostname", "port")
 
 
 def probe_endpoints(
@@ -71,12 +76,14 @@ def probe_endpoints_live(
     spark: SparkSession,
     data_dir: str,
     *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
     network: Network | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fetch every listed endpoint's certificate over real TLS; log and grade each attempt."""
-    monitor = _monitor(Fleet(spark, data_dir), network or LiveNetwork(), output_dir)
-    graded = grade_attempts(monitor.probe(datetime.now(timezone.utc)))
+    fleet = Fleet(spark, data_dir)
+    monitor = _monitor(fleet, network or LiveNetwork(), output_dir, expiry_threshold)
+    graded = grade_attempts(monitor.probe(datetime.now(timezone.utc)), expiry_threshold)
     return graded.select(
         "endpoint_id",
         "attempt",

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.operators import ownership, reports
+from certfleet.operators.rebuilding import rebuild
 from certfleet.operators.report_archive import ReportArchive
 from certfleet.plans.inputs import all_checks, latest_run_checks
+from certfleet.settings import MonitorSettings
 from certfleet.sources.fleet import Fleet
 from certfleet.sources.workspace import new_folder
 
@@ -73,14 +76,30 @@ def report_export(
     return archive.rows()
 
 
+def rebuild_from_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = 14,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Restore the results table and every day's report from the log, under a new threshold."""
+    fleet, folder = Fleet(spark, data_dir), output_dir or new_folder(spark, "rebuilt")
+    settings = MonitorSettings.in_folder(fleet.path("host_list"), folder, expiry_threshold)
+    return rebuild(fleet.runs(), fleet.attempts(), settings)
+
+
 def expired_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the log: the latest finished run's endpoints whose certificate has expired."""
     return reports.EXPIRED_SECTION.rows(latest_run_checks(Fleet(spark, data_dir)))
 
 
-def expiring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the log: the latest finished run's certificates that end within 30 days."""
-    return reports.EXPIRING_SECTION.rows(latest_run_checks(Fleet(spark, data_dir)))
+def expiring_report(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
+    """From the log: the latest finished run's certificates that end within the threshold."""
+    checks = latest_run_checks(Fleet(spark, data_dir), expiry_threshold)
+    return reports.EXPIRING_SECTION.rows(checks)
 
 
 def invalid_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +107,33 @@ def invalid_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.INVALID_SECTION.rows(latest_run_checks(Fleet(spark, data_dir)))
 
 
-def team_digest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def team_digest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Write each team its findings of the latest finished run, and return its ten most urgent."""
     fleet = Fleet(spark, data_dir)
     folder = output_dir or new_folder(spark, "teams")
     findings = ownership.publish_team_findings(
-        latest_run_checks(fleet), fleet.hosts(), f"{folder}/findings"
+        latest_run_checks(fleet, expiry_threshold), fleet.hosts(), f"{folder}/findings"
     )
     return ownership.team_digest(findings)
 
 
-def team_renewal_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_renewal_record(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """Per team over the whole log: renewals, late renewals, lapses and the warnings it ignored."""
     fleet = Fleet(spark, data_dir)
-    return ownership.team_renewal_record(all_checks(fleet), fleet.hosts())
+    return ownership.team_renewal_record(all_checks(fleet, expiry_threshold), fleet.hosts())
 
 
-def domain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_rollup(
+    spark: SparkSession, data_dir: str, *, expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD
+) -> DataFrame:
     """The latest finished run's health under every parent domain, and over the whole fleet."""
-    return ownership.domain_rollup(latest_run_checks(Fleet(spark, data_dir)))
+    checks = latest_run_checks(Fleet(spark, data_dir), expiry_threshold)
+    return ownership.domain_rollup(checks)

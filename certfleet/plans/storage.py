@@ -1,11 +1,16 @@
 """Jobs that load, merge and tidy stored tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
 from certfleet.operators import housekeeping
 from certfleet.operators.current_status import CurrentStatus
+from certfleet.operators.retention import RetiringLog
 from certfleet.operators.runs import batches_of_runs
 from certfleet.operators.verdicts import assess
+from certfleet.plans.defaults import RETENTION_CUTOFF
 from certfleet.sources.agent_lines import AgentLineStore
 from certfleet.sources.fleet import Fleet
 from certfleet.sources.workspace import new_folder
@@ -21,12 +26,17 @@ def ingest_agent_lines(
 
 
 def current_status_upsert(
-    spark: SparkSession, data_dir: str, *, batches: int = 2, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    batches: int = 2,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Merge the logged runs, batch by batch, into a table of each endpoint's current verdict."""
     status = CurrentStatus(spark, output_dir or new_folder(spark, "current-status"))
     for attempts in batches_of_runs(Fleet(spark, data_dir).attempts(), batches):
-        status.merge(assess(attempts))
+        status.merge(assess(attempts, expiry_threshold))
     return status.read()
 
 
@@ -38,6 +48,20 @@ def compact_attempt_log(
     return housekeeping.compact_attempt_log(Fleet(spark, data_dir).attempts(), folder)
 
 
+def retire_old_attempts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expiry_threshold: float = DEFAULT_EXPIRY_THRESHOLD,
+    cutoff: datetime = RETENTION_CUTOFF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """In a stored copy of the log, archive the old checks that no status or history rests on."""
+    log = RetiringLog(spark, output_dir or new_folder(spark, "retiring-log"))
+    log.take_in(Fleet(spark, data_dir).attempts())
+    return log.retire(cutoff, expiry_threshold)
+
+
 def migrate_result_archive(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

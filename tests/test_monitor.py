@@ -4,12 +4,17 @@ import csv
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from certfleet.monitor import Monitor
+from certfleet.operators import verdicts as verdict_operators
 from certfleet.operators.probing import UNKNOWN_ENDPOINT
-from certfleet.plans.health import regrade_with_run_settings, run_trend
+from certfleet.operators.report_archive import ReportArchive
+from certfleet.plans.health import regrade_with_run_settings, run_diff, run_trend
+from certfleet.plans.reporting import rebuild_from_log
 from certfleet.settings import MonitorSettings
 from certfleet.sources import schemas
 from certfleet.sources.tables import column_names, load_table, replace_table
@@ -198,3 +203,98 @@ def test_the_results_stay_if_there_is_nothing_to_resume_or_resuming_fails(spark,
         monitor.resume(frame(spark, schemas.PROBE_RUNS, [STOPPED_RUN]), logged, NOW)
 
     assert tuples(load_table(spark, settings.results_table)) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_write_that_fails_keeps_the_old_results_and_is_resumed_without_probing(
+    spark, settings, network, tmp_path, in_catalog
+):
+    if in_catalog:
+        spark.sql(f"CREATE DATABASE swapping LOCATION '{tmp_path / 'warehouse'}'")
+        settings = replace(settings, results_table="swapping.results")
+    monitor = Monitor(spark, settings, network)
+    old_results = bag(monitor.run(NOW - DAY).results)
+
+    def stamp_and_fail(rows, _run_at):
+        broken = F.when(rows.hostname == "over.example", F.raise_error("made-up failure"))
+        return rows.withColumn("run_date", broken.otherwise("half written"))
+
+    with mock.patch.object(verdict_operators, "stamp_run", stamp_and_fail):
+        with pytest.raises(Exception, match="made-up failure"):
+            monitor.run(NOW)
+    assert bag(load_table(spark, settings.results_table)) == old_results
+
+    monitor.resume(monitor.log.runs(), monitor.log.attempts(), NOW)
+
+    results = load_table(spark, settings.results_table)
+    assert tuples(results, "run_date") == [("2024-02-01 12:00:00",)] * len(NAMES)
+    assert monitor.reports.rows().where("report_date = '2024-02-01'").count() == 4
+    assert monitor.log.runs().where("finished_at is null").isEmpty()
+    assert network.probed == sorted(NAMES) * 2
+
+
+def test_a_run_is_finished_only_once_its_report_is_stored(spark, settings, network):
+    monitor = Monitor(spark, settings, network)
+    with mock.patch.object(ReportArchive, "publish", side_effect=OSError), pytest.raises(OSError):
+        monitor.run(NOW)
+    assert tuples(monitor.log.runs(), "finished_at") == [(None,)]
+
+
+def test_a_run_reads_no_older_attempts_and_ids_stay_unique(spark, settings, network):
+    monitor = Monitor(spark, settings, network)
+    ids = [tuples(monitor.probe(NOW - days * DAY), "attempt_id") for days in (3, 2, 1)]
+    # Corrupted on purpose, so that reading any of them would fail.
+    for file in Path(settings.log_dir).glob("probe_attempts.parquet/*/*.parquet"):
+        file.write_text("no longer Parquet")
+
+    network.calls_until_down = 1
+    ids.append(tuples(monitor.probe(NOW), "attempt_id"))
+    with pytest.raises(ConnectionError):
+        monitor.run(NOW + DAY)
+    network.calls_until_down = 1
+
+    assert monitor.resume(monitor.log.runs(), monitor.log.attempts(), NOW).count() == len(NAMES)
+    assert len({attempt_id for run in ids for attempt_id in run}) == 4 * 7
+
+
+def test_a_list_without_ids_can_be_reordered_and_resumed(spark, settings, network):
+    def list_hosts(names: list[str]) -> None:
+        hosts = frame(spark, "hostname string, port int", [(name, 443) for name in names])
+        replace_table(hosts, settings.hosts_table)
+
+    monitor = Monitor(spark, replace(settings, waves=2), network)
+    list_hosts(NAMES)
+    monitor.run(NOW - DAY)
+    list_hosts(NAMES[::-1])
+    network.calls_until_down = 1
+    with pytest.raises(ConnectionError):
+        monitor.run(NOW)
+
+    network.calls_until_down = 2
+    monitor.resume(monitor.log.runs(), monitor.log.attempts(), NOW)
+
+    assert sorted(network.probed) == sorted(NAMES * 2)
+    assert tuples(run_trend(spark, settings.log_dir), "checks") == [(len(NAMES),)] * 2
+    assert run_diff(spark, settings.log_dir).isEmpty()
+
+
+def test_results_and_reports_are_rebuilt_under_a_new_threshold(spark, settings, network):
+    monitor, folder = Monitor(spark, settings, network), settings.log_dir
+    for run_at in (NOW - DAY, NOW - DAY / 4, NOW):
+        monitor.run(run_at)
+    probed = list(network.probed)
+    with mock.patch.object(ReportArchive, "publish_days", side_effect=OSError):
+        with pytest.raises(OSError):
+            rebuild_from_log(spark, folder, expiry_threshold=2, output_dir=folder)
+    assert not Path(settings.report_dir, "published").exists()
+
+    lines = rebuild_from_log(spark, folder, expiry_threshold=2, output_dir=folder)
+
+    run_dates = ("2024-01-31 12:00:00", "2024-02-01 12:00:00")
+    expected = [(run_date, name) for run_date in run_dates for name in sorted(NAMES[3:])]
+    assert tuples(lines, "run_date", "hostname") == expected
+    assert tuples(monitor.reports.headings().where("section_no = 2"), "n") == [(0,), (0,)]
+    assert tuples(monitor.report(NOW).summary) == [(1, 0, 1)]
+    published = spark.read.parquet(f"{settings.report_dir}/published")
+    assert tuples(published, "run_date", "expiry_threshold") == [(day, 2) for day in run_dates]
+    assert network.probed == probed

@@ -8,12 +8,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from certfleet.operators import housekeeping
+from certfleet.operators import housekeeping, retention
 from certfleet.operators.current_status import CurrentStatus
+from certfleet.operators.endpoint_ids import EndpointRegistry
 from certfleet.operators.host_list import HostListStore
+from certfleet.operators.retention import RetiringLog
 from certfleet.plans.hosts import clean_host_list
 from certfleet.sources import schemas, workspace
-from certfleet.sources.agent_lines import AgentLineStore
+from certfleet.sources.agent_lines import AgentLineStore, parse_lines
 from certfleet.sources.tables import replace_table
 from certfleet.sources.upsert_table import UpsertTable
 from tests.support.rows import (
@@ -106,6 +108,17 @@ def test_folding_shortens_reads_and_remembers_deletions(spark, tmp_path):
     ]
 
 
+def test_a_writer_retires_only_the_folded_folders_that_it_wrote_itself(spark, tmp_path):
+    earlier, table = (UpsertTable(spark, str(tmp_path), PAIRS, ["key"], fold_every=2) for _ in "ab")
+    earlier.upsert(frame(spark, PAIRS, [(1, 1)]))
+    for key in (2, 3, 4):
+        table.upsert(frame(spark, PAIRS, [(key, key)]))
+
+    assert tuples(table.read(), "key") == [(1,), (2,), (3,), (4,)]
+    spans = [tuple(map(int, path.name.split("-")[1:])) for path in sorted(tmp_path.iterdir())]
+    assert spans == [(1, 1), (1, 2), (1, 4), (3, 3), (4, 4)]
+
+
 def test_a_late_upsert_does_not_revive_a_deleted_host(spark, tmp_path):
     store = HostListStore(spark, str(tmp_path))
     store.load(hosts_of(spark, [(1, "one.example"), (2, "two.example"), (3, "three.example")]))
@@ -175,6 +188,68 @@ def test_loading_agent_lines_again_adds_nothing(spark, tmp_path):
     assert tuples(store.quarantine.read()) == [(*lines[2], "bad_field"), (*lines[3], "malformed")]
 
 
+def test_a_repeated_key_matters_only_inside_a_declared_field(spark):
+    # Fields made up for this test, each with a key repeated on purpose.
+    fields = [
+        '"cert": {"x": 1, "x": 2, "notAfter": "a"}',
+        '"extra": {"x": 1, "x": 2}, "_unreadable": 1, "_end_of_text": {}',
+        '"hostname": {"a": 1, "a": 2}',
+        '"hostname": {"b": {"a": 1, "a": 2}, "hostname": "c"}',
+        '"cert": {"issuer": [{"a": 1, "a": 2}]}',
+    ]
+    payloads = [f'{{{field}, "observed_at": "2024-02-01T12:00:00Z"}}' for field in fields]
+    lines = frame(spark, "line_id bigint, payload string", enumerate(payloads))
+    assert tuples(parse_lines(lines), "line_id", "outcome", "not_after") == [
+        (0, "accepted", "a"),
+        (1, "accepted", None),
+        *((line_id, "bad_field", None) for line_id in (2, 3, 4)),
+    ]
+
+
+def test_retiring_keeps_what_history_rests_on_and_survives_a_stop(spark, tmp_path):
+    outcomes = [{}, {}, {}, TIMED_OUT, TIMED_OUT, TIMED_OUT, TIMED_OUT]
+    rerun = attempt(7, run_id=1, attempt=2, error=TIMED_OUT, observed_at=NOW + 30 * DAY)
+    retry = attempt(8, run_id=4, attempt=2, error=TIMED_OUT, observed_at=NOW + 4 * DAY)
+    attempts = attempts_of(spark, [*history(outcomes), rerun, retry, retry])
+    log = RetiringLog(spark, str(tmp_path))
+    log.take_in(attempts)
+    with mock.patch.object(retention, "swap_table", side_effect=OSError), pytest.raises(OSError):
+        log.retire(NOW + 30 * DAY)
+    assert bag(log.log()) == bag(attempts.distinct())
+
+    fates = tuples(log.retire(NOW + 30 * DAY).drop("endpoint_id"))
+
+    assert fates == [
+        (0, "period_start", 1, 0),
+        (1, "recent", 2, 0),
+        (2, "last_success", 1, 0),
+        (3, "period_start", 1, 0),
+        (4, "archived", 0, 2),
+        (5, "archived", 0, 1),
+        (6, "latest", 1, 0),
+    ]
+    assert bag(log.log().unionByName(log.archive.read())) == bag(attempts.distinct())
+    files = set(tmp_path.rglob("*"))
+    log.take_in(attempts)
+    assert tuples(log.retire(NOW + 30 * DAY).drop("endpoint_id")) == fates
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_an_endpoint_keeps_its_id_across_lists_and_no_id_passes_on(cramped_spark, tmp_path):
+    registry = EndpointRegistry(cramped_spark, str(tmp_path))
+
+    def identified(*addresses: tuple) -> list[tuple]:
+        return tuples(
+            registry.identify(frame(cramped_spark, "hostname string, port int", addresses))
+        )
+
+    hot, odd = [("a.example", 443)] * 10, [(None, None), ("A.example", 443), ("a.example", None)]
+    first = identified(*hot, *odd)
+    assert first == [(number, *address) for number, address in enumerate(odd + hot, 1)]
+    assert identified(("0.example", 443), hot[0]) == [(4, *hot[0]), (14, "0.example", 443)]
+    assert identified(*odd, *hot) == first
+
+
 def test_compaction_is_a_round_trip_and_a_rerun_replaces_its_days(spark, tmp_path):
     late = attempt(1, observed_at=NOW - DAY, logged_at=NOW)
     attempts = attempts_of(spark, [late, late, attempt(2, run_id=2), attempt(3, run_id=2)])
