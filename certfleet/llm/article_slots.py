@@ -5,7 +5,7 @@ host, so a short article is found even beside a long notice. The names of elemen
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 from certfleet.llm.html_tokens import TEXT
 from certfleet.llm.wrappers import Pattern
@@ -36,6 +36,7 @@ _DESCRIPTION = re.compile(r"\.(?:category|has|no|tag|with)[-_][^.]*")
 # Fewer pages than this may well share a text by chance.
 _PAGES_FOR_A_CONSTANT = 4
 _WORTH_OF_CONSTANT_TEXT = 0.1
+_WORTH_UNDER_A_HEADLINE = 3
 
 
 def article_slots(page: Pattern) -> list[Pattern]:
@@ -48,11 +49,11 @@ def article_slots(page: Pattern) -> list[Pattern]:
     names = [element.name for element in path]
     if "article" in names:
         path = path[: len(names) - names[::-1].index("article")]
-    while len(path) > 2 and path[-1].name != "article" and _continues_in(path[-2], path[-1]):
+    while len(path) > 2 and not _is_complete(path[-1]) and _continues_in(path[-2], path[-1]):
         path = path[:-1]
 
     slots = list(_text_slots(path[-1], core))
-    if not _holds(path[-1], "h1") and path[-1].name != "article":
+    if not _is_complete(path[-1]):
         slots += _headline_before(path)
     return slots
 
@@ -69,11 +70,16 @@ def _containers(path: list[Pattern], page_prose: float) -> Iterator[list[Pattern
     if path[-1].name not in _RUNNING_TEXT:
         yield path
     for part in path[-1].parts:
-        frames_page = _holds(part, "main") or (_holds(part, "h1") and 2 * _prose(part) > page_prose)
-        if not _is_furniture(part) or (frames_page and part.name != "header"):
+        if not _is_furniture(part) or _frames_page(part, page_prose):
             yield from _containers([*path, part], page_prose)
 
 
+def _frames_page(element: Pattern, page_prose: float) -> bool:
+    """Whether an element, whatever it is called, lies around the article instead of beside it."""
+    could_frame = element.name == "form" or (_holds(element, "h1") and element.name != "header")
+    return _holds(element, "main") or (could_frame and 2 * _prose(element) > page_prose)
+
+
 def _score(path: list[Pattern]) -> float:
     """The running text in one instance of an element. Many short comments stay short."""
     element, total = path[-1], 0.0
@@ -83,16 +89,26 @@ def _score(path: list[Pattern]) -> float:
         if all(inner.name in _RUNNING_TEXT for inner in part.walk()):
             total += _prose(part)
         elif [inner.label for inner in part.parts] == [TEXT]:
-            total += _prose(part) * (1 if part.repeated else 0.5)
+            total += _prose(part) * (1 if _recurs(part, element) else 0.5)
     factor = max(_ARTICLE_MARKS.get(word, 1) for outer in path for word in _words(outer))
+    if any(part.name == "h1" and _varies(part) for part in element.parts):
+        factor *= _WORTH_UNDER_A_HEADLINE
     return factor * total / element.occurrences
 
 
+def _is_complete(element: Pattern) -> bool:
+    return element.name == "article" or (_holds(element, "h1") and element.name != "section")
+
+
 def _continues_in(parent: Pattern, element: Pattern) -> bool:
     """Whether an element is but one section of a text that its parent holds."""
-    paragraphs = [part for part in parent.parts if part.name == "p" and not _is_furniture(part)]
+    text = [part for part in parent.parts if part.name in ("h2", "p") and not _is_furniture(part)]
     twins = [part for part in parent.parts if part.name == element.name == "section"]
-    return len(twins) > 1 or any(map(_varies, paragraphs))
+    return _recurs(element, parent) or len(twins) > 1 or any(map(_varies, text))
+
+
+def _recurs(part: Pattern, parent: Pattern) -> bool:
+    return part.repeated or part.occurrences > parent.occurrences
 
 
 def _text_slots(element: Pattern, core: Pattern) -> Iterator[Pattern]:
@@ -103,7 +119,7 @@ def _text_slots(element: Pattern, core: Pattern) -> Iterator[Pattern]:
         elif core in part.walk():
             yield from _text_slots(part, core)
         elif "header" in _words(part) and element.name != "body":
-            yield from _headlines(part)
+            yield from _headlines(part, _HEADINGS)
         elif not _is_furniture(part) and not _lists_records(part) and not _lists_links(part):
             yield from _text_slots(part, core)
 
@@ -136,13 +152,13 @@ def _headline_before(path: list[Pattern]) -> list[Pattern]:
     for parent, element in zip(reversed(path[:-1]), reversed(path)):
         for part in reversed(parent.parts[: parent.parts.index(element)]):
             if not _is_furniture(part) or ("header" in _words(part) and parent.name != "body"):
-                if found := [slot for slot in _headlines(part) if _varies(slot)]:
+                if found := [slot for slot in _headlines(part, {"h1"}) if _varies(slot)]:
                     return found
     return []
 
 
-def _headlines(element: Pattern) -> list[Pattern]:
-    titles = [title for title in element.walk() if title.name == "h1"]
+def _headlines(element: Pattern, names: Container[str]) -> list[Pattern]:
+    titles = [title for title in element.walk() if title.name in names]
     return [slot for title in titles for slot in title.parts if slot.label == TEXT]
 
 

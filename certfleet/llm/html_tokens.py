@@ -46,6 +46,7 @@ _ENDS_OPEN = {
 
 # Text that is nested deeper is all kept, but counts as lying at this depth.
 _DEEPEST = 60
+_LONGEST_REMEMBERED_TAG = 500
 
 
 class Page(NamedTuple):
@@ -74,7 +75,8 @@ class Tokenizer:
         builder, parts = _PageBuilder(), _MARKUP.split(source.removeprefix("\N{BYTE ORDER MARK}"))
         builder.add_text(parts[0])
         for markup, text in zip(parts[1::2], parts[2::2]):
-            if tag := self._tag_of(markup):
+            read_tag = self._tag_of if len(markup) <= _LONGEST_REMEMBERED_TAG else _read_tag
+            if tag := read_tag(markup):
                 builder.add_tag(tag)
             if text:
                 builder.add_text(text)

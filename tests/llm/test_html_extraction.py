@@ -38,6 +38,14 @@ LAYOUTS = {
         <table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}
         <tr><td>All rights reserved</table>
     """,
+    "anonymous": """
+        <div><div>{menu}</div><div><p>{notice}</div><div><h1>{title}</h1>{body}</div>
+        <div><p>{long_noise}</div><div>{noise}</div></div>
+    """,
+    "boxes": """
+        <form><div class=w><h2 class=box-header>{title}</h2>{boxes}</div>
+        <div class=v>{menu}{noise}</div></form>
+    """,
     "breaks": "<div>{menu}</div><div id=t><h1>{title}</h1>{lines}</div><div id=z>{noise}</div>",
     "sections": "<div>{menu}</div><div class=b><h1>{title}</h1>{sections}</div><div>{noise}</div>",
 }
@@ -67,6 +75,7 @@ def filled(layout: str, page: int) -> tuple[str, str]:
         body="".join(f"<p>{paragraph}" for paragraph in paragraphs) + "</p>",
         lines="<br><br>".join(paragraphs),
         sections="".join(f"<section><p>{paragraph}</section>" for paragraph in paragraphs),
+        boxes="".join(f"<div><p>{paragraph}</div><div>{MENU}</div>" for paragraph in paragraphs),
         word=prose(page, 1)[0],
         noise=text(prose(-page - 9000, 12)),
         long_noise=text(prose(-page - 8000, 300)),
