@@ -1,8 +1,9 @@
 """Exact deduplication against a minimal perfect hash of the texts seen before.
 
 The history is an index with one slot per distinct digest, which holds the full digest and the id of
-the document that won. A new digest is hashed to a slot and compared with it byte for byte. Digests
-that the history lacks are grouped among themselves. Only digests are shuffled, never texts.
+the document that won. A new digest is hashed to a slot and compared with the one there. Digests
+that the history lacks are grouped among themselves. Last, the winners' texts are fetched by their
+ids, and a repeat is removed only if it matches its winner byte for byte.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from certfleet.llm.batches import flat_bytes, run_starts
 from certfleet.llm.corpus import named_texts_of, shuffle_partitions
 from certfleet.llm.perfect_hash import PerfectHash, build_levels
-from certfleet.operators.skew import lookup_counted
+from certfleet.operators.skew import lookup, lookup_counted
 from certfleet.sources.workspace import materialize, materialize_measured
 
 _SLOT = np.dtype([("digest", "<u8", 4), ("winner", "<i8")])
@@ -36,16 +37,22 @@ def build_digest_index(history: DataFrame, slots_per_shard: int = SLOTS_PER_SHAR
     return _build_index(digests, size["rows"], slots_per_shard)
 
 
-def find_repeats(docs: DataFrame, index: DataFrame) -> DataFrame:
+def find_repeats(docs: DataFrame, index: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Deduplicate documents against an index of earlier ones, and among themselves.
 
     Texts are equal if they match once each run of ASCII white space is a single space. Null equals
     empty. Returns, for each row with an id: ``doc_id``; ``keep_id``, the index's winner or else the
     smallest id with that text; ``group_size``, the rows of ``docs`` with that text; ``kept``;
     ``text_sha256``; and ``in_history``. Repeated rows each count and get the same answer.
+
+    Given the indexed documents as ``history``, texts are compared too, so none is lost to a winner
+    that has since been changed or deleted. Without it the digests decide, and no text is shuffled.
     """
     shard_count = index.agg(F.max("shard_count")).first()[0] or shuffle_partitions(docs)
-    return _resolve(materialize(_digests_of(docs), "digests"), index, shard_count)
+    found = _resolve(materialize(_digests_of(docs), "digests"), index, shard_count)
+    if history is not None:
+        found = _confirm(found, named_texts_of(docs).union(named_texts_of(history)))
+    return _decisions(found)
 
 
 def exact_duplicates(docs: DataFrame, slots_per_shard: int = SLOTS_PER_SHARD) -> DataFrame:
@@ -57,13 +64,21 @@ def exact_duplicates(docs: DataFrame, slots_per_shard: int = SLOTS_PER_SHARD) ->
     digests, size = materialize_measured(_digests_of(docs), "digests", mean_id=mean_id)
     history = digests.where(F.col("doc_id") <= F.lit(size["mean_id"]))
     index = _build_index(history, size["rows"], slots_per_shard)
-    return _resolve(digests, index, _shard_count(docs, size["rows"], slots_per_shard))
+    found = _resolve(digests, index, _shard_count(docs, size["rows"], slots_per_shard))
+    return _decisions(_confirm(found, named_texts_of(docs)))
 
 
-def _digests_of(docs: DataFrame) -> DataFrame:
+def _normalized() -> Column:
     # A lone space is left alone, which spares a replacement at nearly every word.
-    normalized = F.regexp_replace("text", r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " ")
-    return named_texts_of(docs).select("doc_id", F.unhex(F.sha2(normalized, 256)).alias("digest"))
+    return F.regexp_replace("text", r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " ")
+
+
+def _digest(normalized: Column) -> Column:
+    return F.unhex(F.sha2(normalized, 256))
+
+
+def _digests_of(docs: DataFrame) -> DataFrame:
+    return named_texts_of(docs).select("doc_id", _digest(_normalized()).alias("digest"))
 
 
 def _shard_count(rows: DataFrame, most_slots: int, slots_per_shard: int) -> int:
@@ -101,7 +116,41 @@ def _resolve(digests: DataFrame, index: DataFrame, shard_count: int) -> DataFram
         .mapInArrow(_probe, "digest binary, keep_id long, group_size long, in_history boolean")
     )
     groups = materialize(groups, "digest-groups")
-    return lookup_counted(digests, groups, ["digest"], "group_size", "inner").select(
+    return lookup_counted(digests, groups, ["digest"], "group_size", "inner")
+
+
+def _confirm(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Hold each repeat against its winner's text. Those that differ are grouped by their own."""
+    found, key = materialize(found, "found"), ["doc_id", "digest"]
+    repeats = found.where(F.col("doc_id") != F.col("keep_id")).select(*key, "keep_id")
+    ends = repeats.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id"))
+    fetched = (
+        texts.join(ends.groupBy("doc_id").count(), "doc_id")
+        .withColumn("text", _normalized())
+        .withColumn("digest", _digest(F.col("text")))
+    )
+    fetched = materialize(fetched, "repeated-texts")
+    winners = fetched.withColumnsRenamed({"doc_id": "keep_id", "text": "winning_text"})
+    own = repeats.join(fetched.drop("count"), key)
+    compared = lookup_counted(own, winners, ["keep_id", "digest"], "count")
+    differing = compared.where(~F.col("text").eqNullSafe(F.col("winning_text")))
+    strangers, size = materialize_measured(differing.select(*key, "text").distinct(), "strangers")
+    if not size["rows"]:
+        return found
+
+    firsts = strangers.groupBy("text").agg(F.min("doc_id").alias("first_id"))
+    moves = lookup(strangers, firsts, ["text"]).drop("text")
+    regrouped = found.join(moves, key, "left").select(
+        *key,
+        F.coalesce("first_id", "keep_id").alias("keep_id"),
+        (F.col("in_history") & F.col("first_id").isNull()).alias("in_history"),
+    )
+    sizes = regrouped.groupBy("keep_id", "digest").agg(F.count("*").alias("group_size"))
+    return lookup(regrouped, sizes, ["keep_id", "digest"])
+
+
+def _decisions(found: DataFrame) -> DataFrame:
+    return found.select(
         "doc_id",
         "keep_id",
         "group_size",

@@ -4,8 +4,9 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from certfleet.llm import queries, sql
+from certfleet.llm import exact_dedup, queries, sql
 from certfleet.llm.exact_dedup import build_digest_index, exact_duplicates, find_repeats
 from certfleet.llm.perfect_hash import PerfectHash, build_levels
 from tests.llm.support import by_id, documents, with_clashing_columns
@@ -61,6 +62,21 @@ def test_a_stored_index_removes_repeats_and_strangers_group_apart(spark, tmp_pat
     assert not any(row.in_history for row in found.values())
 
 
+def test_a_winner_that_was_changed_or_deleted_removes_nothing(spark):
+    index = build_digest_index(documents(spark, [(1, "stays"), (2, "changes"), (3, "goes")]))
+    history = documents(spark, [(1, "stays"), (2, "changed")])
+    arrivals = documents(spark, [(4, "stays"), (5, "changes"), (6, "goes"), (7, "goes")])
+    found = find_repeats(arrivals, index, history).drop("kept", "text_sha256").collect()
+    assert sorted(found) == [(4, 1, 1, True), (5, 5, 1, False), (6, 6, 2, False), (7, 6, 2, False)]
+
+
+def test_texts_with_colliding_digests_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.lit(bytes(32)))
+    found = exact_duplicates(documents(spark, enumerate(["a b", "c", "a\nb", "d", "c"]))).collect()
+    expected = [(0, 0, 2), (1, 1, 2), (2, 0, 2), (3, 3, 1), (4, 1, 2)]
+    assert sorted(row[:3] for row in found) == expected
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert exact_duplicates(nothing).count() == 0
