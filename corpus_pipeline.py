@@ -38,13 +38,16 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows the texts that were cut. Rows that lose nothing stay as they are.
     """
-    others = F.struct(*docs.drop("doc_id", "text").columns).alias("others")
-    cut = cut_repeated_passages(docs.select("doc_id", "text", others))
+    cut = cut_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    edited = F.col("given").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     untouched = F.col("removed_words") == 0
-    length = F.when(untouched, F.col("others.n_chars")).otherwise(F.length("text"))
-    kept = cut.where(untouched | (F.col("text") != ""))
-    kept = kept.withColumn("others", F.col("others").withField("n_chars", length))
-    return kept.select("doc_id", "text", "others.*").select(*docs.columns)
+    return (
+        cut.where(untouched | (F.col("text") != ""))
+        .select(F.when(untouched, F.col("given")).otherwise(edited).alias("kept"))
+        .select("kept.*")
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
