@@ -5,7 +5,7 @@ windows pick the same one, and neighbouring windows mostly do, so few positions
 suffixes at those anchors that several documents have are sorted, and neighbours are compared to the
 right. Their matches are then extended to the left, word by word, until they fill a window.
 
-An anchor that very many documents share is split over tasks. Each reports the first occurrence it
+An anchor that has very many suffixes is split over tasks. Each reports the first occurrence it
 saw of every window, and a last step keeps the first of those. So the result is exact.
 """
 
@@ -22,7 +22,7 @@ from certfleet.operators.skew import lookup_counted
 from certfleet.sources.workspace import materialize
 
 _CUT = "text string, spans array<struct<start: long, stop: long>>, removed_words long"
-_DOCUMENTS_PER_SLICE = 1_000
+_SUFFIXES_PER_SLICE = 1_000
 
 
 def cut_repeated_passages(
@@ -71,7 +71,7 @@ def _repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     anchored = texts.join(_shared_anchors(texts, min_words, anchor_words), "doc_id")
     suffix_array = (
         map_batches(anchored.withColumn("version", F.hash("text")), suffixes_of, SUFFIXES)
-        .repartition("anchor", F.pmod(F.xxhash64("doc_id"), "slices"))
+        .repartition("anchor", F.pmod(F.xxhash64("doc_id", "position"), "slices"))
         .sortWithinPartitions("anchor", "suffix")
     )
     matches = materialize(map_batches(suffix_array, match, MATCHES), "matches")
@@ -92,16 +92,18 @@ def _shared_anchors(texts: DataFrame, min_words: int, anchor_words: int) -> Data
     """Each document's anchors that another document has too, and the slices to sort each in."""
 
     def anchors_of(batch: pa.RecordBatch) -> dict:
-        rows, hashes = Anchors(batch["text"], min_words, anchor_words).distinct()
-        return {"doc_id": batch["doc_id"].take(rows), "anchor": hashes}
-
-    anchors = materialize(map_batches(texts, anchors_of, "doc_id long, anchor long"), "anchors")
-    shared = materialize(anchors.groupBy("anchor").count().where("count > 1"), "shared-anchors")
-    slices = F.ceil(F.col("count") / _DOCUMENTS_PER_SLICE).alias("slices")
+        rows, hashes, counts = Anchors(batch["text"], min_words, anchor_words).distinct()
+        return {"doc_id": batch["doc_id"].take(rows), "anchor": hashes, "suffixes": counts}
+
+    anchors = map_batches(texts, anchors_of, "doc_id long, anchor long, suffixes long")
+    anchors = materialize(anchors, "anchors")
+    slices = F.ceil(F.sum("suffixes") / _SUFFIXES_PER_SLICE).alias("slices")
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("count"), slices).where("count > 1")
+    shared = materialize(shared, "shared-anchors")
     return (
         lookup_counted(anchors, shared, ["anchor"], "count", "inner")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("anchor", slices)).alias("shared"))
+        .agg(F.collect_set(F.struct("anchor", "slices")).alias("shared"))
     )
 
 

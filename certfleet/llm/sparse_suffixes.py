@@ -36,12 +36,12 @@ class Anchors:
         self._hashes = shingles[self._positions].view(np.int64)
         self._rows = np.searchsorted(self._words.bounds, self._positions, side="right") - 1
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row and hash of the anchors, once for each text."""
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row and hash of the anchors, once for each text, and how often each occurs there."""
         order = np.lexsort((self._hashes, self._rows))
         rows, hashes = self._rows[order], self._hashes[order]
-        is_new = run_starts(rows) | run_starts(hashes)
-        return rows[is_new], hashes[is_new]
+        firsts = np.flatnonzero(run_starts(rows) | run_starts(hashes))
+        return rows[firsts], hashes[firsts], np.diff(firsts, append=len(rows))
 
     def suffixes(self, batch: pa.RecordBatch) -> dict:
         """The ``SUFFIXES`` at those anchors that the batch lists as ``shared``."""

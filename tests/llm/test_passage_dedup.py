@@ -35,7 +35,7 @@ def test_the_sample_corpus_matches_brute_force(spark, data_root):
 def test_split_anchors_lose_nothing(cramped_spark, monkeypatch, min_words, anchor_words):
     session, draw = cramped_spark.newSession(), random.Random(min_words)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
-    monkeypatch.setattr(passage_dedup, "_DOCUMENTS_PER_SLICE", 30)
+    monkeypatch.setattr(passage_dedup, "_SUFFIXES_PER_SLICE", 30)
     rows = [(at, text(draw.choices("aabbc", k=draw.randint(0, 60)))) for at in range(200)]
     rows += [(200, "a " * 40), (201, "a b " * 30), (202, "c " + "a " * 12)]
     result = cut_repeated_passages(documents(session, rows), min_words, anchor_words)
