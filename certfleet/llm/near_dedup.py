@@ -5,7 +5,8 @@
    pivot. That joins a group of near copies, however large, with a few comparisons per text.
 3. A bucket whose other texts still lie in several classes may hide further links. Those texts are
    searched exactly: two near copies must share one of their rarest shingles, so texts that only
-   have a popular passage in common are never paired.
+   have a popular passage in common are never paired. A text tries one delegate of a larger class
+   first, and meets that class's other texts only if it is still outside.
 
 Every candidate is verified by banded alignment, and classes are the components of the links.
 """
@@ -41,17 +42,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     others = members.where(F.col("doc_id") != F.col("pivot"))
     first_classes = _classes(verifier.links(others.select("pivot", "doc_id")))
-    unsettled = _unsettled(others, first_classes)
-    further = verifier.links(_rare_shingle_pairs(verifier.texts, unsettled, similarity))
-    for end in _ENDS:
-        further = _relabel(further, end, first_classes)
+    unsettled = verifier.texts.join(_unsettled(others, first_classes), "doc_id")
+    further = _further_links(_prefixes(unsettled, similarity), verifier, first_classes)
 
     contents = sketches.select("doc_id", "content")
-    firsts = contents.groupBy("content").agg(F.min("doc_id").alias("class_id"))
-    firsts = _relabel(firsts, "class_id", first_classes)
-    firsts = _relabel(firsts, "class_id", _classes(further))
+    firsts = contents.groupBy("content").agg(
+        F.min("doc_id").alias("class_id"), F.count("*").alias("count")
+    )
+    for classes in (first_classes, _classes(further)):
+        firsts = _relabel(firsts, "class_id", classes)
     return (
-        lookup(contents, firsts, ["content"], "inner")
+        lookup_counted(contents, materialize(firsts, "classes"), ["content"], "count", "inner")
         .groupBy("doc_id")
         .agg(F.min("class_id").alias("class_id"))
         .withColumn("kept", F.col("doc_id") == F.col("class_id"))
@@ -62,12 +63,12 @@ class _Verifier:
     """Turns candidate pairs into links, fetching texts only for those that pass a cheap bound."""
 
     def __init__(self, texts: DataFrame, sketches: DataFrame, similarity: Similarity):
-        self.texts, self._similarity = texts, similarity
+        self.texts, self.similarity = texts, similarity
         outlines = sketches.join(texts, "doc_id", "left_semi").select("doc_id", "size", "parity")
         self._outlines = materialize(outlines, "outlines")
 
     def links(self, candidates: DataFrame) -> DataFrame:
-        similarity = self._similarity
+        similarity = self.similarity
 
         def verify(batch: pa.RecordBatch) -> dict:
             left, right = (ShingledTexts(batch[f"{end}_text"], similarity) for end in _ENDS)
@@ -121,32 +122,52 @@ def _unsettled(others: DataFrame, classes: DataFrame) -> DataFrame:
     return found.select("doc_id", "class_id").distinct()
 
 
-def _rare_shingle_pairs(
-    texts: DataFrame, unsettled: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """All pairs from different classes that could overlap enough, by exact prefix filtering.
+def _further_links(prefixes: DataFrame, verifier: _Verifier, classes: DataFrame) -> DataFrame:
+    """Links between ``classes`` that connect all that the pivots missed, by exact prefix filtering.
 
     With shingles ordered rarest first, a pair overlaps by no more than what ``remains`` of either
-    text from their first shared shingle on. At each shingle the largest class only answers, so its
-    own texts are never paired.
+    text from their first shared shingle on.
     """
-    prefixes = _prefixes(texts.join(unsettled, "doc_id"), similarity)
+
+    def linked_classes(candidates: DataFrame) -> DataFrame:
+        return _relabel(_relabel(verifier.links(candidates), "left", classes), "right", classes)
+
+    admitted = linked_classes(_outsiders(prefixes).select("delegate", "doc_id"))
+    moves = admitted.groupBy(F.col("right").alias("class_id")).agg(F.min("left").alias("joined"))
+    moved = lookup(prefixes, moves, ["class_id"]).withColumn(
+        "class_id", F.coalesce("joined", "class_id")
+    )
+    prefixes = materialize(moved.drop("joined"), "prefixes")
+    needed = _overlap_needed(F.col("one.size"), F.col("other.size"), verifier.similarity)
+    pairs = (
+        _outsiders(prefixes)
+        .alias("one")
+        .join(prefixes.alias("other"), "label")
+        .where(F.col("one.class_id") != F.col("other.class_id"))
+        .where(F.least("one.remains", "other.remains") >= needed)
+        .select(F.least("one.doc_id", "other.doc_id"), F.greatest("one.doc_id", "other.doc_id"))
+    )
+    return admitted.union(linked_classes(pairs))
+
+
+def _outsiders(prefixes: DataFrame) -> DataFrame:
+    """At each shingle, the texts outside its largest class, and that class's ``delegate``.
+
+    The delegate is the text of which most remains, and so the likeliest to be close to any other.
+    """
+    promise = F.struct(F.col("remains") / F.col("size"), "doc_id")
+    largest = F.max(F.struct("count", "class_id", "delegate")).alias("largest")
     contested = (
         prefixes.groupBy("label", "class_id")
-        .count()
+        .agg(F.count("*").alias("count"), F.max_by("doc_id", promise).alias("delegate"))
         .groupBy("label")
-        .agg(F.max(F.struct("count", "class_id")).alias("largest"), F.sum("count").alias("count"))
+        .agg(largest, F.sum("count").alias("count"))
         .where(F.col("largest.count") < F.col("count"))
     )
-    contested = materialize(contested, "contested-shingles")
-    entries = lookup_counted(prefixes, contested, ["label"], "count", "inner")
-    asking = entries.where(F.col("class_id") != F.col("largest.class_id")).alias("one")
-    needed = _overlap_needed(F.col("one.size"), F.col("other.size"), similarity)
     return (
-        asking.join(prefixes.alias("other"), "label")
-        .where(F.col("one.class_id") != F.col("other.class_id"))
-        .where(F.least("one.remains", "other.remains") >= needed)
-        .select(F.least("one.doc_id", "other.doc_id"), F.greatest("one.doc_id", "other.doc_id"))
+        lookup_counted(prefixes, materialize(contested, "contested"), ["label"], "count", "inner")
+        .where(F.col("class_id") != F.col("largest.class_id"))
+        .select(*prefixes.columns, "largest.delegate")
     )
 
 
