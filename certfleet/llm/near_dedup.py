@@ -11,6 +11,8 @@
 Every candidate is verified by banded alignment, and classes are the components of the links.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,18 +43,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     verifier = _Verifier(materialize(involved, "candidate-texts"), sketches, similarity)
 
     others = members.where(F.col("doc_id") != F.col("pivot"))
-    first_classes = _classes(verifier.links(others.select("pivot", "doc_id")))
-    unsettled = verifier.texts.join(_unsettled(others, first_classes), "doc_id")
-    further = _further_links(_prefixes(unsettled, similarity), verifier, first_classes)
+    merges = [_classes(verifier.links(others.select("pivot", "doc_id")))]
+
+    unsettled = verifier.texts.join(_unsettled(others, merges[0]), "doc_id")
+    prefixes = _prefixes(unsettled, similarity)
+    admissions = verifier.links(_outsiders(prefixes).select("delegate", "doc_id"))
+    merges.append(_classes(admissions, merges))
+
+    prefixes = materialize(_relabel(prefixes, "class_id", merges[-1:]), "prefixes")
+    merges.append(_classes(verifier.links(_remaining_pairs(prefixes, similarity)), merges))
 
     contents = sketches.select("doc_id", "content")
     firsts = contents.groupBy("content").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("count")
     )
-    for classes in (first_classes, _classes(further)):
-        firsts = _relabel(firsts, "class_id", classes)
+    firsts = materialize(_relabel(firsts, "class_id", merges), "classes")
     return (
-        lookup_counted(contents, materialize(firsts, "classes"), ["content"], "count", "inner")
+        lookup_counted(contents, firsts, ["content"], "count", "inner")
         .groupBy("doc_id")
         .agg(F.min("class_id").alias("class_id"))
         .withColumn("kept", F.col("doc_id") == F.col("class_id"))
@@ -63,12 +70,12 @@ class _Verifier:
     """Turns candidate pairs into links, fetching texts only for those that pass a cheap bound."""
 
     def __init__(self, texts: DataFrame, sketches: DataFrame, similarity: Similarity):
-        self.texts, self.similarity = texts, similarity
+        self.texts, self._similarity = texts, similarity
         outlines = sketches.join(texts, "doc_id", "left_semi").select("doc_id", "size", "parity")
         self._outlines = materialize(outlines, "outlines")
 
     def links(self, candidates: DataFrame) -> DataFrame:
-        similarity = self.similarity
+        similarity = self._similarity
 
         def verify(batch: pa.RecordBatch) -> dict:
             left, right = (ShingledTexts(batch[f"{end}_text"], similarity) for end in _ENDS)
@@ -122,24 +129,14 @@ def _unsettled(others: DataFrame, classes: DataFrame) -> DataFrame:
     return found.select("doc_id", "class_id").distinct()
 
 
-def _further_links(prefixes: DataFrame, verifier: _Verifier, classes: DataFrame) -> DataFrame:
-    """Links between ``classes`` that connect all that the pivots missed, by exact prefix filtering.
+def _remaining_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs from different classes that could overlap enough, by exact prefix filtering.
 
     With shingles ordered rarest first, a pair overlaps by no more than what ``remains`` of either
     text from their first shared shingle on.
     """
-
-    def linked_classes(candidates: DataFrame) -> DataFrame:
-        return _relabel(_relabel(verifier.links(candidates), "left", classes), "right", classes)
-
-    admitted = linked_classes(_outsiders(prefixes).select("delegate", "doc_id"))
-    moves = admitted.groupBy(F.col("right").alias("class_id")).agg(F.min("left").alias("joined"))
-    moved = lookup(prefixes, moves, ["class_id"]).withColumn(
-        "class_id", F.coalesce("joined", "class_id")
-    )
-    prefixes = materialize(moved.drop("joined"), "prefixes")
-    needed = _overlap_needed(F.col("one.size"), F.col("other.size"), verifier.similarity)
-    pairs = (
+    needed = _overlap_needed(F.col("one.size"), F.col("other.size"), similarity)
+    return (
         _outsiders(prefixes)
         .alias("one")
         .join(prefixes.alias("other"), "label")
@@ -147,7 +144,6 @@ def _further_links(prefixes: DataFrame, verifier: _Verifier, classes: DataFrame)
         .where(F.least("one.remains", "other.remains") >= needed)
         .select(F.least("one.doc_id", "other.doc_id"), F.greatest("one.doc_id", "other.doc_id"))
     )
-    return admitted.union(linked_classes(pairs))
 
 
 def _outsiders(prefixes: DataFrame) -> DataFrame:
@@ -228,12 +224,16 @@ def _may_overlap_enough(similarity: Similarity) -> Column:
     return most_shared >= _overlap_needed(*sizes, similarity)
 
 
-def _classes(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id`` of the texts that are not the first of their class."""
+def _classes(links: DataFrame, merges: Sequence[DataFrame] = ()) -> DataFrame:
+    """The classes that links merge after the earlier ``merges``: each one's old id and its new."""
+    for end in _ENDS:
+        links = _relabel(links, end, merges)
     return connected_components(links).toDF("doc_id", "class_id")
 
 
-def _relabel(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their classes."""
-    joined = rows.join(classes.toDF(column, "merged_into"), column, "left")
-    return joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, column: str, merges: Sequence[DataFrame]) -> DataFrame:
+    """Replace the ids in a column by their classes, one merge after the other."""
+    for merge in merges:
+        joined = rows.join(merge.toDF(column, "merged_into"), column, "left")
+        rows = joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
+    return rows
