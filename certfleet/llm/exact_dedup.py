@@ -47,6 +47,8 @@ def find_repeats(docs: DataFrame, index: DataFrame, history: DataFrame | None =
 
     Given the indexed documents as ``history``, texts are compared too, so none is lost to a winner
     that has since been changed or deleted. Without it the digests decide, and no text is shuffled.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shard_count = index.agg(F.max("shard_count")).first()[0] or shuffle_partitions(docs)
     found = _resolve(materialize(_digests_of(docs), "digests"), index, shard_count)

@@ -51,6 +51,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     joined by line breaks. A page that is null or has no article gives an empty text. Pages without
     a usable URL count as one host. Stored ``wrappers`` may be passed; what they do not cover of a
     page is judged on that page alone.
+
+    Pages of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     paired = lookup_counted(_with_hosts(pages), wrappers, ["host"], "pages")

@@ -35,6 +35,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     short for a shingle join only those with the same words, so null, empty and blank texts form
     one class. Rows without an id take no part. A repeated id gets one row, with the smallest class
     of its texts.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = named_texts_of(docs)
     sketches = materialize(_sketch(texts, similarity), "sketches")

@@ -40,6 +40,8 @@ def pack(
     an earlier ``sequence_id`` or ``offset`` is replaced. Pieces are hashed into pools that are
     packed independently, which costs about one part-filled sequence per pool. Repeated rows and
     rows without an id are all packed. Raises if a piece does not even fit an empty sequence.
+
+    Equal lengths are placed in order of their ids, and an empty table gives no rows.
     """
     stored, size = materialize_measured(
         pieces.drop("sequence_id", "offset"), "pieces", longest=F.max("length")

@@ -38,6 +38,8 @@ def cut_repeated_passages(
     The first document keeps its passage, and repeats within one document stay. Texts that lose
     nothing, null ones too, are unchanged; a whole copy becomes empty. Rows without an id take no
     part, and repeated rows are cut alike. ``anchor_words`` affects only the cost.
+
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")

@@ -82,6 +82,8 @@ def score_quality(
     is the share of them that the model expects to be bad, so a clean corpus loses nothing. Equal
     merits share one fate. Null and empty texts are scored like any other, and so is every row,
     whatever its id.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def rate(batch: pa.RecordBatch) -> dict:

@@ -32,6 +32,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     fallback and no user-defined symbols. A null or empty text has none. Every row is encoded,
     whatever its id. A text fails the round trip only if the model's normalizer loses something of
     it; for one, every model reads its space mark, U+2581, as a space.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 

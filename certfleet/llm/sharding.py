@@ -63,6 +63,8 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
     Slots follow a hash of the id, so each shard comes out shuffled. A shard is numbered in slices,
     by many tasks. Rows with equal or null ids share a shard and take adjacent slots. Other columns
     pass through, except that an earlier ``shard`` or ``slot`` is replaced.
+
+    A text, whether null, empty or long, plays no part. An empty table gives no rows.
     """
     carried = docs.drop("shard", "slot").columns
     key = F.col("doc_id").cast("long")

@@ -48,6 +48,8 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids``, as little-endian unsigned 32-bit integers. Only a document's last piece may be shorter.
     A null or empty text is one piece of just ``end_id``. Every row counts, whatever its id.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 

@@ -41,6 +41,8 @@ def top_k_inner_product(
     part. A query never matches its own id, and gets fewer rows if there are fewer candidates. Ties
     go to the smaller id, and repeated rows count once. Shorter vectors are padded with zeros.
     Scores are exact, except that one beyond 64 bits counts as the nearest value that fits.
+
+    Other columns are ignored, and if either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

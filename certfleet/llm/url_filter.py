@@ -55,6 +55,8 @@ def filter_urls(
     the classifier, and of equally long rules the first counts. A null or malformed URL has no words
     and is judged by the prior. Even odds allow. If no host has a seed word, only rules block.
     Words are counted on all pages, and the ``vocabulary_size`` commonest serve to split names.
+
+    URLs of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     url = F.col("url")
     addresses = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
