@@ -2,7 +2,7 @@
 
 Each stage takes a session, all that the stage before it kept, and the folder of tables. All but the
 last return the columns that they were given, whatever those are called. A null text counts as
-empty, and an empty table stays empty.
+empty, a long one is read whole, ties go to the smaller id, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
