@@ -244,7 +244,7 @@ def test_only_one_whole_json_object_is_parsed(spark):
     ]
 
     def type_of_a(text):
-        parsed = strict_json.parse_object(text, ["a"])
-        return F.when(parsed.isNotNull(), strict_json.json_type(parsed["a"]))
+        parsed = strict_json.read_fields(text, "a variant")
+        return F.when(strict_json.is_object(text), strict_json.json_type(parsed["a"]))
 
     assert_maps(spark, type_of_a, typed | dict.fromkeys(broken))
