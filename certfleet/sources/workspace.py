@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,16 +47,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike ``checkpoint()``, a Parquet table lets later steps prune columns and tells the planner
     the true size of the rows. The shuffle files behind the table are released once it is written.
     """
-    spark = rows.sparkSession
+    path = new_folder(rows.sparkSession, label)
+    stored = _store(rows, path)
+    _materialized.get([]).append(path)
+    return stored
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what a step returns, then remove the tables that it made along the way."""
     path = new_folder(spark, label)
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        rows.write.parquet(path, mode="errorifexists")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+    with tidy_workspace(spark):
+        stored = _store(step(), path)
     _materialized.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -118,6 +121,17 @@ def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
         file_system.setTimes(path, now_ms - len(files) + position, -1)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path, mode="errorifexists")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
