@@ -5,6 +5,8 @@ last return the columns that they were given, whatever those are called. A null
 empty, a long one is read whole, ties go to the smaller id, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from certfleet.llm.exact_dedup import exact_duplicates
 from certfleet.llm.near_dedup import near_duplicate_classes
 from certfleet.llm.passage_dedup import cut_repeated_passages
 from certfleet.llm.queries import packing_plan, score_with_holdout
-from certfleet.sources.workspace import materialize
+from certfleet.sources.workspace import materialize_step
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +67,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
