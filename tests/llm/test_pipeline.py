@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from certfleet.sources.workspace import materialize
+from certfleet.sources.workspace import find_paths, materialize, shared_root
 from tests.llm.support import by_id, documents, prose, text, with_clashing_columns
 
 CLEAN = {key: text(prose(key, 150 + key)) for key in range(60)}
@@ -51,8 +51,12 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert all(row.n_chars == len(row.text) and row.spans == "mine" for row in final.values())
 
 
-def test_the_whole_run_packs_what_is_left(spark, data_dir):
+def test_the_whole_run_packs_what_is_left_and_stores_one_table_per_stage(spark, data_dir):
+    before = set(find_paths(spark, f"{shared_root(spark)}/*"))
     assert by_id(corpus_pipeline.run(spark, data_dir)).keys() == {*CLEAN, 202}
+    added = set(find_paths(spark, f"{shared_root(spark)}/*")) - before
+    labels = [folder.rpartition("/")[2].rpartition("-")[0] for folder in added]
+    assert sorted(labels) == sorted(name for name, _ in corpus_pipeline.STAGES)
 
 
 @pytest.mark.parametrize(
