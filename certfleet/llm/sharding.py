@@ -86,6 +86,20 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
     )
 
 
+def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
+    """Store the result of ``assign_shards`` as Parquet files ``shard=S/part=P`` in a new folder.
+
+    Part ``P`` holds the ``rows_per_file`` slots from ``P * rows_per_file`` on, in order, so a
+    loader finds any slot without an index. A large shard is written by many tasks. An earlier
+    ``part`` column is replaced, an empty table gives no files, and an existing folder is an error.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be at least 1")
+    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
+    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    in_order.write.partitionBy("shard", "part").parquet(folder, mode="errorifexists")
+
+
 def _best_child(key: Column, children: Column) -> Column:
     """The winner of a race of exponential draws, which each child wins by its share of weight."""
 

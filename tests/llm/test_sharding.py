@@ -4,12 +4,21 @@ import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from certfleet.llm import queries
 from certfleet.llm.corpus import read_table
-from certfleet.llm.sharding import Shard, assign_shards, regular_tree, shard_of, with_one_more_shard
+from certfleet.llm.sharding import (
+    Shard,
+    assign_shards,
+    regular_tree,
+    shard_of,
+    with_one_more_shard,
+    write_shards,
+)
 from tests.llm.support import by_id, documents, with_clashing_columns
 
 KEYS = 60_000
@@ -94,3 +103,23 @@ def test_odd_rows(spark):
 def test_unusable_trees_are_refused(spark, tree):
     with pytest.raises(ValueError):
         shard_of(F.col("id"), tree)
+
+
+def test_a_written_slot_is_found_by_its_part_and_row(spark, tmp_path):
+    rows = [*((key, f"text {key}") for key in range(90)), (5, "text 5"), (None, None), (99, "")]
+    assigned = assign_shards(with_clashing_columns(documents(spark, rows), "part"), regular_tree(3))
+    write_shards(assigned, f"{tmp_path}/shards", rows_per_file=8)
+    for row in assigned.collect():
+        part, place = divmod(row.slot, 8)
+        [file] = tmp_path.glob(f"shards/shard={row.shard}/part={part}/*.parquet")
+        stored = pq.ParquetFile(file).read().to_pylist()[place]
+        assert stored == {"doc_id": row.doc_id, "text": row.text, "slot": row.slot}
+    assert spark.read.parquet(f"{tmp_path}/shards").count() == len(rows)
+
+
+def test_writing_no_rows_makes_no_files_and_never_replaces_a_folder(spark, tmp_path):
+    nothing = assign_shards(documents(spark, []), regular_tree(3))
+    write_shards(nothing, f"{tmp_path}/shards")
+    assert not list(tmp_path.rglob("*.parquet"))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(nothing, f"{tmp_path}/shards")
