@@ -8,11 +8,10 @@
    have a popular passage in common are never paired. A text tries one delegate of a larger class
    first, and meets that class's other texts only if it is still outside.
 
-Every candidate is verified by banded alignment, and classes are the components of the links.
+Every candidate is verified by banded alignment, and classes are the components of the links. A
+bucket, a class or a shingle may hold much of the corpus, so every join on one of them is salted.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from certfleet.llm.batches import list_array, map_batches
 from certfleet.llm.corpus import named_texts_of
 from certfleet.llm.order_minhash import SLACK, ShingledTexts, Similarity
 from certfleet.operators.graphs import connected_components
-from certfleet.operators.skew import first_per_group, lookup, lookup_counted
+from certfleet.operators.skew import first_per_group, lookup, lookup_counted, rows_per_slice
 from certfleet.sources.workspace import materialize, materialize_measured
 
 _SKETCHES = "doc_id long, content binary, size long, buckets array<long>, parity array<long>"
@@ -45,21 +44,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     verifier = _Verifier(materialize(involved, "candidate-texts"), sketches, similarity)
 
     others = members.where(F.col("doc_id") != F.col("pivot"))
-    merges = [_classes(verifier.links(others.select("pivot", "doc_id")))]
+    classes = _components(verifier.links(others.select("pivot", "doc_id")))
 
-    unsettled = verifier.texts.join(_unsettled(others, merges[0]), "doc_id")
+    unsettled = verifier.texts.join(_unsettled(others, classes), "doc_id")
     prefixes = _prefixes(unsettled, similarity)
-    admissions = verifier.links(_outsiders(prefixes).select("delegate", "doc_id"))
-    merges.append(_classes(admissions, merges))
+    outsiders = _contested(prefixes).where("outside")
+    classes = _merged(classes, verifier.links(outsiders.select("delegate", "doc_id")))
 
-    prefixes = materialize(_relabel(prefixes, "class_id", merges[-1:]), "prefixes")
-    merges.append(_classes(verifier.links(_remaining_pairs(prefixes, similarity)), merges))
+    prefixes = materialize(_with_class(prefixes, classes), "prefixes")
+    classes = _merged(classes, verifier.links(_remaining_pairs(prefixes, similarity)))
 
     contents = sketches.select("doc_id", "content")
     firsts = contents.groupBy("content").agg(
-        F.min("doc_id").alias("class_id"), F.count("*").alias("count")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("count")
     )
-    firsts = materialize(_relabel(firsts, "class_id", merges), "classes")
+    firsts = materialize(_with_class(firsts, classes).drop("doc_id"), "content-classes")
     return (
         lookup_counted(contents, firsts, ["content"], "count", "inner")
         .groupBy("doc_id")
@@ -119,9 +118,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 def _unsettled(others: DataFrame, classes: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of the texts that share a bucket with another class."""
-    placed = others.join(classes, "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
-    )
+    placed = _with_class(others, classes)
     mixed = (
         placed.groupBy("bucket")
         .agg((F.min("class_id") < F.max("class_id")).alias("mixed"), F.count("*").alias("count"))
@@ -135,23 +132,29 @@ def _remaining_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs from different classes that could overlap enough, by exact prefix filtering.
 
     With shingles ordered rarest first, a pair overlaps by no more than what ``remains`` of either
-    text from their first shared shingle on.
+    text from their first shared shingle on. A popular shingle's texts are dealt into slices, and
+    only its outsiders visit them all.
     """
+    contested = materialize(_contested(prefixes).drop("delegate"), "contested-prefixes")
+    slices = F.ceil(F.col("count") / rows_per_slice(prefixes.sparkSession))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    visitors = contested.where("outside").withColumn("slice", every_slice)
+    dealt = contested.withColumn("slice", F.pmod(F.xxhash64("doc_id"), slices))
     needed = _overlap_needed(F.col("one.size"), F.col("other.size"), similarity)
     return (
-        _outsiders(prefixes)
-        .alias("one")
-        .join(prefixes.alias("other"), "label")
+        visitors.alias("one")
+        .join(dealt.alias("other"), ["label", "slice"])
         .where(F.col("one.class_id") != F.col("other.class_id"))
         .where(F.least("one.remains", "other.remains") >= needed)
         .select(F.least("one.doc_id", "other.doc_id"), F.greatest("one.doc_id", "other.doc_id"))
     )
 
 
-def _outsiders(prefixes: DataFrame) -> DataFrame:
-    """At each shingle, the texts outside its largest class, and that class's ``delegate``.
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The rows of the shingles that several classes have, each with its shingle's ``count``.
 
-    The delegate is the text of which most remains, and so the likeliest to be close to any other.
+    ``outside`` marks the texts that are not in the shingle's largest class. That class's
+    ``delegate`` is its text of which most remains, and so the likeliest to be close to any other.
     """
     promise = F.struct(F.col("remains") / F.col("size"), "doc_id")
     largest = F.max(F.struct("count", "class_id", "delegate")).alias("largest")
@@ -162,11 +165,10 @@ def _outsiders(prefixes: DataFrame) -> DataFrame:
         .agg(largest, F.sum("count").alias("count"))
         .where(F.col("largest.count") < F.col("count"))
     )
-    return (
-        lookup_counted(prefixes, materialize(contested, "contested"), ["label"], "count", "inner")
-        .where(F.col("class_id") != F.col("largest.class_id"))
-        .select(*prefixes.columns, "largest.delegate")
-    )
+    contested = materialize(contested, "contested")
+    found = lookup_counted(prefixes, contested, ["label"], "count", "inner")
+    outside = F.col("class_id") != F.col("largest.class_id")
+    return found.select(*prefixes.columns, "count", "largest.delegate", outside.alias("outside"))
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,16 +228,26 @@ def _may_overlap_enough(similarity: Similarity) -> Column:
     return most_shared >= _overlap_needed(*sizes, similarity)
 
 
-def _classes(links: DataFrame, merges: Sequence[DataFrame] = ()) -> DataFrame:
-    """The classes that links merge after the earlier ``merges``: each one's old id and its new."""
-    for end in _ENDS:
-        links = _relabel(links, end, merges)
+def _components(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` of every linked text but the first of its class."""
     return connected_components(links).toDF("doc_id", "class_id")
 
 
-def _relabel(rows: DataFrame, column: str, merges: Sequence[DataFrame]) -> DataFrame:
-    """Replace the ids in a column by their classes, one merge after the other."""
-    for merge in merges:
-        joined = rows.join(merge.toDF(column, "merged_into"), column, "left")
-        rows = joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
-    return rows
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes once further links have joined some of them."""
+    for end in _ENDS:
+        links = _relabel(links, end, classes)
+    merges = _components(links)
+    return materialize(_relabel(classes, "class_id", merges).union(merges), "classes")
+
+
+def _relabel(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
+    """Replace the ids in a column, which may be hot, by their classes."""
+    joined = lookup(rows, classes.toDF(column, "merged_into"), [column])
+    return joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
+
+
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Set each row's ``class_id`` by its ``doc_id``, which unlike a class is never hot."""
+    joined = rows.drop("class_id").join(classes, "doc_id", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
