@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 
 from certfleet.llm.batches import binary_array, list_array
 
-# Larger batches repeat more of their words.
-TOKENIZING_BATCH_BYTES = 6 << 20
+# Larger batches repeat more of their words, but take some twenty times their size to work on.
+TOKENIZING_BATCH_BYTES = 2 << 20
 _CACHE_BYTES = 24 << 20
 _IDS = pa.list_(pa.int32())
 
@@ -32,15 +32,26 @@ class WordCache:
         words = binary_array(data, word_bounds).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         first_words = np.searchsorted(word_bounds, text_bounds)
+        # Arrow would otherwise hold on to the pages of its hash tables and of the outgrown cache.
+        pa.default_memory_pool().release_unused()
         return list_array(ids.values, ids.offsets.to_numpy()[first_words])
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy()
+        places = self._places_of(distinct)
         missing = places < 0
         new_words = distinct.filter(missing)
         new_ids = pa.array(self._encode_words(new_words.cast(pa.string()).to_pylist()), _IDS)
-        all_ids = pa.concat_arrays([self._ids, new_ids])
-        places = np.where(missing, len(self._words) + np.cumsum(missing) - 1, places)
-        if self._words.nbytes + new_words.nbytes + all_ids.nbytes <= _CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), all_ids
-        return all_ids.take(places)
+        known_then_new = pa.concat_arrays([self._ids.take(places[~missing]), new_ids])
+        grown_bytes = sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids))
+        if grown_bytes <= _CACHE_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        ranks = np.where(missing, np.sum(~missing) + np.cumsum(missing), np.cumsum(~missing))
+        return known_then_new.take(ranks - 1)
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place in the cache, or -1. The hash table holds the batch, not the cache."""
+        in_batch = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
+        return places
