@@ -73,15 +73,15 @@ def test_tidying_removes_only_the_intermediate_tables_of_its_own_block(spark):
 
 def test_a_step_leaves_its_result_and_its_input_but_no_working_table(spark):
     def step():
-        return workspace.materialize(given.where("id > 0"), "step-working")
+        return workspace.materialize(given.where("id > 0"), "tidied-working")
 
     def labels() -> list[str]:
-        folders = workspace.find_paths(spark, f"{workspace.shared_root(spark)}/step-*")
+        folders = workspace.find_paths(spark, f"{workspace.shared_root(spark)}/tidied-*")
         return sorted(folder.split("-")[-2] for folder in folders)
 
     with workspace.tidy_workspace(spark):
-        given = workspace.materialize(spark.range(3), "step-input")
-        assert tuples(workspace.materialize_step(spark, step, "step-result")) == [(1,), (2,)]
+        given = workspace.materialize(spark.range(3), "tidied-input")
+        assert tuples(workspace.materialize_step(spark, step, "tidied-result")) == [(1,), (2,)]
         assert labels() == ["input", "result"]
     assert labels() == []
 
