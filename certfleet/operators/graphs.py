@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from certfleet.operators.skew import lookup
+from certfleet.operators.skew import lookup, lookup_each
 from certfleet.sources.workspace import materialize_measured
 
 # Saving a small table costs more than joining it, so ``until_stable`` saves only this often.
@@ -48,8 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("target"))
         roots = follow_pointers(hooks).drop("hops")
         collapsed, passes = collapsed.unionByName(roots), passes + 1
-        for end in _ENDS:
-            edges = lookup(edges, roots.toDF(end, f"{end}_root"), [end], row_count=size["rows"])
+        by_end = {end: roots.toDF(end, f"{end}_root") for end in _ENDS}
+        edges = lookup_each(edges, by_end, row_count=size["rows"])
         moved = edges.withColumns({end: F.coalesce(f"{end}_root", end) for end in _ENDS})
         edges, size = _save_edges(moved)
     if passes > 1:

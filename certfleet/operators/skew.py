@@ -1,7 +1,7 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,9 +52,24 @@ def lookup(
     reads ``rows`` once, right away, so pass rows that are cheap to read. A known, small
     ``row_count`` saves that pass.
     """
-    too_few = row_count is not None and row_count <= rows_per_slice(rows.sparkSession)
-    hot = {} if too_few else _slices_of_hot_keys(rows.groupBy(F.xxhash64(*on)).count())
-    return _salted_join(rows, table, on, how, hot)
+    return _salted_join(rows, table, on, how, _find_hot_keys(rows, on, row_count))
+
+
+def lookup_each(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    how: str = "left",
+    row_count: int | None = None,
+) -> DataFrame:
+    """A ``lookup`` by each of several columns, such as the two ends of an edge, in its own table.
+
+    Any of the columns may have hot keys. All are found on ``rows``, so no join runs twice.
+    """
+    joined = rows
+    for column, table in tables.items():
+        hot = _find_hot_keys(rows, [column], row_count)
+        joined = _salted_join(joined, table, [column], how, hot)
+    return joined
 
 
 def lookup_counted(
@@ -75,6 +90,12 @@ def lookup_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
     return lookup(rows, table, on)
 
 
+def _find_hot_keys(rows: DataFrame, on: Sequence[str], row_count: int | None) -> dict[int, int]:
+    if row_count is not None and row_count <= rows_per_slice(rows.sparkSession):
+        return {}
+    return _slices_of_hot_keys(rows.groupBy(F.xxhash64(*on)).count())
+
+
 def _slices_of_hot_keys(sizes: DataFrame) -> dict[int, int]:
     """Slices of the hottest keys, by hash. A collision only salts a key that did not need it."""
     slice_size = rows_per_slice(sizes.sparkSession)
