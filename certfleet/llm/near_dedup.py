@@ -20,7 +20,13 @@ from certfleet.llm.batches import list_array, map_batches
 from certfleet.llm.corpus import named_texts_of
 from certfleet.llm.order_minhash import SLACK, ShingledTexts, Similarity
 from certfleet.operators.graphs import connected_components
-from certfleet.operators.skew import first_per_group, lookup, lookup_counted, rows_per_slice
+from certfleet.operators.skew import (
+    first_per_group,
+    lookup,
+    lookup_counted,
+    lookup_each,
+    rows_per_slice,
+)
 from certfleet.sources.workspace import materialize, materialize_measured
 
 _SKETCHES = "doc_id long, content binary, size long, buckets array<long>, parity array<long>"
@@ -194,12 +200,16 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _attach(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Add a table's columns for both ends of each pair. The left end, a pivot, may be hot."""
+    """Add a table's columns for both ends of each pair.
+
+    Either end may be hot: a pivot is on the left, but a text that meets a whole class is on the
+    side that its id gives it.
+    """
     pairs, size = materialize_measured(pairs, "pairs")
-    left, right = (
-        table.toDF(end, *(f"{end}_{column}" for column in table.columns[1:])) for end in _ENDS
-    )
-    return lookup(pairs, left, ["left"], "inner", size["rows"]).join(right, "right")
+    by_end = {
+        end: table.toDF(end, *(f"{end}_{column}" for column in table.columns[1:])) for end in _ENDS
+    }
+    return lookup_each(pairs, by_end, "inner", size["rows"])
 
 
 def _overlap_needed(size: Column, other_size: Column, similarity: Similarity) -> Column:
