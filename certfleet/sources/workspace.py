@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,24 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label:
     return stored
 
 
+def resume_step(spark: SparkSession, step: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """A step's result as stored in a folder. The step runs only if no earlier try completed it.
+
+    Each try writes to a new subfolder, so what a stopped one left is neither read nor in the way.
+    """
+    if completed := find_paths(spark, f"{folder}/*/_SUCCESS"):
+        return spark.read.parquet(min(completed).removesuffix("/_SUCCESS"))
+    with tidy_workspace(spark):
+        return _store(step(), f"{folder}/{uuid.uuid4().hex}")
+
+
+def version_of(*tables: DataFrame) -> str:
+    """A name for the files that hold the rows of stored tables, which changes when one does."""
+    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+    files = reduce(DataFrame.union, (table.select(file.alias("file")) for table in tables))
+    return files.distinct().agg(F.hex(F.bit_xor("file"))).first()[0] or "empty"
+
+
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and also return the number of ``rows`` and any further aggregates.
 
