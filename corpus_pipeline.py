@@ -15,7 +15,7 @@ from certfleet.llm.exact_dedup import exact_duplicates
 from certfleet.llm.near_dedup import near_duplicate_classes
 from certfleet.llm.passage_dedup import cut_repeated_passages
 from certfleet.llm.queries import packing_plan, score_with_holdout
-from certfleet.sources.workspace import materialize_step
+from certfleet.sources.workspace import materialize_step, resume_step, version_of
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def run_or_resume(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """``run``, keeping each stage's result in ``output_dir`` so that a stopped run can go on.
+
+    Results are filed under the version of the input tables: once a file of ``documents`` or
+    ``labels`` changes, every stage runs again. After changing a stage, use a new folder.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    version = version_of(docs, read_table(spark, sf_dir, "labels"))
+    for name, stage in STAGES:
+        step = partial(stage, spark, docs, sf_dir)
+        docs = resume_step(spark, step, f"{output_dir}/{version}/{name}")
+    return docs
