@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, each on its own input and all together."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,18 @@ def test_the_whole_run_packs_what_is_left_and_stores_one_table_per_stage(spark,
     assert sorted(labels) == sorted(name for name, _ in corpus_pipeline.STAGES)
 
 
+def test_a_stopped_run_goes_on_at_the_stage_that_failed(spark, data_dir, tmp_path):
+    first = mock.Mock(side_effect=lambda _, docs, __: docs.where("doc_id < 3"))
+    second = mock.Mock(side_effect=OSError("out of space"))
+    with mock.patch.object(corpus_pipeline, "STAGES", [("first", first), ("second", second)]):
+        with pytest.raises(OSError, match="out of space"):
+            corpus_pipeline.run_or_resume(spark, data_dir, str(tmp_path))
+        second.side_effect = corpus_pipeline.pack_sequences
+        packed = corpus_pipeline.run_or_resume(spark, data_dir, str(tmp_path))
+    assert by_id(packed).keys() == {0, 1, 2}
+    assert (first.call_count, second.call_count) == (1, 2)
+
+
 @pytest.mark.parametrize(
     ("rows", "counts"), [([], [0] * 5), ([(1, None), (2, "")], [2, 1, 1, 2, 2])]
 )
