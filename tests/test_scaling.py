@@ -3,6 +3,7 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certfleet.operators.ordering import carry_forward
-from certfleet.operators.skew import ROWS_PER_SLICE_SETTING, lookup
+from certfleet.operators.skew import ROWS_PER_SLICE_SETTING, lookup, lookup_each
 from certfleet.plans import assessment, certificates, health, reporting, storage
 from certfleet.sources.pruning import covering
 from certfleet.sources.tables import ParquetTable
@@ -126,6 +127,24 @@ def test_a_lookup_spreads_a_key_with_half_of_the_rows(wide_spark):
     assert largest_task_share(lookup(rows, table, ["key"]), "value") < 0.12
 
 
+@pytest.mark.parametrize("ends", [("id", "key"), ("key", "id")])
+def test_a_lookup_by_both_ends_salts_whichever_is_hot(wide_spark, ends):
+    nodes = wide_spark.range(60_000).withColumn("value", -F.col("id"))
+    joined = lookup_each(
+        half_on_one_key(wide_spark), {end: nodes.toDF(end, f"{end}_value") for end in ends}
+    )
+    assert joined.where("id_value = -id AND key_value = -key").count() == 60_000
+    assert re.findall(r"Left keys \[2\]: \[(\w+)#\w+, _salt", plan_of(joined)) == ["key"]
+    assert largest_task_share(joined, "key_value") < 0.12
+
+
+def test_the_inventory_scans_once_and_reduces_before_every_shuffle(spark, data_dir):
+    steps = steps_of(certificates.certificate_inventory(spark, data_dir))
+    before_shuffles = [before for before, step in pairwise(steps) if step == "Exchange"]
+    assert all(re.search("Aggregate|GroupLimit", step) for step in before_shuffles)
+    assert steps.count("Scan") == 1
+
+
 def test_carrying_values_forward_spreads_a_group_with_half_of_the_rows(wide_spark):
     rows = half_on_one_key(wide_spark).withColumn("value", F.col("id"))
     assert largest_task_share(carry_forward(rows, ["key"], ["id"], "value"), "value") < 0.12
