@@ -8,8 +8,7 @@ examples to block, and so picks up the other words that such sites use.
 
 import math
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from certfleet.llm.batches import map_batches
 from certfleet.llm.urls import host_of, path_of
-from certfleet.sources.workspace import materialize
+from certfleet.operators.skew import lookup, lookup_counted
+from certfleet.sources.workspace import materialize, materialize_measured
 
 # Words in the names of gambling, pornographic, drug-selling, advertising and abusive sites.
 SEED_WORDS = (
@@ -46,7 +47,6 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = (),
     seed_words: Sequence[str] = SEED_WORDS,
-    vocabulary_size: int = 200_000,
 ) -> DataFrame:
     """Judge the ``url`` of every page, whatever its id. Titles in ``html`` add to the vocabulary.
 
@@ -54,16 +54,14 @@ def filter_urls(
     or ``block``), the address's ``words`` and the classifier's ``block_log_odds``. A rule outranks
     the classifier, and of equally long rules the first counts. A null or malformed URL has no words
     and is judged by the prior. Even odds allow. If no host has a seed word, only rules block.
-    Words are counted on all pages, and the ``vocabulary_size`` commonest serve to split names.
+    Words are counted on all pages, and every one of them, however rare, serves to split names.
 
     URLs of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     url = F.col("url")
     addresses = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    counts = _word_counts(pages, vocabulary_size)
-    rarest = min(counts.values(), default=1)
-    split = _host_splitter(pages, dict.fromkeys(seed_words, rarest) | counts)
-    worded = addresses.withColumn("host_words", split("host")).select(
+    hosts = _split_hosts(addresses, _word_counts(pages), seed_words)
+    worded = lookup_counted(addresses, hosts, ["host"], "pages", "inner").select(
         *addresses.columns,
         F.concat("host_words", _words_in(F.col("path"))).alias("words"),
         F.arrays_overlap("host_words", F.lit(list(seed_words))).alias("seeded"),
@@ -82,10 +80,13 @@ def filter_urls(
 
 
 class Segmenter:
-    """Splits run-together names into their likeliest words, given the counts of words."""
+    """Splits run-together names into their likeliest words, given the counts of words.
 
-    def __init__(self, counts: Mapping[str, int]):
-        self._log_total = math.log(sum(counts.values()) + 1)
+    With the ``total`` of a whole vocabulary, only the counts of the words in the names are needed.
+    """
+
+    def __init__(self, counts: Mapping[str, int], total: int | None = None):
+        self._log_total = math.log((sum(counts.values()) if total is None else total) + 1)
         self._costs = {word: self._log_total - math.log(count) for word, count in counts.items()}
 
     def cost(self, word: str) -> float:
@@ -113,8 +114,8 @@ def _words_in(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def _word_counts(pages: DataFrame, size: int) -> dict[str, int]:
-    """The commonest words that authors set apart: in all titles, paths and hyphenated names."""
+def _word_counts(pages: DataFrame) -> DataFrame:
+    """Each ``word`` that authors set apart in titles, paths and hyphenated names, counted."""
     labels = F.split(host_of(F.col("url")), r"\.")
     title = F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1)
     spelled_out = F.concat_ws(
@@ -124,20 +125,55 @@ def _word_counts(pages: DataFrame, size: int) -> dict[str, int]:
         F.filter(labels, lambda label: label.contains("-")),
     )
     words = pages.select(F.explode(_words_in(spelled_out)).alias("word"))
-    counts = words.where(F.length("word").between(2, _LONGEST_WORD)).groupBy("word").count()
-    return dict(counts.orderBy(F.desc("count"), "word").limit(size).collect())
+    return words.where(F.length("word").between(2, _LONGEST_WORD)).groupBy("word").count()
+
+
+def _split_hosts(addresses: DataFrame, counts: DataFrame, seed_words: Sequence[str]) -> DataFrame:
+    """Each distinct ``host``, its number of ``pages`` and its ``host_words``.
+
+    A seed word that no page spells out counts as often as the rarest word.
+    """
+    counts, corpus = materialize_measured(
+        counts,
+        "word-counts",
+        total=F.coalesce(F.sum("count"), F.lit(0)),
+        rarest=F.coalesce(F.min("count"), F.lit(1)),
+        seeds=F.collect_set(F.when(F.col("word").isin(list(seed_words)), F.col("word"))),
+    )
+    unseen = dict.fromkeys(set(seed_words) - set(corpus["seeds"]), corpus["rarest"])
+    total = corpus["total"] + sum(unseen.values())
+
+    def split(batch: pa.RecordBatch) -> dict:
+        words = [
+            Segmenter(unseen | dict(known.as_py() or ()), total).split(host)
+            for host, known in zip(batch["host"].to_pylist(), batch["known"])
+        ]
+        host_words = pa.array(words, pa.list_(pa.string()))
+        return {"host": batch["host"], "pages": batch["pages"], "host_words": host_words}
+
+    # Substrings carry a number, since carrying the name would cost the square of its length.
+    hosts = addresses.groupBy("host").agg(F.count("*").alias("pages"))
+    hosts = materialize(hosts.withColumn("host_id", F.monotonically_increasing_id()), "hosts")
+    candidates = hosts.select("host_id", F.explode(_substrings(F.col("host"))).alias("word"))
+    known = (
+        lookup(candidates, counts, ["word"], "inner")
+        .groupBy("host_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("known"))
+    )
+    schema = "host string, pages long, host_words array<string>"
+    worded = map_batches(hosts.join(known, "host_id", "left"), split, schema)
+    return materialize(worded, "host-words")
 
 
-def _host_splitter(pages: DataFrame, counts: Mapping[str, int]) -> Callable[[str], Column]:
-    vocabulary = pages.sparkSession.sparkContext.broadcast(counts)
+def _substrings(name: Column) -> Column:
+    """The distinct stretches of letters in a name that have the length of a word."""
 
-    @F.arrow_udf("array<string>")
-    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words_of = lru_cache(1 << 16)(Segmenter(vocabulary.value).split)
-        for hosts in batches:
-            yield pa.array(map(words_of, hosts.to_pylist()), pa.list_(pa.string()))
+    def prefixes(window: Column) -> Column:
+        lengths = F.sequence(F.lit(2), F.length(window))
+        return F.transform(lengths, lambda length: F.left(window, length))
 
-    return split
+    windows = F.regexp_extract_all(name, F.lit(rf"(?=(\p{{L}}{{2,{_LONGEST_WORD}}}))"), 1)
+    return F.array_distinct(F.flatten(F.transform(windows, prefixes)))
 
 
 def _block_log_odds(worded: DataFrame) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import islice, product
 
 import pytest
 from hypothesis import given, settings
@@ -86,3 +87,25 @@ def test_the_sample_pages(spark, data_root):
     unruled = [row for row in judged if row.rule is None]
     suspect = {row.page_id for row in unruled if any(seed in row.host for seed in SEED_WORDS)}
     assert suspect == {row.page_id for row in unruled if row.verdict == "block"} != set()
+
+
+def test_a_rare_word_stays_whole_among_very_many_commoner_ones(spark):
+    common = map("".join, islice(product("bcfghjklmn", repeat=6), 200_001))
+    title = f"<title>dry dry {' '.join(common)}</title>"
+    rows = [(page, "http://garden.test/", title) for page in range(2)]
+    rows += [(2, "http://dryads.test/", "<title>Dryads</title>"), (3, "http://poker.test/", None)]
+    judged = by_id(filter_urls(pages(spark, rows)), "page_id")
+    assert (judged[2].words, judged[2].verdict) == (["dryads", "test"], "allow")
+    assert judged[3].verdict == "block"
+
+
+def test_hosts_are_split_as_if_each_had_the_whole_vocabulary(cramped_spark):
+    counts = {"sun": 9, "flower": 9, "sunflower": 1, "été": 2, "𐐨𐐩": 2, "ab" * 12: 1, "other": 500}
+    title = f"<title>{' '.join(Counter(counts).elements())}</title>"
+    words = [*counts.keys() - {"other"}, "poker", "zz", "4"]
+    rows = [(None, f"http://{one}{other}.test/", None) for one, other in product(words, repeat=2)]
+    rows += [(page, "http://sunflower.test/", None) for page in range(20)] + [(None, None, title)]
+    judged = filter_urls(pages(cramped_spark, rows)).collect()
+    whole = Segmenter(dict.fromkeys(SEED_WORDS, 1) | counts)
+    assert len(judged) == len(rows)
+    assert [row.words for row in judged] == [whole.split(row.host) for row in judged]
