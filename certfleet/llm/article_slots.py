@@ -39,8 +39,11 @@ _WORTH_OF_CONSTANT_TEXT = 0.1
 _WORTH_UNDER_A_HEADLINE = 3
 
 
-def article_slots(page: Pattern) -> list[Pattern]:
-    """The article's slots in a page's pattern, whose counts are those of the whole host."""
+def article_slots(page: Pattern) -> list[tuple[Pattern, dict[str, int]]]:
+    """The article's slots in a page's pattern, each with the texts that are template there.
+
+    The pattern's counts are those of the whole host.
+    """
     paths = list(_containers([page], _prose(page)))
     path = max(reversed(paths), key=_score)
     if not _score(path):
@@ -55,14 +58,20 @@ def article_slots(page: Pattern) -> list[Pattern]:
     slots = list(_text_slots(path[-1], core))
     if not _is_complete(path[-1]):
         slots += _headline_before(path)
-    return slots
+    return list(zip(slots, _template_texts(slots, path[-1])))
+
 
+def _template_texts(slots: list[Pattern], container: Pattern) -> list[dict[str, int]]:
+    """For each slot, the texts that all its pages share, if most pages with the container have it.
 
-def template_texts(slots: list[Pattern]) -> list[dict[str, int]]:
-    """For each slot, the texts that every page has there; none if the pages are copies."""
-    known = [slot.constants if slot.pages >= _PAGES_FOR_A_CONSTANT else {} for slot in slots]
-    shared = sum(slot.pages * sum(texts.values()) for slot, texts in zip(slots, known))
-    return known if 2 * shared < sum(slot.chars for slot in slots) else [{} for _ in slots]
+    A rarer slot belongs to the few articles that have it. If shared texts make up half of an
+    average page's article, the pages are copies and nothing is template.
+    """
+    needed = max(_PAGES_FOR_A_CONSTANT, container.pages // 2 + 1)
+    known = [slot.constants if slot.pages >= needed else {} for slot in slots]
+    shared = sum(sum(texts.values()) for texts in known)
+    average = sum(slot.chars / slot.pages for slot in slots)
+    return known if 2 * shared < average else [{} for _ in slots]
 
 
 def _containers(path: list[Pattern], page_prose: float) -> Iterator[list[Pattern]]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certfleet.llm.article_slots import article_slots, template_texts
+from certfleet.llm.article_slots import article_slots
 from certfleet.llm.batches import small_batches
 from certfleet.llm.corpus import or_empty
 from certfleet.llm.html_tokens import Page, Tokenizer
@@ -146,8 +146,8 @@ class _ArticleReader:
         view = shape.blank()
         _record(view, shape, page)
         covered = wrapper is not None and _adopt_counts(view, from_json(wrapper))
-        slots, places = article_slots(view), {part: at for at, part in enumerate(view.walk())}
-        choice = [(places[slot], texts) for slot, texts in zip(slots, template_texts(slots))]
+        places = {part: at for at, part in enumerate(view.walk())}
+        choice = [(places[slot], texts) for slot, texts in article_slots(view)]
         if len(self._choices) >= _REMEMBERED_SHAPES:
             self._choices.clear()
         if covered:

@@ -130,6 +130,29 @@ def test_wrappers_ignore_partitioning_and_serve_later_pages(spark):
     assert actual == [known_text, new_text]
 
 
+def test_text_that_few_pages_of_a_large_host_share_is_no_template(spark):
+    rows, expected = [], {}
+    for page in range(200):
+        story = page // 4 if page < 8 else page
+        title, body, extra = (text(prose(3 * story + at, 20)) for at in range(3))
+        layout = "<article><h1>{}</h1><p>{}</p>{}<p class=plea>Sign up for more.</p></article>"
+        if story == 0:
+            source = layout.format(title, body, f"<blockquote>{extra}</blockquote>")
+        elif story == 1:
+            source = f"<h1>{title}</h1><div class=essay><p>{body}<p>{extra}</div>"
+        elif page < 12:
+            extra = "Installation"
+            source = layout.format(title, body, f"<h2 id=installation>{extra}</h2>")
+        elif page < 100:
+            source = layout.format(title, body, f"<p>{extra}</p>")
+        else:
+            source = f"<h1>{title}</h1><div class=report><p>{body}<p>{extra}</div>"
+        rows.append((page, f"http://a.test/{page}", source))
+        expected[page] = "\n".join([title, body, extra])
+    extracted = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert {key: row.text for key, row in extracted.items()} == expected
+
+
 def test_the_sample_pages(spark, data_root):
     def article(source: str) -> str:
         inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
