@@ -3,15 +3,19 @@
 Every page contributes. Each task first sums up its pages by host and shape. The shapes are then
 aligned in a tree of merges, so that even the largest host is spread over many tasks. A second pass
 aligns each page with its host's wrapper and reads the article's slots.
+
+A wrapper travels with every page of its host, so it lists only the commonest parts of an element.
+Where that is not all of them, the host's pages are counted again into one row per part, and each
+page is joined with the rows of its own parts.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certfleet.llm.article_slots import article_slots
@@ -19,28 +23,39 @@ from certfleet.llm.batches import small_batches
 from certfleet.llm.corpus import or_empty
 from certfleet.llm.html_tokens import Page, Tokenizer
 from certfleet.llm.urls import host_of
-from certfleet.llm.wrappers import Pattern, fingerprint, from_json, pattern_of, to_json
-from certfleet.operators.skew import lookup_counted
+from certfleet.llm.wrappers import Pattern, fingerprint, from_json, part_keys, pattern_of, to_json
+from certfleet.operators.skew import lookup, lookup_counted
 from certfleet.sources.workspace import materialize
 
-_PARTIAL_WRAPPERS = "host string, branch string, wrapper string"
+_PARTIAL_WRAPPERS = "host string, part string, branch string, wrapper string"
+_KEYED_PAGES = "page_id long, url string, html string, keys string"
+_WHOLE = ""
 _BRANCHES_BY_LEVEL = (4096, 64, 1)
 _REMEMBERED_SHAPES = 2048
+_REMEMBERED_WRAPPERS = 64
 _ROWS_PER_BATCH = 256
+_BYTES_COUNTED_AT_ONCE = 1 << 23
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host``: its ``wrapper`` as JSON, and the number of ``pages`` behind it."""
-    partial = _with_hosts(pages).select("host", "html").mapInArrow(_summarize, _PARTIAL_WRAPPERS)
-    for branches in _BRANCHES_BY_LEVEL:
-        partial = (
-            partial.withColumn("parent", F.pmod(F.xxhash64("branch"), F.lit(branches)))
-            .repartition("host", "parent")
-            .sortWithinPartitions("host", "parent", "branch")
-            .mapInArrow(_merge, _PARTIAL_WRAPPERS)
-        )
-    page_count = F.get_json_object("wrapper", "$.pages").cast("long").alias("pages")
-    return materialize(partial.select("host", "wrapper", page_count), "wrappers")
+    """Each ``host`` with its ``wrapper`` as JSON, and the number of ``pages`` behind it.
+
+    In that row ``part`` is empty. A host whose wrapper is crowded has a further row for every part
+    of its pages, with the part's key in ``part``.
+    """
+    sources = _with_hosts(pages)
+    partial = sources.select("host", "html").mapInArrow(_summarize, _PARTIAL_WRAPPERS)
+    wrappers = materialize(_merged(partial), "wrappers")
+    crowded = wrappers.where(_is_crowded())
+    if crowded.isEmpty():
+        return wrappers
+    counts = (
+        lookup_counted(sources, crowded, ["host"], "pages", "inner")
+        .select("host", "html", "wrapper")
+        .mapInArrow(_count_parts, _PARTIAL_WRAPPERS)
+        .withColumn("branch", F.spark_partition_id().cast("string"))
+    )
+    return wrappers.union(materialize(_merged(counts), "wrapper-parts"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -55,10 +70,15 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Pages of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    paired = lookup_counted(_with_hosts(pages), wrappers, ["host"], "pages")
-    return paired.select("page_id", "url", "html", "wrapper").mapInArrow(
-        _extract, "page_id long, url string, text string"
-    )
+    if "part" not in wrappers.columns:
+        wrappers = wrappers.withColumn("part", F.lit(_WHOLE))
+    is_whole = F.col("part") == _WHOLE
+    paired = lookup_counted(_with_hosts(pages), wrappers.where(is_whole), ["host"], "pages")
+    informed = paired.select("page_id", "url", "html", "wrapper", F.lit(False).alias("by_part"))
+    if not (parts := wrappers.where(~is_whole)).isEmpty():
+        counted = _with_part_counts(paired.where(_is_crowded()), parts)
+        informed = informed.where(~_is_crowded()).unionByName(counted)
+    return informed.mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -66,6 +86,39 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), "url", host, or_empty("html"))
 
 
+def _is_crowded() -> Column:
+    return F.get_json_object("wrapper", "$.crowded").isNotNull()
+
+
+def _merged(partial: DataFrame) -> DataFrame:
+    for branches in _BRANCHES_BY_LEVEL:
+        partial = (
+            partial.withColumn("parent", F.pmod(F.xxhash64("branch"), F.lit(branches)))
+            .repartition("host", "part", "parent")
+            .sortWithinPartitions("host", "part", "parent", "branch")
+            .mapInArrow(_merge, _PARTIAL_WRAPPERS)
+        )
+    page_count = F.get_json_object("wrapper", "$.pages").cast("long").alias("pages")
+    return partial.select("host", "part", "wrapper", page_count)
+
+
+def _with_part_counts(paired: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replace each page's ``wrapper`` by a line of JSON for each of its parts, empty if unknown."""
+    keyed = materialize(paired.mapInArrow(_key_pages, _KEYED_PAGES), "keyed-pages")
+    keyed = keyed.withColumn("shape", F.unhex(F.sha2("keys", 256)))
+    shapes = materialize(keyed.groupBy("shape", "keys").count(), "shapes")
+    wanted = shapes.select("shape", "count", F.posexplode(F.split("keys", " ")).alias("at", "part"))
+    lines = F.sort_array(F.collect_list(F.struct("at", or_empty("wrapper"))))["wrapper"]
+    by_shape = (
+        lookup(wanted, parts.select("part", "wrapper"), ["part"])
+        .groupBy("shape", "count")
+        .agg(F.array_join(lines, "\n").alias("wrapper"))
+    )
+    by_shape = materialize(by_shape, "shape-counts")
+    counted = lookup_counted(keyed.drop("keys"), by_shape, ["shape"], "count")
+    return counted.select("page_id", "url", "html", "wrapper", F.lit(True).alias("by_part"))
+
+
 def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each host and shape in a batch, with what its pages hold in each slot."""
     tokenizer = Tokenizer()
@@ -83,7 +136,43 @@ def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (key := (row["host"], expression)) not in samples:
                 samples[key] = shape.blank()
             _record(samples[key], shape, page)
-        yield from _partial_wrappers((*key, sample) for key, sample in samples.items())
+        yield from _partial_wrappers(
+            (host, _WHOLE, expression, sample) for (host, expression), sample in samples.items()
+        )
+
+
+def _count_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each host and part in a batch, with what its pages hold there."""
+    parts_of = _part_finder()
+    for batch in small_batches(batches, _BYTES_COUNTED_AT_ONCE):
+        samples: dict[tuple[str, str], Pattern] = {}
+        for row in _rows([batch]):
+            page, parts = parts_of(row)
+            for key, part in parts.items():
+                sample = samples.setdefault((row["host"], key), Pattern(part.label))
+                sample.repeated |= part.repeated
+                _record(sample, part, page)
+        yield from _partial_wrappers((*key, "", sample) for key, sample in samples.items())
+
+
+def _key_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts_of = _part_finder()
+    for batch in small_batches(batches):
+        keys = pa.array([" ".join(parts_of(row)[1]) for row in batch.to_pylist()], pa.string())
+        yield batch.select(["page_id", "url", "html"]).append_column("keys", keys)
+
+
+def _part_finder() -> Callable[[dict], tuple[Page, dict[str, Pattern]]]:
+    """A function that reads a row's page, and lists the parts of its shape by key, in order."""
+    tokenizer, shape_of = Tokenizer(), lru_cache(_REMEMBERED_SHAPES)(pattern_of)
+    parsed = lru_cache(_REMEMBERED_WRAPPERS)(from_json)
+
+    def parts_of(row: dict) -> tuple[Page, dict[str, Pattern]]:
+        page = tokenizer.read(row["html"])
+        shape = shape_of(page.tokens)
+        return page, dict(zip(part_keys(shape, parsed(row["wrapper"]), row["host"]), shape.walk()))
+
+    return parts_of
 
 
 def _record(sample: Pattern, shape: Pattern, page: Page) -> None:
@@ -108,15 +197,17 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
         return reduce(lambda wrapper, branch: wrapper.absorb(branch).prune(), branches)
 
-    groups = groupby(_rows(batches), itemgetter("host", "parent"))
-    return _partial_wrappers((host, str(parent), aligned(rows)) for (host, parent), rows in groups)
+    groups = groupby(_rows(batches), itemgetter("host", "part", "parent"))
+    return _partial_wrappers(
+        (host, part, str(parent), aligned(rows)) for (host, part, parent), rows in groups
+    )
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokenizer, reader = Tokenizer(), _ArticleReader()
     for batch in small_batches(batches):
-        sources, wrappers = batch["html"].to_pylist(), batch["wrapper"].to_pylist()
-        texts = pa.array(map(reader.read, map(tokenizer.read, sources), wrappers), pa.string())
+        sources, *known = (batch[name].to_pylist() for name in ("html", "wrapper", "by_part"))
+        texts = pa.array(map(reader.read, map(tokenizer.read, sources), *known), pa.string())
         yield batch.select(["page_id", "url"]).append_column("text", texts)
 
 
@@ -127,25 +218,30 @@ class _ArticleReader:
         self._shape_of = lru_cache(_REMEMBERED_SHAPES)(pattern_of)
         self._choices: dict[tuple, list[tuple[int, dict]]] = {}
 
-    def read(self, page: Page, wrapper: str | None) -> str:
+    def read(self, page: Page, wrapper: str | None, by_part: bool) -> str:
         shape = self._shape_of(page.tokens)
         parts = list(shape.walk())
         kept = [
             block
-            for place, template in self._choose(page, shape, wrapper)
+            for place, template in self._choose(page, shape, wrapper, by_part)
             for block in parts[place].blocks
             if not template or fingerprint(page.blocks[block]) not in template
         ]
         return "\n".join(page.blocks[block] for block in sorted(kept))
 
-    def _choose(self, page: Page, shape: Pattern, wrapper: str | None) -> list[tuple[int, dict]]:
+    def _choose(
+        self, page: Page, shape: Pattern, wrapper: str | None, by_part: bool
+    ) -> list[tuple[int, dict]]:
         """The place of each of the article's slots in the shape, and its template's texts."""
         key = (wrapper, shape.expression())
         if key in self._choices:
             return self._choices[key]
         view = shape.blank()
         _record(view, shape, page)
-        covered = wrapper is not None and _adopt_counts(view, from_json(wrapper))
+        if by_part:
+            covered = _adopt_part_counts(view, wrapper.split("\n"))
+        else:
+            covered = wrapper is not None and _adopt_counts(view, from_json(wrapper))
         places = {part: at for at, part in enumerate(view.walk())}
         choice = [(places[slot], texts) for slot, texts in article_slots(view)]
         if len(self._choices) >= _REMEMBERED_SHAPES:
@@ -157,9 +253,7 @@ class _ArticleReader:
 
 def _adopt_counts(view: Pattern, wrapper: Pattern) -> bool:
     """Give a page's parts the counts of the wrapper's parts. Tells whether all found theirs."""
-    view.pages, view.occurrences = wrapper.pages, wrapper.occurrences
-    view.chars, view.link_chars = wrapper.chars, wrapper.link_chars
-    view.constants, view.repeated = wrapper.constants, wrapper.repeated
+    _copy_counts(view, wrapper)
     cursor, covered = 0, True
     for part in view.parts:
         place = wrapper.find(part, cursor)
@@ -171,12 +265,29 @@ def _adopt_counts(view: Pattern, wrapper: Pattern) -> bool:
     return covered
 
 
+def _adopt_part_counts(view: Pattern, lines: list[str]) -> bool:
+    """``_adopt_counts`` from a line of JSON for each of the page's parts."""
+    for part, line in zip(view.walk(), lines, strict=True):
+        if line:
+            _copy_counts(part, from_json(line))
+    return all(lines)
+
+
+def _copy_counts(view: Pattern, wrapper: Pattern) -> None:
+    view.pages, view.occurrences = wrapper.pages, wrapper.occurrences
+    view.chars, view.link_chars = wrapper.chars, wrapper.link_chars
+    view.constants, view.repeated = wrapper.constants, wrapper.repeated
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in small_batches(batches) for row in batch.to_pylist())
 
 
-def _partial_wrappers(found: Iterator[tuple[str, str, Pattern]]) -> Iterator[pa.RecordBatch]:
+def _partial_wrappers(found: Iterator[tuple[str, str, str, Pattern]]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(found, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(
-            [{"host": host, "branch": key, "wrapper": to_json(part)} for host, key, part in some]
+            [
+                {"host": host, "part": part, "branch": branch, "wrapper": to_json(pattern)}
+                for host, part, branch, pattern in some
+            ]
         )

@@ -5,13 +5,16 @@ of parts becomes a repeated group. Where their texts disagree, the text is data,
 always agree it belongs to the template. See Crescenzi, Mecca and Merialdo, "RoadRunner" (2001).
 """
 
+import hashlib
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from certfleet.llm.html_tokens import CLOSE, TEXT
 
-# A wrapper lists this many parts of an element. A page's rarer parts are judged on that page alone.
+# A wrapper lists this many parts of an element. A host with more has its parts counted by key.
 _MOST_PARTS = 100
 
 # Elements that say nothing by their name alone, and are told apart by what they hold.
@@ -22,16 +25,18 @@ class Pattern:
     """An element with its ``parts``, or a text slot, and what has been seen in it.
 
     ``grouped`` puts a part into one repeated group with the part before it. ``constants`` maps the
-    fingerprint of each text that all of a slot's pages share to its length.
+    fingerprint of each text that all of a slot's pages share to its length. A ``crowded`` wrapper
+    could not list all the parts of its host, so its own counts may be too low.
     """
 
     def __init__(self, label: str):
         self.label = label
         self.parts: list[Pattern] = []
-        self.optional = self.repeated = self.grouped = False
+        self.optional = self.repeated = self.grouped = self.crowded = False
         self.pages = self.occurrences = self.chars = self.link_chars = 0
         self.constants: dict[str, int] = {}
         self.blocks: list[int] = []
+        self._labels: frozenset[str] | None = None
 
     @property
     def name(self) -> str:
@@ -44,6 +49,12 @@ class Pattern:
         for part in self.parts:
             yield from part.walk()
 
+    def inner_labels(self) -> frozenset[str]:
+        """The labels of the other kinds of element within this one."""
+        if self._labels is None:
+            self._labels = frozenset(inner.label for inner in self.walk()) - {TEXT, self.label}
+        return self._labels
+
     def expression(self) -> str:
         """The pattern written out, as in ``<ul>(<li>#text</>)+</>``."""
         if self.label == TEXT:
@@ -66,6 +77,7 @@ class Pattern:
         """Generalize this pattern to match all that the other does, which is used up."""
         self.optional |= other.optional
         self.repeated |= other.repeated
+        self.crowded |= other.crowded
         self.observe(other.pages, other.constants)
         self.occurrences += other.occurrences
         self.chars += other.chars
@@ -90,6 +102,7 @@ class Pattern:
         A match further on makes the parts in between optional. A match further back closes a
         repeated group. A part without a match is inserted.
         """
+        self._labels = None
         place = self.find(part, cursor)
         if place is None:
             part.optional |= unmatched_is_optional
@@ -105,16 +118,19 @@ class Pattern:
 
     def find(self, part: "Pattern", cursor: int) -> int | None:
         """The nearest place at which a part fits, looking ahead of the cursor first."""
-        ahead = range(cursor, min(cursor + _MOST_PARTS, len(self.parts)))
-        behind = reversed(range(max(cursor - _MOST_PARTS, 0), cursor))
-        return next((at for at in (*ahead, *behind) if _alike(self.parts[at], part)), None)
+        for at in chain(range(cursor, len(self.parts)), reversed(range(cursor))):
+            if self.parts[at].label == part.label and _alike(self.parts[at], part):
+                return at
+        return None
 
     def prune(self) -> "Pattern":
-        """Forget the rarest parts of elements that have too many, such as with random names."""
+        """Leave out the rarest parts of elements that have too many, and note being ``crowded``."""
         for element in self.walk():
             if len(element.parts) > _MOST_PARTS:
                 common = set(sorted(element.parts, key=lambda part: -part.pages)[:_MOST_PARTS])
                 element.parts = [part for part in element.parts if part in common]
+                self.crowded = True
+            element._labels = None
         return self
 
     def blank(self) -> "Pattern":
@@ -149,6 +165,24 @@ def pattern_of(tokens: Sequence[str]) -> Pattern:
     return root
 
 
+def part_keys(shape: Pattern, wrapper: Pattern | None, path: str) -> Iterator[str]:
+    """For each pattern in ``shape.walk()``, a digest of the way to it from ``path``.
+
+    An anonymous element goes by its place in the wrapper, or else by the elements that it holds.
+    """
+    key = hashlib.blake2b(path.encode(), digest_size=16).hexdigest()
+    yield key
+    cursor, steps = 0, Counter()
+    for part in shape.parts:
+        place = wrapper.find(part, cursor) if wrapper else None
+        match, cursor = (None, cursor) if place is None else (wrapper.parts[place], place + 1)
+        step = part.label
+        if step in _ANONYMOUS:
+            step += f" {place if match else sorted({inner.name for inner in part.walk()})}"
+        steps[step] += 1
+        yield from part_keys(part, match, f"{key} {steps[step]} {step}")
+
+
 def fingerprint(text: str) -> str:
     """A short stand-in for the text of a block."""
     return f"{zlib.crc32(text.encode()):x}-{len(text)}"
@@ -156,11 +190,11 @@ def fingerprint(text: str) -> str:
 
 def to_json(pattern: Pattern) -> str:
     """A pattern as text, without the fields that are empty."""
-    return json.dumps(
-        pattern,
-        default=lambda part: {key: value for key, value in vars(part).items() if value},
-        separators=(",", ":"),
-    )
+
+    def fields(part: Pattern) -> dict:
+        return {key: value for key, value in vars(part).items() if value and key != "_labels"}
+
+    return json.dumps(pattern, default=fields, separators=(",", ":"))
 
 
 def from_json(text: str) -> Pattern:
@@ -175,10 +209,10 @@ def from_json(text: str) -> Pattern:
 
 
 def _alike(one: Pattern, other: Pattern) -> bool:
-    if one.label != other.label or one.label not in _ANONYMOUS:
-        return one.label == other.label
-    plain = {TEXT, one.label}
-    ours, theirs = ({inner.label for inner in side.walk()} - plain for side in (one, other))
+    """Whether two patterns with the same label stand for the same element."""
+    if one.label not in _ANONYMOUS:
+        return True
+    ours, theirs = one.inner_labels(), other.inner_labels()
     return ours == theirs or 2 * len(ours & theirs) > len(ours | theirs)
 
 

@@ -153,6 +153,29 @@ def test_text_that_few_pages_of_a_large_host_share_is_no_template(spark):
     assert {key: row.text for key, row in extracted.items()} == expected
 
 
+def test_every_theme_of_a_host_keeps_its_template(cramped_spark):
+    def themed(page: int, theme: int) -> tuple[str, str]:
+        layout = LAYOUTS["nameless" if theme % 2 else "anonymous"]
+        return filled(f"<div class=theme{theme}>{layout}</div>", page)
+
+    made = [("http://a.test/", *themed(page, page // 4)) for page in range(4 * 130)]
+    made += [("http://b.test/", *filled(LAYOUTS["nameless"], page)) for page in range(6)]
+    seen = len(made)
+    made += [("http://a.test/", *themed(1000 + theme, theme)) for theme in range(130)]
+    made += [(f"http://{host}.test/", *filled(LAYOUTS["named"], 7)) for host in "ac"]
+    rows = [(page, url, source) for page, (url, source, _) in enumerate(made)]
+    wrappers = infer_wrappers(pages(cramped_spark, rows[:seen]))
+    extracted = sorted(extract_main_text(pages(cramped_spark, rows), wrappers).collect())
+    assert [row.text for row in extracted] == [article for *_, article in made]
+
+
+def test_a_part_finds_its_match_at_any_distance():
+    headings = "".join(f"<h2 id=step{step}>x</h2>" for step in range(150))
+    wrapper = wrapper_of(f"<p>x{headings}<p>x")
+    assert [part.label for part in wrapper.parts].count("p") == 1
+    assert wrapper.find(Pattern("h2.step149"), 0) == 150
+
+
 def test_the_sample_pages(spark, data_root):
     def article(source: str) -> str:
         inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
