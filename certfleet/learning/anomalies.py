@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from certfleet.functions.times import SECONDS_PER_DAY
 from certfleet.functions.vocabulary import NOT_AVAILABLE
-from certfleet.operators.skew import lookup_counted
+from certfleet.operators.skew import lookup_counted, tasks_for
 from certfleet.operators.verdicts import CHECK_KEY, CHECK_ORDER, earlier_checks, endpoint_timeline
 from certfleet.sources.workspace import materialize, materialize_measured
 
@@ -59,7 +59,8 @@ def endpoint_anomalies(
     )
     intercepted = signals["new_issuer"] & is_rare & (F.array_size(raised) > 1)
     suspicion = F.when(intercepted, "interception").when(odd_certificate, "wrong_deployment")
-    unusual = _compared_with_habits(fetched).where(
+    histories = fetched.repartition(tasks_for(checks.sparkSession, fleet["rows"]), "endpoint_id")
+    unusual = _compared_with_habits(histories).where(
         (F.col("history") >= min_history) & (signals["new_issuer"] | odd_certificate)
     )
     return (
@@ -93,9 +94,10 @@ def _compared_with_habits(fetched: DataFrame) -> DataFrame:
     previous = F.col("previous")
     age = F.unix_seconds("observed_at") - previous["not_before_s"]
     life_used = F.least(age / _lifetime_s(previous), F.lit(1.0))
-    measured = fetched.withColumn("previous", F.lag(served).over(timeline)).withColumns(
+    # Counting by issuer comes first, so that all windows over the timeline share one sort.
+    counted = fetched.withColumn("issuer_seen", F.row_number().over(same_issuer) - 1)
+    measured = counted.withColumn("previous", F.lag(served).over(timeline)).withColumns(
         {
-            "issuer_seen": F.row_number().over(same_issuer) - 1,
             "replaced": previous != served,
             "lifetime": F.log(_lifetime_s(served) / SECONDS_PER_DAY),
             "rhythm": F.when(previous != served, life_used),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE_SETTING = "spark.certfleet.rowsPerSlice"
+ROWS_PER_TASK_SETTING = "spark.certfleet.rowsPerTask"
 
 # Only the hottest keys are split. Any other key holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
@@ -18,6 +19,20 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, "25000"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows as wide as an attempt one task can sort without spilling."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "400000"))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep every core busy, and to give each at most about ``rows_per_task``.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that a sort needs, and
+    never makes more of them than the session's shuffle partitions.
+    """
+    return max(math.ceil(row_count / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
