@@ -1,17 +1,16 @@
 """Tidying stored data: the attempt log, and results left by older writers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certfleet.functions.failures import standard_status
 from certfleet.functions.times import parse_date, parse_utc_time, utc_day
 from certfleet.functions.vocabulary import CERT_OK, FAILURE_COLUMNS, NOT_AVAILABLE
-from certfleet.operators.skew import first_per_group
+from certfleet.operators.skew import first_per_group, rows_per_task
 from certfleet.sources import schemas
 from certfleet.sources.tables import ParquetTable, column_names
-from certfleet.sources.workspace import materialize
+from certfleet.sources.workspace import materialize_measured
 
-_ROWS_PER_FILE = 2_000_000
 _TYPED_RESULTS = """
     hostname string, port int, is_valid boolean, cert_issuer string, cert_subject string,
     valid_from date, valid_to date, days_to_expiry int, cert_status string, issue_category string,
@@ -27,16 +26,24 @@ def compact_attempt_log(attempts: DataFrame, path: str) -> DataFrame:
     schema = f"{schemas.PROBE_ATTEMPTS}, observed_date date"
     table = ParquetTable(attempts.sparkSession, path, schema, "observed_date")
     day = utc_day("observed_at").alias("observed_date")
-    # A day goes to as many tasks as it needs, so that its files are neither tiny nor huge.
+    # A day gets as many files as it needs. They are numbered through all days so that each has a
+    # task of its own, where hashing would put several into one.
+    files = F.ceil(F.col("raw_rows") / rows_per_task(attempts.sparkSession))
+    first_file = F.sum(files).over(Window.orderBy("observed_date")) - files
     raw = attempts.groupBy(day).agg(F.count("*").alias("raw_rows"))
-    raw = F.broadcast(materialize(raw, "rows-per-day"))
-    files = F.ceil(F.col("raw_rows") / _ROWS_PER_FILE)
-    dealt = attempts.select("*", day).join(raw, "observed_date")
-    dealt = dealt.withColumn("file", F.pmod(F.xxhash64("attempt_id"), files))
-    place = ["observed_date", "file"]
+    days, totals = materialize_measured(
+        raw.withColumn("first_file", first_file), "rows-per-day", files=F.sum(files)
+    )
+    file = F.col("first_file") + F.pmod(F.xxhash64("attempt_id"), files)
+    dealt = (
+        attempts.select("*", day)
+        .join(F.broadcast(days), "observed_date")
+        .withColumn("file", file.cast("int"))
+        .repartitionById(totals["files"] or 1, "file")
+    )
     # Copies share their day and file, so dropping them takes no shuffle of its own.
     table.replace_partitions(
-        first_per_group(dealt.repartition(*place), [*place, "attempt_id"], ["logged_at"])
+        first_per_group(dealt, ["observed_date", "file", "attempt_id"], ["logged_at"])
     )
 
     probes = F.count_distinct("run_id", "endpoint_id", "attempt")
@@ -49,7 +56,7 @@ def compact_attempt_log(attempts: DataFrame, path: str) -> DataFrame:
             (F.count("*") - probes).alias("repeated_probes"),
         )
     )
-    return raw.join(stored, "observed_date")
+    return F.broadcast(days.drop("first_file")).join(stored, "observed_date")
 
 
 def status_wordings(results: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Jobs over the whole attempt log use more tasks for more rows, not larger ones."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from certfleet.learning.anomalies import endpoint_anomalies
+from certfleet.operators.housekeeping import compact_attempt_log
+from certfleet.sources.tables import ParquetTable
 from tests.support import rows
 from tests.test_scaling import plan_of, steps_of
 
@@ -35,3 +39,17 @@ def test_habits_are_learned_in_as_many_tasks_as_the_checks_need(small_tasks):
     assert rows.tuples(anomalies, "endpoint_id", "run_id", "suspicion") == [
         (endpoint, 4, "wrong_deployment") for endpoint in endpoints
     ]
+
+
+def test_compaction_splits_a_large_day_and_gives_each_file_its_own_task(small_tasks, tmp_path):
+    large_day = [rows.attempt(number) for number in range(420)]
+    attempts = rows.attempts_of(small_tasks, large_day + large_day[:5] + rows.history([{}] * 6))
+
+    with mock.patch.object(ParquetTable, "replace_partitions") as write:
+        compact_attempt_log(attempts, str(tmp_path))
+
+    by_task = write.call_args.args[0].groupBy(F.spark_partition_id())
+    _, sizes, days = zip(*by_task.agg(F.count("*"), F.count_distinct("observed_date")).collect())
+    assert sum(sizes) == 426
+    assert max(sizes) < 1.5 * ROWS_PER_TASK
+    assert set(days) == {1}
