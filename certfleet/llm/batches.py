@@ -1,5 +1,7 @@
 """Handing rows to NumPy in Arrow batches of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -21,9 +23,34 @@ def map_batches(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(work(batch)) for batch in small_batches(batches))
 
+    return map_tasks(rows, run, schema)
+
+
+def map_tasks(
+    rows: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow``, with each task giving back its memory when it ends.
+
+    Python workers outlive their tasks, and an executor may have more of them than cores. Each would
+    otherwise keep the most that it ever needed, even while it is idle.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Return to the system the freed pages that Arrow and the C library keep for reuse."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], size: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from certfleet.llm.batches import binary_array, bounds_of, flat_bytes, ranges, small_batches
+from certfleet.llm.batches import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    map_tasks,
+    ranges,
+    small_batches,
+)
 from certfleet.llm.corpus import texts_of
 from certfleet.llm.word_cache import TOKENIZING_BATCH_BYTES, WordCache
 from certfleet.llm.words import is_space
@@ -59,7 +66,7 @@ def cut_into_pieces(
             yield _pieces(batch["doc_id"], encode(batch["text"]), piece_length, end_id)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return texts_of(docs).mapInArrow(cut, schema)
+    return map_tasks(texts_of(docs), cut, schema)
 
 
 def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch on its way to Python is held several times over, all outside the executor's heap.
+_ARROW_BATCH_BYTES = 4 << 20
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
@@ -47,6 +50,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike ``checkpoint()``, a Parquet table lets later steps prune columns and tells the planner
     the true size of the rows. The shuffle files behind the table are released once it is written.
+    Rows go to Python in batches of 4 MB, unless the session sets a size of its own.
     """
     path = new_folder(rows.sparkSession, label)
     stored = _store(rows, path)
@@ -142,15 +146,27 @@ def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    batch_bytes = spark.conf.get(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+    with _configured(spark, {_SHUFFLE_CLEANUP_SETTING: "true", _ARROW_BATCH_SETTING: batch_bytes}):
         rows.write.parquet(path, mode="errorifexists")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
