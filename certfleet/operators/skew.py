@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,6 +54,14 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
     return top_per_group(rows, by, order, 1, "_rank").drop("_rank")
 
 
+def join_in_tasks(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, tasks: int
+) -> DataFrame:
+    """Join large tables in at least so many tasks. Neither is broadcast, even if stored small."""
+    spread = table.repartition(tasks, *on).hint("merge")
+    return rows.repartition(tasks, *on).join(spread, list(on), how)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -88,14 +97,20 @@ def lookup_each(
 
 
 def lookup_counted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], count: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    count: str,
+    how: str = "left",
+    tasks: int | None = None,
 ) -> DataFrame:
     """A ``lookup`` in a stored table whose column ``count`` says how many rows each key has.
 
-    The hot keys are read from the table, so there is no extra pass over ``rows``.
+    The hot keys are read from the table, so there is no extra pass over ``rows``. The join is
+    spread over at least ``tasks`` if that is given, and otherwise as Spark sees fit.
     """
     hot = _slices_of_hot_keys(table.select(F.xxhash64(*on), F.col(count).alias("count")))
-    return _salted_join(rows, table, on, how, hot)
+    return _salted_join(rows, table, on, how, hot, tasks)
 
 
 def lookup_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -119,14 +134,20 @@ def _slices_of_hot_keys(sizes: DataFrame) -> dict[int, int]:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: dict[int, int]
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot: dict[int, int],
+    tasks: int | None = None,
 ) -> DataFrame:
+    join = partial(join_in_tasks, tasks=tasks) if tasks else DataFrame.join
     if not hot:
-        return rows.join(table, list(on), how)
+        return join(rows, table, list(on), how)
     key_hash = F.xxhash64(*on)
     by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
     # A map is searched entry by entry, so the quick test for membership comes first.
     slices = F.when(key_hash.isin(list(hot)), by_key[key_hash]).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return join(salted, repeated, [*on, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from certfleet.learning.anomalies import endpoint_anomalies
+from certfleet.operators import retention
 from certfleet.operators.housekeeping import compact_attempt_log
 from certfleet.sources.tables import ParquetTable
 from tests.support import rows
@@ -53,3 +54,30 @@ def test_compaction_splits_a_large_day_and_gives_each_file_its_own_task(small_ta
     assert sum(sizes) == 426
     assert max(sizes) < 1.5 * ROWS_PER_TASK
     assert set(days) == {1}
+
+
+def test_retiring_shuffles_no_attempt_again_to_write_it(small_tasks, tmp_path):
+    retries = [rows.attempt(n, run_id=1, observed_at=rows.NOW + rows.DAY) for n in range(99)]
+    attempts = rows.attempts_of(small_tasks, rows.history([{}] * 4) + retries + retries[:9])
+    log = retention.RetiringLog(small_tasks, str(tmp_path))
+    archiving = {"autospec": True, "side_effect": ParquetTable.append}
+
+    with (
+        mock.patch.object(retention, "swap_table", wraps=retention.swap_table) as swap,
+        mock.patch.object(ParquetTable, "append", **archiving) as append,
+    ):
+        log.take_in(attempts.where("attempt_id >= 50"))
+        log.take_in(attempts)
+        fates = log.retire(rows.NOW + 3 * rows.DAY)
+
+    assert rows.tuples(fates.drop("endpoint_id")) == [
+        (0, "period_start", 1, 0),
+        (1, "archived", 0, 100),
+        (2, "archived", 0, 1),
+        (3, "recent", 1, 0),
+    ]
+    assert rows.bag(log.log().unionByName(log.archive.read())) == rows.bag(attempts.distinct())
+    taken_in, _, kept = (steps_of(call.args[0]) for call in swap.call_args_list)
+    assert [step for step in taken_in if step in ("Exchange", "Sort")] == ["Exchange", "Sort"]
+    assert not [step for step in kept + steps_of(append.call_args.args[1]) if "Exchange" in step]
+    assert "BroadcastExchange" not in steps_of(fates)
