@@ -5,8 +5,10 @@ windows pick the same one, and neighbouring windows mostly do, so few positions
 suffixes at those anchors that several documents have are sorted, and neighbours are compared to the
 right. Their matches are then extended to the left, word by word, until they fill a window.
 
-An anchor that has very many suffixes is split over tasks. Each reports the first occurrence it
-saw of every window, and a last step keeps the first of those. So the result is exact.
+An anchor that has very many suffixes is split over tasks, and each passes on those with a window
+that it saw there first. These are sorted over all tasks by the words to their right, and what is
+left by the words to their left. That settles every window unless both its sides span two tasks; of
+such windows, a last step keeps the first. So the result is exact.
 """
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from certfleet.llm.batches import bounds_of, flat_bytes, list_array, map_batches
 from certfleet.llm.corpus import named_texts_of, or_empty
-from certfleet.llm.sparse_suffixes import MATCHES, SUFFIXES, Anchors, match_neighbours
+from certfleet.llm.sparse_suffixes import CLAIMS, MATCHES, SUFFIXES, Anchors, SortedSuffixes
 from certfleet.llm.words import word_spans
 from certfleet.operators.skew import lookup_counted
 from certfleet.sources.workspace import materialize
@@ -68,7 +70,13 @@ def _repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         return Anchors(batch["text"], min_words, anchor_words).suffixes(batch)
 
     def match(batch: pa.RecordBatch) -> dict:
-        return match_neighbours(batch, min_words, anchor_words)
+        return SortedSuffixes(batch, min_words, anchor_words).matches()
+
+    def match_by_right(batch: pa.RecordBatch) -> dict:
+        return SortedSuffixes(batch, min_words, anchor_words, "suffix").matches()
+
+    def match_by_left(batch: pa.RecordBatch) -> dict:
+        return SortedSuffixes(batch, min_words, anchor_words, "before").claims()
 
     anchored = texts.join(_shared_anchors(texts, min_words, anchor_words), "doc_id")
     suffix_array = (
@@ -77,8 +85,12 @@ def _repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         .sortWithinPartitions("anchor", "suffix")
     )
     matches = materialize(map_batches(suffix_array, match, MATCHES), "matches")
+    by_right = map_batches(_unsettled(matches, "suffix", "before"), match_by_right, MATCHES)
+    by_right = materialize(by_right, "matches-by-right")
+    by_left = map_batches(_unsettled(by_right, "before", "suffix"), match_by_left, CLAIMS)
+    by_left = materialize(by_left, "matches-by-left")
 
-    claims = matches.where(F.col("window").isNotNull())
+    claims = by_left.where(F.col("window").isNotNull())
     firsts = (
         claims.groupBy("window")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
@@ -86,8 +98,20 @@ def _repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     )
     firsts = materialize(firsts, "first-claims")
     claims = lookup_counted(claims, firsts, ["window"], "count", "inner")
-    beaten = claims.where(F.col("doc_id") > F.col("first_id")).select(*matches.columns)
-    return matches.where(F.col("window").isNull()).union(beaten)
+    beaten = claims.where(F.col("doc_id") > F.col("first_id")).select(*by_left.columns)
+    certain = matches.union(by_right).where(F.col("stop") > F.col("start")).drop("unsettled")
+    return certain.union(by_left.where(F.col("window").isNull()).union(beaten).drop("window"))
+
+
+def _unsettled(matches: DataFrame, *sides: str) -> DataFrame:
+    """The unsettled suffixes in one order over all tasks, in which even equal ones may be split."""
+    order = ["anchor", *sides, "doc_id", "position"]
+    return (
+        matches.where(F.col("unsettled").isNotNull())
+        .select("doc_id", "version", "unsettled.*")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
 
 
 def _shared_anchors(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:

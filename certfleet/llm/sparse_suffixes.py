@@ -1,5 +1,7 @@
 """Sampling suffixes at minimisers, and matching them once they are sorted."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,8 +15,15 @@ SUFFIXES = """
     anchor long, slices long, doc_id long, version int, position long, suffix binary, before binary
 """
 
+# One row for a suffix: the range of words, maybe empty, that repeats for certain, and the part of
+# the suffix, if any, whose windows an earlier document may have in another block.
+MATCHES = """
+    doc_id long, version int, start long, stop long,
+    unsettled struct<anchor: long, position: long, suffix: binary, before: binary>
+"""
+
 # A range of words that repeats for certain, or with a window's hash, one that may.
-MATCHES = "doc_id long, version int, start long, stop long, window long"
+CLAIMS = "doc_id long, version int, start long, stop long, window long"
 
 _LOW_HALF = np.uint64((1 << 32) - 1)
 
@@ -62,48 +71,111 @@ class Anchors:
         }
 
 
-def match_neighbours(block: pa.RecordBatch, min_words: int, anchor_words: int) -> dict:
-    """The ``MATCHES`` in a block of sorted suffixes.
+class SortedSuffixes:
+    """A block of suffixes sorted by anchor and suffix, and the windows that repeat within it.
 
     Suffixes that agree on some number of words lie next to each other. Those of such a run that
     also agree on the rest of a window, to the left, hold the same window, and all but the first
-    document's are repeats. Where an anchor may go on in another block, first windows are reported.
+    document's are repeats. That one is unsettled if another block may hold the window too.
+
+    Blocks hold whole anchors or slices of them, unless they are ranges of one order over all
+    tasks: by anchor, and then by the ``side`` named, ``suffix`` or ``before``.
     """
-    anchors, doc_ids = block["anchor"].to_numpy(), block["doc_id"].to_numpy()
-    positions = block["position"].to_numpy()
-    ahead, ahead_lengths = _word_matrix(block["suffix"], min_words + 1)
-    behind, behind_lengths = _word_matrix(block["before"], min_words - anchor_words + 1)
-    common = _common_prefix_lengths(ahead, ahead_lengths)
-    goes_on = (block["slices"].to_numpy() > 1) | np.isin(anchors, anchors[[0, -1]])
-    by_document = np.argsort(doc_ids)
-
-    start, stop = positions.copy(), positions.copy()
-    left_hashes = np.zeros(len(anchors), np.uint64)
-    claims = []
-    for left in range(behind.shape[1]):
-        right = min_words - left
-        runs = np.cumsum(common < right)
-        rows = by_document[((behind_lengths >= left) & (ahead_lengths >= right))[by_document]]
-        repeats = doc_ids[rows] > doc_ids[rows[_first_equal(mix(left_hashes[rows], runs[rows]))]]
-
-        repeated, claiming = rows[repeats], rows[~repeats & goes_on[rows]]
-        start[repeated] = positions[repeated] - left
-        stop[repeated] = np.maximum(stop[repeated], positions[repeated] + right)
-        right_hashes = mix(ahead[claiming, :right], np.arange(right)).sum(axis=1)
-        window_hashes = (mix(left_hashes[claiming]) + right_hashes).view(np.int64)
-        claims.append((claiming, positions[claiming] - left, window_hashes))
-        left_hashes = mix(left_hashes + behind[:, left])
-
-    certain = np.flatnonzero(stop > start)
-    claiming, claim_starts, hashes = map(np.concatenate, zip(*claims))
-    rows = np.concatenate([certain, claiming])
-    return {
-        "doc_id": doc_ids[rows],
-        "version": block["version"].take(rows),
-        "start": np.concatenate([start[certain], claim_starts]),
-        "stop": np.concatenate([stop[certain], claim_starts + min_words]),
-        "window": pa.concat_arrays([pa.nulls(len(certain), "int64"), pa.array(hashes)]),
-    }
+
+    def __init__(
+        self, block: pa.RecordBatch, min_words: int, anchor_words: int, side: str | None = None
+    ):
+        if side == "before":
+            order = pc.sort_indices(block, [("anchor", "ascending"), ("suffix", "ascending")])
+            block, ends = block.take(order), np.argsort(order.to_numpy())[[0, -1]]
+        else:
+            ends = [0, -1]
+        self._block, self._min_words = block, min_words
+        self._positions = block["position"].to_numpy()
+        self._ahead, self._ahead_lengths = _word_matrix(block["suffix"], min_words + 1)
+        self._behind, self._behind_lengths = _word_matrix(
+            block["before"], min_words - anchor_words + 1
+        )
+
+        # How many words to each side another block may share with a suffix. In a range, that is
+        # no more than the first or the last suffix of the range does.
+        anchors = block["anchor"].to_numpy()
+        self._goes_on = np.isin(anchors, anchors[ends])
+        self._open_ahead, self._open_behind = self._ahead_lengths, self._behind_lengths
+        if side == "suffix":
+            self._open_ahead = _shared_with(ends, self._ahead, self._ahead_lengths)
+        elif side == "before":
+            self._open_behind = _shared_with(ends, self._behind, self._behind_lengths)
+        else:
+            self._goes_on |= block["slices"].to_numpy() > 1
+
+    def matches(self) -> dict:
+        """The ``MATCHES`` of those suffixes that repeat or are unsettled."""
+        start, stop, firsts = self._compare()
+        unsettled = np.zeros(len(start), bool)
+        unsettled[np.concatenate([rows for rows, _ in firsts])] = True
+        rows = np.flatnonzero((stop > start) | unsettled)
+        parts = {
+            "anchor": self._block["anchor"].take(rows),
+            "position": self._positions[rows],
+            "suffix": _packed(self._ahead, self._open_ahead * unsettled).take(rows),
+            "before": _packed(self._behind, self._open_behind * unsettled).take(rows),
+        }
+        rest = pa.StructArray.from_arrays(
+            list(parts.values()), list(parts), mask=pa.array(~unsettled[rows])
+        )
+        return self._ranges(rows, start[rows], stop[rows]) | {"unsettled": rest}
+
+    def claims(self) -> dict:
+        """The ``CLAIMS``: a row for each suffix that repeats, and for each unsettled window."""
+        start, stop, firsts = self._compare()
+        claims = []
+        for left, (rows, left_hashes) in enumerate(firsts):
+            right = self._min_words - left
+            right_hashes = mix(self._ahead[rows, :right], np.arange(right)).sum(axis=1)
+            window_hashes = (mix(left_hashes) + right_hashes).view(np.int64)
+            claims.append((rows, self._positions[rows] - left, window_hashes))
+
+        certain = np.flatnonzero(stop > start)
+        claiming, claim_starts, hashes = map(np.concatenate, zip(*claims))
+        windows = pa.concat_arrays([pa.nulls(len(certain), "int64"), pa.array(hashes)])
+        return self._ranges(
+            np.concatenate([certain, claiming]),
+            np.concatenate([start[certain], claim_starts]),
+            np.concatenate([stop[certain], claim_starts + self._min_words]),
+        ) | {"window": windows}
+
+    def _compare(self) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Where each suffix's repeats start and stop, and the unsettled windows.
+
+        Those are listed by their number of words left of the anchor, as rows and hashes of these.
+        """
+        doc_ids, positions = self._block["doc_id"].to_numpy(), self._positions
+        common = _common_prefix_lengths(self._ahead, self._ahead_lengths)
+        by_document = np.argsort(doc_ids)
+
+        start, stop = positions.copy(), positions.copy()
+        left_hashes = np.zeros(len(positions), np.uint64)
+        firsts = []
+        for left in range(self._behind.shape[1]):
+            right = self._min_words - left
+            runs = np.cumsum(common < right)
+            has_window = (self._behind_lengths >= left) & (self._ahead_lengths >= right)
+            rows = by_document[has_window[by_document]]
+            earliest = rows[_first_equal(mix(left_hashes[rows], runs[rows]))]
+            repeats = doc_ids[rows] > doc_ids[earliest]
+            goes_on = self._goes_on & (self._open_behind >= left) & (self._open_ahead >= right)
+
+            repeated, unsettled = rows[repeats], rows[~repeats & goes_on[rows]]
+            start[repeated] = positions[repeated] - left
+            stop[repeated] = np.maximum(stop[repeated], positions[repeated] + right)
+            firsts.append((unsettled, left_hashes[unsettled]))
+            left_hashes = mix(left_hashes + self._behind[:, left])
+        return start, stop, firsts
+
+    def _ranges(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> dict:
+        owners = {name: self._block[name].take(rows) for name in ("doc_id", "version")}
+        return owners | {"start": starts, "stop": stops}
 
 
 def _first_equal(values: np.ndarray) -> np.ndarray:
@@ -130,6 +202,21 @@ def _word_matrix(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return matrix, lengths
 
 
+def _packed(matrix: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The first words of each row of a ``_word_matrix``, packed as they were."""
+    words = matrix[np.arange(matrix.shape[1]) < lengths[:, None]]
+    return binary_array(words.astype("<u4"), bounds_of(lengths))
+
+
+def _shared_with(rows: Sequence[int], matrix: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each row of words, the most leading words that it shares with one of the given rows."""
+    shared = np.zeros_like(lengths)
+    for row in rows:
+        ended = np.arange(matrix.shape[1]) >= np.minimum(lengths, lengths[row])[:, None]
+        shared = np.maximum(shared, ((matrix != matrix[row]) | ended).argmax(axis=1))
+    return shared
+
+
 def _common_prefix_lengths(suffixes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """How many words each suffix shares with the one before it."""
     ended = np.arange(suffixes.shape[1]) >= np.minimum(lengths[1:], lengths[:-1])[:, None]

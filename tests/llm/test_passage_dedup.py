@@ -42,6 +42,37 @@ def test_split_anchors_lose_nothing(cramped_spark, monkeypatch, min_words, ancho
     assert remains_of(result) == brute_force_remains(rows, min_words)
 
 
+def test_a_common_passage_does_not_cost_a_row_for_each_window_around_it(spark, monkeypatch):
+    stored, materialize = {}, passage_dedup.materialize
+
+    def counting(rows, label):
+        table = materialize(rows, label)
+        stored[label] = table.count()
+        return table
+
+    monkeypatch.setattr(passage_dedup, "materialize", counting)
+    passage = prose(0, 60)
+    rows = [(at, text(prose(2 * at, 40), passage, prose(2 * at + 1, 40))) for at in range(1, 3_000)]
+    result = cut_repeated_passages(documents(spark, rows))
+    assert remains_of(result) == brute_force_remains(rows, 50)
+    anchors = stored.pop("anchors")
+    assert sum(stored.values()) < anchors
+
+
+def test_windows_that_are_common_on_both_sides_are_cut_across_tasks(spark, monkeypatch):
+    session, draw = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    monkeypatch.setattr(passage_dedup, "_SUFFIXES_PER_SLICE", 10)
+    line, parts = prose(0, 10), [prose(seed, seed % 9) for seed in range(1, 25)]
+    rows = [
+        (at, text(prose(100 + at, 3), draw.choice(parts), line, draw.choice(parts)))
+        for at in draw.sample(range(400), 400)
+    ]
+    result = cut_repeated_passages(documents(session, rows), 14, 4)
+    assert remains_of(result) == brute_force_remains(rows, 14)
+
+
 def test_odd_rows(spark):
     passage, long, own = prose(1, 50), prose(2, 100_000), prose(3, 60)
     rows = [
