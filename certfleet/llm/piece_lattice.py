@@ -3,15 +3,26 @@
 Sorted words are the depth-first walk of their trie: each word backs up to where it parts from the
 one before, and descends from there. The best path to every node of the current branch stays on a
 stack, so a prefix is scored once however many words share it.
+
+For BPE models, the wide part of the trie is walked a level at a time instead, in arrays.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+
+from certfleet.llm.batches import bounds_of, ranges
+
 _REMEMBERED = 1 << 18
 
+# About as many nodes can be walked one by one in the time that arrays need for the smallest level.
+_NODES_PER_LEVEL = 100
+
 # How far below the worst piece SentencePiece scores a character outside its vocabulary.
 _UNKNOWN_PENALTY = 10.0
 
@@ -54,6 +65,10 @@ class Lattice:
             previous = word
         return segmented
 
+    def piece_starts(self, words: Sequence[str]) -> np.ndarray:
+        """The characters at which pieces start, in no set order, with the words laid end to end."""
+        return bounds_of([len(piece) for pieces in self.segment(words) for piece in pieces])[:-1]
+
     def _pieces_ending(self, text: str) -> tuple[str, list[tuple[str, float]]]:
         """A text's longest end that begins a piece, and the pieces that end it, longest first."""
         ends = [text[start:] for start in range(len(text) + 1)]
@@ -81,6 +96,67 @@ class MergeLattice(Lattice):
         super().__init__(scores)
         self._history = lru_cache(_REMEMBERED)(self._merges_within)
         self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
+        self._texts = _NumberedTexts(self._prefixes)
+        self._next_tails = self._texts.for_arrays(self._next_tail)
+        self._longest_pieces = self._texts.for_arrays(self._longest_piece)
+        self._kept_or_shorter_pieces = self._texts.for_arrays(self._kept_or_shorter)
+
+    def piece_starts(self, words: Sequence[str]) -> np.ndarray:
+        """Walks the trie by levels, but for the few words so long that one by one is quicker."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = bounds_of(lengths)[order], lengths[order]
+        deep = np.argmin(bounds_of(lengths) + _NODES_PER_LEVEL * np.append(lengths, 0))
+        in_deep_words = super().piece_starts([words[place] for place in order[:deep]])
+        found = [ranges(starts[:deep], lengths[:deep])[in_deep_words]]
+
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        last_pieces = self._walk_levels(characters, starts[deep:], lengths[deep:])
+        starts, stops = starts[deep:], (starts + lengths)[deep:]
+        while (unfinished := stops > starts).any():
+            starts, stops = starts[unfinished], stops[unfinished]
+            stops = stops - self._texts.lengths[last_pieces[stops - 1]]
+            found.append(stops)
+        return np.concatenate(found)
+
+    def _walk_levels(
+        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """The last piece of the path to each character of the words, which come longest first."""
+        empty, piece_lengths = self._texts.number_of(""), self._texts.lengths
+        last_pieces = np.full(len(characters), empty)
+        nodes, tails = np.zeros(len(starts), np.int64), np.array([empty])
+        widths = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        for depth, width in enumerate(widths):
+            places = starts[:width] + depth
+            edges, nodes = _distinct_pairs(nodes[:width], characters[places])
+            ends = np.empty(len(edges), np.int64)
+            ends[nodes] = places
+            steps = tails[edges >> 32], characters[ends]
+            tails, pieces = self._next_tails(*steps), self._longest_pieces(*steps)
+
+            untried = np.arange(len(edges))
+            while len(untried := untried[piece_lengths[pieces[untried]] > 1]):
+                tried = pieces[untried]
+                sizes = piece_lengths[tried]
+                before = np.where(sizes > depth, empty, last_pieces[ends[untried] - sizes])
+                pieces[untried] = self._kept_or_shorter_pieces(before, tried)
+                untried = untried[pieces[untried] != tried]
+            last_pieces[places] = pieces[nodes]
+        return last_pieces
+
+    def _next_tail(self, tail: str, character: str) -> str:
+        return self._advance(tail + character)[0]
+
+    def _longest_piece(self, tail: str, character: str) -> str:
+        _, endings = self._advance(tail + character)
+        return endings[0][0]
+
+    def _kept_or_shorter(self, before: str, piece: str) -> str:
+        """The piece if it may follow the one before, or else the next shorter one that ends it."""
+        if self._stay_apart(before, piece):
+            return piece
+        return self._longest_piece(piece[1:-1], piece[-1])
 
     def _best_path(self, paths: list[Path], endings: list[tuple[str, float]]) -> Path:
         for piece, score in endings:
@@ -120,3 +196,39 @@ class MergeLattice(Lattice):
                 left_score, _, last = next(left_stages)
             else:
                 right_score, first, _ = next(right_stages)
+
+
+class _NumberedTexts:
+    """Numbers that stand for texts in arrays: code points for characters, then the given texts."""
+
+    def __init__(self, texts: set[str]):
+        first = sys.maxunicode + 1
+        self._texts = dict(enumerate((text for text in texts if len(text) != 1), first))
+        self._numbers = {text: number for number, text in self._texts.items()}
+        self.lengths = np.ones(first + len(self._texts), np.int32)
+        self.lengths[first:] = list(map(len, self._numbers))
+
+    def number_of(self, text: str) -> int:
+        return ord(text) if len(text) == 1 else self._numbers[text]
+
+    def text_of(self, number: int) -> str:
+        return chr(number) if number <= sys.maxunicode else self._texts[number]
+
+    def for_arrays(self, rule: Callable[[str, str], str]) -> Callable[..., np.ndarray]:
+        """A rule for two texts as one for two arrays of numbers, asked once per distinct pair."""
+
+        @lru_cache(_REMEMBERED)
+        def answer(pair: int) -> int:
+            return self.number_of(rule(self.text_of(pair >> 32), self.text_of(pair & 0xFFFFFFFF)))
+
+        def answers(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            pairs, places = _distinct_pairs(left, right)
+            return np.fromiter(map(answer, pairs.tolist()), np.int64, len(pairs))[places]
+
+        return answers
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, with ``left`` in the upper 32 bits, and each pair's place among them."""
+    pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+    return pairs.dictionary.to_numpy(), pairs.indices.to_numpy()

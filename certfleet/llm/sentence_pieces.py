@@ -90,6 +90,7 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._lattice = Lattice(scores) if _is_unigram(processor) else MergeLattice(scores)
         self._cache = WordCache(self._encode_words)
+        self._piece_cache = WordCache(self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A word starts at a line break or at the first of a run of marks."""
@@ -112,12 +113,14 @@ class PieceCodec:
         texts = [text.removeprefix(added).decode(errors="replace") for text in spelled]
         return pa.array(texts, pa.string())
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        known = self._piece_ids.get
-        return [
-            [number for piece in pieces for number in known(piece) or self._bytes_of(piece)]
-            for pieces in self._lattice.segment(words)
-        ]
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        data, word_bounds = flat_bytes(pa.array(words, pa.string()))
+        character_starts = np.flatnonzero(data & 0xC0 != 0x80)
+        cuts = character_starts[self._lattice.piece_starts(words)]
+        return self._piece_cache.encode(data, word_bounds, cuts)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [self._piece_ids.get(piece) or self._bytes_of(piece) for piece in pieces]
 
     def _bytes_of(self, character: str) -> list[int]:
         return [self._byte_ids[byte] for byte in character.encode()]

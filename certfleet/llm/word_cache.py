@@ -20,7 +20,7 @@ class WordCache:
     A full cache keeps the words that it met first, among which are the frequent ones.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]] | pa.Array]):
         self._encode_words = encode_words
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 

@@ -1,5 +1,8 @@
 """Shared-prefix Viterbi against brute force, the library's own ids and an exact round trip."""
 
+import cProfile
+import pstats
+import random
 from functools import cache
 from pathlib import Path
 
@@ -67,6 +70,31 @@ def test_ids_and_texts_are_the_librarys(texts):
     assert ours.decode(ids).to_pylist() == [body.replace("\u2581", " ") for body in texts]
 
 
+def test_many_odd_words_in_one_batch_get_the_librarys_ids():
+    (ours, theirs), draw = codecs(), random.Random(1)
+    vocabulary = theirs.id_to_piece(list(range(theirs.get_piece_size())))
+    texts = [
+        "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        for parts in (FRAGMENTS, vocabulary, ["\U0010ffff", "a", "aa"])
+        for _ in range(3_000)
+    ]
+    texts += ["".join(prose(2, 2_000)), "=" * 5_000]
+    assert ours.encode(pa.array(texts)).to_pylist() == theirs.encode(texts)
+
+
+def test_new_words_of_familiar_syllables_cost_no_python_call_for_each_letter():
+    (ours, theirs), draw = codecs(), random.Random(2)
+    syllables = ["th", "er", "on", "ing", "st", "ea"]
+    earlier, later = (
+        text("".join(draw.choices(syllables, k=8)) for _ in range(20_000)) for _ in range(2)
+    )
+    ours.encode(pa.array([earlier]))
+    with cProfile.Profile() as profile:
+        ids = ours.encode(pa.array([later]))
+    assert ids.to_pylist() == [theirs.encode(later)]
+    assert pstats.Stats(profile).total_calls < len(later) / 10
+
+
 def test_a_unigram_model_is_segmented_by_its_scores():
     ours, theirs = codecs(AS_UNIGRAM)
     words = prose(1, 300)
