@@ -58,8 +58,8 @@ def retire_old_attempts(
 ) -> DataFrame:
     """In a stored copy of the log, archive the old checks that no status or history rests on."""
     log = RetiringLog(spark, output_dir or new_folder(spark, "retiring-log"))
-    log.take_in(Fleet(spark, data_dir).attempts())
-    return log.retire(cutoff, expiry_threshold)
+    row_count = log.take_in(Fleet(spark, data_dir).attempts())
+    return log.retire(cutoff, expiry_threshold, row_count)
 
 
 def migrate_result_archive(

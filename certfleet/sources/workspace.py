@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A batch on its way to Python is held several times over, all outside the executor's heap.
 _ARROW_BATCH_BYTES = 4 << 20
@@ -58,6 +59,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return stored
 
 
+def materialize_split(rows: DataFrame, label: str, flag: str) -> DataFrame:
+    """``materialize``, such that a filter on a boolean column reads only the rows that it keeps."""
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    # A task sorts its rows once it has so many files open. True, false and null need only three.
+    with _configured(spark, {_SHUFFLE_CLEANUP_SETTING: "true", _OPEN_FILES_SETTING: "4"}):
+        rows.write.partitionBy(flag).parquet(path, mode="errorifexists")
+    _materialized.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
     """``materialize`` what a step returns, then remove the tables that it made along the way."""
     path = new_folder(spark, label)
