stream_team_summary: work from one row per endpoint

Symptom: Keeping the team summary current read about 15 times as many rows as the stream delivered.
Evidence: On 2.07 million attempts, each batch's checks were read up to five times, then stored again with their history and read four more times, mostly to find endpoint ids. Finding the touched buckets took up to six scans a batch.
Fix: A batch is reduced to its endpoints once, and later steps reuse that: tails are looked up from one row per endpoint, the latest checks come from the new tails, which take one shuffle, and the touched buckets (4,096 at most) are listed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1235 -> 1106 s, shuffle 3.88 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.05 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 472 MB; at 6 GB of input CPU 4235 -> 3201 s, shuffle 24.12 -> 15.52 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 17.98 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1011 -> 789 MB; with hot keys, at 1 GB of input CPU 1136 -> 870 s, shuffle 3.47 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.91 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 405 MB.

@@ -48,6 +48,10 @@ class UpsertTable:
             rows = rows.where(covering(matching)).join(matching, matching.columns, "left_semi")
         return self._winners(rows).where(~F.col("_deleted")).select(column_names(self.schema))
 
+    def exists(self) -> bool:
+        """Whether any upsert has been completed. No rows are read."""
+        return bool(self._current_folders())
+
     def upsert(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
         """Merge rows in, and return them as stored. A winning ``deleted`` row hides its key."""
         number = max((span[-1] for span in self._folders()), default=0) + 1

@@ -117,19 +117,28 @@ class _TimelineStream(_CheckStream):
         """Update the job's tables. A stretch starts with a ``settled`` check or with the first."""
 
     def _stretches(self, arrived: DataFrame) -> DataFrame:
-        reach = arrived.groupBy("endpoint_id").agg(
-            F.min("run_id").alias("run"), F.min(F.struct(*CHECK_ORDER)).alias("order")
-        )
+        tails = self._stored_tails(arrived)
         settled_run, settled_order = F.col("settled_run"), F.col("settled_order")
-        is_late = (F.col("run") <= settled_run) | (F.col("order") <= settled_order)
-        tails = self._tails.read(arrived.select("endpoint_id")).join(reach, "endpoint_id")
-        tails = materialize(tails.withColumn("late", is_late.eqNullSafe(True)), "tails")
-
         recent = tails.where(~F.col("late")).select(F.inline("checks"), settled_run, settled_order)
         whole = self._checks.read(tails.where("late").select("endpoint_id"))
         known = recent.unionByName(arrived.unionByName(whole), allowMissingColumns=True)
+        # A check is here twice at most, so one shuffle can serve both its key and its endpoint.
+        checks = first_per_group(known.repartition("endpoint_id"), CHECK_KEY, deciding_order())
         settled = F.col("attempt_id").eqNullSafe(settled_order["attempt_id"])
-        return first_per_group(known, CHECK_KEY, deciding_order()).withColumn("settled", settled)
+        return checks.withColumn("settled", settled)
+
+    def _stored_tails(self, arrived: DataFrame) -> DataFrame:
+        """The tails of a batch's endpoints, marked ``late`` where it reaches a settled check."""
+        if not self._tails.exists():
+            return self._tails.read().withColumn("late", F.lit(False))
+        reach = arrived.groupBy("endpoint_id").agg(
+            F.min("run_id").alias("run"), F.min(F.struct(*CHECK_ORDER)).alias("order")
+        )
+        reach = materialize(reach, "reach")
+        settled_run, settled_order = F.col("settled_run"), F.col("settled_order")
+        is_late = (F.col("run") <= settled_run) | (F.col("order") <= settled_order)
+        tails = self._tails.read(reach.select("endpoint_id")).join(reach, "endpoint_id")
+        return materialize(tails.withColumn("late", is_late.eqNullSafe(True)), "tails")
 
 
 class StatusAlertStream(_TimelineStream):
@@ -173,18 +182,28 @@ class TeamSummaryStream(_TimelineStream):
         )
         self._summary = UpsertTable(spark, f"{folder}/summary", _SUMMARY, ["team"])
 
+    def absorb(self, batch: DataFrame) -> None:
+        # A tail holds its endpoint's latest check, so the rest of a stretch need not be stored.
+        tails = self._tails.upsert(_tails_of(self._stretches(self._store_checks(batch))))
+        self.follow(tails.select(F.inline("checks")))
+
     def follow(self, stretches: DataFrame) -> None:
         owners = self._hosts.where(covering(stretches.select("endpoint_id")))
         bucket = F.pmod(F.hash("endpoint_id"), F.lit(_SUMMARY_BUCKETS))
         latest = with_team(latest_checks(stretches), owners).withColumn("bucket", bucket)
-        buckets = self._latest.upsert(latest).select("bucket").distinct()
+        buckets = self._latest.upsert(latest).select("bucket").distinct().collect()
+        if not buckets:
+            return
 
+        # As text, because ``isin`` calls into the JVM for each of its values.
+        touched = f"bucket IN ({', '.join(str(row.bucket) for row in buckets)})"
         recounted = (
-            self._latest.read(buckets)
+            self._latest.read()
+            .where(touched)
             .groupBy("bucket", "team")
             .agg(*status_counts(), F.max("observed_at").alias("updated_at"))
         )
-        self._counts.revise(before=self._counts.read(buckets), after=recounted)
+        self._counts.revise(before=self._counts.read().where(touched), after=recounted)
         totals = [F.sum(name).alias(name) for name in STATUS_COLUMNS.values()]
         teams = self._counts.read().groupBy("team")
         summary = teams.agg(*totals, F.max("updated_at").alias("updated_at"))
