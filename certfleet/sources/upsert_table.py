@@ -37,15 +37,17 @@ class UpsertTable:
     fold_every: int = 16
     _written: set[range] = field(default_factory=set, init=False, repr=False, compare=False)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, ranges: Column | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of numeric key columns, only those it names.
 
         These, like the rows that a later filter on key columns keeps, are picked before merging,
-        and the files and pages that cannot hold any are not read.
+        and the files and pages that cannot hold any are not read. Finding those takes two passes
+        over ``matching``, unless ``ranges`` already gives a filter like that of ``covering``.
         """
         rows = self._load(self._current_folders())
         if matching is not None:
-            rows = rows.where(covering(matching)).join(matching, matching.columns, "left_semi")
+            ranges = covering(matching) if ranges is None else ranges
+            rows = rows.where(ranges).join(matching, matching.columns, "left_semi")
         return self._winners(rows).where(~F.col("_deleted")).select(column_names(self.schema))
 
     def exists(self) -> bool:

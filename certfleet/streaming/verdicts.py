@@ -4,9 +4,9 @@ An attempt may arrive days late and still overturn a verdict, so no watermark co
 state of these jobs. They keep it in tables instead, where old checks cost storage but no memory.
 """
 
-from abc import abstractmethod
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certfleet.functions.certificates import DEFAULT_EXPIRY_THRESHOLD
@@ -92,6 +92,20 @@ class VerdictStream(_CheckStream):
         return self._checks.read().select(*CHECK_COLUMNS)
 
 
+class _Stretches(NamedTuple):
+    """The checks that a batch may have changed, and where the earlier ones among them came from.
+
+    Attributes:
+        checks: A stretch for each endpoint, which starts with a ``settled`` check or the first.
+        from_tails: The checks that were taken from tails.
+        late_ranges: A filter that passes every endpoint whose whole history was read.
+    """
+
+    checks: DataFrame
+    from_tails: DataFrame
+    late_ranges: Column
+
+
 class _TimelineStream(_CheckStream):
     """Hands on the stretch of each endpoint's checks that a batch may have changed.
 
@@ -107,25 +121,17 @@ class _TimelineStream(_CheckStream):
         super().__init__(spark, folder, expiry_threshold)
         self._tails = UpsertTable(spark, f"{folder}/tails", _TAILS, ["endpoint_id"])
 
-    def absorb(self, batch: DataFrame) -> None:
-        stretches = materialize(self._stretches(self._store_checks(batch)), "stretches")
-        self.follow(stretches)
-        self._tails.upsert(_tails_of(stretches))
-
-    @abstractmethod
-    def follow(self, stretches: DataFrame) -> None:
-        """Update the job's tables. A stretch starts with a ``settled`` check or with the first."""
-
-    def _stretches(self, arrived: DataFrame) -> DataFrame:
+    def _stretches(self, arrived: DataFrame) -> _Stretches:
         tails = self._stored_tails(arrived)
         settled_run, settled_order = F.col("settled_run"), F.col("settled_order")
         recent = tails.where(~F.col("late")).select(F.inline("checks"), settled_run, settled_order)
-        whole = self._checks.read(tails.where("late").select("endpoint_id"))
+        late = tails.where("late").select("endpoint_id")
+        late_ranges = covering(late)
+        whole = self._checks.read(late, late_ranges)
         known = recent.unionByName(arrived.unionByName(whole), allowMissingColumns=True)
         # A check is here twice at most, so one shuffle can serve both its key and its endpoint.
         checks = first_per_group(known.repartition("endpoint_id"), CHECK_KEY, deciding_order())
-        settled = F.col("attempt_id").eqNullSafe(settled_order["attempt_id"])
-        return checks.withColumn("settled", settled)
+        return _Stretches(checks.withColumn("settled", _is_settled()), recent, late_ranges)
 
     def _stored_tails(self, arrived: DataFrame) -> DataFrame:
         """The tails of a batch's endpoints, marked ``late`` where it reaches a settled check."""
@@ -150,11 +156,20 @@ class StatusAlertStream(_TimelineStream):
         super().__init__(spark, folder, expiry_threshold)
         self._alerts = UpsertTable(spark, f"{folder}/alerts", _ALERTS, ["run_id", "endpoint_id"])
 
-    def follow(self, stretches: DataFrame) -> None:
-        open_checks = stretches.where(~F.col("settled")).select("run_id", "endpoint_id")
+    def absorb(self, batch: DataFrame) -> None:
+        checks, from_tails, late_ranges = self._stretches(self._store_checks(batch))
+        stretches = materialize(checks, "stretches")
+        # Only earlier checks can have an alert to correct, so the tails tell where to look.
+        reopened = from_tails.where(~_is_settled()).select("run_id", "endpoint_id")
+        self.follow(stretches, covering(reopened.dropna()) | late_ranges)
+        self._tails.upsert(_tails_of(stretches))
+
+    def follow(self, stretches: DataFrame, ranges: Column) -> None:
+        """Revise the alerts of unsettled checks. Their stored alerts lie within ``ranges``."""
+        key, is_open = ["run_id", "endpoint_id"], ~F.col("settled")
         self._alerts.revise(
-            before=self._alerts.read(open_checks),
-            after=status_alerts(stretches).join(open_checks, open_checks.columns, "left_semi"),
+            before=self._alerts.read(stretches.where(is_open).select(key), ranges),
+            after=status_alerts(stretches, "settled").where(is_open).dropna(subset=key),
         )
 
     def result(self) -> DataFrame:
@@ -184,10 +199,11 @@ class TeamSummaryStream(_TimelineStream):
 
     def absorb(self, batch: DataFrame) -> None:
         # A tail holds its endpoint's latest check, so the rest of a stretch need not be stored.
-        tails = self._tails.upsert(_tails_of(self._stretches(self._store_checks(batch))))
+        tails = self._tails.upsert(_tails_of(self._stretches(self._store_checks(batch)).checks))
         self.follow(tails.select(F.inline("checks")))
 
     def follow(self, stretches: DataFrame) -> None:
+        """Count each endpoint under the last check of its stretch, and refresh the summary."""
         owners = self._hosts.where(covering(stretches.select("endpoint_id")))
         bucket = F.pmod(F.hash("endpoint_id"), F.lit(_SUMMARY_BUCKETS))
         latest = with_team(latest_checks(stretches), owners).withColumn("bucket", bucket)
@@ -213,6 +229,10 @@ class TeamSummaryStream(_TimelineStream):
         return self._summary.read()
 
 
+def _is_settled() -> Column:
+    return F.col("attempt_id").eqNullSafe(F.col("settled_order.attempt_id"))
+
+
 def _tails_of(stretches: DataFrame) -> DataFrame:
     """Each endpoint's last checks, and the greatest run and check order among its settled ones."""
     latest_first = Window.partitionBy("endpoint_id").orderBy(*map(F.desc, CHECK_ORDER))

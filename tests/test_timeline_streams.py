@@ -5,7 +5,8 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from certfleet.streaming.verdicts import TeamSummaryStream
+from certfleet.streaming import verdicts
+from certfleet.streaming.verdicts import StatusAlertStream, TeamSummaryStream
 from tests.support.reads import rows_read
 from tests.support.rows import DAY, NOW, TIMED_OUT, attempt, history, hosts_of, tuples
 from tests.test_streaming import Inbox, failure
@@ -48,3 +49,41 @@ def test_the_team_summary_catches_up_after_a_stop_within_a_batch(spark, tmp_path
         inbox.deliver(*history([{}] * 6 + [TIMED_OUT]))
 
     assert tuples(inbox.deliver()) == [("unassigned", 0, 0, 0, 1, NOW + 6 * DAY)]
+
+
+def test_alerts_are_found_without_extra_passes_over_a_late_endpoints_history(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, StatusAlertStream)
+    assert tuples(inbox.deliver(*history([TIMED_OUT] * CHECKS)), "run_id") == [(0,)]
+
+    with rows_read(spark) as by_stage:
+        alerts = inbox.deliver(attempt(1, run_id=0, attempt=2))
+
+    assert tuples(alerts, "run_id", "alert") == [(1, "raised")]
+    assert CHECKS <= sum(by_stage) < 5 * CHECKS
+
+
+def test_alerts_in_a_tail_and_far_back_are_withdrawn_despite_a_stop(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, StatusAlertStream)
+    inbox.deliver(*history([{}] * 6 + [TIMED_OUT]), *history([TIMED_OUT] + [{}] * 6, endpoint_id=9))
+    crash = mock.patch.object(verdicts, "_tails_of", side_effect=OSError("made-up crash"))
+    with crash, pytest.raises(StreamingQueryException, match="made-up crash"):
+        inbox.deliver(
+            attempt(1, run_id=6, attempt=2, observed_at=NOW + 6 * DAY),
+            attempt(2, run_id=0, attempt=2, endpoint_id=9),
+            failure(3, run_id=7, endpoint_id=5),
+        )
+
+    assert tuples(inbox.deliver(), "endpoint_id", "run_id", "alert") == [(5, 7, "raised")]
+
+
+def test_alerts_take_empty_batches_and_copies_and_are_not_raised_for_null_keys(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, StatusAlertStream)
+    assert tuples(inbox.deliver()) == []
+
+    odd = [failure(1, run_id=None), failure(2, endpoint_id=None), failure(3, endpoint_id=2)]
+    columns = ("endpoint_id", "run_id", "alert")
+    assert tuples(inbox.deliver(*odd, *odd), *columns) == [(2, 1, "raised")]
+    assert tuples(inbox.deliver(*odd, attempt(4)), *columns) == [
+        (1, 1, "cleared"),
+        (2, 1, "raised"),
+    ]
